@@ -1,0 +1,26 @@
+"""Expressions over a table of sales."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from bricktape.functions.dates import month_of
+
+# Building-class codes of one- and two-family homes.
+HOUSE_CLASS_PREFIXES = ("01 ", "02 ")
+
+
+def price_per_sqft() -> Column:
+    return F.try_divide("sale_price", "gross_sqft")
+
+
+def sale_month() -> Column:
+    return month_of("sale_date").alias("month")
+
+
+def is_house() -> Column:
+    return F.substring("building_class_category", 1, 3).isin(*HOUSE_CLASS_PREFIXES)
+
+
+def is_office() -> Column:
+    """Whether the building class mentions an office, in any ASCII case."""
+    return F.col("building_class_category").rlike("(?i)OFFICE")

@@ -1,0 +1,125 @@
+"""What sold where and for how much."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bricktape.domain import ANALYSIS_WINDOW, BOROUGHS
+from bricktape.functions.property import is_house, is_office, price_per_sqft, sale_month
+from bricktape.functions.stats import percent, percent_change
+from bricktape.operators.ordering import with_previous
+
+PARCEL = ("borough", "block", "lot")
+
+# Building years up to the first are placeholders; the others divide prewar, postwar and new.
+LAST_PLACEHOLDER_YEAR = 1800
+LAST_PREWAR_YEAR = 1949
+FIRST_NEW_YEAR = 2000
+
+
+def volume_and_level() -> list[Column]:
+    """Aggregates: the number of ``sales`` and the mean of each one's price per square foot."""
+    return [F.count("*").alias("sales"), F.avg(price_per_sqft()).alias("avg_psf")]
+
+
+def borough_price_levels(sales: DataFrame, as_of_year: int = ANALYSIS_WINDOW.end.year) -> DataFrame:
+    """Each borough's price level and building age, over the sales with a known building year."""
+    return (
+        _with_known_year(sales)
+        .groupBy("borough")
+        .agg(
+            *volume_and_level(),
+            F.avg("sale_price").alias("avg_price"),
+            F.avg(as_of_year - F.col("year_built")).alias("avg_building_age"),
+        )
+    )
+
+
+def monthly_volume(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(sale_month()).agg(*volume_and_level())
+
+
+def busiest_neighborhoods(sales: DataFrame, top: int = 15, min_sales: int = 100) -> DataFrame:
+    return (
+        sales.groupBy("borough", "neighborhood")
+        .agg(*volume_and_level())
+        .where(F.col("sales") >= min_sales)
+        .orderBy(F.desc("sales"), "borough", F.asc_nulls_last("neighborhood"))
+        .limit(top)
+    )
+
+
+def new_construction(
+    sales: DataFrame, new_since: int = FIRST_NEW_YEAR, prewar_until: int = LAST_PREWAR_YEAR
+) -> DataFrame:
+    """Each borough's share of new buildings, and their price level beside that of prewar ones."""
+    is_new, is_prewar = F.col("year_built") >= new_since, F.col("year_built") <= prewar_until
+    return (
+        _with_known_year(sales)
+        .groupBy("borough")
+        .agg(
+            F.count("*").alias("total_sales"),
+            F.count_if(is_new).alias(f"built_since_{new_since}"),
+            percent(F.count_if(is_new), F.count("*")).alias("pct_new"),
+            F.avg(F.when(is_new, price_per_sqft())).alias("new_psf"),
+            F.avg(F.when(is_prewar, price_per_sqft())).alias("prewar_psf"),
+        )
+    )
+
+
+def composition(sales: DataFrame) -> DataFrame:
+    """One row on how far the sales are outer-borough houses, and how few are offices."""
+    is_outer, everything = F.col("borough") != BOROUGHS[1], F.count("*")
+    outer_houses = F.count_if(is_outer & is_house())
+    return sales.agg(
+        percent(F.count_if(is_outer), everything).alias("pct_outside_manhattan"),
+        percent(outer_houses, everything).alias("pct_outer_borough_1_2_family"),
+        F.count_if(is_office()).alias("office_building_sales"),
+    )
+
+
+def multi_lot_deals(sales: DataFrame) -> DataFrame:
+    """Lots of one block sold on one day at one price, priced as one deal on their whole footage.
+
+    The export shows a deal's full price on each of its lots, which inflates every lot's level.
+    """
+    deal = ["borough", "block", "sale_date", "sale_price"]
+    return (
+        _with_known_parcel(sales)
+        .groupBy(*deal)
+        .agg(
+            F.min("sale_id").alias("first_sale_id"),
+            F.count("*").alias("lots"),
+            F.sum("gross_sqft").alias("total_sqft"),
+            F.avg(price_per_sqft()).alias("avg_lot_psf"),
+        )
+        .where(F.col("lots") > 1)
+        .withColumn("deal_psf", F.col("sale_price") / F.col("total_sqft"))
+        .select("first_sale_id", *deal, "lots", "total_sqft", "deal_psf", "avg_lot_psf")
+    )
+
+
+def parcel_resales(sales: DataFrame) -> DataFrame:
+    """Each sale against the same parcel's sale before it.
+
+    An estate of flats is one parcel with any number of sales, so no task may own a whole parcel.
+    """
+    compared = ["sale_id", "sale_date", "sale_price", "gross_sqft"]
+    located = _with_known_parcel(sales).select(*PARCEL, *compared)
+    paired = with_previous(located, PARCEL, ["sale_date", "sale_id"], compared, "before")
+    return paired.where(F.col("before").isNotNull()).select(
+        "sale_id",
+        F.col("before.sale_id").alias("previous_sale_id"),
+        *PARCEL,
+        "sale_date",
+        F.datediff("sale_date", "before.sale_date").alias("days_between"),
+        percent_change("before.sale_price", "sale_price").alias("price_change_pct"),
+        (F.col("gross_sqft") == F.col("before.gross_sqft")).alias("same_footage"),
+    )
+
+
+def _with_known_year(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("year_built") > LAST_PLACEHOLDER_YEAR)
+
+
+def _with_known_parcel(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("block").isNotNull() & F.col("lot").isNotNull())
