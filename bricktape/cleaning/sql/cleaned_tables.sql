@@ -28,12 +28,16 @@ bars AS (
 ),
 
 companies AS (
-    WITH candidates AS (
-        SELECT symbol AS ticker, company_name, sector, market_cap, row_id
+    WITH exported AS (
+        SELECT symbol AS ticker, company_name, sector, market_cap
         FROM company_export
         WHERE company_name IS NOT NULL AND sector IS NOT NULL
+        QUALIFY row_id = min(row_id) OVER (PARTITION BY symbol)
+    ), described AS (
+        SELECT * FROM exported
         UNION ALL
-        SELECT ticker, manual_name, manual_sector, manual_market_cap, NULL FROM watchlist
+        SELECT ticker, manual_name, manual_sector, manual_market_cap
+        FROM watchlist ANTI JOIN exported USING (ticker)
     )
     SELECT ticker,
            coalesce(company_name, ticker) AS company_name,
@@ -41,8 +45,7 @@ companies AS (
            sector AS industry,
            if(isfinite(market_cap), market_cap, NULL) AS market_cap,
            if(is_city_hq = 1, 1, 0) AS is_city_hq
-    FROM watchlist JOIN candidates USING (ticker)
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY row_id NULLS LAST) = 1
+    FROM watchlist JOIN described USING (ticker)
 ),
 
 moves AS (

@@ -136,10 +136,10 @@ def ingest_sales(export: DataFrame, staging: str, options: LoadOptions = DEFAULT
     return rows
 
 
-def derive_returns(spark: SparkSession, staging: str) -> int:
-    """Stage the return and moving averages of every staged bar; return their number."""
+def derive_returns(spark: SparkSession, staging: str, output: str | None = None) -> int:
+    """Stage every staged bar's return and averages, beside the bars unless ``output`` is given."""
     bars = staged(spark, staging, DAILY_PRICES).read(DAILY_PRICES.name)
-    area = staged(spark, staging, DAILY_RETURNS)
+    area = staged(spark, output or staging, DAILY_RETURNS)
     draft = area.draft(DAILY_RETURNS.name, prices.daily_returns(bars))
     rows, bar_count, _ = side_by_side(
         spark,
