@@ -1,3 +1 @@
 """Stock prices, property sales and the quality of both, as PySpark jobs."""
-
-__version__ = "0.1.0"

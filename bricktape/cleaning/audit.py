@@ -1,6 +1,6 @@
 """What the sources hold and what cleaning takes out of them, so that nothing vanishes unnoticed."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bricktape.cleaning.prices import has_close
 from bricktape.cleaning.sales import drop_reasons, has_place_and_date, is_market_sale
 from bricktape.domain import ANALYSIS_WINDOW, MIN_SALE_PRICE, DateWindow
-from bricktape.functions.columns import counts_of
+from bricktape.functions.columns import counts_of, total
 from bricktape.functions.stats import percent
-from bricktape.schemas import DAILY_PRICES, PROPERTY_SALES
+from bricktape.schemas import PROPERTY_SALES
 
 NO_FILE = "no file"
 EMPTY_WINDOW = "empty window"
@@ -68,21 +68,13 @@ def drop_reason_shares(parsed: DataFrame, min_price: float = MIN_SALE_PRICE) ->
 
 
 def row_funnel(
-    df: DataFrame,
-    filters: Mapping[str, Column],
-    key: Sequence[str],
-    *,
-    lossless: Collection[str] = (),
+    df: DataFrame, start: Column, after: Mapping[str, Column], *, lossless: Collection[str] = ()
 ) -> DataFrame:
-    """Rows before and after each filter and a last ``unique`` step on ``key``, from one scan.
+    """The rows before and after each step, from aggregates that count them in one pass.
 
     Evaluating the result fails if a step adds rows, or if a ``lossless`` step drops any.
     """
-    counts, survives = [F.count("*")], F.lit(True)
-    for keep in filters.values():
-        survives &= keep
-        counts.append(F.count_if(survives))
-    counts.append(F.count_distinct(F.when(survives, F.struct(*key))))
+    counts = [start, *after.values()]
     steps = [
         F.struct(
             F.lit(number).alias("step_no"),
@@ -90,7 +82,7 @@ def row_funnel(
             counts[number - 1].alias("rows_before"),
             counts[number].alias("rows_after"),
         )
-        for number, step in enumerate([*filters, "unique"], start=1)
+        for number, step in enumerate(after, start=1)
     ]
     dropped = F.col("rows_before") - F.col("rows_after")
     forbidden = (dropped < 0) | ((dropped > 0) & F.col("step").isin(*lossless))
@@ -109,16 +101,27 @@ def price_funnel(
     lines: DataFrame, watchlist: DataFrame, window: DateWindow = ANALYSIS_WINDOW
 ) -> DataFrame:
     """Every price line accounted for on its way to a bar."""
+    in_window = window.contains("trade_date")
+    is_usable = in_window & has_close()
+    per_ticker = lines.groupBy("ticker").agg(
+        F.count("*").alias("lines"),
+        F.count_if(in_window).alias("window"),
+        F.count_if(is_usable).alias("usable"),
+        F.size(F.collect_set(F.when(is_usable, F.col("trade_date")))).alias("unique"),
+    )
     listed = watchlist.select("ticker", F.lit(True).alias("listed"))
-    filters = {
-        "watchlist": F.col("listed"),
-        "window": window.contains("trade_date"),
-        "usable": has_close(),
-    }
-    return row_funnel(lines.join(listed, "ticker", "left"), filters, DAILY_PRICES.key)
+    remaining = {"watchlist": "lines", "window": "window", "usable": "usable", "unique": "unique"}
+    after = {step: total(F.when(F.col("listed"), F.col(rows))) for step, rows in remaining.items()}
+    return row_funnel(per_ticker.join(listed, "ticker", "left"), total("lines"), after)
 
 
 def sales_funnel(export_rows: DataFrame, min_price: float = MIN_SALE_PRICE) -> DataFrame:
     """Every export row accounted for on its way to a sale."""
-    filters = {"market": is_market_sale(min_price), "usable": has_place_and_date()}
-    return row_funnel(export_rows, filters, PROPERTY_SALES.key)
+    is_market = is_market_sale(min_price)
+    is_usable = is_market & has_place_and_date()
+    after = {
+        "market": F.count_if(is_market),
+        "usable": F.count_if(is_usable),
+        "unique": F.count_distinct(F.when(is_usable, F.struct(*PROPERTY_SALES.key))),
+    }
+    return row_funnel(export_rows, F.count("*"), after)

@@ -34,23 +34,24 @@ def has_close() -> Column:
     return F.col("close_price") > 0
 
 
-def usable_lines(
+def first_usable_lines(
     lines: DataFrame, watchlist: DataFrame, window: DateWindow = ANALYSIS_WINDOW
 ) -> DataFrame:
-    """The lines of watchlist tickers that fall in the window and have a positive close."""
-    candidates = lines.where(window.contains("trade_date") & has_close())
-    return candidates.join(watchlist.select("ticker"), "ticker", "left_semi")
+    """For each watchlist ticker and day in the window, the first line with a positive close.
+
+    Repeats are removed before the join, so one bloated file can't skew it. Spark moves the join
+    down to the scan by itself when the watchlist is small enough to broadcast.
+    """
+    usable = lines.where(window.contains("trade_date") & has_close())
+    firsts = keep_first(usable, DAILY_PRICES.key, "line_id")
+    return firsts.join(watchlist.select("ticker"), "ticker", "left_semi")
 
 
 def daily_bars(
     lines: DataFrame, watchlist: DataFrame, window: DateWindow = ANALYSIS_WINDOW
 ) -> DataFrame:
-    """The first usable line of each ticker and day.
-
-    Faulty opens, highs, lows and volumes are kept, for the quality checks to find.
-    """
-    firsts = keep_first(usable_lines(lines, watchlist, window), DAILY_PRICES.key, "line_id")
-    return firsts.select(*DAILY_PRICES.columns)
+    """One bar per ticker and day. Faulty values beside the close stay, for the checks to find."""
+    return first_usable_lines(lines, watchlist, window).select(*DAILY_PRICES.columns)
 
 
 def ticker_series() -> WindowSpec:

@@ -4,7 +4,7 @@ If the folder holds a published warehouse, queries read its tables and the flags
 quality run. Otherwise the same tables and flags are derived on the fly from the sources.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,7 @@ from bricktape.quality import flags
 from bricktape.quality.history import QualityHistory
 from bricktape.quality.prices import with_return_flags
 from bricktape.quality.sales import FENCE_INPUTS, with_price_flags
+from bricktape.session import side_by_side
 from bricktape.sources.tables import find_source, read_source, stream_source
 from bricktape.storage.scratch import checkpoint
 from bricktape.storage.snapshots import Snapshot
@@ -100,12 +101,20 @@ class Dataset:
         """Every bar's return and volume ratio, ``flagged`` if the return is an outlier."""
         return with_return_flags(daily_moves(self.bars)).drop("robust_z")
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """The five published tables by name, in a form that is cheap to read several times."""
+        plans = (self.companies, self.bars, self.sales, export_profile(self.export_rows))
+        companies, bars, sales, profile = side_by_side(
+            self.spark, *(partial(checkpoint, plan) for plan in plans)
+        )
+        return _by_name(companies, bars, daily_returns(bars), sales, lineage_record(profile, sales))
+
     def stored_sales(self, *columns: str) -> DataFrame:
         """Some columns of the sales, in a form that is cheap to read several times."""
         return checkpoint(self.sales.select(*dict.fromkeys(columns)))
 
     def checked_sales(self, *columns: str) -> DataFrame:
-        """The fence inputs and ``columns`` of every sale, ``flagged`` if its price is an outlier."""
+        """Every sale's fence inputs and ``columns``, ``flagged`` if its price is an outlier."""
         return with_price_flags(self.stored_sales(*FENCE_INPUTS, *columns))
 
 
@@ -124,9 +133,16 @@ class PublishedDataset(Dataset):
     def moves(self) -> DataFrame:
         return flags.with_stored_return_flags(daily_moves(self.bars), self.history)
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        return _by_name(self.companies, self.bars, self.returns, self.sales, self.lineage)
+
     def stored_sales(self, *columns: str) -> DataFrame:
         return self.sales.select(*dict.fromkeys(columns))
 
     def checked_sales(self, *columns: str) -> DataFrame:
         checked = flags.with_stored_price_flags(self.sales, self.history)
         return checked.select(*dict.fromkeys([*FENCE_INPUTS, *columns]), "flagged")
+
+
+def _by_name(*tables: DataFrame) -> dict[str, DataFrame]:
+    return {spec.name: table for spec, table in zip(schemas.PUBLISHED_TABLES, tables, strict=True)}

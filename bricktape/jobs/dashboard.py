@@ -16,7 +16,7 @@ _DATASET = "dataset"
 
 
 def build_dashboard(spark: SparkSession, warehouse: str, output: str) -> int:
-    """Replace the dataset under ``output`` from the published tables; return its figures' number."""
+    """Replace the dataset under ``output``; return the number of figures in it."""
     tables = published_tables(spark, warehouse)
     bars, load_meta = tables[DAILY_PRICES.name], tables[LOAD_META.name]
     figures = panels(

@@ -29,13 +29,16 @@ def publish_staged(spark: SparkSession, staging: str, warehouse: str) -> int:
     }
     sales_load = staged(spark, staging, PROPERTY_SALES)
     tables |= {spec.name: sales_load.read(spec.name) for spec in (PROPERTY_SALES, LOAD_META)}
-    return publish(spark, tables, warehouse)
+    return publish(spark, tables, warehouse, recount=True)
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str) -> int:
-    """Replace the warehouse with five stored tables, all or nothing; return their rows.
+def publish(
+    spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str, *, recount: bool = False
+) -> int:
+    """Replace the warehouse's five tables, all or nothing; return their rows.
 
-    The guardrails judge the files that were written, which are exactly what readers will get.
+    The guardrails run on the files that were written, which are exactly what readers will get.
+    ``recount`` also counts the given tables, to verify that every row of them landed.
     """
     for spec in PUBLISHED_TABLES:
         enforce_types(tables[spec.name], spec)
@@ -52,7 +55,8 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str
 
     def verify(spec: TableSpec) -> int:
         rows = enforce_spec(landed[spec.name], spec)
-        reconcile(f"publishing {spec.name}", tables[spec.name].count(), rows, allow_drop=False)
+        if recount:
+            reconcile(f"publishing {spec.name}", tables[spec.name].count(), rows, allow_drop=False)
         if spec in (DAILY_PRICES, DAILY_RETURNS):
             enforce_known(landed[spec.name], landed[COMPANIES.name], "ticker", spec.name)
         return rows

@@ -23,7 +23,7 @@ from bricktape.layout import OutputFolder
 from bricktape.operators.dedupe import upsert
 from bricktape.quality.history import QualityHistory
 from bricktape.session import side_by_side
-from bricktape.storage.scratch import checkpoint, new_work_folder
+from bricktape.storage.scratch import new_work_folder
 from bricktape.storage.snapshots import Snapshot
 
 # When the replayed feed loads ran, before a last one that sees everything.
@@ -88,18 +88,17 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tables, score them with all sixteen checks, and return the scorecard."""
-    history, run_id = _trial_quality_run(Dataset(spark, data_dir))
-    results = history.results().where(F.col("run_id") == run_id)
+    """Publish the tables, append a quality run to a copy of the history, return its scorecard."""
+    data, out = Dataset(spark, data_dir), _trial_folder(spark)
+    history = QualityHistory(spark, out.history)
+    side_by_side(
+        spark, partial(_publish_unstaged, data, out), partial(history.carry_over, data.history)
+    )
+    run = run_quality(out.warehouse, history)
+    results = history.results().where(F.col("run_id") == run.run_id)
     return results.drop("run_id", "table_name", "description")
 
 
-def quality_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and score the tables, and return every flagged record with its offending value."""
-    history, run_id = _trial_quality_run(Dataset(spark, data_dir))
-    return history.exceptions().where(F.col("run_id") == run_id).drop("run_id")
-
-
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables, write the dashboard's dataset, and return all its figures."""
     out = _trial_folder(spark)
@@ -172,20 +171,7 @@ def _stage_sales(data: Dataset, out: OutputFolder) -> None:
 
 def _publish_unstaged(data: Dataset, out: OutputFolder) -> None:
     """A warehouse for trying a later job, without the staging jobs' audits of the sources."""
-    plans = (data.companies, data.bars, data.returns, data.sales, data.lineage)
-    computed = side_by_side(data.spark, *(partial(checkpoint, plan) for plan in plans))
-    names = (spec.name for spec in schemas.PUBLISHED_TABLES)
-    publish(data.spark, dict(zip(names, computed)), out.warehouse)
-
-
-def _trial_quality_run(data: Dataset) -> tuple[QualityHistory, int]:
-    """Append a run to a copy of the folder's history; return that copy and the run's id."""
-    out = _trial_folder(data.spark)
-    history = QualityHistory(data.spark, out.history)
-    side_by_side(
-        data.spark, partial(_publish_unstaged, data, out), partial(history.carry_over, data.history)
-    )
-    return history, run_quality(out.warehouse, history).run_id
+    publish(data.spark, data.stored_tables(), out.warehouse)
 
 
 def _replay_feed(feed: DataFrame, load_times: Sequence[datetime]) -> str:

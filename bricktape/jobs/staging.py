@@ -55,7 +55,10 @@ def staged(spark: SparkSession, staging: str, spec: TableSpec) -> Snapshot:
 
 
 def ingest_prices(
-    price_files: DataFrame, watchlist: DataFrame, staging: str, options: LoadOptions = DEFAULT_OPTIONS
+    price_files: DataFrame,
+    watchlist: DataFrame,
+    staging: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> int:
     """Stage one bar per watchlist ticker and day; return their number."""
     spark = price_files.sparkSession
@@ -127,7 +130,7 @@ def ingest_sales(export: DataFrame, staging: str, options: LoadOptions = DEFAULT
     rows, record_draft, counts = side_by_side(
         spark,
         partial(enforce_spec, kept, PROPERTY_SALES, min_rows=floor),
-        partial(area.draft, LOAD_META.name, record.coalesce(1)),
+        partial(area.draft, LOAD_META.name, record),
         partial(_column_totals, profile.drop("borough")),
     )
     account_for_cleaning(PROPERTY_SALES.name, counts, strict=options.strict)
@@ -153,7 +156,7 @@ def derive_returns(spark: SparkSession, staging: str, output: str | None = None)
 
 
 def account_for_cleaning(table: str, counts: dict[str, int], *, strict: bool) -> None:
-    """Log a sales source's cleaning counts; if strict, stop on a market row that can't be placed."""
+    """Log a sales source's cleaning counts; if strict, stop on an unusable market row."""
     log.info("%s cleaning counts: %s", table, counts)
     reconcile(f"{table} market filter", counts["received"], counts["market"])
     reconcile(
@@ -203,5 +206,6 @@ def _enforce_warm_up(returns: DataFrame) -> None:
         F.count_if(F.col("daily_return") != 1), total("ma_7"), total("ma_30")
     ).first()
     if irregular:
-        raise GuardrailError(DAILY_RETURNS.name, f"{irregular} tickers lack exactly one null return")
+        problem = f"{irregular} tickers don't have exactly one null return"
+        raise GuardrailError(DAILY_RETURNS.name, problem)
     log.info("warm-up nulls: %d in ma_7, %d in ma_30", short, long)

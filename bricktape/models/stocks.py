@@ -64,7 +64,9 @@ def _known_returns(returns: DataFrame) -> DataFrame:
     return returns.select("ticker", "trade_date", "daily_return").dropna(subset="daily_return")
 
 
-def _standardised_histories(returns: DataFrame, companies: DataFrame, min_returns: int) -> DataFrame:
+def _standardised_histories(
+    returns: DataFrame, companies: DataFrame, min_returns: int
+) -> DataFrame:
     """Each stock's ``history``: its z-scored return on every trading day, 0 where it has none."""
     known = _known_returns(returns)
     days = known.select("trade_date").distinct()

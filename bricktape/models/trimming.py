@@ -1,4 +1,4 @@
-"""Repeating the price outlier test until it finds nothing, to expose outliers that others masked."""
+"""Repeating the price outlier test until it finds nothing, to expose masked outliers."""
 
 from functools import reduce
 from itertools import count
@@ -34,7 +34,7 @@ def trimmed_sales(
         spread = exact_quantiles(remaining, PEER_GROUP, "level", _SHARES, min_rows=min_peers)
         fences = Lookup(with_fences(spread, reach).where(group_shrinks), PEER_GROUP)
         cuts.append(fences.facts.withColumn("removed_in_round", F.lit(number)))
-        if fences.facts.isEmpty():
+        if not fences.measured.rows:
             break
         kept = fences.attach_to(levels).where(was_present & ~is_removed)
         remaining = kept.select(*PEER_GROUP, "level")

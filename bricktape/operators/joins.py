@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import all_of, total
@@ -28,6 +28,7 @@ class Lookup:
 
     Facts that measure at most ``max_broadcast_bytes`` are broadcast, so the rows never move.
     Larger ones are joined through a shuffle in which every group is salted over ``salts`` tasks.
+    ``measured`` has the facts' ``rows`` and ``bytes``, and the aggregates in ``also_measure``.
     """
 
     def __init__(
@@ -35,13 +36,16 @@ class Lookup:
         facts: DataFrame,
         key: Sequence[str],
         *,
+        also_measure: Sequence[Column] = (),
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
         salts: int = SALTS,
     ):
         self.facts = checkpoint(facts)
+        size = [F.count("*").alias("rows"), total(_row_bytes(facts)).alias("bytes")]
+        self.measured = self.facts.agg(*size, *also_measure).first()
+        self._fits_broadcast = self.measured.bytes <= max_broadcast_bytes
         self._key = list(key)
         self._salts = salts
-        self._fits_broadcast = _measure_bytes(self.facts) <= max_broadcast_bytes
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with their group's facts; a null key is a group like any other."""
@@ -54,12 +58,12 @@ class Lookup:
         return join_nulls_equal(salted, copies, [*self._key, _SALT], how).drop(_SALT)
 
 
-def _measure_bytes(df: DataFrame) -> int:
-    """The rows' size in memory: a word for each row, field and array element, plus their text."""
-    row_bytes = F.lit(8 * (1 + len(df.columns))).cast("bigint")
+def _row_bytes(df: DataFrame) -> Column:
+    """A row's size in memory: a word for itself, each field and each array element, plus text."""
+    size = F.lit(8 * (1 + len(df.columns))).cast("bigint")
     for name, kind in df.dtypes:
         if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+            size += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
-            row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))
-    return df.agg(total(row_bytes)).first()[0]
+            size += 8 * F.coalesce(F.array_size(name), F.lit(0))
+    return size

@@ -44,9 +44,9 @@ def exact_quantiles(
     cells = _first_cells(values, groups).where(wanted & (F.col("_rows") >= min_rows))
     too_full = (F.col("_size") > max_sorted_rows) & (F.col("_low") < F.col("_high"))
     while True:
-        known = Lookup(cells, groups)
+        known = Lookup(cells, groups, also_measure=[F.count_if(too_full).alias("too_full")])
         inside = known.attach_to(values).where("_value BETWEEN _low AND _high")
-        if known.facts.where(too_full).isEmpty():
+        if not known.measured.too_full:
             break
         cells = _split(inside, groups, _equal_width_part()).where(wanted)
 

@@ -2,10 +2,12 @@
 
 A query's statement lies in the ``sql`` folder beside its module. The statements are written for
 DuckDB over the source tables, in the most literal way and with no regard for scale, so that tests
-can hold each Spark plan against an independent definition.
+can hold each Spark plan against an independent definition. ``${name}`` in a statement stands for
+another statement of the same folder.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,4 +22,8 @@ def over_cleaned_tables(select: str) -> str:
 def statement_of(query: Callable) -> str | None:
     """The query's complete statement, or None for an estimate or model that SQL can't state."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return over_cleaned_tables(path.read_text()) if path.is_file() else None
+    return over_cleaned_tables(_expanded(path)) if path.is_file() else None
+
+
+def _expanded(path: Path) -> str:
+    return re.sub(r"\$\{(\w+)\}", lambda name: _expanded(path.with_stem(name[1])), path.read_text())

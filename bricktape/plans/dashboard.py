@@ -44,7 +44,8 @@ def caption(bars: DataFrame, load_meta: DataFrame) -> DataFrame:
     Demo data can look exactly like real data, so only the recorded provenance decides.
     """
     is_demo = recorded_totals(load_meta).select(F.col("data_source") == DEMO_DATA).scalar()
-    dates = bars.agg(F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"))
+    day = F.col("trade_date")
+    dates = bars.agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
     return dates.withColumns({"panel": F.lit(CAPTION_PANEL), "is_demo": is_demo})
 
 

@@ -34,8 +34,9 @@ def timeliness(feed_sales: DataFrame) -> DataFrame:
     The records are first counted per pair of arrival and sale day, so the running mark is taken
     over a table that the calendar bounds.
     """
-    records = feed_sales.select("record_id", utc_day("arrived_at").alias("arrival_day"), "sale_date")
-    day_pairs = records.distinct().groupBy("arrival_day", "sale_date").agg(F.count("*").alias("n"))
+    arrival_day = utc_day("arrived_at").alias("arrival_day")
+    records = feed_sales.select("record_id", arrival_day, "sale_date").distinct()
+    day_pairs = records.groupBy("arrival_day", "sale_date").agg(F.count("*").alias("n"))
     earlier_days = Window.orderBy(F.unix_date("arrival_day")).rangeBetween(
         Window.unboundedPreceding, -1
     )

@@ -12,7 +12,7 @@ from bricktape.operators.dedupe import repeated_keys
 from bricktape.operators.joins import Lookup
 from bricktape.quality.sales import PEER_GROUP
 
-# What someone needs to see of a sale to judge its price.
+# What someone needs to see of a sale to assess its price.
 REVIEW_CONTEXT = (
     "borough",
     "neighborhood",
@@ -35,7 +35,9 @@ def review_queue(checked_sales: DataFrame, top: int = 25) -> DataFrame:
     )
 
 
-def most_flagged_classes(checked_sales: DataFrame, top: int = 10, min_sales: int = 100) -> DataFrame:
+def most_flagged_classes(
+    checked_sales: DataFrame, top: int = 10, min_sales: int = 100
+) -> DataFrame:
     """The building classes with the highest share of flagged sales."""
     return (
         checked_sales.groupBy("building_class_category")

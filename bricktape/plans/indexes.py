@@ -20,7 +20,10 @@ from bricktape.plans.property import volume_and_level
 from bricktape.schemas import PROPERTY_SALES
 
 # The two property indexes, and what the correlation report calls them.
-PROPERTY_SERIES = {"property_index_all": "all sales", "property_index_clean": "quality flags removed"}
+PROPERTY_SERIES = {
+    "property_index_all": "all sales",
+    "property_index_clean": "quality flags removed",
+}
 
 
 def aligned_indexes(*levels: DataFrame) -> DataFrame:

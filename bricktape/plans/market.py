@@ -35,17 +35,21 @@ def first_to_last_change(
     bars: DataFrame, companies: DataFrame, sector: str = domain.REIT_SECTOR
 ) -> DataFrame:
     """Each of a sector's stocks from its own first close to its own last."""
-    members = companies.where(F.col("sector") == sector).select("ticker", "company_name")
-    spans = _first_and_last(bars.join(members, "ticker"), "ticker", "company_name")
-    change = percent_change("first_close", "last_close")
-    return spans.drop("last_day").withColumn("pct_change", change)
+    spans = _first_and_last(in_sectors(bars, companies, sector)).join(companies, "ticker")
+    return spans.select(
+        "ticker",
+        "company_name",
+        "first_close",
+        "last_close",
+        percent_change("first_close", "last_close").alias("pct_change"),
+    )
 
 
 def cumulative_return_rank(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """The stocks still trading on the last day, ranked by their gain since their first bar."""
     gain = (F.col("last_close") - F.col("first_close")) / F.col("first_close")
     gains = (
-        _first_and_last(bars, "ticker")
+        _first_and_last(bars)
         .where(F.col("last_day") == bars.agg(F.max("trade_date")).scalar())
         .join(companies, "ticker")
         .select("ticker", "company_name", gain.alias("gain"))
@@ -63,7 +67,8 @@ def sector_mean_returns(
 ) -> DataFrame:
     """The mean daily and annualised return of each sector's companies based in the city."""
     per_ticker = (
-        returns.where(F.col("daily_return").isNotNull())
+        returns.join(_based_in_city(companies), "ticker", "left_semi")
+        .where(F.col("daily_return").isNotNull())
         .groupBy("ticker")
         .agg(F.sum("daily_return").alias("summed"), F.count("*").alias("days"))
     )
@@ -168,8 +173,10 @@ def sector_period_returns(
         F.max(F.when(F.col("end") == end, F.col("close_price"))).alias(end)
         for end in ("start_day", "end_day")
     ]
+    # Unlike the join after it, a semi join can sink below the cleaning of the bars.
     return (
-        bars.join(ends, "trade_date")
+        bars.join(ends, "trade_date", "left_semi")
+        .join(ends, "trade_date")
         .join(members, "ticker")
         .groupBy("sector", "period_label", "ticker")
         .agg(*closes)
@@ -214,8 +221,8 @@ def _based_in_city(companies: DataFrame) -> DataFrame:
     return companies.where(F.col("is_city_hq") == 1)
 
 
-def _first_and_last(bars: DataFrame, *group: str) -> DataFrame:
-    return bars.groupBy(*group).agg(
+def _first_and_last(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("ticker").agg(
         F.min_by("close_price", "trade_date").alias("first_close"),
         F.max_by("close_price", "trade_date").alias("last_close"),
         F.max("trade_date").alias("last_day"),

@@ -23,10 +23,12 @@ MARKET_DAY_PCT = 5
 def move_causes(moves: DataFrame, companies: DataFrame, events: DataFrame) -> DataFrame:
     """Each flagged move with every known event behind it, and how the other stocks moved."""
     moves = checkpoint(moves)
-    flags = with_mean_of_others(moves.where("flagged"), moves, "trade_date", "daily_return", "others")
+    flags = moves.where("flagged")
     with_sector = flags.join(companies.select("ticker", "sector"), "ticker", "left")
+    causes = matching_events(with_sector, events)
+    compared = with_mean_of_others(flags, moves, "trade_date", "daily_return", "others")
     move_pct, others_pct = 100 * F.col("daily_return"), 100 * F.col("others")
-    return flags.join(matching_events(with_sector, events), ["ticker", "trade_date"], "left").select(
+    return compared.join(causes, ["ticker", "trade_date"], "left").select(
         "trade_date",
         "ticker",
         F.coalesce("kind", F.lit("UNEXPLAINED")).alias("kind"),
@@ -125,5 +127,6 @@ def triage(
         .when(F.col("volume_x") >= heavy_volume, "heavy volume")
         .when(F.col("is_undone"), "reverting")
         .otherwise("unclear")
+        .alias("verdict")
     )
-    return flags.select("ticker", "trade_date", "daily_return", "volume_x", verdict.alias("verdict"))
+    return flags.select("ticker", "trade_date", "daily_return", "volume_x", verdict)

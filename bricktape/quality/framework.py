@@ -18,7 +18,6 @@ from bricktape.schemas import DQ_RESULTS, TableSpec
 
 CRITICAL, WARNING = "critical", "warning"
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
-DIMENSIONS = ("completeness", "validity", "uniqueness", "consistency", "accuracy")
 
 Tables = Mapping[str, DataFrame]
 
@@ -33,7 +32,10 @@ _DECLARATIONS = TableSpec(
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Check:
-    """What every kind of check declares. It passes if its pass rate reaches ``threshold``."""
+    """What every kind of check declares. It passes if its pass rate reaches ``threshold``.
+
+    The usual dimensions are completeness, validity, uniqueness, consistency and accuracy.
+    """
 
     check_id: str
     table: str

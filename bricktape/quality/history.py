@@ -94,7 +94,7 @@ class QualityHistory:
             return self._write(spec, folder, rows.withColumn("run_id", F.lit(run_id)))
 
         exceptions = append(DQ_EXCEPTIONS, evaluation.exceptions)
-        results = append(DQ_RESULTS, evaluation.scorecard(exceptions).coalesce(1)).collect()
+        results = append(DQ_RESULTS, evaluation.scorecard(exceptions)).collect()
         statuses = Counter(result.status for result in results)
         header = {
             "run_id": run_id,

@@ -33,7 +33,7 @@ def guardrail_report(
         filled=["close_price"],
         unique=["ticker", "trade_date"],
     )
-    unlisted = orphan_keys(window_lines, watchlist, "ticker").agg(F.count("*").alias("known_ticker"))
+    unlisted = orphan_keys(window_lines, watchlist, "ticker")
     companies = violations(
         company_export, filled=["symbol", "company_name", "sector"], unique=["symbol"]
     )
@@ -45,7 +45,7 @@ def guardrail_report(
     )
     parts = [
         _one_row_each("prices", prices, "row_floor", "no_nulls", "unique"),
-        _one_row_each("prices", unlisted, "known_ticker"),
+        _one_row_each("prices", unlisted.agg(F.count("*").alias("known_ticker")), "known_ticker"),
         _one_row_each("companies", companies, "no_nulls", "unique"),
         _one_row_each("sales", sales, "row_floor", "no_nulls", "unique"),
     ]

@@ -14,7 +14,7 @@ from bricktape.functions.columns import any_of, named
 from bricktape.operators.dedupe import repeated_keys
 from bricktape.operators.panel import missing_days
 from bricktape.quality import preflight, prices, sales, trends
-from bricktape.quality.catalog import price_outlier_check
+from bricktape.quality.catalog import price_outlier_check, standard_checks
 from bricktape.quality.flags import create_analysis_ready_view
 from bricktape.quality.framework import evaluate
 from bricktape.quality.history import QualityHistory
@@ -136,6 +136,11 @@ def check_borough_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.borough_coverage(boroughs.agg(F.count("*").alias("source_rows")), data.sales)
 
 
+def quality_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that a quality run would flag now, with its offending value; none is stored."""
+    return evaluate(open_dataset(spark, data_dir).stored_tables(), standard_checks()).exceptions
+
+
 def analysis_ready_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of the sales that a fresh run of the price outlier check leaves unflagged."""
     sold = open_dataset(spark, data_dir).stored_sales(*schemas.PROPERTY_SALES.columns)

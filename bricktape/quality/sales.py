@@ -100,7 +100,8 @@ def lineage_reconciliation(load_meta: DataFrame, sales: DataFrame) -> DataFrame:
     return (
         sales.agg(F.count("*").alias("loaded_rows"))
         .withColumn("recorded", recorded_totals(load_meta).select(F.struct("*")).scalar())
-        .select("recorded.source_rows", "recorded.dropped_rows", "recorded.kept_rows", "loaded_rows")
+        .select("recorded.*", "loaded_rows")
+        .drop("data_source")
         .withColumn("failed", is_true(failed))
     )
 

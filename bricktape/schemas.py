@@ -34,7 +34,7 @@ class TableSpec:
         if not rows:
             return self.empty(spark)
         values = pa.table({name: [row[name] for row in rows] for name in self.columns})
-        return self.conform(spark.createDataFrame(values))
+        return self.conform(spark.createDataFrame(values)).coalesce(1)
 
 
 _BAR_VALUES = {

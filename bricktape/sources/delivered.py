@@ -43,12 +43,14 @@ def normalize_header(name: str) -> str:
     return re.sub(r"[\s-]+", "_", name.strip().lower())
 
 
-def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_price_files(
+    spark: SparkSession, folder: str, *, pattern: str = PRICE_FILE_PATTERN
+) -> DataFrame:
     """All per-ticker price files of a folder in one scan. An unreadable field is null."""
     schema = ", ".join(
         f"{header} {PRICE_FILES.columns[name]}" for header, name in PRICE_FILE_HEADER.items()
     )
-    lines = spark.read.csv(folder, schema, pathGlobFilter=PRICE_FILE_PATTERN, **_CSV_OPTIONS)
+    lines = spark.read.csv(folder, schema, pathGlobFilter=pattern, **_CSV_OPTIONS)
     # Spark reports file names percent-encoded, but leaves a plus sign as it is.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     fields = [F.col(header).alias(name) for header, name in PRICE_FILE_HEADER.items()]
@@ -56,10 +58,11 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return PRICE_FILES.conform(numbered)
 
 
-def read_company_export(spark: SparkSession, path: str) -> DataFrame:
+def read_company_export(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The symbol, name, sector and market value of the company file, in file order."""
+    headers = {"company_name": "name"}
     return read_csv_table(
-        spark, path, COMPANY_EXPORT, record_number="row_id", headers={"company_name": "name"}
+        spark, path, COMPANY_EXPORT, record_number="row_id", headers=headers, multiline=multiline
     )
 
 

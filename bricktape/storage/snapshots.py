@@ -96,6 +96,16 @@ class Snapshot:
         stored = self.tables.get(name)
         return self.publish({name: stored.followed_by(draft) if stored else draft})
 
+    def unused_folders(self) -> list[str]:
+        """Superseded versions and abandoned drafts, for the owner to remove once no job runs."""
+        used = {folder for table in self.tables.values() for folder in table.folders}
+        written = (
+            files.join(name, folder)
+            for name in self.tables
+            for folder in files.list_names(self.spark, files.join(self.root, name))
+        )
+        return [files.join(self.root, folder) for folder in written if folder not in used]
+
 
 def _version_log(spark: SparkSession, root: str) -> VersionLog:
     return VersionLog(spark, files.join(root, "_versions"))

@@ -1,12 +1,17 @@
 """Holding a Spark result against plain SQL run by DuckDB, or against expected rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from bricktape.plain_sql import over_cleaned_tables
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -26,6 +31,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, query: str) -> pd.DataFrame:
+    """A query over the plain-SQL definitions of the cleaned tables, without Spark."""
+    with connect(data_dir) as connection:
+        return connection.sql(over_cleaned_tables(query)).df()
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names and types in the same order, and the same rows in any order."""
     with connect(data_dir) as connection:

@@ -34,6 +34,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return made_up.write_sources(tmp_path_factory.mktemp("awkward"), **made_up.awkward_sources())
 
 
+@pytest.fixture(scope="session")
+def sound_dir(tmp_path_factory) -> str:
+    return made_up.write_sources(tmp_path_factory.mktemp("sound"), **made_up.sound_sources())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return made_up.write_sources(tmp_path_factory.mktemp("empty"))

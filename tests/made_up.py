@@ -99,11 +99,10 @@ def feed_record(record_id: int, sale_date: str, **changes) -> dict:
 
 def sound_sources() -> dict[str, list[dict]]:
     """Two tickers and forty sales in March 2017 that pass every check."""
-    days = [date(2017, 3, day) for day in range(1, 11)]
     lines = [
-        price_line(ticker, day, base + day.day % 3)
+        price_line(ticker, date(2017, 3, day), base + swing)
         for ticker, base in (("AAA", 50.0), ("BBB", 80.0))
-        for day in days
+        for day, swing in enumerate([1, 2, 0, 3, 1, 0, 1, 4, 2, 3], start=1)
     ]
     sales = [export_row(lot=lot, sale_price=str(500_000 + 1000 * lot)) for lot in range(40)]
     return {
