@@ -20,14 +20,17 @@ PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 _FILE_SUFFIX = ".US.TXT"
 
 
-def parse_price_lines(price_files: DataFrame) -> DataFrame:
-    """Every line with the ticker its file is named after; NaN and infinite prices become null."""
+def ticker_of_file() -> Column:
+    """The ticker that a line's file is named after, which nothing inside the file repeats."""
     name = F.upper("file_name")
-    ticker = F.when(
-        name.endswith(_FILE_SUFFIX), F.left(name, F.length(name) - len(_FILE_SUFFIX))
-    ).otherwise(name)
+    stem = F.left(name, F.length(name) - len(_FILE_SUFFIX))
+    return F.when(name.endswith(_FILE_SUFFIX), stem).otherwise(name).alias("ticker")
+
+
+def parse_price_lines(price_files: DataFrame) -> DataFrame:
+    """Every line with its ticker; NaN and infinite prices become null."""
     prices = [finite(price).alias(price) for price in PRICE_COLUMNS]
-    return price_files.select("line_id", ticker.alias("ticker"), "trade_date", *prices, "volume")
+    return price_files.select("line_id", ticker_of_file(), "trade_date", *prices, "volume")
 
 
 def has_close() -> Column:

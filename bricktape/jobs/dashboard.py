@@ -1,13 +1,15 @@
 """Writing everything a dashboard shows as one JSON dataset."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bricktape.jobs.publish import published_tables
+from bricktape.jobs.publish import published_tables, row_counts
 from bricktape.plans.dashboard import CAPTION_PANEL, caption, panels
 from bricktape.schemas import COMPANIES, DAILY_PRICES, DAILY_RETURNS, LOAD_META, PROPERTY_SALES
+from bricktape.session import side_by_side
 from bricktape.storage.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
@@ -29,8 +31,8 @@ def build_dashboard(spark: SparkSession, warehouse: str, output: str) -> int:
     dataset = figures.unionByName(caption(bars, load_meta), allowMissingColumns=True)
     current = Snapshot.current(spark, output)
     current.publish({_DATASET: current.draft(_DATASET, dataset, "json")})
-    rows = read_panels(spark, output).count()
-    log.info("dashboard: %d figures written under %s", rows, output)
+    rows, read = side_by_side(spark, read_panels(spark, output).count, partial(row_counts, tables))
+    log.info("dashboard: %d published rows in, %d figures out", sum(read.values()), rows)
     return rows
 
 

@@ -92,4 +92,4 @@ def _high_water_mark(current: Snapshot, lookback_days: int) -> date | None:
 
 
 def _dated_from(sales: DataFrame, since: date | None) -> DataFrame:
-    return sales.where(F.col("sale_date") >= since) if since else sales
+    return sales.where(F.col("sale_date") >= since.isoformat()) if since else sales

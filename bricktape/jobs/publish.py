@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.jobs.staging import staged
-from bricktape.quality.guardrails import enforce_known, enforce_spec, enforce_types, reconcile
+from bricktape.operators.dedupe import upsert
+from bricktape.quality.guardrails import (
+    enforce,
+    enforce_known,
+    enforce_spec,
+    enforce_types,
+    reconcile,
+)
 from bricktape.schemas import (
     COMPANIES,
     DAILY_PRICES,
@@ -18,6 +25,7 @@ from bricktape.schemas import (
     TableSpec,
 )
 from bricktape.session import side_by_side
+from bricktape.storage.scratch import checkpoint
 from bricktape.storage.snapshots import Snapshot, StoredTable
 
 
@@ -29,41 +37,47 @@ def publish_staged(spark: SparkSession, staging: str, warehouse: str) -> int:
     }
     sales_load = staged(spark, staging, PROPERTY_SALES)
     tables |= {spec.name: sales_load.read(spec.name) for spec in (PROPERTY_SALES, LOAD_META)}
-    return publish(spark, tables, warehouse, recount=True)
+    return publish(spark, tables, warehouse, expected_rows=row_counts(tables))
 
 
 def publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: str, *, recount: bool = False
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    warehouse: str,
+    *,
+    expected_rows: Mapping[str, int] | None = None,
 ) -> int:
     """Replace the warehouse's five tables, all or nothing; return their rows.
 
     The guardrails run on the files that were written, which are exactly what readers will get.
-    ``recount`` also counts the given tables, to verify that every row of them landed.
     """
     for spec in PUBLISHED_TABLES:
         enforce_types(tables[spec.name], spec)
     current = Snapshot.current(spark, warehouse)
 
-    def draft(spec: TableSpec) -> StoredTable:
+    def draft(spec: TableSpec) -> tuple[str, StoredTable]:
         # Sorted files compress better, and let a filter on the key skip row groups.
         rows = tables[spec.name].select(*spec.columns).sortWithinPartitions(*spec.key)
-        return current.draft(spec.name, rows)
+        return spec.name, current.draft(spec.name, rows)
 
-    written = side_by_side(spark, *(partial(draft, spec) for spec in PUBLISHED_TABLES))
-    drafts = {spec.name: table for spec, table in zip(PUBLISHED_TABLES, written)}
-    landed = {name: current.open(table) for name, table in drafts.items()}
+    drafts = dict(side_by_side(spark, *(partial(draft, spec) for spec in PUBLISHED_TABLES)))
+    landed_rows = _verify(spark, {name: current.open(table) for name, table in drafts.items()})
+    for name, rows in (expected_rows or {}).items():
+        reconcile(f"publishing {name}", rows, landed_rows[name], allow_drop=False)
+    current.publish(drafts)
+    return sum(landed_rows.values())
 
-    def verify(spec: TableSpec) -> int:
-        rows = enforce_spec(landed[spec.name], spec)
-        if recount:
-            reconcile(f"publishing {spec.name}", tables[spec.name].count(), rows, allow_drop=False)
-        if spec in (DAILY_PRICES, DAILY_RETURNS):
-            enforce_known(landed[spec.name], landed[COMPANIES.name], "ticker", spec.name)
-        return rows
 
-    counts = side_by_side(spark, *(partial(verify, spec) for spec in PUBLISHED_TABLES))
-    current.publish(drafts)
-    return sum(counts)
+def upsert_meta(new: DataFrame, warehouse: str, *, stored: DataFrame | None = None) -> DataFrame:
+    """Insert or replace keys in the warehouse's ``load_meta``; return each key's outcome.
+
+    ``stored`` names other rows to merge into, such as those of a load kept elsewhere.
+    """
+    name, current = LOAD_META.name, Snapshot.current(new.sparkSession, warehouse)
+    stored = current.read(name) if stored is None else stored
+    merged = checkpoint(upsert(stored, new, LOAD_META.key))
+    current.publish({name: current.draft(name, LOAD_META.conform(merged))})
+    return merged
 
 
 def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -85,3 +99,23 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(summary, PUBLISHED_TABLES))
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    return dict(table_summary(tables).select("table_name", "row_count").collect())
+
+
+def _verify(spark: SparkSession, landed: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Enforce every table's fields, keys and parents at once; return each table's rows."""
+    specs = [partial(enforce_spec, landed[spec.name], spec) for spec in PUBLISHED_TABLES]
+    ids = [
+        partial(enforce, landed[spec.name], spec.name, unique=[spec.id_column])
+        for spec in PUBLISHED_TABLES
+        if spec.id_column
+    ]
+    parents = [
+        partial(enforce_known, landed[spec.name], landed[COMPANIES.name], "ticker", spec.name)
+        for spec in (DAILY_PRICES, DAILY_RETURNS)
+    ]
+    results = side_by_side(spark, *specs, *ids, *parents)
+    return {spec.name: rows for spec, rows in zip(PUBLISHED_TABLES, results)}

@@ -16,15 +16,19 @@ from bricktape.dataset import Dataset
 from bricktape.jobs import staging
 from bricktape.jobs.dashboard import build_dashboard, read_panels
 from bricktape.jobs.feed import load_feed, read_live_sales
-from bricktape.jobs.publish import publish, publish_staged, published_tables, table_summary
+from bricktape.jobs.publish import (
+    publish,
+    publish_staged,
+    published_tables,
+    table_summary,
+    upsert_meta,
+)
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import Refresh
 from bricktape.layout import OutputFolder
-from bricktape.operators.dedupe import upsert
 from bricktape.quality.history import QualityHistory
 from bricktape.session import side_by_side
 from bricktape.storage.scratch import new_work_folder
-from bricktape.storage.snapshots import Snapshot
 
 # When the replayed feed loads ran, before a last one that sees everything.
 FEED_LOAD_TIMES = (datetime(2017, 9, 16, tzinfo=UTC), datetime(2017, 11, 1, tzinfo=UTC))
@@ -72,10 +76,8 @@ def derive_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_load_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge this load's lineage into the folder's ``load_meta``, and store the result."""
-    data, spec = Dataset(spark, data_dir), schemas.LOAD_META
-    store = Snapshot.current(spark, new_work_folder(spark, spec.name))
-    merged = upsert(data.recorded_lineage, data.lineage, spec.key)
-    return store.publish({spec.name: store.draft(spec.name, merged)}).read(spec.name)
+    data = Dataset(spark, data_dir)
+    return upsert_meta(data.lineage, _trial_folder(spark).warehouse, stored=data.recorded_lineage)
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:

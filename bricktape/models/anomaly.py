@@ -19,11 +19,13 @@ from bricktape.quality.sales import EARLIEST_YEAR_BUILT, PEER_GROUP
 
 FLAGGED_SHARE = Decimal("0.02")
 
-# Per feature, the spread expected among peers. It counts as much as _PRIOR_SALES sales, so it
-# steadies small groups, and a fraction of it is the floor for groups of near-identical flats.
+# Per feature, the spread expected among peers. It counts as much as _PRIOR_SALES sales, which
+# steadies small groups.
 _PRIOR_SPREAD = {"psf": 0.3, "price": 0.5, "footage": 0.4, "year": 25.0}
 _PRIOR_SALES = 5
-_SPREAD_FLOOR = 0.25
+
+# Among identical flats another size or year is no surprise, but another price level is.
+_LEAST_SPREAD = {"psf": 0.001, "price": 0.2, "footage": 0.2, "year": 15.0}
 
 _IQR_TO_SIGMA = 1 / 1.349
 _QUARTILE_ACCURACY = 1_000
@@ -71,7 +73,7 @@ def _standardise(sales: DataFrame) -> DataFrame:
         observed = (quartiles[2] - quartiles[0]) * _IQR_TO_SIGMA
         spread = (seen * observed + _PRIOR_SALES * prior) / (seen + _PRIOR_SALES)
         peer_facts[f"centre_{name}"] = quartiles[1]
-        peer_facts[f"spread_{name}"] = F.greatest(spread, F.lit(_SPREAD_FLOOR * prior))
+        peer_facts[f"spread_{name}"] = F.greatest(spread, F.lit(_LEAST_SPREAD[name]))
         distance = (value - F.col(f"centre_{name}")) / F.col(f"spread_{name}")
         scores[f"z_{name}"] = F.coalesce(distance, F.lit(0.0))
     peers = Lookup(sales.groupBy(*PEER_GROUP).agg(*named(peer_facts)), PEER_GROUP)

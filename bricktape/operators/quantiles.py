@@ -35,9 +35,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group with at least ``min_rows`` finite values: ``rows`` and each named quantile.
 
-    The quantile at share p is interpolated linearly at position p(n-1) of the sorted values. No
-    task sorts more than ``max_sorted_rows`` values of one cell. ``df`` is read at least twice,
-    so it should be a stored table or a checkpoint.
+    The quantile at share p is interpolated linearly at position p(n-1) of the sorted values. Only
+    two cells per share are sorted, of at most ``max_sorted_rows`` distinct values each. ``df`` is
+    read at least twice, so it should be a stored table or a checkpoint.
     """
     values = df.select(*groups, finite(value).alias("_value")).dropna(subset="_value")
     wanted = _holds_wanted_rank(shares.values())
@@ -66,11 +66,14 @@ def _first_cells(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _split(inside: DataFrame, groups: Sequence[str], part: Column) -> DataFrame:
-    """Finer cells from values that carry their current cell."""
+    """Finer cells from values that carry their current cell.
+
+    They are partitioned by group, which serves the window here and the aggregate after it.
+    """
     parent = [*groups, "_rows", "_before"]
     cells = inside.groupBy(*parent, part.alias("_part")).agg(*_cell_summary()).drop("_part")
     in_parent = F.sum("_size").over(Window.partitionBy(*parent).orderBy("_low")) - F.col("_size")
-    return cells.withColumn("_before", F.col("_before") + in_parent)
+    return cells.repartition(*groups).withColumn("_before", F.col("_before") + in_parent)
 
 
 def _cell_summary() -> list[Column]:

@@ -1,5 +1,6 @@
 SELECT *,
-       100 * avg_psf / first_value(avg_psf) OVER (PARTITION BY segment ORDER BY month) AS price_index
+       100 * avg_psf / first_value(avg_psf) OVER (PARTITION BY segment ORDER BY month)
+           AS price_index
 FROM (
     SELECT CASE WHEN contains(translate(building_class_category, 'ofice', 'OFICE'), 'OFFICE')
                     THEN 'office'

@@ -1,5 +1,6 @@
 SELECT run_id, check_id,
-       row_number() OVER (queue ORDER BY record_key, flagged_value NULLS LAST)::INTEGER AS sample_no,
+       row_number() OVER (queue ORDER BY record_key, flagged_value NULLS LAST)::INTEGER
+           AS sample_no,
        record_key, flagged_value,
        count(*) OVER queue AS total_flagged
 FROM dq_exceptions SEMI JOIN dq_runs USING (run_id)

@@ -16,6 +16,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     date_column: str | None = None
+    id_column: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -169,6 +170,7 @@ PROPERTY_SALES = TableSpec(
     key=("borough", "block", "lot", "sale_date", "sale_price"),
     required=("sale_id", "borough", "sale_date", "sale_price", "gross_sqft"),
     date_column="sale_date",
+    id_column="sale_id",
 )
 LOAD_META = TableSpec(
     "load_meta",

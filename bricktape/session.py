@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh generates far more than the default 100 classes, and many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one class loader for the application, its streams share that cache too.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """Every named query that plain SQL can state returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bricktape.named_queries import NAMED_QUERIES
@@ -12,13 +14,28 @@ STATED = [name for name, query in NAMED_QUERIES.items() if statement_of(query)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side, since one small query leaves most cores idle."""
+
+    def compare(query):
+        result = query(spark, data_dir)
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_sql(result, statement_of(query), data_dir)
+
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    )
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, NAMED_QUERIES[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = NAMED_QUERIES[name]
-    result = query(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_matches_sql(result, statement_of(query), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
