@@ -17,6 +17,7 @@ from bricktape.domain import DateWindow
 from bricktape.jobs import staging
 from bricktape.jobs.dashboard import build_dashboard
 from bricktape.jobs.feed import load_feed
+from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.jobs.publish import publish_staged
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import STAGES, Refresh
@@ -156,13 +157,12 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.orderBy(*result.columns).show(args.rows, truncate=False)
 
 
-def _options(args: Namespace) -> staging.LoadOptions:
+def _options(args: Namespace) -> LoadOptions:
     window = DateWindow(args.start, args.end)
-    return staging.LoadOptions(window, args.min_price, args.data_source, args.strict)
+    return LoadOptions(window, args.min_price, args.data_source, args.strict)
 
 
 def _parser() -> ArgumentParser:
-    defaults = staging.DEFAULT_OPTIONS
     parser = ArgumentParser(prog="bricktape", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument(
@@ -174,7 +174,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for path in paths:
             sub.add_argument(f"--{path}", required=True, help=_PATHS[path])
-        sub.set_defaults(command=command, **vars(defaults.window), **vars(defaults))
+        sub.set_defaults(command=command, **vars(DEFAULT_OPTIONS), **vars(DEFAULT_OPTIONS.window))
         return sub
 
     prices = add("ingest-prices", _ingest_prices, "source", "watchlist", "staging")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.cleaning.sales import cleaning_counts, is_usable, parse_feed
-from bricktape.jobs.staging import DEFAULT_OPTIONS, LoadOptions, account_for_cleaning
+from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
+from bricktape.jobs.staging import account_for_cleaning
 from bricktape.operators.dedupe import absent_from, keep_first
 from bricktape.quality.guardrails import enforce, reconcile
 from bricktape.schemas import LIVE_SALES
@@ -51,7 +52,7 @@ def load_feed(
     current = Snapshot.current(feed.sparkSession, store)
     load_no = current.version + 1
     since = None if full else since or _high_water_mark(current, lookback_days)
-    fetched = _dated_from(parse_feed(feed), since)
+    fetched = fetch(feed, since)
 
     counts = fetched.agg(*cleaning_counts(options.min_price)).first().asDict()
     account_for_cleaning(LIVE_SALES.name, counts, strict=options.strict)
@@ -79,6 +80,16 @@ def load_feed(
     return FeedLoad(load_no, since, written)
 
 
+def fetch(feed: DataFrame, since: date | None) -> DataFrame:
+    """The parsed feed records dated ``since`` or later; all of them without a date."""
+    if since is None:
+        return parse_feed(feed)
+    # Unless padded, ISO dates sort as text, and a test on the text is one that the scan can apply.
+    text = F.col("sale_date")
+    candidates = feed.where((text >= since.isoformat()) | text.startswith(" "))
+    return _dated_from(parse_feed(candidates), since)
+
+
 def _stored(current: Snapshot) -> DataFrame:
     if LIVE_SALES.name in current.tables:
         return current.read(LIVE_SALES.name)

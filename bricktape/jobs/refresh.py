@@ -1,16 +1,17 @@
 """The whole batch load, from the sources to the dashboard, resuming where it was stopped."""
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
 from bricktape.dataset import Dataset
-from bricktape.jobs import staging
 from bricktape.jobs.dashboard import build_dashboard
+from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.jobs.publish import publish_staged
 from bricktape.jobs.quality import run_quality
+from bricktape.jobs.staging import derive_returns, ingest_companies, ingest_prices, ingest_sales
 from bricktape.layout import OutputFolder
 from bricktape.quality.catalog import Limits, standard_checks
 from bricktape.quality.history import QualityHistory
@@ -30,91 +31,84 @@ STAGES = (
 )
 
 
-@dataclass(frozen=True)
-class RefreshOutcome:
-    """The rows that each stage left in storage, and the critical checks that failed."""
+@dataclass
+class Progress:
+    """How far a refresh has come: the rows that each finished stage left, and its quality run."""
 
-    rows_written: Mapping[str, int]
-    failed_checks: list[str]
+    inputs: str
+    rows_written: dict[str, int] = field(default_factory=dict)
+    quality_run_id: int | None = None
+    failed_checks: list[str] = field(default_factory=list)
 
 
 class Refresh:
     """The stages of a load from one source folder into one output folder.
 
     Each stage reads what earlier ones wrote. A broken guardrail raises and so stops all later
-    stages; a failed quality check doesn't, and is reported in the outcome.
+    stages; a failed quality check doesn't, and is reported in the progress.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str,
-        options: staging.LoadOptions = staging.DEFAULT_OPTIONS,
+        self, spark: SparkSession, source: str, output: str, options: LoadOptions = DEFAULT_OPTIONS
     ):
         self._spark = spark
         self._sources = Dataset(spark, source)
         self._output = OutputFolder(output)
         self._options = options
+        self._inputs = f"{source} with {options}"
         self._history = QualityHistory(spark, self._output.history)
-        self._log = VersionLog(spark, self._output.refresh_progress)
+        self._saved = VersionLog(spark, self._output.refresh_progress)
 
-    def run_stage(self, stage: str) -> RefreshOutcome:
-        """Run one stage by itself, leaving the progress of any stopped refresh as it is."""
-        progress = self._new_progress()
-        rows = self._stages(progress, save=lambda: None)[stage]()
-        return RefreshOutcome({stage: rows}, progress["failed_checks"])
+    def run_stage(self, stage: str) -> Progress:
+        """Run one stage by itself, leaving the saved progress of a stopped refresh as it is."""
+        progress = Progress(self._inputs)
+        self._run(stage, progress, save=lambda: None)
+        return progress
 
-    def run_all(self, *, start_over: bool = False) -> RefreshOutcome:
+    def run_all(self, *, start_over: bool = False) -> Progress:
         """Run every stage; after a stop with the same inputs, only those that hadn't finished."""
-        number, progress = self._log.latest()
-        fresh = self._new_progress()
-        same_inputs = progress.get("inputs") == fresh["inputs"]
-        if start_over or not same_inputs or STAGES[-1] in progress["rows_written"]:
-            progress = fresh
-
-        def save() -> None:
-            nonlocal number
-            number += 1
-            self._log.record(number, progress)
-
-        for stage, run in self._stages(progress, save).items():
-            if stage in progress["rows_written"]:
+        _, record = self._saved.latest()
+        progress = Progress(**record) if record else Progress(self._inputs)
+        if start_over or progress.inputs != self._inputs or STAGES[-1] in progress.rows_written:
+            progress = Progress(self._inputs)
+            self._saved.append(asdict(progress))
+        for stage in STAGES:
+            if stage in progress.rows_written:
                 log.info("stage %s finished before the restart", stage)
-                continue
-            progress["rows_written"][stage] = run()
-            save()
-            log.info("stage %s wrote %d rows", stage, progress["rows_written"][stage])
-        return RefreshOutcome(progress["rows_written"], progress["failed_checks"])
-
-    def _new_progress(self) -> dict:
-        inputs = f"{self._sources.folder} with {self._options}"
-        return {"inputs": inputs, "rows_written": {}, "quality_run_id": None, "failed_checks": []}
-
-    def _stages(self, progress: dict, save: Callable[[], None]) -> dict[str, Callable[[], int]]:
-        spark, source, out, options = self._spark, self._sources.source, self._output, self._options
-        jobs = [
-            lambda: staging.ingest_prices(
-                source(PRICE_FILES), source(WATCHLIST), out.staging, options
-            ),
-            lambda: staging.ingest_companies(
-                source(COMPANY_EXPORT), source(WATCHLIST), out.staging, options
-            ),
-            lambda: staging.ingest_sales(source(ROLLING_SALES), out.staging, options),
-            lambda: staging.derive_returns(spark, out.staging),
-            lambda: publish_staged(spark, out.staging, out.warehouse),
-            lambda: self._run_quality(progress, save),
-            lambda: build_dashboard(spark, out.warehouse, out.dashboard),
-        ]
-        return dict(zip(STAGES, jobs))
-
-    def _run_quality(self, progress: dict, save: Callable[[], None]) -> int:
+            else:
+                self._run(stage, progress, save=lambda: self._saved.append(asdict(progress)))
+        return progress
+
+    def _run(self, stage: str, progress: Progress, save: Callable[[], None]) -> None:
+        spark, read, out, options = self._spark, self._sources.source, self._output, self._options
+        match stage:
+            case "ingest_prices":
+                rows = ingest_prices(read(PRICE_FILES), read(WATCHLIST), out.staging, options)
+            case "ingest_companies":
+                rows = ingest_companies(read(COMPANY_EXPORT), read(WATCHLIST), out.staging, options)
+            case "ingest_property_sales":
+                rows = ingest_sales(read(ROLLING_SALES), out.staging, options)
+            case "derive_daily_returns":
+                rows = derive_returns(spark, out.staging)
+            case "publish_tables":
+                rows = publish_staged(spark, out.staging, out.warehouse)
+            case "quality_run":
+                rows = self._run_quality(progress, save)
+            case "dashboard_dataset":
+                rows = build_dashboard(spark, out.warehouse, out.dashboard)
+            case _:
+                raise ValueError(f"there is no stage {stage}; choose one of {', '.join(STAGES)}")
+        progress.rows_written[stage] = rows
+        save()
+        log.info("stage %s wrote %d rows", stage, rows)
+
+    def _run_quality(self, progress: Progress, save: Callable[[], None]) -> int:
         """The only stage that appends, so its run id is saved first for a restart to recognise."""
-        run_id = progress["quality_run_id"]
+        run_id = progress.quality_run_id
         if run_id is None or self._history.finished_run(run_id) is None:
-            run_id = progress["quality_run_id"] = self._history.next_run_id()
+            run_id = progress.quality_run_id = self._history.next_run_id()
             save()
         checks = standard_checks(Limits(min_price=self._options.min_price))
         run = run_quality(self._output.warehouse, self._history, checks=checks, run_id=run_id)
-        progress["failed_checks"] = run.failed_checks
+        progress.failed_checks = run.failed_checks
         return run.exception_count

@@ -6,15 +6,14 @@ staged as tables beside the result; the log shows their size and first entries.
 """
 
 import logging
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bricktape import domain
 from bricktape.cleaning import audit, companies, lineage, prices, sales
 from bricktape.functions.columns import counts_of, total
+from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.quality.guardrails import GuardrailError, enforce_spec, first_keys, reconcile
 from bricktape.schemas import (
     COMPANIES,
@@ -33,20 +32,7 @@ log = logging.getLogger(__name__)
 
 TICKER_NOTES = "ticker_notes"
 
-
-@dataclass(frozen=True)
-class LoadOptions:
-    """Settings of a load. ``strict`` stops on faults that are otherwise only logged and dropped."""
-
-    window: domain.DateWindow = domain.ANALYSIS_WINDOW
-    min_price: float = domain.MIN_SALE_PRICE
-    data_source: str = lineage.REAL_DATA
-    strict: bool = False
-    min_bars_per_ticker: int = domain.MIN_BARS_PER_TICKER
-    min_sales: int = domain.MIN_SALES
-
-
-DEFAULT_OPTIONS = LoadOptions()
+_UNUSABLE_LINES = ("undated_lines", "close_missing", "close_not_positive")
 
 
 def staged(spark: SparkSession, staging: str, spec: TableSpec) -> Snapshot:
@@ -64,31 +50,22 @@ def ingest_prices(
     spark = price_files.sparkSession
     area = staged(spark, staging, DAILY_PRICES)
     lines = prices.parse_price_lines(price_files)
-
-    def draft_bars() -> tuple[StoredTable, int]:
-        draft = area.draft(DAILY_PRICES.name, prices.daily_bars(lines, watchlist, options.window))
-        floor = options.min_bars_per_ticker * watchlist.count() if options.strict else 0
-        rows, _ = side_by_side(
-            spark,
-            partial(enforce_spec, area.open(draft), DAILY_PRICES, min_rows=floor),
-            partial(_warn_of_uneven_calendar, area.open(draft)),
-        )
-        return draft, rows
-
-    def audit_lines() -> list:
-        profile = checkpoint(audit.price_file_profile(lines, options.window))
-        return side_by_side(
-            spark,
-            partial(_draft_notes, area, audit.unpriced_tickers(profile, watchlist)),
-            partial(_line_counts, profile.join(watchlist, "ticker", "left_semi")),
-        )
-
-    (draft, rows), ((notes, missing), counts) = side_by_side(spark, draft_bars, audit_lines)
-    usable = counts.pop("window_lines") - counts["close_missing"] - counts["close_not_positive"]
-    reconcile("watchlist lines to usable lines", counts.pop("file_lines"), usable)
-    counts["repeated_lines"] = reconcile("usable lines to bars", usable, rows)
-    log.info("faulty price lines: %s", counts)
-    faults = [*missing.values(), *(f"{n} {reason}" for reason, n in counts.items() if n)]
+    bars = prices.daily_bars(lines, watchlist, options.window)
+    draft, profile = side_by_side(
+        spark,
+        partial(area.draft, DAILY_PRICES.name, bars),
+        partial(checkpoint, audit.price_file_profile(lines, options.window)),
+    )
+    floor = options.min_bars_per_ticker * watchlist.count() if options.strict else 0
+    listed = profile.join(watchlist, "ticker", "left_semi")
+    rows, (notes, missing), counts, _ = side_by_side(
+        spark,
+        partial(enforce_spec, area.open(draft), DAILY_PRICES, min_rows=floor),
+        partial(_draft_notes, area, audit.unpriced_tickers(profile, watchlist)),
+        partial(_column_totals, listed.select("file_lines", "window_lines", *_UNUSABLE_LINES)),
+        partial(_warn_of_uneven_calendar, area.open(draft)),
+    )
+    faults = [*missing.values(), *_account_for_lines(counts, rows)]
     if options.strict and faults:
         raise GuardrailError(DAILY_PRICES.name, *faults)
     area.publish({DAILY_PRICES.name: draft, TICKER_NOTES: notes})
@@ -183,9 +160,14 @@ def _draft_notes(area: Snapshot, notes: DataFrame) -> tuple[StoredTable, dict[st
     return draft, messages
 
 
-def _line_counts(profile: DataFrame) -> dict[str, int]:
-    counts = ("file_lines", "window_lines", "undated_lines", "close_missing", "close_not_positive")
-    return _column_totals(profile.select(*counts))
+def _account_for_lines(counts: dict[str, int], bars: int) -> list[str]:
+    """Log what became of the watchlist tickers' lines, and describe each kind of faulty line."""
+    usable = counts["window_lines"] - counts["close_missing"] - counts["close_not_positive"]
+    reconcile("watchlist lines to usable lines in the window", counts["file_lines"], usable)
+    faulty = {reason: counts[reason] for reason in _UNUSABLE_LINES}
+    faulty["repeated_lines"] = reconcile("usable lines to bars", usable, bars)
+    log.info("faulty price lines: %s", faulty)
+    return [f"{reason}: {lines}" for reason, lines in faulty.items() if lines]
 
 
 def _column_totals(counts: DataFrame) -> dict[str, int]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bricktape.cleaning.sales import has_place_and_date
 from bricktape.domain import MIN_SALE_PRICE
-from bricktape.functions.property import sale_month
+from bricktape.functions.real_estate import sale_month
 from bricktape.operators.joins import Lookup
 from bricktape.storage.scratch import checkpoint
 

@@ -2,40 +2,53 @@
 
 Log price per square foot is fitted as a group effect plus a month effect. There are as many groups
 as blocks, but their effects can be eliminated exactly (Frisch and Waugh, 1933). That leaves one
-equation per month, whose terms Spark sums over all groups.
+equation per month, whose terms Spark sums over all groups::
+
+    sales * effect - overlap @ effect = excess
+
+A month's ``excess`` is how far its sales lie above their groups' means. Its ``overlap`` with
+another month sums, over its sales, the share of their group that sold in that other month.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bricktape.functions.property import price_per_sqft, sale_month
-from bricktape.schemas import TableSpec
+from bricktape.functions.real_estate import price_per_sqft, sale_month
 from bricktape.storage.scratch import checkpoint
 
 COMPARABLE_GROUP = ("borough", "block", "building_class_category")
+MAX_MATRIX_MONTHS = 240
+
+_RELATIVE_RESIDUAL = 1e-13
 
-_INDEX = TableSpec("index", {"month": "string", "sales": "bigint", "price_index": "double"})
+OverlapProduct = Callable[[np.ndarray], np.ndarray]
 
 
-def mix_adjusted_index(sales: DataFrame) -> DataFrame:
-    """Each month's ``price_index``, 100 in the first; null if no group links it to the first."""
+def mix_adjusted_index(sales: DataFrame, max_matrix_months: int = MAX_MATRIX_MONTHS) -> DataFrame:
+    """Each month's ``price_index``, 100 in the first; null if no groups link it to the first.
+
+    For few months, one pass sums the whole overlap matrix. Mistyped years can make the months too
+    many for that, and then every product with the matrix is a pass of its own.
+    """
     groups = checkpoint(_monthly_cells_per_group(sales))
-    months = sorted(row[0] for row in groups.select(F.explode("cells.month")).distinct().collect())
-    if not months:
-        return _INDEX.empty(sales.sparkSession)
+    months = _month_totals(groups).toArrow().sort_by("month")
+    if len(months) <= max_matrix_months:
+        overlap_times = _overlap_matrix(groups, months["month"].to_pylist()).dot
+    else:
+        overlap_times = partial(_overlap_product, groups, months["month"])
 
-    equations = sorted(_month_equations(groups, months).collect(), key=lambda row: row.month)
-    effects = _month_effects(
-        np.array([row.overlap for row in equations]), np.array([row.excess for row in equations])
-    )
-    rows = [
-        {"month": row.month, "sales": row.sales, "price_index": None if np.isnan(level) else level}
-        for row, level in zip(equations, 100 * np.exp(effects))
-    ]
-    return _INDEX.of_rows(sales.sparkSession, rows)
+    linked = _linked_to_first(overlap_times, len(months))
+    effects = _solve(overlap_times, months["sales"].to_numpy(), months["excess"].to_numpy(), linked)
+    index = pa.array(100 * np.exp(effects), mask=~linked)
+    result = months.drop_columns("excess").append_column("price_index", index)
+    return sales.sparkSession.createDataFrame(result)
 
 
 def _monthly_cells_per_group(sales: DataFrame) -> DataFrame:
@@ -45,45 +58,74 @@ def _monthly_cells_per_group(sales: DataFrame) -> DataFrame:
         .groupBy(*COMPARABLE_GROUP, sale_month())
         .agg(F.count("*").alias("sales"), F.sum(F.ln(price_per_sqft())).alias("summed"))
     )
-    groups = cells.groupBy(*COMPARABLE_GROUP).agg(
+    return cells.groupBy(*COMPARABLE_GROUP).agg(
         F.sum("sales").alias("size"),
         (F.sum("summed") / F.sum("sales")).alias("mean"),
         F.collect_list(F.struct("month", "sales", "summed")).alias("cells"),
     )
-    return groups.drop(*COMPARABLE_GROUP)
 
 
-def _month_equations(groups: DataFrame, months: list[str]) -> DataFrame:
-    """Per month: its sales' ``excess`` over their groups' means, and its ``overlap`` with others.
+def _month_totals(groups: DataFrame) -> DataFrame:
+    excess = F.col("summed") - F.col("sales") * F.col("mean")
+    by_month = groups.select("mean", F.inline("cells")).groupBy("month")
+    return by_month.agg(F.sum("sales").alias("sales"), F.sum(excess).alias("excess"))
 
-    The overlap with a month sums, over the sales, the share of their group that sold in that month.
-    """
-    sold_in = F.map_from_arrays("cells.month", "cells.sales")
+
+def _overlap_matrix(groups: DataFrame, months: list[str]) -> np.ndarray:
     shares = F.transform(
-        F.lit(months),
+        F.lit(months).cast("array<string>"),
         lambda month: F.coalesce(F.try_element_at("sold_in", month), F.lit(0)) / F.col("size"),
     )
     overlap = Summarizer.sum(F.col("shares"), F.col("sales").cast("double"))
-    return (
-        groups.withColumn("sold_in", sold_in)
+    rows = (
+        groups.withColumn("sold_in", F.map_from_arrays("cells.month", "cells.sales"))
         .withColumn("shares", array_to_vector(shares))
-        .select("mean", "shares", F.inline("cells"))
+        .select("shares", F.inline("cells"))
         .groupBy("month")
+        .agg(vector_to_array(overlap))
+    )
+    return np.reshape([row for _, row in sorted(rows.collect())], (len(months), len(months)))
+
+
+def _overlap_product(groups: DataFrame, months: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+    """``overlap @ values`` without the matrix. What is broadcast is one number per month."""
+    per_month = groups.sparkSession.createDataFrame(pa.table({"month": months, "value": values}))
+    products = (
+        groups.select(*COMPARABLE_GROUP, F.inline("cells"))
+        .join(F.broadcast(per_month), "month")
+        .groupBy(*COMPARABLE_GROUP)
         .agg(
-            F.sum("sales").alias("sales"),
-            F.sum(F.col("summed") - F.col("sales") * F.col("mean")).alias("excess"),
-            vector_to_array(overlap).alias("overlap"),
+            (F.sum(F.col("sales") * F.col("value")) / F.sum("sales")).alias("mean_value"),
+            F.collect_list(F.struct("month", "sales")).alias("cells"),
         )
+        .select("mean_value", F.inline("cells"))
+        .groupBy("month")
+        .agg(F.sum(F.col("sales") * F.col("mean_value")).alias("product"))
     )
+    return products.toArrow().sort_by("month")["product"].to_numpy()
 
 
-def _month_effects(overlap: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """Solve with the first month's effect fixed at 0; NaN for months not linked to it."""
-    linked = overlap[0] > 0
-    while (reached := overlap[linked].any(axis=0)).sum() > linked.sum():
+def _linked_to_first(overlap_times: OverlapProduct, months: int) -> np.ndarray:
+    """Which months a chain of overlaps connects with the first."""
+    linked = np.arange(months) == 0
+    while (reached := overlap_times(linked.astype(float)) > 0).sum() > linked.sum():
         linked = reached
-    free = np.flatnonzero(linked)[1:]
-    system = np.diag(overlap.sum(axis=1)) - overlap
-    effects = np.where(linked, 0.0, np.nan)
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], excess[free])
+    return linked
+
+
+def _solve(
+    overlap_times: OverlapProduct, sales: np.ndarray, excess: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """The linked months' effects, the first being 0, by preconditioned conjugate gradients."""
+    is_free = linked & (np.arange(len(linked)) > 0)
+    effects, residual = np.zeros(len(linked)), excess * is_free
+    direction = residual / sales
+    error = initial_error = residual @ direction
+    while error > _RELATIVE_RESIDUAL**2 * initial_error:
+        response = (sales * direction - overlap_times(direction)) * is_free
+        step = error / (direction @ response)
+        effects += step * direction
+        residual -= step * response
+        error, last_error = residual @ (residual / sales), error
+        direction = residual / sales + error / last_error * direction
     return effects

@@ -12,10 +12,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bricktape.functions.property import price_per_sqft
+from bricktape.functions.real_estate import price_per_sqft
 from bricktape.functions.stats import clipped
 from bricktape.operators.joins import Lookup
-from bricktape.plans.property import FIRST_NEW_YEAR, LAST_PLACEHOLDER_YEAR, LAST_PREWAR_YEAR
+from bricktape.plans.property_market import FIRST_NEW_YEAR, LAST_PLACEHOLDER_YEAR, LAST_PREWAR_YEAR
 
 EFFECT_GROUPS = (
     ("borough",),

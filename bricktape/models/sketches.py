@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import ColumnOrName
-from bricktape.functions.property import sale_month
+from bricktape.functions.real_estate import sale_month
 from bricktape.functions.stats import MAD_TO_SIGMA
 from bricktape.operators.joins import Lookup
 from bricktape.operators.outliers import with_fences

@@ -1,6 +1,7 @@
 """What daily returns alone say about stocks: their tie to the market, and which move together."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -43,14 +44,12 @@ def return_clusters(
     really trades as a group.
     """
     stocks = checkpoint(_standardised_histories(returns, companies, min_returns))
-    sectors = stocks.agg(F.count_distinct("sector")).first()[0]
+    sectors, days = stocks.agg(F.count_distinct("sector"), F.max(F.size("history"))).first()
     if sectors < 2:
         assigned = stocks.withColumn("cluster_no", F.lit(0))
     else:
-        kmeans = KMeans(k=sectors, seed=seed, featuresCol="history", predictionCol="cluster_no")
-        assigned = kmeans.fit(stocks).transform(stocks)
+        assigned = _with_cluster(stocks, sectors, min(sectors, days), seed)
 
-    # K-means stops just short of convergence, so its centres aren't quite its clusters' means.
     centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("history"))))
     centres = Lookup(assigned.groupBy("cluster_no").agg(centre.alias("centre")), ["cluster_no"])
     squares = F.zip_with("history", "centre", lambda own, mean: (own - mean) * (own - mean))
@@ -60,6 +59,19 @@ def return_clusters(
     )
 
 
+def _with_cluster(stocks: DataFrame, clusters: int, components: int, seed: int) -> DataFrame:
+    """K-means on the histories' leading principal components.
+
+    A history is mostly the stock's own noise, in which K-means stalls far from the best grouping.
+    The leading components keep what stocks have in common.
+    """
+    vectors = stocks.withColumn("vector", array_to_vector(F.col("history")))
+    pca = PCA(k=components, inputCol="vector", outputCol="common")
+    reduced = pca.fit(vectors).transform(vectors)
+    kmeans = KMeans(k=clusters, seed=seed, featuresCol="common", predictionCol="cluster_no")
+    return kmeans.fit(reduced).transform(reduced)
+
+
 def _known_returns(returns: DataFrame) -> DataFrame:
     return returns.select("ticker", "trade_date", "daily_return").dropna(subset="daily_return")
 

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bricktape.functions.property import price_per_sqft
+from bricktape.functions.real_estate import price_per_sqft
 from bricktape.operators.joins import Lookup
 from bricktape.operators.outliers import fence_side, with_fences
 from bricktape.operators.quantiles import exact_quantiles

@@ -8,7 +8,7 @@ than ``spark.sql.shuffle.partitions``, which bounds those summaries and their br
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import ColumnOrName, all_of
@@ -18,34 +18,18 @@ from bricktape.storage.scratch import checkpoint
 _SLICE = "_slice"
 
 
-def with_running_total(
-    df: DataFrame, order: Sequence[ColumnOrName], amount: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row. ``order`` has no ties."""
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1. ``order`` has no ties."""
     sliced = _slices(df, order)
-    earlier = F.sum("_amount").over(Window.orderBy(_SLICE)) - F.col("_amount")
-    offsets = (
-        sliced.groupBy(_SLICE)
-        .agg(F.sum(amount).alias("_amount"))
-        .select(_SLICE, earlier.alias("_offset"))
-    )
-    so_far = (
-        Window.partitionBy(_SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    earlier = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
+    offsets = sliced.groupBy(_SLICE).count().select(_SLICE, earlier.alias("_offset"))
     return (
-        sliced.withColumn(name, F.sum(amount).over(so_far))
+        sliced.withColumn(name, F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order)))
         .join(F.broadcast(offsets), _SLICE)
         .select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
     )
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1. ``order`` has no ties."""
-    return with_running_total(df, order, F.lit(1), name)
-
-
 def with_rank(df: DataFrame, score: str, unique: str, name: str) -> DataFrame:
     """Rank all rows by descending ``score``; ties share a rank and leave a gap after it.
 

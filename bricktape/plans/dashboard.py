@@ -10,7 +10,7 @@ from bricktape.domain import REIT_SECTOR
 from bricktape.functions.columns import ColumnOrName, as_column
 from bricktape.functions.stats import percent
 from bricktape.plans import indexes, market
-from bricktape.plans.property import monthly_volume, volume_and_level
+from bricktape.plans.property_market import monthly_volume, volume_and_level
 
 CAPTION_PANEL = "caption"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bricktape.functions.dates import utc_day
-from bricktape.functions.property import sale_month
+from bricktape.functions.real_estate import sale_month
 from bricktape.schemas import LIVE_SALES
 
 
@@ -31,25 +31,25 @@ def timeliness(feed_sales: DataFrame) -> DataFrame:
     """Per arrival day: how late its records were, and how many a daily load would have skipped.
 
     Such a load only asks for sales from the ``mark``, the latest sale date of all earlier days.
-    The records are first counted per pair of arrival and sale day, so the running mark is taken
-    over a table that the calendar bounds.
+    The running mark is taken over one row per day, which the calendar bounds.
     """
     arrival_day = utc_day("arrived_at").alias("arrival_day")
     records = feed_sales.select("record_id", arrival_day, "sale_date").distinct()
-    day_pairs = records.groupBy("arrival_day", "sale_date").agg(F.count("*").alias("n"))
-    earlier_days = Window.orderBy(F.unix_date("arrival_day")).rangeBetween(
-        Window.unboundedPreceding, -1
+    earlier_days = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        records.groupBy("arrival_day")
+        .agg(F.max("sale_date").alias("latest"))
+        .select("arrival_day", F.max("latest").over(earlier_days).alias("mark"))
     )
-    count, lag = F.col("n"), F.datediff("arrival_day", "sale_date")
-    behind_mark = F.when(F.col("sale_date") < F.col("mark"), count).otherwise(0)
+    lag = F.datediff("arrival_day", "sale_date")
     return (
-        day_pairs.withColumn("mark", F.max("sale_date").over(earlier_days))
+        records.join(F.broadcast(marks), "arrival_day")
         .groupBy("arrival_day")
         .agg(
-            F.sum(count).alias("records"),
-            (F.sum(count * lag) / F.sum(count)).alias("avg_lag_days"),
+            F.count("*").alias("records"),
+            F.avg(lag).alias("avg_lag_days"),
             F.max(lag).alias("max_lag_days"),
             F.max("mark").alias("mark"),
-            F.sum(behind_mark).alias("behind_mark"),
+            F.count_if(F.col("sale_date") < F.col("mark")).alias("behind_mark"),
         )
     )

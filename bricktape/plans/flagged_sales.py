@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bricktape.functions.property import price_per_sqft
+from bricktape.functions.real_estate import price_per_sqft
 from bricktape.functions.stats import percent
 from bricktape.operators.dedupe import repeated_keys
 from bricktape.operators.joins import Lookup

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from bricktape.domain import REIT_SECTOR
 from bricktape.functions.dates import month_of
-from bricktape.functions.property import is_house, is_office, price_per_sqft, sale_month
+from bricktape.functions.real_estate import is_house, is_office, price_per_sqft, sale_month
 from bricktape.functions.series import index_to_first, relative_change
 from bricktape.functions.stats import SUMMATION_NOISE, pearson
 from bricktape.plans.market import in_sectors
-from bricktape.plans.property import volume_and_level
+from bricktape.plans.property_market import volume_and_level
 from bricktape.schemas import PROPERTY_SALES
 
 # The two property indexes, and what the correlation report calls them.

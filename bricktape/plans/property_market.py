@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.domain import ANALYSIS_WINDOW, BOROUGHS
-from bricktape.functions.property import is_house, is_office, price_per_sqft, sale_month
+from bricktape.functions.real_estate import is_house, is_office, price_per_sqft, sale_month
 from bricktape.functions.stats import percent, percent_change
 from bricktape.operators.ordering import with_previous
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bricktape.cleaning.sales import is_usable
 from bricktape.dataset import open_dataset
-from bricktape.plans import feed, flagged_sales, indexes, market, moves
-from bricktape.plans import property as property_market
+from bricktape.plans import feed, flagged_sales, indexes, market, moves, property_market
 from bricktape.schemas import MARKET_EVENTS, STUDY_PERIODS
 
 

@@ -304,8 +304,6 @@ def _unaligned_months(tables: Tables) -> Findings:
 
 def _broken_lineage(tables: Tables) -> Findings:
     counts = sales.lineage_reconciliation(tables[_META], tables[_SALES])
-    value = phrase(
-        "source %s - dropped %s, kept %s, loaded %s",
-        *("source_rows", "dropped_rows", "kept_rows", "loaded_rows"),
-    )
+    shown_counts = ("source_rows", "dropped_rows", "kept_rows", "loaded_rows")
+    value = phrase("source %s - dropped %s, kept %s, loaded %s", *shown_counts)
     return Findings(counts.where("failed"), F.lit(_SALES), value, counts.select(F.lit(1)))

@@ -85,7 +85,11 @@ def enforce(
         raise GuardrailError(table, *problems)
     log.info(
         "%s passed its guardrails: %d rows (at least %d), filled %s, unique %s",
-        *(table, found.rows, min_rows, list(filled), list(unique)),
+        table,
+        found.rows,
+        min_rows,
+        list(filled),
+        list(unique),
     )
     return found.rows
 

@@ -7,7 +7,7 @@ from bricktape.cleaning.lineage import recorded_totals
 from bricktape.domain import BOROUGHS, MIN_SALE_PRICE
 from bricktape.functions.columns import any_null, is_true
 from bricktape.functions.dates import month_of
-from bricktape.functions.property import price_per_sqft
+from bricktape.functions.real_estate import price_per_sqft
 from bricktape.operators.joins import Lookup
 from bricktape.operators.outliers import fence_side, tukey_fences
 

@@ -7,11 +7,10 @@ of the two they were given.
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bricktape.operators.joins import Lookup
-from bricktape.operators.ordering import with_running_total
 from bricktape.schemas import COMPANY_EXPORT, PRICE_FILES, ROLLING_SALES, SALES_FEED, TableSpec
 from bricktape.storage.scratch import checkpoint
 
@@ -138,8 +137,8 @@ def _with_record_number(records: DataFrame, name: str) -> DataFrame:
     splits = counted.groupBy(*split).agg(
         F.count("*").alias("_records"), F.max("_counter").alias("_last_counter")
     )
-    shifts = with_running_total(splits, split, F.col("_records"), "_last_number").select(
-        *split, (F.col("_last_number") - F.col("_last_counter")).alias("_shift")
-    )
+    # One row per split: no more than the list of splits that Spark holds to plan the scan.
+    last_number = F.sum("_records").over(Window.orderBy(*split))
+    shifts = splits.select(*split, (last_number - F.col("_last_counter")).alias("_shift"))
     shifted = Lookup(shifts, split, salts=1).attach_to(counted)
     return shifted.select((F.col("_counter") + F.col("_shift")).alias(name), *records.columns)

@@ -35,6 +35,9 @@ class VersionLog:
         """Add a record. Raises ``FileExistsError`` if another writer took the number first."""
         files.create_text(self._spark, self._path(number), json.dumps(content, indent=2))
 
+    def append(self, content: dict) -> None:
+        self.record(self.latest()[0] + 1, content)
+
     def _path(self, number: int) -> str:
         return files.join(self._folder, f"{number:012d}.json")
 

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bricktape.cleaning.sales import cleaning_counts, is_usable, parse_feed
 from bricktape.functions.dates import utc_day
-from bricktape.functions.property import sale_month
+from bricktape.functions.real_estate import sale_month
 from bricktape.operators.dedupe import keep_first
 from bricktape.operators.joins import Lookup
-from bricktape.plans.property import volume_and_level
+from bricktape.plans.property_market import volume_and_level
 from bricktape.quality.sales import PEER_GROUP, peer_fences, price_outliers
 from bricktape.schemas import LIVE_SALES, TableSpec
 from bricktape.session import side_by_side

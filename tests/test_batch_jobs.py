@@ -10,7 +10,8 @@ from bricktape.dataset import Dataset, PublishedDataset, open_dataset
 from bricktape.domain import DateWindow
 from bricktape.jobs import quality, refresh, staging
 from bricktape.jobs.dashboard import build_dashboard, read_caption, read_panels
-from bricktape.jobs.publish import publish, published_tables, table_summary
+from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
+from bricktape.jobs.publish import publish, published_tables, table_summary, upsert_meta
 from bricktape.layout import OutputFolder
 from bricktape.named_queries import NAMED_QUERIES
 from bricktape.plain_sql import statement_of
@@ -19,7 +20,7 @@ from bricktape.quality.history import QualityHistory
 from bricktape.storage.snapshots import Snapshot
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
-STRICT = staging.LoadOptions(strict=True, min_bars_per_ticker=1, min_sales=1)
+STRICT = LoadOptions(strict=True, min_bars_per_ticker=1, min_sales=1)
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def stage(spark, tmp_path):
         "property_sales": (staging.ingest_sales, schemas.ROLLING_SALES),
     }
 
-    def run(table, data_dir, options=staging.DEFAULT_OPTIONS):
+    def run(table, data_dir, options=DEFAULT_OPTIONS):
         job, *sources = jobs[table]
         job(*map(Dataset(spark, data_dir).source, sources), str(tmp_path), options)
         return Snapshot.current(spark, str(tmp_path / table))
@@ -65,7 +66,7 @@ def test_strict_mode_stops_and_leaves_the_staged_table(
 @pytest.mark.parametrize(("table", "floor"), [("daily_prices", 400), ("property_sales", 20_000)])
 def test_strict_mode_stops_on_a_cut_off_delivery(stage, sound_dir, table, floor):
     with pytest.raises(GuardrailError, match=f"short of the {floor} expected"):
-        stage(table, sound_dir, staging.LoadOptions(strict=True))
+        stage(table, sound_dir, LoadOptions(strict=True))
 
 
 def test_lenient_mode_reports_what_is_missing_and_goes_on(stage, awkward_dir, caplog):
@@ -106,14 +107,18 @@ def test_a_failed_publish_leaves_all_earlier_tables_in_view(spark, tmp_path, sou
     before = table_summary(published_tables(spark, warehouse)).collect()
 
     companies, sales = sound_tables["companies"], sound_tables["property_sales"]
+    one = F.lit(1).cast("bigint")
     broken = {
         r"no parent row: \['BBB'\]": {"companies": companies.where("ticker = 'AAA'")},
         "40 rows repeat a key": {"property_sales": sales.union(sales)},
+        r"39 rows repeat a key \(sale_id": {"property_sales": sales.withColumn("sale_id", one)},
         "lot is string": {"property_sales": sales.withColumn("lot", F.lit("1"))},
     }
     for complaint, changes in broken.items():
         with pytest.raises(GuardrailError, match=complaint):
             publish(spark, sound_tables | changes, warehouse)
+    with pytest.raises(GuardrailError, match="1 of 3 rows were lost"):
+        publish(spark, sound_tables, warehouse, expected_rows={"companies": 3})
     assert_same_rows(table_summary(published_tables(spark, warehouse)), before)
 
     assert publish(spark, sound_tables, warehouse) == rows
@@ -121,10 +126,10 @@ def test_a_failed_publish_leaves_all_earlier_tables_in_view(spark, tmp_path, sou
 
 
 def test_the_dashboard_takes_provenance_and_drops_from_the_lineage(spark, tmp_path, sound_tables):
-    recorded = [("data_source", "demo"), ("source_rows", "160"), ("dropped_rows", "120")]
-    meta = spark.createDataFrame(recorded, schemas.LOAD_META.ddl)
     out = OutputFolder(str(tmp_path))
-    publish(spark, sound_tables | {"load_meta": meta}, out.warehouse)
+    publish(spark, sound_tables, out.warehouse)
+    recorded = [("data_source", "demo"), ("source_rows", "160"), ("dropped_rows", "120")]
+    upsert_meta(spark.createDataFrame(recorded, schemas.LOAD_META.ddl), out.warehouse)
 
     build_dashboard(spark, out.warehouse, out.dashboard)
 

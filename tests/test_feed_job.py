@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from bricktape.jobs.feed import load_feed, read_live_sales
-from bricktape.jobs.staging import LoadOptions
+from bricktape.jobs.options import LoadOptions
 from bricktape.quality.guardrails import GuardrailError
 from bricktape.schemas import SALES_FEED
 from bricktape.storage.snapshots import Snapshot
@@ -12,7 +12,7 @@ from tests.made_up import feed_record
 ON_TIME = [feed_record(5, "2017-09-10", neighborhood=None)]
 LATER = [
     feed_record(1, "2017-09-10", neighborhood=None, year_built="2001"),
-    feed_record(6, "2017-09-10"),
+    feed_record(6, " 2017-09-10"),
     feed_record(7, "2017-09-08"),
     feed_record(8, "2017-09-01"),
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bricktape.dataset import Dataset
 from bricktape.models import queries, stocks
 from bricktape.models.balancing import MARGINS, balancing_weights
-from bricktape.models.mix_index import COMPARABLE_GROUP
+from bricktape.models.mix_index import COMPARABLE_GROUP, mix_adjusted_index
 from bricktape.models.pricing import PriceModel
 from bricktape.quality.sales import PEER_GROUP
 from bricktape.schemas import PROPERTY_SALES
@@ -98,14 +98,15 @@ def test_the_mix_adjusted_index_equals_least_squares_on_all_indicators(spark, aw
     assert_same_rows(queries.mix_adjusted_property_index(spark, awkward_dir), expected)
 
 
-def test_the_mix_adjusted_index_follows_chains_of_months_and_no_further(spark, tmp_path):
+@pytest.mark.parametrize("max_matrix_months", [5, 4])
+def test_the_mix_adjusted_index_follows_chains_of_months(spark, tmp_path, max_matrix_months):
     sold = [(1, 1, 100), (1, 2, 110), (2, 2, 900), (2, 3, 1800), (3, 4, 50), (3, 5, 60)]
     rows = [
         made_up.export_row(block=block, sale_date=f"2017-0{month}-01", sale_price=f"{psf}000")
         for block, month, psf in sold
     ]
     folder = made_up.write_sources(tmp_path, rolling_sales=made_up.numbered(rows, "row_id"))
-    found = sorted(queries.mix_adjusted_property_index(spark, folder).collect())
+    found = sorted(mix_adjusted_index(Dataset(spark, folder).sales, max_matrix_months).collect())
     assert [row.price_index for row in found] == pytest.approx([100, 110, 220, None, None])
 
 

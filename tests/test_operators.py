@@ -93,12 +93,12 @@ def test_previous_row_crosses_slices_like_a_plain_window(hot_rows):
     assert_same_rows(sliced, hot_rows.withColumn("before", plain))
 
 
-def test_rank_and_running_total_cross_slices_like_plain_windows(hot_rows):
+def test_rank_and_position_cross_slices_like_plain_windows(hot_rows):
     ranked = ordering.with_rank(hot_rows, "x", "n", "rank")
     plain = F.rank().over(Window.orderBy(F.desc("x")))
     assert_same_rows(ranked, hot_rows.withColumn("rank", plain))
-    summed = ordering.with_running_total(hot_rows, ["n"], F.col("n"), "so_far")
-    assert_same_rows(summed.select("n", "so_far"), [(n, n * (n + 1) // 2) for n in range(500)])
+    placed = ordering.with_position(hot_rows, [F.desc("n")], "position")
+    assert_same_rows(placed.select("n", "position"), [(n, 500 - n) for n in range(500)])
 
 
 def test_robust_z_is_not_masked_by_the_outlier_and_is_zero_without_spread(spark):

@@ -1,9 +1,12 @@
 """Properties of the physical plans that the results don't show but a large cluster would feel."""
 
 import re
+from datetime import date
 
 from bricktape.dataset import Dataset
+from bricktape.jobs.feed import fetch
 from bricktape.named_queries import NAMED_QUERIES
+from bricktape.schemas import SALES_FEED
 from tests.compare import physical_plan
 
 
@@ -40,3 +43,8 @@ def test_copies_of_a_sale_collapse_before_its_only_shuffle(spark, sample_dir):
 def test_exception_samples_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(NAMED_QUERIES["exception_samples"](spark, sample_dir))
     assert "row_number(), 5, Partial" in plan
+
+
+def test_an_incremental_fetch_hands_its_start_date_to_the_scan(spark, sample_dir):
+    fetched = fetch(Dataset(spark, sample_dir).source(SALES_FEED), date(2017, 11, 1))
+    assert "GreaterThanOrEqual(sale_date,2017-11-01)" in physical_plan(fetched)
