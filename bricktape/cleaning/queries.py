@@ -26,6 +26,11 @@ def missing_watchlist_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.withColumnRenamed("note", "problem")
 
 
+def returns_warm_up_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each ticker's bars have no return or moving average yet."""
+    return audit.warm_up_profile(open_dataset(spark, data_dir).returns)
+
+
 def sales_coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many amounts of the export and the feed can't be read as numbers."""
     data = open_dataset(spark, data_dir)

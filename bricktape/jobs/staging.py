@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.cleaning import audit, companies, lineage, prices, sales
-from bricktape.functions.columns import counts_of, total
+from bricktape.functions.columns import total
 from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.quality.guardrails import GuardrailError, enforce_spec, first_keys, reconcile
 from bricktape.schemas import (
@@ -182,10 +182,9 @@ def _warn_of_uneven_calendar(bars: DataFrame) -> None:
 
 def _enforce_warm_up(returns: DataFrame) -> None:
     """Only a ticker's first bar may lack a return; anything else means a gap in the closes."""
-    nulls = {name: F.col(name).isNull() for name in ("daily_return", "ma_7", "ma_30")}
-    per_ticker = returns.groupBy("ticker").agg(*counts_of(nulls))
-    irregular, short, long = per_ticker.agg(
-        F.count_if(F.col("daily_return") != 1), total("ma_7"), total("ma_30")
+    profile = audit.warm_up_profile(returns)
+    irregular, short, long = profile.agg(
+        F.count_if(F.col("daily_return_nulls") != 1), total("ma_7_nulls"), total("ma_30_nulls")
     ).first()
     if irregular:
         problem = f"{irregular} tickers don't have exactly one null return"

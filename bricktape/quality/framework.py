@@ -7,14 +7,15 @@ Unlike a guardrail, a check stops nothing. It yields its failing records, each w
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import any_of
 from bricktape.functions.text import shown
 from bricktape.schemas import DQ_RESULTS, TableSpec
+from bricktape.session import side_by_side
 
 CRITICAL, WARNING = "critical", "warning"
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -100,26 +101,23 @@ class SqlRule(Check):
     population_sql: str | None = None
 
     def inspect(self, tables: Tables) -> Findings:
-        population = _run_sql(self.population_sql, tables) if self.population_sql else None
-        failing = _run_sql(self.failing_sql, tables)
+        run = partial(_session_of(tables).sql, **tables)
+        failing = run(self.failing_sql)
+        population = run(self.population_sql) if self.population_sql else None
         return Findings(failing, F.col("record_key"), F.col("flagged_value"), population)
 
 
 @dataclass(frozen=True, eq=False)
 class Evaluation:
-    """The plans for the ``exceptions`` and ``populations`` of a list of checks, by check id."""
+    """The ``exceptions`` and ``populations`` of a list of checks, by check id."""
 
     checks: Sequence[Check]
     exceptions: DataFrame
     populations: DataFrame
 
-    def scorecard(self, stored_exceptions: DataFrame | None = None) -> DataFrame:
-        """One scored row per check. Passing the exceptions once stored saves finding them again.
-
-        Nothing checked scores 0: an empty table is not a clean one.
-        """
-        exceptions = self.exceptions if stored_exceptions is None else stored_exceptions
-        failures = exceptions.select("check_id", F.lit(1).alias("rows_failed"))
+    def scorecard(self) -> DataFrame:
+        """One scored row per check. Nothing checked scores 0: an empty table is not a clean one."""
+        failures = self.exceptions.select("check_id", F.lit(1).alias("rows_failed"))
         counts = (
             self.populations.unionByName(failures, allowMissingColumns=True)
             .groupBy("check_id")
@@ -151,13 +149,15 @@ def evaluate(tables: Tables, checks: Sequence[Check]) -> Evaluation:
     if repeated := [name for name, n in Counter(c.check_id for c in checks).items() if n > 1]:
         raise ValueError(f"check ids must be unique: {', '.join(repeated)}")
 
-    row_rules, parts = defaultdict(list), []
+    row_rules, pending = defaultdict(list), []
     for check in checks:
         if isinstance(check, RowRule):
             row_rules[check.table].append(check)
         else:
-            parts.append(_plan_table_check(tables, check))
-    parts += [_plan_row_rules(tables[table], rules) for table, rules in row_rules.items()]
+            pending.append(partial(_plan_table_check, tables, check))
+    pending += [partial(_plan_row_rules, tables[name], rules) for name, rules in row_rules.items()]
+    # A statistical check runs jobs of its own before it has a plan, and needn't hold up the rest.
+    parts = side_by_side(_session_of(tables), *pending)
     exceptions, populations = (reduce(DataFrame.unionByName, side) for side in zip(*parts))
     return Evaluation(checks, exceptions, populations)
 
@@ -194,5 +194,5 @@ def _population_fields(check: Check, size: Column) -> list[Column]:
     return [F.lit(check.check_id).alias("check_id"), size.cast("bigint").alias("rows_checked")]
 
 
-def _run_sql(text: str, tables: Tables) -> DataFrame:
-    return next(iter(tables.values())).sparkSession.sql(text, **tables)
+def _session_of(tables: Tables) -> SparkSession:
+    return next(iter(tables.values())).sparkSession

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.cleaning.lineage import UNKNOWN_DATA
-from bricktape.quality.framework import FAIL, PASS, WARN, Check, Tables, evaluate
+from bricktape.quality.framework import FAIL, PASS, WARN, Check, Evaluation, Tables, evaluate
 from bricktape.schemas import DQ_EXCEPTIONS, DQ_RESULTS, DQ_RUNS, TableSpec
 from bricktape.session import side_by_side
 from bricktape.storage import files
+from bricktape.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -93,19 +94,15 @@ class QualityHistory:
         def append(spec: TableSpec, rows: DataFrame) -> DataFrame:
             return self._write(spec, folder, rows.withColumn("run_id", F.lit(run_id)))
 
-        exceptions = append(DQ_EXCEPTIONS, evaluation.exceptions)
-        results = append(DQ_RESULTS, evaluation.scorecard(exceptions)).collect()
-        statuses = Counter(result.status for result in results)
-        header = {
-            "run_id": run_id,
-            "run_at": run_at,
-            "data_source": data_source,
-            "checks_run": len(results),
-            "checks_passed": statuses[PASS],
-            "checks_warned": statuses[WARN],
-            "checks_failed": statuses[FAIL],
-        }
-        self._write(DQ_RUNS, folder, DQ_RUNS.of_rows(self.spark, [header]))
+        exceptions, populations = side_by_side(
+            self.spark,
+            partial(append, DQ_EXCEPTIONS, evaluation.exceptions),
+            partial(checkpoint, evaluation.populations),
+        )
+        scorecard = Evaluation(checks, exceptions, populations).scorecard()
+        results = append(DQ_RESULTS, scorecard).collect()
+        header = {"run_id": run_id, "run_at": run_at, "data_source": data_source}
+        append(DQ_RUNS, DQ_RUNS.of_rows(self.spark, [header | _status_counts(results)]))
         for result in results:
             _log_result(result)
         return QualityRun(run_id, results)
@@ -134,6 +131,16 @@ class QualityHistory:
         return self.spark.read.schema(spec.ddl).parquet(path)
 
 
+def _status_counts(results: Sequence[Row]) -> dict[str, int]:
+    statuses = Counter(result.status for result in results)
+    return {
+        "checks_run": len(results),
+        "checks_passed": statuses[PASS],
+        "checks_warned": statuses[WARN],
+        "checks_failed": statuses[FAIL],
+    }
+
+
 def _log_result(result: Row) -> None:
     log.log(
         logging.INFO if result.status == PASS else logging.WARNING,

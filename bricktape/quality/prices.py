@@ -65,6 +65,12 @@ def return_outliers(returns: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
     return flagged.select("ticker", "trade_date", "daily_return", "robust_z")
 
 
+def strongest_outliers(returns: DataFrame, top: int = 25, z_limit: float = Z_LIMIT) -> DataFrame:
+    """The outliers furthest from their stock's usual range, which are the first to look into."""
+    outliers = return_outliers(returns, z_limit)
+    return outliers.orderBy(F.abs("robust_z").desc(), "ticker", "trade_date").limit(top)
+
+
 def drill_outcome(bars: DataFrame, planted_on: date, z_limit: float = Z_LIMIT) -> DataFrame:
     """For bars with a known bad close on one day: per ticker, whether the outlier check sees it."""
     returns = bars.select("ticker", "trade_date", daily_return().alias("daily_return"))

@@ -80,6 +80,11 @@ def check_return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.return_outliers(open_dataset(spark, data_dir).returns)
 
 
+def strongest_return_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 flagged returns with the largest robust z-score, up or down."""
+    return prices.strongest_outliers(open_dataset(spark, data_dir).returns)
+
+
 def check_sale_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that lack part of their parcel id, their date, price or footage."""
     incomplete = open_dataset(spark, data_dir).sales.where(sales.lacks_required_field())
