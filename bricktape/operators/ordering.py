@@ -1,9 +1,7 @@
 """Order-dependent results over tables, or single keys, too large to sort in one task.
 
-A plain window sends a whole partition key, or without one the whole table, to one task. Here the
-rows are range-partitioned into slices of similar size instead. Each slice is worked on alone, and
-one summary row per slice carries what the next one needs to know. There are never more slices
-than ``spark.sql.shuffle.partitions``, which bounds those summaries and their broadcast.
+A plain window sends a whole partition key, or without one the whole table, to one task. Here a
+distributed sort gives every row its position instead, and ranks and neighbours follow from that.
 """
 
 from collections.abc import Sequence
@@ -11,23 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bricktape.functions.columns import ColumnOrName, all_of
+from bricktape.functions.columns import ColumnOrName
 from bricktape.operators.joins import join_nulls_equal
 from bricktape.storage.scratch import checkpoint
 
-_SLICE = "_slice"
+BLOCK_ROWS = 4096
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1. ``order`` has no ties."""
-    sliced = _slices(df, order)
-    earlier = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
-    offsets = sliced.groupBy(_SLICE).count().select(_SLICE, earlier.alias("_offset"))
-    return (
-        sliced.withColumn(name, F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order)))
-        .join(F.broadcast(offsets), _SLICE)
-        .select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
+    """Number all rows from 1. ``order`` has no ties.
+
+    The rows are cut into sorted slices of similar size and counted off within each. Adding the
+    sizes of the earlier slices takes a table of at most ``spark.sql.shuffle.partitions`` rows.
+    Slice bounds come from a sample, so the checkpoint makes every reader see the same ones.
+    """
+    sliced = checkpoint(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_counter", F.monotonically_increasing_id())
+    )
+    slices = sliced.groupBy("_slice").agg(
+        F.count("*").alias("_rows"), F.max("_counter").alias("_end")
     )
+    last_position = F.sum("_rows").over(Window.orderBy("_slice"))
+    shifts = slices.select("_slice", (last_position - F.col("_end")).alias("_shift"))
+    position = F.col("_counter") + F.col("_shift")
+    return sliced.join(F.broadcast(shifts), "_slice").select(*df.columns, position.alias(name))
 
 
 def with_rank(df: DataFrame, score: str, unique: str, name: str) -> DataFrame:
@@ -41,29 +49,28 @@ def with_rank(df: DataFrame, score: str, unique: str, name: str) -> DataFrame:
 
 
 def with_previous(
-    df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], name: str
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    name: str,
+    *,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add a struct of ``values`` from the same key's row before; null on a key's first row.
 
-    ``order`` has no ties within a key.
+    ``order`` has no ties within a key. The window runs over blocks of consecutive positions, so
+    its size is the same whatever the keys are. A block's last row also visits the next block, to
+    be seen by the first row there.
     """
-    sliced = _slices(df, [*key, *order])
-    row = F.struct(F.struct(*key).alias("key"), F.struct(*values).alias("values"))
-    handovers = (
-        sliced.groupBy(_SLICE)
-        .agg(F.max_by(row, F.struct(*key, *order)).alias("_last"))
-        .select(_SLICE, F.lag("_last").over(Window.orderBy(_SLICE)).alias("_handover"))
-    )
-    in_slice = F.lag(F.struct(*values)).over(Window.partitionBy(_SLICE, *key).orderBy(*order))
-    continues = all_of(F.col(part).eqNullSafe(F.col("_handover.key")[part]) for part in key)
-    previous = F.coalesce(name, F.when(continues, F.col("_handover.values")))
+    position = F.col("_position")
+    home, next_home = F.floor(position / block_rows), F.floor((position + 1) / block_rows)
+    block = Window.partitionBy("_block").orderBy(position)
+    same_key = F.lag(F.struct(*key)).over(block) == F.struct(*key)
     return (
-        sliced.withColumn(name, in_slice)
-        .join(F.broadcast(handovers), _SLICE)
-        .select(*df.columns, previous.alias(name))
+        with_position(df, [*key, *order], "_position")
+        .withColumn("_block", F.explode(F.sequence(home, next_home)))
+        .withColumn(name, F.when(same_key, F.lag(F.struct(*values)).over(block)))
+        .where(F.col("_block") == home)
+        .select(*df.columns, name)
     )
-
-
-def _slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Range bounds come from a sample, so the checkpoint makes every reader see the same ones."""
-    return checkpoint(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

@@ -87,8 +87,11 @@ def test_exact_quantiles_leave_out_small_groups(hot_rows):
     assert_same_rows(found.select("key", "rows"), [("hot", 300), (None, 60)])
 
 
-def test_previous_row_crosses_slices_like_a_plain_window(hot_rows):
-    sliced = ordering.with_previous(hot_rows, ["key"], ["n"], ["n", "x"], "before")
+@pytest.mark.parametrize("block_rows", [1, 7, 4096])
+def test_previous_row_crosses_slices_and_blocks_like_a_plain_window(hot_rows, block_rows):
+    sliced = ordering.with_previous(
+        hot_rows, ["key"], ["n"], ["n", "x"], "before", block_rows=block_rows
+    )
     plain = F.lag(F.struct("n", "x")).over(Window.partitionBy("key").orderBy("n"))
     assert_same_rows(sliced, hot_rows.withColumn("before", plain))
 
