@@ -22,7 +22,7 @@ from bricktape.jobs.publish import publish_staged
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import STAGES, Refresh
 from bricktape.named_queries import NAMED_QUERIES
-from bricktape.quality.catalog import Limits, standard_checks
+from bricktape.quality.catalog import DEFAULT_LIMITS, Limits, standard_checks
 from bricktape.quality.guardrails import GuardrailError
 from bricktape.quality.history import QualityHistory
 from bricktape.quality.rule_files import read_sql_rules
@@ -102,7 +102,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _quality(spark: SparkSession, args: Namespace) -> int:
     """Score the published tables and append the run to the history."""
-    checks = standard_checks(Limits(min_price=args.min_price))
+    checks = standard_checks(Limits(**{name: vars(args)[name] for name in vars(DEFAULT_LIMITS)}))
     checks += read_sql_rules(spark, args.rules) if args.rules else []
     run = run_quality(args.warehouse, QualityHistory(spark, args.history), checks=checks)
     return CHECK_FAILED if run.failed_checks else 0
@@ -194,10 +194,13 @@ def _parser() -> ArgumentParser:
     for sub in (prices, refresh):
         sub.add_argument("--start", type=date.fromisoformat, help="the window's first day")
         sub.add_argument("--end", type=date.fromisoformat, help="the window's last day")
-    for sub in (sales, quality, refresh, feed):
+    for sub in (sales, refresh, feed):
         sub.add_argument("--min-price", type=float, help="the lowest price of a market sale")
     for sub in (sales, refresh):
         sub.add_argument("--data-source", help="the provenance to record, such as real or demo")
+    for name, limit in vars(DEFAULT_LIMITS).items():
+        option = "--" + name.replace("_", "-")
+        quality.add_argument(option, type=float, default=limit, help="by default %(default)s")
 
     returns.add_argument("--output", help="another staging folder to write to")
     quality.add_argument("--rules", help="a TOML file of further checks, written in SQL")

@@ -13,7 +13,7 @@ from bricktape.cleaning.companies import company_dimension
 from bricktape.cleaning.lineage import export_profile, lineage_record
 from bricktape.cleaning.prices import daily_bars, daily_moves, daily_returns, parse_price_lines
 from bricktape.cleaning.sales import is_usable, parse_export, parse_feed, property_sales
-from bricktape.domain import ANALYSIS_WINDOW
+from bricktape.domain import ANALYSIS_WINDOW, MIN_SALE_PRICE, DateWindow
 from bricktape.layout import OutputFolder
 from bricktape.quality import flags
 from bricktape.quality.history import QualityHistory
@@ -35,9 +35,17 @@ def open_dataset(spark: SparkSession, folder: str) -> "Dataset":
 class Dataset:
     """The sources in a folder, and the cleaned tables as lazy plans over them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window: DateWindow = ANALYSIS_WINDOW,
+        min_price: float = MIN_SALE_PRICE,
+    ):
         self.spark = spark
         self.folder = folder
+        self.window = window
+        self.min_price = min_price
         self.history = QualityHistory(spark, OutputFolder(folder).history)
         self._sources: dict[str, DataFrame] = {}
 
@@ -58,7 +66,7 @@ class Dataset:
     @cached_property
     def window_lines(self) -> DataFrame:
         """The price lines of the analysis window as delivered: any ticker, repeats included."""
-        return self.price_lines.where(ANALYSIS_WINDOW.contains("trade_date"))
+        return self.price_lines.where(self.window.contains("trade_date"))
 
     @cached_property
     def export_rows(self) -> DataFrame:
@@ -67,11 +75,11 @@ class Dataset:
     @cached_property
     def feed_sales(self) -> DataFrame:
         """The usable feed records, repeats included."""
-        return parse_feed(self.source(schemas.SALES_FEED)).where(is_usable())
+        return parse_feed(self.source(schemas.SALES_FEED)).where(is_usable(self.min_price))
 
     @cached_property
     def bars(self) -> DataFrame:
-        return daily_bars(self.price_lines, self.source(schemas.WATCHLIST))
+        return daily_bars(self.price_lines, self.source(schemas.WATCHLIST), self.window)
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -84,12 +92,12 @@ class Dataset:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return property_sales(self.export_rows)
+        return property_sales(self.export_rows, self.min_price)
 
     @cached_property
     def lineage(self) -> DataFrame:
         """The lineage of these sales."""
-        return lineage_record(export_profile(self.export_rows), self.sales)
+        return lineage_record(self._export_profile, self.sales)
 
     @cached_property
     def recorded_lineage(self) -> DataFrame:
@@ -103,7 +111,7 @@ class Dataset:
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """The five published tables by name, in a form that is cheap to read several times."""
-        plans = (self.companies, self.bars, self.sales, export_profile(self.export_rows))
+        plans = (self.companies, self.bars, self.sales, self._export_profile)
         companies, bars, sales, profile = side_by_side(
             self.spark, *(partial(checkpoint, plan) for plan in plans)
         )
@@ -117,6 +125,10 @@ class Dataset:
         """Every sale's fence inputs and ``columns``, ``flagged`` if its price is an outlier."""
         return with_price_flags(self.stored_sales(*FENCE_INPUTS, *columns))
 
+    @cached_property
+    def _export_profile(self) -> DataFrame:
+        return export_profile(self.export_rows, self.min_price)
+
 
 class PublishedDataset(Dataset):
     """One version of a warehouse, with the flags that the latest finished quality run stored."""

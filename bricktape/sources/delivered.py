@@ -110,12 +110,16 @@ def read_feed_pages(
 
     A page holds a record or an array of records per line, or with ``multiline`` one array over
     many lines. Landing stamps every record with ``record_id`` and ``arrived_at``. All fields are
-    read as text and absent ones are null. A page that isn't JSON stops the job.
+    read as text and absent ones are null. A page that isn't JSON or lacks a stamp stops the job.
     """
     reader = spark.read if stream_options is None else spark.readStream.options(**stream_options)
     all_text = ", ".join(f"{name} string" for name in SALES_FEED.columns)
     pages = reader.schema(all_text).json(folder, multiLine=multiline, mode="FAILFAST")
-    return SALES_FEED.conform(pages)
+    stamps = {
+        name: F.coalesce(name, F.raise_error(f"a record under {folder} lacks its {name}"))
+        for name in ("record_id", "arrived_at")
+    }
+    return SALES_FEED.conform(pages.withColumns(stamps))
 
 
 def _with_record_number(records: DataFrame, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small text files on whichever Hadoop file system holds the tables. Nothing here deletes."""
+"""Paths and small text files, on whichever Hadoop file system holds the tables."""
 
 import posixpath
 import uuid
@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)

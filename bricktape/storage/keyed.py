@@ -1,6 +1,6 @@
 """A stored table with one row per key, for streams to upsert into."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bricktape.operators.dedupe import keep_first
 from bricktape.schemas import TableSpec
 from bricktape.storage import files
-from bricktape.storage.snapshots import Snapshot
+from bricktape.storage.snapshots import Snapshot, StoredTable
 
 _PRECEDENCE = "_precedence"
 
@@ -19,7 +19,7 @@ class KeyedTable:
 
     A batch therefore costs its own size, however large the table is, and applying a batch twice
     changes nothing. The newest row of a key wins, or the one with the lowest ``lowest_wins``
-    value. Beyond ``max_folders`` appended batches, the winners are rewritten as one.
+    value. Beyond ``max_folders`` appended batches, the recent ones are merged into one.
     """
 
     spark: SparkSession
@@ -32,7 +32,7 @@ class KeyedTable:
         snapshot = self._current()
         if self.spec.name not in snapshot.tables:
             return self.spec.empty(self.spark)
-        return self._winners(snapshot).drop(_PRECEDENCE)
+        return self._winners(snapshot, snapshot.tables[self.spec.name]).drop(_PRECEDENCE)
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply ``changes``, which hold each key at most once, all or nothing."""
@@ -42,12 +42,23 @@ class KeyedTable:
         rows = self.spec.conform(changes).withColumn(_PRECEDENCE, precedence)
         snapshot = snapshot.append(name, snapshot.draft(name, rows))
         if len(snapshot.tables[name].folders) > self.max_folders:
-            snapshot.publish({name: snapshot.draft(name, self._winners(snapshot))})
+            self._merge_recent(snapshot)
 
     def _current(self) -> Snapshot:
         return Snapshot.current(self.spark, files.join(self.folder, self.spec.name))
 
-    def _winners(self, snapshot: Snapshot) -> DataFrame:
-        stored = snapshot.tables[self.spec.name]
+    def _merge_recent(self, snapshot: Snapshot) -> None:
+        """A folder that outweighs all later ones stays, so old rows are rarely rewritten."""
+        name, stored = self.spec.name, snapshot.tables[self.spec.name]
+        sizes = [files.size(self.spark, files.join(snapshot.root, at)) for at in stored.folders]
+        settled = 0
+        while settled < len(sizes) - 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+            settled += 1
+        old = replace(stored, folders=stored.folders[:settled])
+        recent = replace(stored, folders=stored.folders[settled:])
+        merged = snapshot.draft(name, self._winners(snapshot, recent))
+        snapshot.publish({name: old.followed_by(merged)})
+
+    def _winners(self, snapshot: Snapshot, stored: StoredTable) -> DataFrame:
         rows = snapshot.open(stored)
         return rows if len(stored.folders) == 1 else keep_first(rows, self.spec.key, _PRECEDENCE)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bricktape.cleaning.prices import first_usable_lines, parse_price_lines
 from bricktape.domain import ANALYSIS_WINDOW, LONG_AVERAGE_BARS, SHORT_AVERAGE_BARS, DateWindow
-from bricktape.schemas import TableSpec
+from bricktape.operators.dedupe import keep_first
+from bricktape.schemas import DAILY_PRICES, TableSpec
 from bricktape.storage.keyed import KeyedTable
 from bricktape.streaming.runner import start_batches
 
@@ -43,9 +44,10 @@ def start_latest_returns(
 
     def apply(lines: DataFrame, _batch_id: int) -> None:
         table = KeyedTable(lines.sparkSession, output, LATEST_RETURNS)
-        arrived = first_usable_lines(lines, watchlist, window).withColumn("is_new", F.lit(True))
-        known = table.read().select("ticker", F.inline("recent_bars"), F.lit(False).alias("is_new"))
-        table.upsert(_changed_rows(arrived.unionByName(known)))
+        arrived = first_usable_lines(lines, watchlist, window)
+        touched = table.read().join(lines.select("ticker").distinct(), "ticker", "left_semi")
+        known = touched.select("ticker", F.inline("recent_bars"))
+        table.upsert(_latest_rows(arrived.unionByName(known)))
 
     lines = parse_price_lines(price_files).select("ticker", *_BAR)
     return start_batches(lines, apply, output, every)
@@ -55,23 +57,13 @@ def read_latest_returns(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, LATEST_RETURNS).read().drop("recent_bars")
 
 
-def _changed_rows(bars: DataFrame) -> DataFrame:
+def _latest_rows(bars: DataFrame) -> DataFrame:
     """A ticker has at most a new and a known bar per day here, so one task can take them all."""
     newest_first = F.sort_array(F.collect_list(F.struct(*_BAR)), asc=False)
     tickers = (
-        bars.repartition("ticker")
-        .groupBy("ticker", "trade_date")
-        .agg(
-            F.min_by("close_price", "line_id").alias("close_price"),
-            F.min("line_id").alias("line_id"),
-            F.bool_or("is_new").alias("is_new"),
-        )
+        keep_first(bars.repartition("ticker"), DAILY_PRICES.key, "line_id")
         .groupBy("ticker")
-        .agg(
-            F.slice(newest_first, 1, LONG_AVERAGE_BARS).alias("recent_bars"),
-            F.bool_or("is_new").alias("is_touched"),
-        )
-        .where("is_touched")
+        .agg(F.slice(newest_first, 1, LONG_AVERAGE_BARS).alias("recent_bars"))
     )
     closes = F.col("recent_bars.close_price")
     return tickers.withColumns(

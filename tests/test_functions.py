@@ -1,3 +1,5 @@
+"""Column expressions. The garbled numbers and dates are made up for the test."""
+
 from datetime import UTC, date, datetime
 
 import pytest

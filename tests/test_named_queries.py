@@ -1,6 +1,7 @@
 """Every named query that plain SQL can state returns exactly what that statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -73,3 +74,8 @@ def test_results_do_not_depend_on_session_settings(spark, awkward_dir, set_conf,
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     query = NAMED_QUERIES[name]
     assert_matches_sql(query(spark, awkward_dir), statement_of(query), awkward_dir)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in NAMED_QUERIES if f"| `{name}` |" not in listing] == []

@@ -97,3 +97,9 @@ def test_a_cut_off_feed_page_stops_the_read(spark, tmp_path):
     (tmp_path / "page.json").write_text('[{"record_id": 1, "boro')
     with pytest.raises(Exception, match="page.json"):
         delivered.read_feed_pages(spark, str(tmp_path)).collect()
+
+
+def test_a_feed_record_that_was_not_stamped_on_landing_stops_the_read(spark, tmp_path):
+    (tmp_path / "page.json").write_text('{"arrived_at": "2017-10-01T00:00:00Z", "borough": "3"}')
+    with pytest.raises(Exception, match="lacks its record_id"):
+        delivered.read_feed_pages(spark, str(tmp_path)).collect()

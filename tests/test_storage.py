@@ -51,6 +51,21 @@ def test_upserts_give_one_row_per_key_across_compactions(spark, tmp_path, lowest
     assert len(Snapshot.current(spark, f"{tmp_path}/notes").tables["notes"].folders) == 2
 
 
+def test_merging_small_batches_leaves_a_large_early_one_alone(spark, tmp_path):
+    def folders():
+        return Snapshot.current(spark, f"{tmp_path}/notes").tables["notes"].folders
+
+    table = KeyedTable(spark, str(tmp_path), NOTES, max_folders=2)
+    table.upsert(spark.range(5000).selectExpr("id AS key", "0 AS n"))
+    (large,) = folders()
+    for n in (1, 2):
+        table.upsert(NOTES.of_rows(spark, [{"key": "7", "n": n}]))
+
+    assert (len(folders()), folders()[0]) == (2, large)
+    assert table.read().count() == 5000
+    assert_same_rows(table.read().where("n > 0"), [("7", 2)])
+
+
 def test_work_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.new_work_folder(spark, "trial")
 
