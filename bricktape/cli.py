@@ -9,7 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bricktape import schemas
 from bricktape.dataset import open_dataset
@@ -21,7 +21,7 @@ from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.jobs.publish import publish_staged
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import STAGES, Refresh
-from bricktape.named_queries import NAMED_QUERIES
+from bricktape.named_queries import NAMED_QUERIES, in_reading_order
 from bricktape.quality.catalog import DEFAULT_LIMITS, Limits, standard_checks
 from bricktape.quality.guardrails import GuardrailError
 from bricktape.quality.history import QualityHistory
@@ -151,10 +151,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
     result = NAMED_QUERIES[args.name](spark, args.data)
+    _deliver(result if args.output else in_reading_order(args.name, result), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run your own Spark SQL over the cleaned tables and the quality history."""
+    open_dataset(spark, args.data).create_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.format, header=True)
     else:
-        result.orderBy(*result.columns).show(args.rows, truncate=False)
+        result.show(args.rows, truncate=False)
 
 
 def _options(args: Namespace) -> LoadOptions:
@@ -188,6 +198,7 @@ def _parser() -> ArgumentParser:
     feed = add("feed", _feed, "source", "output")
     stream = add("stream", _stream, "data", "output")
     query = add("query", _query, "data")
+    sql = add("sql", _sql, "data")
 
     for sub in (prices, companies, sales, refresh, feed):
         sub.add_argument("--strict", action="store_true", help="stop on any faulty source row")
@@ -198,6 +209,10 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--min-price", type=float, help="the lowest price of a market sale")
     for sub in (sales, refresh):
         sub.add_argument("--data-source", help="the provenance to record, such as real or demo")
+    for sub in (query, sql):
+        sub.add_argument("--output", help="a new folder for the whole result")
+        sub.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+        sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
     for name, limit in vars(DEFAULT_LIMITS).items():
         option = "--" + name.replace("_", "-")
         quality.add_argument(option, type=float, default=limit, help="by default %(default)s")
@@ -213,7 +228,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take at once")
     query.add_argument("name", choices=NAMED_QUERIES, metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the whole result")
-    query.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
-    query.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    sql.add_argument("statement", help="one SELECT statement")
     return parser

@@ -125,6 +125,13 @@ class Dataset:
         """Every sale's fence inputs and ``columns``, ``flagged`` if its price is an outlier."""
         return with_price_flags(self.stored_sales(*FENCE_INPUTS, *columns))
 
+    def create_views(self) -> None:
+        """Name the cleaned tables, the quality history and the analysis-ready sales for SQL."""
+        tables = _by_name(self.companies, self.bars, self.returns, self.sales, self.lineage)
+        for name, table in (tables | self.history.tables()).items():
+            table.createOrReplaceTempView(name)
+        flags.create_analysis_ready_view(self.sales, self.history)
+
     @cached_property
     def _export_profile(self) -> DataFrame:
         return export_profile(self.export_rows, self.min_price)

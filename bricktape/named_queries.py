@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bricktape.cleaning import queries as cleaning
 from bricktape.jobs import queries as jobs
@@ -20,3 +21,31 @@ NAMED_QUERIES: dict[str, NamedQuery] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
 }
+
+# The reports that read best by one figure; a minus sign puts the highest first.
+_LEADING_FIGURES = {
+    "borough_price_levels": "-avg_psf",
+    "busiest_neighborhoods": "-sales",
+    "cumulative_return_rank": "return_rank",
+    "flagged_moves_by_day": "-tickers_flagged",
+    "last_day_closes": "-close_price",
+    "latest_scorecard": "worst_first",
+    "new_construction_by_borough": "-pct_new",
+    "psf_flags_by_class": "-flagged_pct",
+    "psf_review_queue": "-price_per_sqft",
+    "quality_by_dimension": "avg_pass_pct",
+    "reit_first_to_last_change": "pct_change",
+    "sale_anomaly_model": "-anomaly_score",
+    "sector_mean_returns": "-avg_daily_return_pct",
+    "ticker_trading_days": "trading_days",
+}
+
+
+def in_reading_order(name: str, result: DataFrame) -> DataFrame:
+    """A query's result sorted for display: by its leading figure, then column by column.
+
+    Queries don't sort by themselves, since most results are only stored or joined.
+    """
+    figure = _LEADING_FIGURES.get(name, result.columns[0])
+    first = F.desc(figure[1:]) if figure.startswith("-") else F.asc(figure)
+    return result.orderBy(first, *result.columns)

@@ -61,6 +61,10 @@ class QualityHistory:
     def exceptions(self) -> DataFrame:
         return self._read(DQ_EXCEPTIONS)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All three tables by name, rows of unfinished runs included."""
+        return {spec.name: self._read(spec) for spec in _TABLES}
+
     def next_run_id(self) -> int:
         """An id above that of every run that was ever started here."""
         present = [spec for spec in _TABLES if files.exists(self.spark, self._path(spec))]

@@ -1,6 +1,7 @@
 """The command line on delivered CSV and JSON files, all of them made up for the test."""
 
 import json
+import shlex
 from datetime import date
 
 import pandas as pd
@@ -38,7 +39,7 @@ def run(spark, tmp_path):
     )
     page = [made_up.feed_record(n, f"2017-09-0{day}") for n, day in enumerate([1, 5, 5])]
     (source / "sales_feed" / "page.json").write_text(json.dumps(page, default=str))
-    return lambda line: cli.main(line.replace("~", str(tmp_path)).split())
+    return lambda line: cli.main(shlex.split(line.replace("~", str(tmp_path))))
 
 
 def test_the_jobs_one_by_one(spark, run, tmp_path, capsys):
@@ -53,7 +54,9 @@ def test_the_jobs_one_by_one(spark, run, tmp_path, capsys):
         "quality --warehouse ~/warehouse --history ~",
         "dashboard --warehouse ~/warehouse --output ~/dashboard",
         "query monthly_sales_volume --data ~ --output ~/volume --format json",
-        "query latest_quality_run --data ~",
+        "query latest_scorecard --data ~ --rows 1",
+        "sql --data ~ 'SELECT data_source, (SELECT count(*) FROM analysis_ready_sales)"
+        " FROM dq_runs'",
     ]
     assert [run(line) for line in lines] == [0] * len(lines)
 
@@ -61,7 +64,9 @@ def test_the_jobs_one_by_one(spark, run, tmp_path, capsys):
     assert_same_rows(caption, [(date(2017, 3, 1), date(2017, 3, 8), True)])
     assert_same_rows(spark.read.json(str(tmp_path / "volume")), [(519.5, "2017-03", 40)])
     assert "16 passed" in (tmp_path / "reports" / "scorecard-run-1.md").read_text()
-    assert "|demo" in capsys.readouterr().out
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|cross.period_alignment|1|PASS|" in printed
+    assert "|demo|40|" in printed
 
 
 def test_a_reload_keeps_the_history_and_a_failed_check_sets_the_status(spark, run, tmp_path):

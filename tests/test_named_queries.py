@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from bricktape.named_queries import NAMED_QUERIES
+from bricktape.named_queries import NAMED_QUERIES, in_reading_order
 from bricktape.plain_sql import statement_of
 from tests.compare import assert_matches_sql, physical_plan
 
@@ -19,8 +19,10 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 def comparisons(request, spark, data_dir):
     """The selected comparisons, run side by side, since one small query leaves most cores idle."""
 
-    def compare(query):
+    def compare(name):
+        query = NAMED_QUERIES[name]
         result = query(spark, data_dir)
+        assert in_reading_order(name, result).columns == result.columns
         plan = physical_plan(result)
         assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         assert_matches_sql(result, statement_of(query), data_dir)
@@ -31,7 +33,7 @@ def comparisons(request, spark, data_dir):
         if request.fixturename in test.fixturenames
     )
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(compare, NAMED_QUERIES[name]) for name in selected}
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
