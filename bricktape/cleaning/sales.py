@@ -55,6 +55,7 @@ def has_place_and_date() -> Column:
 
 
 def is_usable(min_price: float = MIN_SALE_PRICE) -> Column:
+    """A market sale with a known borough and a readable date."""
     return is_market_sale(min_price) & has_place_and_date()
 
 

@@ -56,6 +56,7 @@ _FEED_STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command line and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bricktape").setLevel(logging.INFO)

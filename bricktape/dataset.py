@@ -26,6 +26,7 @@ from bricktape.storage.snapshots import Snapshot
 
 
 def open_dataset(spark: SparkSession, folder: str) -> "Dataset":
+    """The folder's published warehouse if it has one, or else its sources."""
     warehouse = Snapshot.current(spark, OutputFolder(folder).warehouse)
     if warehouse.tables:
         return PublishedDataset(spark, folder, warehouse)
@@ -50,17 +51,20 @@ class Dataset:
         self._sources: dict[str, DataFrame] = {}
 
     def source(self, spec: schemas.TableSpec) -> DataFrame:
+        """A source's rows as delivered."""
         if spec.name not in self._sources:
             path = find_source(self.spark, self.folder, spec)
             self._sources[spec.name] = read_source(self.spark, path, spec)
         return self._sources[spec.name]
 
     def stream(self, spec: schemas.TableSpec, files_per_batch: int | None = None) -> DataFrame:
+        """A source's files as a stream, those already landed first."""
         path = find_source(self.spark, self.folder, spec)
         return stream_source(self.spark, path, spec, files_per_batch=files_per_batch)
 
     @cached_property
     def price_lines(self) -> DataFrame:
+        """Every price line, parsed but not filtered."""
         return parse_price_lines(self.source(schemas.PRICE_FILES))
 
     @cached_property
@@ -70,6 +74,7 @@ class Dataset:
 
     @cached_property
     def export_rows(self) -> DataFrame:
+        """Every row of the sales export, parsed but not filtered."""
         return parse_export(self.source(schemas.ROLLING_SALES))
 
     @cached_property

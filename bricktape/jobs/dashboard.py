@@ -37,10 +37,12 @@ def build_dashboard(spark: SparkSession, warehouse: str, output: str) -> int:
 
 
 def read_panels(spark: SparkSession, output: str) -> DataFrame:
+    """The figures of the dataset last written under ``output``."""
     figures = Snapshot.current(spark, output).read(_DATASET).where(F.col("panel") != CAPTION_PANEL)
     return figures.select("panel", "series", "point", "amount")
 
 
 def read_caption(spark: SparkSession, output: str) -> DataFrame:
+    """That dataset's date range and demo flag."""
     row = Snapshot.current(spark, output).read(_DATASET).where(F.col("panel") == CAPTION_PANEL)
     return row.select("first_date", "last_date", "is_demo")

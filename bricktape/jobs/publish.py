@@ -64,6 +64,8 @@ def publish(
     landed_rows = _verify(spark, {name: current.open(table) for name, table in drafts.items()})
     for name, rows in (expected_rows or {}).items():
         reconcile(f"publishing {name}", rows, landed_rows[name], allow_drop=False)
+    bars, returns = landed_rows[DAILY_PRICES.name], landed_rows[DAILY_RETURNS.name]
+    reconcile("published bars to published returns", bars, returns, allow_drop=False)
     current.publish(drafts)
     return sum(landed_rows.values())
 

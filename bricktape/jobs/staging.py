@@ -102,7 +102,8 @@ def ingest_sales(export: DataFrame, staging: str, options: LoadOptions = DEFAULT
         partial(area.draft, PROPERTY_SALES.name, sales.property_sales(parsed, options.min_price)),
         partial(checkpoint, lineage.export_profile(parsed, options.min_price)),
     )
-    kept, floor = area.open(draft), options.min_sales if options.strict else 0
+    kept = area.open(draft)
+    floor = options.min_sales if options.strict else 0
     record = lineage.lineage_record(profile, kept, options.data_source)
     rows, record_draft, counts = side_by_side(
         spark,

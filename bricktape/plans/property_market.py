@@ -35,10 +35,12 @@ def borough_price_levels(sales: DataFrame, as_of_year: int = ANALYSIS_WINDOW.end
 
 
 def monthly_volume(sales: DataFrame) -> DataFrame:
+    """Each month's number of sales and price level, outliers included."""
     return sales.groupBy(sale_month()).agg(*volume_and_level())
 
 
 def busiest_neighborhoods(sales: DataFrame, top: int = 15, min_sales: int = 100) -> DataFrame:
+    """The neighborhoods with the most sales; one name in two boroughs is two neighborhoods."""
     return (
         sales.groupBy("borough", "neighborhood")
         .agg(*volume_and_level())

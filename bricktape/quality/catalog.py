@@ -62,10 +62,12 @@ def sale_key() -> Column:
 
 
 def standard_checks(limits: Limits = DEFAULT_LIMITS) -> list[Check]:
+    """All sixteen checks, as a list that callers may add their own to."""
     return [*_market_checks(limits), *_sales_checks(limits), *_load_checks()]
 
 
 def price_outlier_check(limits: Limits = DEFAULT_LIMITS) -> Check:
+    """The one check that the analysis-ready view depends on."""
     return TableCheck(
         check_id=PRICE_OUTLIERS,
         table=_SALES,

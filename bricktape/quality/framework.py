@@ -92,7 +92,7 @@ class TableCheck(Check):
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class SqlRule(Check):
-    """A check written in Spark SQL, in which ``{name}`` stands for a table.
+    """A check written in Spark SQL, in which ``{name}`` stands for a table and ``{{`` for a brace.
 
     ``failing_sql`` selects ``record_key`` and ``flagged_value``; ``population_sql`` one number.
     """

@@ -76,6 +76,7 @@ class QualityHistory:
         return 1 + max(0, ids.agg(F.max("run_id")).first()[0] or 0, *started)
 
     def finished_run(self, run_id: int) -> QualityRun | None:
+        """The run with this id, or None if it was stopped or never started."""
         this_run = F.col("run_id") == run_id
         if self.runs().where(this_run).isEmpty():
             return None

@@ -22,5 +22,6 @@ from bricktape.storage import files
 
 
 def read_sql_rules(spark: SparkSession, path: str) -> list[SqlRule]:
+    """The rules of a file, in its order. They run as SQL, so trust the file as you would code."""
     declared = tomllib.loads(files.read_text(spark, path))
     return [SqlRule(check_id=check_id, **fields) for check_id, fields in declared.items()]

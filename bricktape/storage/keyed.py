@@ -29,6 +29,7 @@ class KeyedTable:
     max_folders: int = 64
 
     def read(self) -> DataFrame:
+        """Every key's current row; none before the first upsert."""
         snapshot = self._current()
         if self.spec.name not in snapshot.tables:
             return self.spec.empty(self.spark)

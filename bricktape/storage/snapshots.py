@@ -36,6 +36,7 @@ class VersionLog:
         files.create_text(self._spark, self._path(number), json.dumps(content, indent=2))
 
     def append(self, content: dict) -> None:
+        """Add a record after the current one."""
         self.record(self.latest()[0] + 1, content)
 
     def _path(self, number: int) -> str:
@@ -71,6 +72,7 @@ class Snapshot:
         return cls(spark, root, version, {name: StoredTable(**at) for name, at in record.items()})
 
     def read(self, name: str) -> DataFrame:
+        """A table as of this version."""
         if name not in self.tables:
             raise FileNotFoundError(f"no table {name} has been written under {self.root}")
         return self.open(self.tables[name])
@@ -95,6 +97,7 @@ class Snapshot:
         return replace(self, version=self.version + 1, tables=tables)
 
     def append(self, name: str, draft: StoredTable) -> "Snapshot":
+        """Add a record after the current one."""
         """Publish a draft as further rows of a table."""
         stored = self.tables.get(name)
         return self.publish({name: stored.followed_by(draft) if stored else draft})

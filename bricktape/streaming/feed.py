@@ -54,6 +54,7 @@ PRICE_FLAGS = TableSpec(
 
 
 def sales_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``start_ingest`` keeps under ``output``."""
     return KeyedTable(spark, output, STREAMED_SALES, lowest_wins="record_id")
 
 
@@ -105,6 +106,7 @@ def start_price_flags(
 
 
 def read_price_flags(spark: SparkSession, output: str) -> DataFrame:
+    """The queue that ``start_price_flags`` keeps under ``output``."""
     return spark.read.schema(PRICE_FLAGS.ddl).parquet(files.join(output, PRICE_FLAGS.name))
 
 

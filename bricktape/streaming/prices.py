@@ -54,6 +54,7 @@ def start_latest_returns(
 
 
 def read_latest_returns(spark: SparkSession, output: str) -> DataFrame:
+    """The table that the stream keeps under ``output``, without its state."""
     return KeyedTable(spark, output, LATEST_RETURNS).read().drop("recent_bars")
 
 

@@ -112,6 +112,7 @@ def test_a_failed_publish_leaves_all_earlier_tables_in_view(spark, tmp_path, sou
         r"no parent row: \['BBB'\]": {"companies": companies.where("ticker = 'AAA'")},
         "40 rows repeat a key": {"property_sales": sales.union(sales)},
         r"39 rows repeat a key \(sale_id": {"property_sales": sales.withColumn("sale_id", one)},
+        "published returns: 20 of 20": {"daily_returns": sound_tables["daily_returns"].limit(0)},
         "lot is string": {"property_sales": sales.withColumn("lot", F.lit("1"))},
     }
     for complaint, changes in broken.items():

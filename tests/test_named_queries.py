@@ -7,20 +7,27 @@ import pytest
 
 from bricktape.named_queries import NAMED_QUERIES, in_reading_order
 from bricktape.plain_sql import statement_of
+from bricktape.quality.guardrails import GuardrailError
 from tests.compare import assert_matches_sql, physical_plan
 
 STATED = [name for name, query in NAMED_QUERIES.items() if statement_of(query)]
+STOP_WITHOUT_BARS = ("derive_daily_returns", "publish_tables", "full_refresh")
 
 # Operators that would pair all rows with each other or push rows through Python one by one.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
     """The selected comparisons, run side by side, since one small query leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
     def compare(name):
         query = NAMED_QUERIES[name]
+        if request.param == "empty" and name in STOP_WITHOUT_BARS:
+            with pytest.raises(GuardrailError, match="daily_returns: 0 rows"):
+                query(spark, data_dir)
+            return
         result = query(spark, data_dir)
         assert in_reading_order(name, result).columns == result.columns
         plan = physical_plan(result)
@@ -32,7 +39,7 @@ def comparisons(request, spark, data_dir):
         for test in request.session.items
         if request.fixturename in test.fixturenames
     )
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(compare, name) for name in selected}
 
 
@@ -41,30 +48,6 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "business_day_calendar",
-        "check_lineage_reconciles",
-        "custom_rule_scorecard",
-        "dashboard_dataset",
-        "feed_backfill_since",
-        "guardrail_report",
-        "iterative_psf_trimming",
-        "parcel_resales",
-        "quality_run",
-        "row_count_reconciliation",
-        "sales_coercion_losses",
-        "sales_composition",
-        "sales_drop_reasons",
-        "sales_lineage",
-    ],
-)
-def test_query_matches_its_sql_on_empty_sources(spark, empty_dir, name):
-    query = NAMED_QUERIES[name]
-    assert_matches_sql(query(spark, empty_dir), statement_of(query), empty_dir)
-
-
 @pytest.mark.parametrize(
     "name",
     ["feed_timeliness", "feed_incremental_load", "flagged_move_causes", "reit_vs_property_index"],
