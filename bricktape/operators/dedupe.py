@@ -25,8 +25,8 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def absent_from(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key doesn't occur in ``other``."""
-    return join_nulls_equal(df, other.select(*key), key, "left_anti")
+    """The rows of ``df`` whose key doesn't occur in ``other``, however often keys repeat there."""
+    return join_nulls_equal(df, other.select(*key).distinct(), key, "left_anti")
 
 
 def upsert(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import ColumnOrName
-from bricktape.operators.joins import join_nulls_equal
+from bricktape.operators.joins import Lookup
 from bricktape.storage.scratch import checkpoint
 
 BLOCK_ROWS = 4096
@@ -44,8 +44,10 @@ def with_rank(df: DataFrame, score: str, unique: str, name: str) -> DataFrame:
     Ordering by the ``unique`` column too lets a very common score span several slices.
     """
     placed = with_position(df, [F.desc(score), unique], name)
-    ranks = placed.groupBy(score).agg(F.min(name).alias(name))
-    return join_nulls_equal(placed.drop(name), ranks, [score])
+    scores = placed.groupBy(score).agg(F.min(name).alias("_first"), F.max(name).alias("_last"))
+    ties = Lookup(scores.where(F.col("_first") < F.col("_last")).drop("_last"), [score])
+    rank = F.coalesce("_first", name).alias(name)
+    return ties.attach_to(placed, "left").select(*df.columns, rank)
 
 
 def with_previous(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bricktape.cleaning.prices import ticker_series
 from bricktape.functions.columns import any_of, is_true
 from bricktape.functions.stats import percent
+from bricktape.operators.dedupe import absent_from
 from bricktape.operators.panel import with_daily_facts, with_mean_of_others
 from bricktape.storage.scratch import checkpoint
 
@@ -19,16 +20,23 @@ HEAVY_VOLUME = 2.0
 MARKET_DAY_FLAGS = 3
 MARKET_DAY_PCT = 5
 
+_EVENT_SCOPE = ("event_date", "ticker", "sector")
+
 
 def move_causes(moves: DataFrame, companies: DataFrame, events: DataFrame) -> DataFrame:
-    """Each flagged move with every known event behind it, and how the other stocks moved."""
+    """Each flagged move with every known event behind it, and how the other stocks moved.
+
+    Moves without an event are added afterwards and not by an outer join, because Spark can only
+    split a much-repeated event over several tasks in an inner join.
+    """
     moves = checkpoint(moves)
-    flags = moves.where("flagged")
-    with_sector = flags.join(companies.select("ticker", "sector"), "ticker", "left")
-    causes = matching_events(with_sector, events)
-    compared = with_mean_of_others(flags, moves, "trade_date", "daily_return", "others")
+    flags = moves.where("flagged").join(companies.select("ticker", "sector"), "ticker", "left")
+    flags = checkpoint(with_mean_of_others(flags, moves, "trade_date", "daily_return", "others"))
+    explained = with_matching_events(flags, events)
+    with_any_event = with_matching_events(flags, events.select(*_EVENT_SCOPE).distinct())
+    unexplained = absent_from(flags, with_any_event, ["ticker", "trade_date"])
     move_pct, others_pct = 100 * F.col("daily_return"), 100 * F.col("others")
-    return compared.join(causes, ["ticker", "trade_date"], "left").select(
+    return explained.unionByName(unexplained, allowMissingColumns=True).select(
         "trade_date",
         "ticker",
         F.coalesce("kind", F.lit("UNEXPLAINED")).alias("kind"),
@@ -40,8 +48,8 @@ def move_causes(moves: DataFrame, companies: DataFrame, events: DataFrame) -> Da
     )
 
 
-def matching_events(stock_days: DataFrame, events: DataFrame) -> DataFrame:
-    """The events of each stock and day: its own, its sector's and the whole market's.
+def with_matching_events(stock_days: DataFrame, events: DataFrame) -> DataFrame:
+    """Each stock and day with each of its events: its own, its sector's and the whole market's.
 
     Joining on the day and testing the scope afterwards would pair every stock with every event of
     that day. Instead both sides list the scopes they belong to, and the join is on day and scope.
@@ -49,21 +57,19 @@ def matching_events(stock_days: DataFrame, events: DataFrame) -> DataFrame:
     ticker, sector = F.col("ticker"), F.col("sector")
     narrow_scopes = [F.concat(F.lit("ticker:"), ticker), F.concat(F.lit("sector:"), sector)]
     market = F.lit("market")
-    listening = stock_days.select(
-        "ticker", "trade_date", F.explode(F.array(*narrow_scopes, market)).alias("scope")
-    )
+    listening = stock_days.withColumn("scope", F.explode(F.array(*narrow_scopes, market)))
     event_scopes = F.array(*narrow_scopes, F.when(ticker.isNull() & sector.isNull(), market))
+    details = [name for name in events.columns if name not in _EVENT_SCOPE]
     announced = events.select(
         F.col("event_date").alias("trade_date"),
         F.explode(event_scopes).alias("scope"),
         ticker.alias("event_ticker"),
-        "kind",
-        "what",
+        *details,
     )
     # An event that names both a stock and its sector reaches that stock only once.
     reached_twice = F.col("scope").startswith("sector:") & is_true(F.col("event_ticker") == ticker)
     matches = listening.join(announced, ["trade_date", "scope"]).where(~reached_twice)
-    return matches.select("ticker", "trade_date", "kind", "what")
+    return matches.select(*stock_days.columns, *details)
 
 
 def volume_comparison(moves: DataFrame) -> DataFrame:

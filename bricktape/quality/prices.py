@@ -33,7 +33,7 @@ def has_no_trades() -> Column:
 def tickers_without_company(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The priced tickers that ``companies`` lacks, with their number of ``price_rows``."""
     priced = prices.groupBy("ticker").agg(F.count("*").alias("price_rows"))
-    return priced.join(companies.select("ticker"), "ticker", "left_anti")
+    return priced.join(companies.select("ticker").distinct(), "ticker", "left_anti")
 
 
 def unreconciled_returns(

@@ -19,6 +19,7 @@ def of_latest_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def of_finished_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of runs with a header. Spark broadcasts few runs, and splits a huge one of many."""
     return rows.join(runs.select("run_id"), "run_id", "left_semi")
 
 

@@ -2,6 +2,8 @@
 
 Sales arrive months late and repeats later still, and none may be lost or counted twice. So no
 stream here has a watermark, and each result is the same however the feed is ordered or batched.
+Repeats are removed by aggregates, which combine a batch's copies before the shuffle; a streaming
+``dropDuplicates`` would send every copy of a much-repeated record to one task.
 """
 
 from dataclasses import replace
@@ -22,7 +24,7 @@ from bricktape.session import side_by_side
 from bricktape.storage import files
 from bricktape.storage.keyed import KeyedTable
 from bricktape.storage.snapshots import Snapshot
-from bricktape.streaming.runner import start, start_batches, start_upserts
+from bricktape.streaming.runner import start_batches
 
 _DROP_COUNTS = dict.fromkeys(
     ["received", "price_missing", "price_zero", "price_nominal", "footage_missing_or_zero", "kept"],
@@ -36,7 +38,13 @@ DAILY_COUNTS = TableSpec(
 )
 MONTHLY_SALES = TableSpec(
     "monthly_sales",
-    {"month": "string", "borough": "string", "sales": "bigint", "avg_psf": "double"},
+    {
+        "month": "string",
+        "borough": "string",
+        "sales": "bigint",
+        "avg_psf": "double",
+        "batch_id": "bigint",
+    },
     key=("month", "borough"),
 )
 PRICE_FLAGS = TableSpec(
@@ -53,11 +61,6 @@ PRICE_FLAGS = TableSpec(
 )
 
 
-def sales_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``start_ingest`` keeps under ``output``."""
-    return KeyedTable(spark, output, STREAMED_SALES, lowest_wins="record_id")
-
-
 def start_ingest(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each sale once, from its lowest record id, and count every batch's drops by reason.
 
@@ -69,45 +72,87 @@ def start_ingest(feed: DataFrame, output: str, every: str | None = None) -> Stre
         usable = batch.where(is_usable()).select(*STREAMED_SALES.columns)
         firsts = keep_first(usable, STREAMED_SALES.key, "record_id")
         counts = batch.agg(F.lit(batch_id).alias("batch_id"), *cleaning_counts())
+        sales = KeyedTable(spark, output, STREAMED_SALES, lowest_wins="record_id")
         side_by_side(
             spark,
-            lambda: sales_table(spark, output).upsert(firsts),
+            lambda: sales.upsert(firsts),
             lambda: KeyedTable(spark, output, BATCH_COUNTS).upsert(_with_kept(counts)),
         )
 
     return start_batches(parse_feed(feed), apply, output, every)
 
 
+def read_sales(spark: SparkSession, output: str) -> DataFrame:
+    return KeyedTable(spark, output, STREAMED_SALES).read()
+
+
 def start_monthly_sales(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the number and price level of distinct sales current, per month and borough."""
-    sales = parse_feed(feed).where(is_usable()).select(*LIVE_SALES.key).dropDuplicates()
-    totals = sales.groupBy(sale_month(), "borough").agg(*volume_and_level())
-    return start_upserts(totals, MONTHLY_SALES, output, every)
+    """Keep the number and price level of distinct sales current, per month and borough.
+
+    The state holds every sale seen. A batch's time stays the same if it is run again, so a sale is
+    new exactly when all its sightings share one time.
+    """
+
+    def apply(new_sales: DataFrame, batch_id: int) -> None:
+        table = KeyedTable(new_sales.sparkSession, output, MONTHLY_SALES)
+        added = new_sales.groupBy(sale_month(), "borough").agg(*volume_and_level())
+        table.upsert(_added_once(table.read(), added, batch_id))
+
+    sightings = parse_feed(feed).where(is_usable()).withColumn("seen_at", F.current_timestamp())
+    is_new = F.min("seen_at") == F.max("seen_at")
+    sales = sightings.groupBy(*LIVE_SALES.key).agg(is_new.alias("is_new"))
+    return start_batches(sales.where("is_new"), apply, output, every)
+
+
+def read_monthly_sales(spark: SparkSession, output: str) -> DataFrame:
+    return KeyedTable(spark, output, MONTHLY_SALES).read().drop("batch_id")
 
 
 def start_quality_monitor(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each arrival day's count of records received, dropped by reason, and kept."""
+
+    def apply(changed_days: DataFrame, _batch_id: int) -> None:
+        KeyedTable(changed_days.sparkSession, output, DAILY_COUNTS).upsert(changed_days)
+
     days = parse_feed(feed).groupBy(utc_day("arrived_at").alias("arrival_day"))
-    totals = _with_kept(days.agg(*cleaning_counts()))
-    return start_upserts(totals, DAILY_COUNTS, output, every)
+    return start_batches(_with_kept(days.agg(*cleaning_counts())), apply, output, every)
+
+
+def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
+    return KeyedTable(spark, output, DAILY_COUNTS).read()
 
 
 def start_price_flags(
     feed: DataFrame, export_sales: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each record priced outside its export peers' fences to a review queue, once.
+    """Append each record priced outside its export peers' fences to a review queue, once."""
+
+    def apply(flags: DataFrame, _batch_id: int) -> None:
+        KeyedTable(flags.sparkSession, output, PRICE_FLAGS).upsert(flags.distinct())
 
-    Repeats are removed after the filter, so the state holds flagged records only.
-    """
     sales = parse_feed(feed).where(is_usable())
-    flags = PRICE_FLAGS.conform(price_outliers(sales, _frozen_fences(export_sales, output)))
-    writer = flags.dropDuplicates(list(PRICE_FLAGS.key)).writeStream.format("parquet")
-    return start(writer.option("path", files.join(output, PRICE_FLAGS.name)), output, every)
+    outliers = price_outliers(sales, _frozen_fences(export_sales, output))
+    return start_batches(PRICE_FLAGS.conform(outliers), apply, output, every)
 
 
 def read_price_flags(spark: SparkSession, output: str) -> DataFrame:
-    """The queue that ``start_price_flags`` keeps under ``output``."""
-    return spark.read.schema(PRICE_FLAGS.ddl).parquet(files.join(output, PRICE_FLAGS.name))
+    return KeyedTable(spark, output, PRICE_FLAGS).read()
+
+
+def _added_once(stored: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
+    """The totals that a batch changes. Those that already include it are left as they are."""
+    is_of_batch = F.col("batch_id") == batch_id
+    return (
+        stored.unionByName(added.withColumn("batch_id", F.lit(batch_id)))
+        .groupBy(*MONTHLY_SALES.key)
+        .agg(
+            F.sum("sales").alias("sales"),
+            (F.sum(F.col("sales") * F.col("avg_psf")) / F.sum("sales")).alias("avg_psf"),
+            F.max("batch_id").alias("batch_id"),
+            F.count_if(is_of_batch).alias("times_counted"),
+        )
+        .where(F.col("times_counted") == 1)
+    )
 
 
 def _with_kept(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bricktape.dataset import open_dataset
 from bricktape.quality.sales import FENCE_INPUTS
 from bricktape.schemas import PRICE_FILES, SALES_FEED, WATCHLIST
-from bricktape.storage.keyed import KeyedTable
 from bricktape.storage.scratch import new_work_folder
 from bricktape.streaming import feed, prices
 
@@ -18,14 +17,14 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table that holds each sale once."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
     feed.start_ingest(data.stream(SALES_FEED), output).awaitTermination()
-    return feed.sales_table(spark, output).read()
+    return feed.read_sales(spark, output)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into sale counts and price levels by month and borough."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
     feed.start_monthly_sales(data.stream(SALES_FEED), output).awaitTermination()
-    return KeyedTable(spark, output, feed.MONTHLY_SALES).read()
+    return feed.read_monthly_sales(spark, output)
 
 
 def stream_feed_psf_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def stream_feed_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the feed into daily counts of records received, dropped and kept."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
     feed.start_quality_monitor(data.stream(SALES_FEED), output).awaitTermination()
-    return KeyedTable(spark, output, feed.DAILY_COUNTS).read()
+    return feed.read_daily_counts(spark, output)
 
 
 def stream_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,30 +3,24 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from bricktape.schemas import TableSpec
 from bricktape.storage import files
-from bricktape.storage.keyed import KeyedTable
-
-
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as ``"1 minute"``, or else catch up and then stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = files.join(output, "_stream_progress")
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def start_batches(
     rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``apply``, which must tolerate a repeat."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply), output, every)
+    """Hand each batch of new or changed rows, and its number, to ``apply``.
 
-
-def start_upserts(
-    totals: DataFrame, spec: TableSpec, output: str, every: str | None
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by upserting the groups that changed."""
-    table = KeyedTable(totals.sparkSession, output, spec)
-    return start_batches(totals, lambda changed, _: table.upsert(changed), output, every)
+    After a stop, the last batch may be applied again. A batch runs ``every`` so often, such as
+    ``"1 minute"``; without that, the stream catches up with what has landed and then ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(apply)
+        .option("checkpointLocation", files.join(output, "_stream_progress"))
+        .trigger(**trigger)
+        .start()
+    )

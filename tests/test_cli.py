@@ -12,7 +12,7 @@ from bricktape.jobs.dashboard import read_caption
 from bricktape.jobs.feed import read_live_sales
 from bricktape.quality.history import QualityHistory
 from bricktape.sources.delivered import PRICE_FILE_HEADER
-from bricktape.streaming.feed import sales_table
+from bricktape.streaming.feed import read_sales
 from tests import made_up
 from tests.compare import assert_same_rows
 
@@ -93,4 +93,4 @@ def test_the_feed_as_a_job_and_as_a_stream(spark, run, tmp_path):
     assert run("feed --source ~/in/sales_feed --output ~/live --full") == 0
     assert read_live_sales(spark, str(tmp_path / "live")).count() == 3
     assert run("stream feed-ingest --data ~/in --output ~/streamed") == 0
-    assert sales_table(spark, str(tmp_path / "streamed")).read().count() == 2
+    assert read_sales(spark, str(tmp_path / "streamed")).count() == 2

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -66,11 +67,20 @@ def test_merging_small_batches_leaves_a_large_early_one_alone(spark, tmp_path):
     assert_same_rows(table.read().where("n > 0"), [("7", 2)])
 
 
-def test_work_folders_lie_in_the_configured_checkpoint_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch.new_work_folder(spark, "trial")
+def stand_in_session(master, settings):
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_work_folders_lie_in_the_configured_checkpoint_folder():
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.new_work_folder(session, "trial").startswith("hdfs:///shared/trial-")
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    assert Path(scratch.shared_folder(stand_in_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(stand_in_session("yarn", {}))

@@ -55,23 +55,23 @@ def run_with_a_crash(land, monkeypatch):
 def test_feed_ingest(spark, run_with_a_crash, output, awkward_dir):
     run_with_a_crash(SALES_FEED, lambda stream: feed.start_ingest(stream, output))
 
-    result = feed.sales_table(spark, output).read()
+    result = feed.read_sales(spark, output)
     assert_matches_sql(result, statement_of(queries.stream_feed_ingest), awkward_dir)
     counts = KeyedTable(spark, output, feed.BATCH_COUNTS).read()
     assert counts.agg(F.count("*"), F.sum("received")).first() == (3, len(SOURCES["sales_feed"]))
 
 
 @pytest.mark.parametrize(
-    ("start", "table", "query"),
+    ("start", "read", "query"),
     [
-        (feed.start_monthly_sales, feed.MONTHLY_SALES, queries.stream_monthly_sales),
-        (feed.start_quality_monitor, feed.DAILY_COUNTS, queries.stream_feed_quality_monitor),
+        (feed.start_monthly_sales, feed.read_monthly_sales, queries.stream_monthly_sales),
+        (feed.start_quality_monitor, feed.read_daily_counts, queries.stream_feed_quality_monitor),
     ],
 )
-def test_feed_summaries(spark, run_with_a_crash, output, awkward_dir, start, table, query):
+def test_feed_summaries(spark, run_with_a_crash, output, awkward_dir, start, read, query):
     run_with_a_crash(SALES_FEED, lambda stream: start(stream, output))
 
-    assert_matches_sql(KeyedTable(spark, output, table).read(), statement_of(query), awkward_dir)
+    assert_matches_sql(read(spark, output), statement_of(query), awkward_dir)
 
 
 def test_latest_returns(spark, run_with_a_crash, output, awkward_dir):
