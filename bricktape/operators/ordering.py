@@ -13,7 +13,8 @@ from bricktape.functions.columns import ColumnOrName
 from bricktape.operators.joins import Lookup
 from bricktape.storage.scratch import checkpoint
 
-BLOCK_ROWS = 4096
+# Small enough for blocks to spread evenly over tasks, large enough that few rows are sent twice.
+BLOCK_ROWS = 256
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

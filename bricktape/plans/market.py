@@ -11,6 +11,7 @@ from bricktape.functions.columns import is_true
 from bricktape.functions.dates import month_of
 from bricktape.functions.series import index_to_first, moving_average
 from bricktape.functions.stats import pearson, percent_change
+from bricktape.operators.joins import Lookup
 from bricktape.operators.ordering import with_rank
 from bricktape.operators.panel import business_days
 
@@ -173,10 +174,11 @@ def sector_period_returns(
         F.max(F.when(F.col("end") == end, F.col("close_price"))).alias(end)
         for end in ("start_day", "end_day")
     ]
-    # Unlike the join after it, a semi join can sink below the cleaning of the bars.
+    # Unlike a join, a filter on the days can sink below the cleaning of the bars.
+    end_days = ends.agg(F.collect_set("trade_date")).scalar()
     return (
-        bars.join(ends, "trade_date", "left_semi")
-        .join(ends, "trade_date")
+        Lookup(ends, ["trade_date"])
+        .attach_to(bars.where(F.array_contains(end_days, F.col("trade_date"))))
         .join(members, "ticker")
         .groupBy("sector", "period_label", "ticker")
         .agg(*closes)

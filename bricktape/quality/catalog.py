@@ -53,7 +53,7 @@ DEFAULT_LIMITS = Limits()
 
 def bar_key() -> Column:
     """How the review queue names a bar or a return."""
-    return phrase("%s %s", "ticker", "trade_date")
+    return F.concat_ws(" ", shown("ticker"), shown("trade_date"))
 
 
 def sale_key() -> Column:
