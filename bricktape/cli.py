@@ -7,6 +7,7 @@ The exit status is 0 on success, 1 if a critical quality check failed, 2 for a w
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from bricktape.jobs.publish import publish_staged
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import STAGES, Refresh
 from bricktape.named_queries import NAMED_QUERIES, in_reading_order
-from bricktape.quality.catalog import DEFAULT_LIMITS, Limits, standard_checks
+from bricktape.quality.catalog import Limits, standard_checks
 from bricktape.quality.guardrails import GuardrailError
 from bricktape.quality.history import QualityHistory
 from bricktape.quality.rule_files import read_sql_rules
@@ -103,7 +104,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _quality(spark: SparkSession, args: Namespace) -> int:
     """Score the published tables and append the run to the history."""
-    checks = standard_checks(Limits(**{name: vars(args)[name] for name in vars(DEFAULT_LIMITS)}))
+    checks = standard_checks(Limits(*(getattr(args, limit.name) for limit in fields(Limits))))
     checks += read_sql_rules(spark, args.rules) if args.rules else []
     run = run_quality(args.warehouse, QualityHistory(spark, args.history), checks=checks)
     return CHECK_FAILED if run.failed_checks else 0
@@ -214,9 +215,11 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--output", help="a new folder for the whole result")
         sub.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    for name, limit in vars(DEFAULT_LIMITS).items():
-        option = "--" + name.replace("_", "-")
-        quality.add_argument(option, type=float, default=limit, help="by default %(default)s")
+    for limit in fields(Limits):
+        option = "--" + limit.name.replace("_", "-")
+        quality.add_argument(
+            option, type=limit.type, default=limit.default, help="by default %(default)s"
+        )
 
     returns.add_argument("--output", help="another staging folder to write to")
     quality.add_argument("--rules", help="a TOML file of further checks, written in SQL")

@@ -51,7 +51,7 @@ def test_the_jobs_one_by_one(spark, run, tmp_path, capsys):
         "ingest-sales --source ~/in/rolling_sales.csv --staging ~/staging --data-source demo",
         "derive-returns --staging ~/staging",
         "publish --staging ~/staging --warehouse ~/warehouse",
-        "quality --warehouse ~/warehouse --history ~",
+        "quality --warehouse ~/warehouse --history ~ --min-peers 35",
         "dashboard --warehouse ~/warehouse --output ~/dashboard",
         "query monthly_sales_volume --data ~ --output ~/volume --format json",
         "query latest_scorecard --data ~ --rows 1",
@@ -63,7 +63,9 @@ def test_the_jobs_one_by_one(spark, run, tmp_path, capsys):
     caption = read_caption(spark, str(tmp_path / "dashboard"))
     assert_same_rows(caption, [(date(2017, 3, 1), date(2017, 3, 8), True)])
     assert_same_rows(spark.read.json(str(tmp_path / "volume")), [(519.5, "2017-03", 40)])
-    assert "16 passed" in (tmp_path / "reports" / "scorecard-run-1.md").read_text()
+    report = (tmp_path / "reports" / "scorecard-run-1.md").read_text()
+    assert "16 passed" in report
+    assert "35 or more peers" in report
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|cross.period_alignment|1|PASS|" in printed
     assert "|demo|40|" in printed
