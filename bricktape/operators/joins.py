@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import all_of, total
-from bricktape.storage.scratch import checkpoint
+from bricktape.storage.scratch import store_measured
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+HOT_ROWS = 10_000
+MAX_HOT_KEYS = 4096
 SALTS = 64
 
 _SALT = "_salt"
@@ -27,7 +29,8 @@ class Lookup:
     """A few facts per group, computed and measured once, to be attached to many rows.
 
     Facts that measure at most ``max_broadcast_bytes`` are broadcast, so the rows never move.
-    Larger ones are joined through a shuffle in which every group is salted over ``salts`` tasks.
+    Larger ones are joined through a shuffle, in which a group of at least ``hot_rows`` rows is
+    salted over ``salts`` tasks; the facts of all other groups are sent once.
     ``measured`` has the facts' ``rows`` and ``bytes``, and the aggregates in ``also_measure``.
     """
 
@@ -38,24 +41,31 @@ class Lookup:
         *,
         also_measure: Sequence[Column] = (),
         max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        hot_rows: int = HOT_ROWS,
         salts: int = SALTS,
     ):
-        self.facts = checkpoint(facts)
-        size = [F.count("*").alias("rows"), total(_row_bytes(facts)).alias("bytes")]
-        self.measured = self.facts.agg(*size, *also_measure).first()
+        size = total(_row_bytes(facts)).alias("bytes")
+        self.facts, self.measured = store_measured(facts, size, *also_measure)
         self._fits_broadcast = self.measured.bytes <= max_broadcast_bytes
         self._key = list(key)
+        self._hot_rows = hot_rows
         self._salts = salts
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with their group's facts; a null key is a group like any other."""
         if self._fits_broadcast:
             return join_nulls_equal(rows, F.broadcast(self.facts), self._key, how)
+        salts = F.when(self._is_hot_in(rows), self._salts).otherwise(1)
         # The salt comes from the row's content, so a retried task sends each row the same way.
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(self._salts)))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1)))
-        copies = self.facts.withColumn(_SALT, every_salt).hint("merge")
-        return join_nulls_equal(salted, copies, [*self._key, _SALT], how).drop(_SALT)
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+        copies = self.facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_nulls_equal(salted, copies.hint("merge"), [*self._key, _SALT], how).drop(_SALT)
+
+    def _is_hot_in(self, rows: DataFrame) -> Column:
+        """True for the commonest keys. Any other holds under one ``MAX_HOT_KEYS``-th of the rows."""
+        key = F.xxhash64(*self._key)
+        sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") >= self._hot_rows)
+        return key.isin([row.key for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -2,17 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Self
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from bricktape.storage import files
 
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may leave the setting unset; it then gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -22,16 +29,94 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bricktape-"))
+        context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="bricktape-")))
     return context.getCheckpointDir()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A path in the shared folder that nothing has used yet. It goes when the application ends."""
+    return files.join(_new_folder(spark), purpose)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for a result that several passes read."""
+    """Compute ``df`` once and cut its lineage, for a result that several passes read.
+
+    The result keeps the size estimate of the plan behind it, and joins multiply estimates. A loop
+    must therefore use ``store``, or its planning time doubles with every turn.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet and read it back: no lineage, a true size, and prunable columns."""
+    return _round_trip(df, new_work_folder(df.sparkSession, "table"), {})
+
+
+def store_measured(df: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
+    """``store``, which also counts ``rows`` and takes the named aggregates while it writes."""
+    observed, observation = _observe(df, measures)
+    return store(observed), Row(**observation.get)
+
+
+class Workspace:
+    """The large intermediate tables of one job, removed when its ``with`` block ends.
+
+    Once a table is written, nothing can need the shuffle files behind it again. They are released
+    at once, so the job's disk use is that of its largest step and not the sum of all steps.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = _new_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, location = files.locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def store(self, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """A table that may be read until the block ends. ``options`` are the Parquet writer's."""
+        with self._releasing_shuffles():
+            return _round_trip(df, files.join(self._folder, uuid.uuid4().hex), options or {})
+
+    def store_measured(self, df: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
+        observed, observation = _observe(df, measures)
+        return self.store(observed), Row(**observation.get)
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """A table that outlasts the block."""
+        with self._releasing_shuffles():
+            return store(df)
+
+    @contextmanager
+    def _releasing_shuffles(self) -> Iterator[None]:
+        before = self._spark.conf.get(_RELEASE_SHUFFLE_FILES)
+        self._spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+        try:
+            yield
+        finally:
+            self._spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return _until_exit(spark, files.join(shared_folder(spark), f"work-{uuid.uuid4().hex}"))
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = files.locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
+def _round_trip(df: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+    df.write.options(compression="zstd", **options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _observe(df: DataFrame, measures: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return df.observe(observation, F.count("*").alias("rows"), *measures), observation
