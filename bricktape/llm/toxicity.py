@@ -67,8 +67,7 @@ class _FoldingTable(dict):
     """What each code point folds to, worked out when it is first met."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", chr(code)).casefold())
-        shown = (_LATIN.get(c, c) for c in parts if unicodedata.category(c) not in ("Mn", "Cf"))
+        shown = (_LATIN.get(c, c) for c in chr(code).casefold() if unicodedata.category(c) != "Cf")
         self[code] = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in shown)
         return self[code]
 
@@ -77,8 +76,11 @@ _FOLDING = _FoldingTable()
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text in lower case, without accents, invisible characters and lookalikes."""
-    return text.translate(_FOLDING).split()
+    """The words of a text in plain lower case, without invisible characters and lookalikes.
+
+    Accents stay, since in many languages they tell an insult from a harmless word.
+    """
+    return unicodedata.normalize("NFKC", text).translate(_FOLDING).split()
 
 
 @dataclass(frozen=True)

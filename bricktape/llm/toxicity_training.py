@@ -3,17 +3,21 @@
 Spark counts in how many toxic and clean texts each word and word stem occurs. The terms that lean
 most clearly towards toxic texts become candidates. Many of those merely travel with the real
 insults, as the words of a much-copied toxic text do, so a greedy cover keeps only terms that explain
-toxic texts which the better terms don't. The limit is then set where it makes the fewest mistakes.
+toxic texts which the better terms don't. Rarer words join on less evidence if they are of the same
+family as chosen ones. The limit is then set where it makes the fewest mistakes.
 """
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.llm.batches import in_slices, replace_column, ship_package
@@ -29,11 +33,14 @@ class Training:
     max_examples: int = 20_000
     max_candidates: int = 5_000
     stem_lengths: Sequence[int] = (4, 5, 6)
-    # A term must be the evidence for so many toxic texts, and this share of its texts be toxic.
+    # A term must be the evidence for so many toxic texts, or more if so many could be chance,
+    # and this share of all its texts must be toxic.
     min_texts: int = 3
     min_precision: float = 0.85
     # A toxic text counts as explained once so many chosen terms occur in it.
-    terms_per_text: int = 2
+    terms_per_text: int = 5
+    # Two chosen terms that start with so many equal letters found a family of words.
+    family_letters: int = 5
     exceptions: Sequence[str] = HARMLESS_PHRASES
 
 
@@ -46,11 +53,24 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     """
     ship_package(docs.sparkSession)
     with Workspace(docs.sparkSession) as work:
-        examples = work.store(_examples(Corpus.of(docs).texts, labels, training.max_examples))
-        candidates = Lexicon(_candidate_weights(examples, training), training.exceptions)
+        examples, seen = work.store_measured(
+            _examples(Corpus.of(docs).texts, labels, training.max_examples),
+            F.count_if("toxic").alias("toxic"),
+        )
+        # Among n texts of which a share p is toxic, about log(n) / -log(p) are toxic in a row.
+        by_chance = math.log(seen.rows + 1) / -math.log(min(0.5, (seen.toxic + 1) / (seen.rows + 2)))
+        training = replace(training, min_texts=max(training.min_texts, math.ceil(by_chance)))
+        leaning = work.store(_terms_leaning_toxic(examples, training))
+
+        def commonest(condition: Column) -> Lexicon:
+            terms = leaning.where(condition).orderBy(F.desc("toxic"), F.desc("weight"), "term")
+            weights = terms.limit(training.max_candidates).select("term", "weight").collect()
+            return Lexicon(dict(weights), training.exceptions)
+
+        candidates, term = commonest(F.col("toxic") >= training.min_texts), F.col("term")
         chosen = _cover(_toxic_texts_by_term(examples, candidates), candidates, training)
-        lexicon = replace(candidates, weights={term: candidates.weights[term] for term in chosen})
-        return _calibrated(lexicon, examples)
+        is_kin = term.rlike(_family_pattern(chosen, training.family_letters))
+        return _calibrated(commonest(term.isin(chosen) | is_kin), examples)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -60,8 +80,8 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.join(F.broadcast(sample), "doc_id").repartition("doc_id")
 
 
-def _candidate_weights(examples: DataFrame, training: Training) -> dict[str, float]:
-    """The most telling terms, each weighted by the smoothed share of its texts that are toxic."""
+def _terms_leaning_toxic(examples: DataFrame, training: Training) -> DataFrame:
+    """Each such ``term`` with its ``toxic`` texts, and their smoothed share as its ``weight``."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
@@ -81,9 +101,8 @@ def _candidate_weights(examples: DataFrame, training: Training) -> dict[str, flo
     partial = examples.mapInArrow(count_terms, "term string, texts long, toxic long")
     counts = partial.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic")))
     toxic, texts = F.col("toxic"), F.col("texts")
-    telling = counts.where((toxic >= training.min_texts) & (toxic >= training.min_precision * texts))
-    best = telling.orderBy(toxic.desc(), "texts", "term").limit(training.max_candidates)
-    return dict(best.select("term", (toxic + 1) / (texts + 2)).collect())
+    leaning = counts.where(toxic >= training.min_precision * texts)
+    return leaning.select("term", "toxic", ((toxic + 1) / (texts + 2)).alias("weight"))
 
 
 def _terms(text: str, stem_lengths: Sequence[int]) -> set[str]:
@@ -121,15 +140,21 @@ def _cover(texts_of: dict[str, list[int]], candidates: Lexicon, training: Traini
             heapq.heapreplace(queue, current)
             continue
         heapq.heappop(queue)
-        if not any(_overlap(term, other) for other in chosen):
+        if not any(_includes(term, other) or _includes(other, term) for other in chosen):
             chosen.append(term)
             evidence.update(texts_of[term])
     return chosen
 
 
-def _overlap(term: str, other: str) -> bool:
-    """Whether ``other`` is a stem that already matches everything that ``term`` does."""
-    return other.endswith("*") and term.startswith(other[:-1])
+def _includes(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1])
+
+
+def _family_pattern(terms: list[str], letters: int) -> str:
+    """Matches the whole words that start as two of the terms do, in at least so many letters."""
+    roots = {commonprefix(pair) for pair in pairwise(sorted(terms))}
+    long_roots = "|".join(sorted(root for root in roots if len(root) >= letters))
+    return f"^({long_roots or '(?!)'})[^*]*$"
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
