@@ -246,5 +246,5 @@ def _is_table_part(node: Element | str) -> bool:
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
-    found = _INTEGER.match(element.attributes.get(attribute) or "")
+    found = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(found[1]) if found else default

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Set
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 MAX_DEPTH = 100
@@ -47,29 +47,57 @@ _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\
 @dataclass(slots=True)
 class Element:
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     style: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
     is_visible: bool = True
 
+# Each alternative runs to the page's end if it isn't closed, so no text is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++ | =\s*+(?:"[^"]*+"?+ | '[^']*+'?+)?+)*+) >?
+    | <!--(?:-?> | .*?(?:--!?> | \Z))
+    | <[!?/][^>]*+>?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript script style textarea title xmp".split()
+}
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def parse(html: str) -> Element:
     """The page's body without anything that a browser wouldn't show. Never fails on bad markup."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
-    builder.close()
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
+    html = _LONG_REFERENCE.sub(r"&#\1", html)
+    builder, text_start, next_markup = _TreeBuilder(), 0, 0
+    while markup := _MARKUP.search(html, next_markup):
+        builder.add_text(html[text_start : markup.start()])
+        text_start = next_markup = markup.end()
+        if markup["slash"]:
+            builder.end(markup["tag"].lower())
+        elif markup["tag"]:
+            builder.start(tag := markup["tag"].lower(), markup["attributes"])
+            if tag in _RAW_TEXT_ENDS and builder.is_open(tag):
+                next_markup = _RAW_TEXT_ENDS[tag].search(html, text_start).start()
+    builder.add_text(html[text_start:])
     return builder.body
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.body = Element("body")
         self._open = [self.body]
         self._open_tags = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _FRAME or (tag in TABLE_PARTS and not self._open_tags["table"]):
+    def is_open(self, tag: str) -> bool:
+        return self._open_tags[tag] > 0
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in _FRAME or (tag in TABLE_PARTS and not self.is_open("table")):
             return
         if tag in _IMPLIED_ENDS:
             while self._close(*_IMPLIED_ENDS[tag]):
@@ -80,15 +108,13 @@ class _TreeBuilder(HTMLParser):
             self._close(HEADINGS, _SCOPES)
         if tag in CELLS and self._depth_of({"tr"}, {"table"}) is None:
             self._insert("tr", {})
-        self._insert(tag, dict(reversed(attrs)))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        """The slash in ``<tag/>`` only closes elements of SVG and MathML."""
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID and any(self._open_tags[root] for root in _FOREIGN):
-            self.handle_endtag(tag)
+        first_wins = reversed(_ATTRIBUTE.findall(attributes))
+        self._insert(tag, {name.lower(): "".join(value) for name, *value in first_wins})
+        # The slash in <tag/> only closes elements of SVG and MathML.
+        if attributes.endswith("/") and tag not in _VOID and any(map(self.is_open, _FOREIGN)):
+            self.end(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "br":
             self._insert(tag, {})
         elif tag == "table" or tag in _NEVER_SHOWN:
@@ -106,14 +132,14 @@ class _TreeBuilder(HTMLParser):
             for block in blocks:
                 self._push(block)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         parent = self._open[-1]
-        if parent.is_visible and not _is_folded(parent):
-            parent.children.append(data)
+        if text and parent.is_visible and not _is_folded(parent):
+            parent.children.append(text if parent.tag == "xmp" else unescape(text))
 
-    def _insert(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _insert(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        style = dict(_DECLARATION.findall((attributes.get("style") or "").lower()))
+        style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
         visibility = style.get("visibility")
         inherits = parent.is_visible and visibility not in ("hidden", "collapse")
         element = Element(tag, attributes, style, is_visible=inherits or visibility == "visible")
