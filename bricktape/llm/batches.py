@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bricktape.llm.arrays import offsets_of, run_offsets, spans_of_about
+from bricktape.llm.corpus import columns_of
 from bricktape.storage import files
 from bricktape.storage.scratch import new_work_folder
 
@@ -47,15 +48,18 @@ def replace_column(
     """
     ship_package(df.sparkSession)
     added = StructType.fromDDL(fields)
-    kept = df.drop(source, *added.names).schema
-    kept_names, names = kept.names, [*kept.names, *added.names]
+    kept = df.drop(source, *added.names)
+    # Columns travel under plain names, since mapInArrow can't take every name that a table can.
+    plain = [f"_{place}" for place in range(len(kept.columns))]
+    sent = df.select(*columns_of(kept), source).toDF(*plain, "source")
 
     def derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, source):
-            columns = [*batch.select(kept_names).columns, *derive(batch[source])]
-            yield pa.record_batch(columns, names=names)
+        for batch in in_slices(batches, "source"):
+            *others, values = batch.columns
+            yield pa.record_batch([*others, *derive(values)], names=[*plain, *added.names])
 
-    return df.mapInArrow(derive_all, StructType([*kept, *added]))
+    derived = sent.mapInArrow(derive_all, StructType([*sent.schema[:-1], *added]))
+    return derived.toDF(*kept.columns, *added.names)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,26 @@ from bricktape.llm.toxicity_training import fit_lexicon
 from bricktape.storage import files
 from bricktape.storage.scratch import new_work_folder
 
+# What ``nearest_vectors`` returns, stated for DuckDB with no regard for scale.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT
+    query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id,
+    score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
