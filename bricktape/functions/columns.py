@@ -1,9 +1,11 @@
 """Small helpers for combining column expressions."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,13 @@ def total(column: ColumnOrName) -> Column:
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """An array of the names of the conditions that a row meets."""
     return F.array_compact(F.array(*(F.when(met, name) for name, met in conditions.items())))
+
+
+def array_literal(values: np.ndarray, element_type: str) -> Column:
+    """A constant array. It is handed to Spark as one text, where ``lit`` takes a call per value."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")
+
+
+def index_in(labels: np.ndarray, label: ColumnOrName) -> Column:
+    """The place of a text among constant labels, from 0."""
+    return (F.array_position(array_literal(labels, "string"), as_column(label)) - 1).cast("int")

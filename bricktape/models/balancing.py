@@ -2,21 +2,24 @@
 
 Flats rarely have footage, so cleaning thins some boroughs and building classes far more than
 others. The weights make the kept sales add up to all priced records along each margin.
+
+A weight is the product of one factor per margin. The map and the calendar bound the number of
+boroughs and months, so their factors are constants of each sweep's query. Classes may be many;
+each is one row that lists its cells and works out its own factor. A sweep is thus one aggregate.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.cleaning.sales import has_place_and_date
 from bricktape.domain import MIN_SALE_PRICE
+from bricktape.functions.columns import array_literal, index_in
 from bricktape.functions.real_estate import sale_month
-from bricktape.operators.joins import Lookup
 from bricktape.storage.scratch import checkpoint
 
 MARGINS = ("borough", "building_class_category", "month")
 SWEEPS = 20
-MAX_IN_MEMORY_CELLS = 100_000
 
 
 def balancing_weights(
@@ -25,44 +28,65 @@ def balancing_weights(
     *,
     min_price: float = MIN_SALE_PRICE,
     sweeps: int = SWEEPS,
-    max_in_memory_cells: int = MAX_IN_MEMORY_CELLS,
 ) -> DataFrame:
-    """The ``weight`` of a sale in each borough, building class and month.
+    """The ``weight`` of a sale in each borough, building class and month."""
+    if sweeps < 1:
+        raise ValueError("raking takes at least one sweep")
+    cells = checkpoint(_cells(export_rows, sales, min_price))
+    grid = cells.groupBy("borough", "month").sum("sales", "target").collect()
+    boroughs, row_borough = np.unique([row.borough for row in grid], return_inverse=True)
+    months, row_month = np.unique([row.month for row in grid], return_inverse=True)
+    # Per borough and month: the sales, each times its class's factor, and the priced records.
+    counted, target = np.zeros((2, len(boroughs), len(months)))
+    counted[row_borough, row_month] = [row["sum(sales)"] for row in grid]
+    target[row_borough, row_month] = [row["sum(target)"] for row in grid]
+
+    slot = index_in(boroughs, "borough") * len(months) + index_in(months, "month")
+    cell = F.struct("borough", "month", "sales", slot.alias("slot"))
+    classes = checkpoint(
+        cells.groupBy("building_class_category").agg(
+            F.sum("target").alias("target"),
+            F.collect_list(F.when(F.col("sales") > 0, cell)).alias("cells"),
+        )
+    )
+
+    by_month = np.ones(len(months))
+    for _ in range(sweeps):
+        by_borough = _ratio(target.sum(axis=1), counted @ by_month)
+        scaled = _with_class_factor(classes, np.outer(by_borough, by_month))
+        sums = scaled.groupBy("slot").agg(F.sum(F.col("sales") * F.col("class_factor")))
+        for place, weighted_sales in sums.collect():
+            counted.flat[place] = weighted_sales
+        by_month = _ratio(target.sum(axis=0), by_borough @ counted)
+
+    weight = F.col("class_factor") * _at(np.outer(by_borough, by_month), F.col("slot"))
+    return scaled.select(*MARGINS, "sales", weight.alias("weight"))
 
-    Spark reduces all records to one row of counts per cell. The sweeps then run on an array if
-    the cells are counted to be few, as they are for any number of sales, and as joins otherwise.
-    """
+
+def _cells(export_rows: DataFrame, sales: DataFrame, min_price: float) -> DataFrame:
     priced = export_rows.where(has_place_and_date() & (F.col("sale_price") >= min_price))
     cell = ["borough", "building_class_category", sale_month()]
-    cells = checkpoint(
+    return (
         priced.select(*cell, F.lit(False).alias("kept"))
         .unionByName(sales.select(*cell, F.lit(True).alias("kept")))
         .dropna(subset="building_class_category")
         .groupBy(*MARGINS)
         .agg(F.count_if("kept").alias("sales"), F.count_if(~F.col("kept")).alias("target"))
     )
-    rake = _rake_in_memory if cells.count() <= max_in_memory_cells else _rake_with_joins
-    return rake(cells, sweeps).where(F.col("sales") > 0).select(*MARGINS, "sales", "weight")
 
 
-def _rake_in_memory(cells: DataFrame, sweeps: int) -> DataFrame:
-    table = cells.toArrow()
-    sales, target = table["sales"].to_numpy(), table["target"].to_numpy()
-    memberships = [np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in MARGINS]
-    weight = np.ones(len(table))
-    for group in memberships * sweeps:
-        wanted, current = np.bincount(group, target), np.bincount(group, weight * sales)
-        weight *= np.divide(wanted, current, out=np.ones(len(wanted)), where=current > 0)[group]
-    return cells.sparkSession.createDataFrame(table.append_column("weight", [weight]))
+def _with_class_factor(classes: DataFrame, other_factors: np.ndarray) -> DataFrame:
+    """Every cell with the factor that makes its class meet its target."""
+    current = F.aggregate(
+        "cells", F.lit(0.0), lambda sum_, cell: sum_ + cell.sales * _at(other_factors, cell.slot)
+    )
+    factored = classes.withColumn("class_factor", F.try_divide("target", current))
+    return factored.select("building_class_category", "class_factor", F.inline("cells"))
 
 
-def _rake_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:
-    weighted = cells.withColumn("weight", F.lit(1.0))
-    factor = F.try_divide(F.sum("target"), F.sum(F.col("weight") * F.col("sales")))
-    for _ in range(sweeps):
-        for margin in MARGINS:
-            factors = Lookup(weighted.groupBy(margin).agg(factor.alias("factor")), [margin])
-            rescaled = F.col("weight") * F.col("factor")
-            weighted = factors.attach_to(weighted).withColumn("weight", rescaled).drop("factor")
-        weighted = checkpoint(weighted)
-    return weighted
+def _at(grid: np.ndarray, slot: Column) -> Column:
+    return F.get(array_literal(grid.ravel(), "double"), slot)
+
+
+def _ratio(wanted: np.ndarray, current: np.ndarray) -> np.ndarray:
+    return np.divide(wanted, current, out=np.ones(len(wanted)), where=current > 0)

@@ -7,7 +7,8 @@ equation per month, whose terms Spark sums over all groups::
     sales * effect - overlap @ effect = excess
 
 A month's ``excess`` is how far its sales lie above their groups' means. Its ``overlap`` with
-another month sums, over its sales, the share of their group that sold in that other month.
+another month sums, over its sales, the share of their group that sold in that other month. The
+matrix is never built: each group multiplies in its own row, and only sums by month are shuffled.
 """
 
 from collections.abc import Callable
@@ -15,34 +16,28 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bricktape.functions.columns import array_literal, index_in
 from bricktape.functions.real_estate import price_per_sqft, sale_month
 from bricktape.storage.scratch import checkpoint
 
 COMPARABLE_GROUP = ("borough", "block", "building_class_category")
-MAX_MATRIX_MONTHS = 240
 
 _RELATIVE_RESIDUAL = 1e-13
+# Without rounding errors, conjugate gradients need at most one step per month.
+_MAX_STEPS_PER_MONTH = 10
 
 OverlapProduct = Callable[[np.ndarray], np.ndarray]
 
 
-def mix_adjusted_index(sales: DataFrame, max_matrix_months: int = MAX_MATRIX_MONTHS) -> DataFrame:
-    """Each month's ``price_index``, 100 in the first; null if no groups link it to the first.
-
-    For few months, one pass sums the whole overlap matrix. Mistyped years can make the months too
-    many for that, and then every product with the matrix is a pass of its own.
-    """
+def mix_adjusted_index(sales: DataFrame) -> DataFrame:
+    """Each month's ``price_index``, 100 in the first; null if no groups link it to the first."""
     groups = checkpoint(_monthly_cells_per_group(sales))
     months = _month_totals(groups).toArrow().sort_by("month")
-    if len(months) <= max_matrix_months:
-        overlap_times = _overlap_matrix(groups, months["month"].to_pylist()).dot
-    else:
-        overlap_times = partial(_overlap_product, groups, months["month"])
+    numbered = checkpoint(_with_month_numbers(groups, months["month"].to_numpy()))
+    overlap_times = partial(_overlap_product, numbered)
 
     linked = _linked_to_first(overlap_times, len(months))
     effects = _solve(overlap_times, months["sales"].to_numpy(), months["excess"].to_numpy(), linked)
@@ -71,44 +66,36 @@ def _month_totals(groups: DataFrame) -> DataFrame:
     return by_month.agg(F.sum("sales").alias("sales"), F.sum(excess).alias("excess"))
 
 
-def _overlap_matrix(groups: DataFrame, months: list[str]) -> np.ndarray:
-    shares = F.transform(
-        F.lit(months).cast("array<string>"),
-        lambda month: F.coalesce(F.try_element_at("sold_in", month), F.lit(0)) / F.col("size"),
-    )
-    overlap = Summarizer.sum(F.col("shares"), F.col("sales").cast("double"))
-    rows = (
-        groups.withColumn("sold_in", F.map_from_arrays("cells.month", "cells.sales"))
-        .withColumn("shares", array_to_vector(shares))
-        .select("shares", F.inline("cells"))
-        .groupBy("month")
-        .agg(vector_to_array(overlap))
+def _with_month_numbers(groups: DataFrame, months: np.ndarray) -> DataFrame:
+    cells = F.transform(
+        "cells",
+        lambda cell: cell.withField("month", index_in(months, cell.month)).dropFields("summed"),
     )
-    return np.reshape([row for _, row in sorted(rows.collect())], (len(months), len(months)))
+    return groups.select("size", cells.alias("cells"))
 
 
-def _overlap_product(groups: DataFrame, months: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
-    """``overlap @ values`` without the matrix. What is broadcast is one number per month."""
-    per_month = groups.sparkSession.createDataFrame(pa.table({"month": months, "value": values}))
+def _overlap_product(groups: DataFrame, values: np.ndarray) -> np.ndarray:
+    """``overlap @ values``. The values are one per month, which the calendar bounds."""
+    by_month = array_literal(values, "double")
+    summed = F.aggregate(
+        "cells", F.lit(0.0), lambda sum_, cell: sum_ + cell.sales * F.get(by_month, cell.month)
+    )
     products = (
-        groups.select(*COMPARABLE_GROUP, F.inline("cells"))
-        .join(F.broadcast(per_month), "month")
-        .groupBy(*COMPARABLE_GROUP)
-        .agg(
-            (F.sum(F.col("sales") * F.col("value")) / F.sum("sales")).alias("mean_value"),
-            F.collect_list(F.struct("month", "sales")).alias("cells"),
-        )
+        groups.withColumn("mean_value", summed / F.col("size"))
         .select("mean_value", F.inline("cells"))
         .groupBy("month")
-        .agg(F.sum(F.col("sales") * F.col("mean_value")).alias("product"))
+        .agg(F.sum(F.col("sales") * F.col("mean_value")))
     )
-    return products.toArrow().sort_by("month")["product"].to_numpy()
+    return np.array([product for _, product in sorted(products.collect())])
 
 
 def _linked_to_first(overlap_times: OverlapProduct, months: int) -> np.ndarray:
     """Which months a chain of overlaps connects with the first."""
     linked = np.arange(months) == 0
-    while (reached := overlap_times(linked.astype(float)) > 0).sum() > linked.sum():
+    while not linked.all():
+        reached = overlap_times(linked.astype(float)) > 0
+        if reached.sum() == linked.sum():
+            break
         linked = reached
     return linked
 
@@ -121,11 +108,13 @@ def _solve(
     effects, residual = np.zeros(len(linked)), excess * is_free
     direction = residual / sales
     error = initial_error = residual @ direction
-    while error > _RELATIVE_RESIDUAL**2 * initial_error:
+    for _ in range(1 + _MAX_STEPS_PER_MONTH * len(linked)):
+        if error <= _RELATIVE_RESIDUAL**2 * initial_error:
+            return effects
         response = (sales * direction - overlap_times(direction)) * is_free
         step = error / (direction @ response)
         effects += step * direction
         residual -= step * response
         error, last_error = residual @ (residual / sales), error
         direction = residual / sales + error / last_error * direction
-    return effects
+    raise ArithmeticError("the month effects of the mix-adjusted index don't converge")

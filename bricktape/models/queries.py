@@ -43,7 +43,7 @@ def iterative_psf_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_balancing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that make the kept sales stand for all priced records."""
     data = open_dataset(spark, data_dir)
-    return balancing_weights(data.export_rows, data.sales)
+    return balancing_weights(data.export_rows, data.sales, min_price=data.min_price)
 
 
 def mix_adjusted_property_index(spark: SparkSession, data_dir: str) -> DataFrame:

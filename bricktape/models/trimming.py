@@ -10,7 +10,8 @@ from bricktape.functions.real_estate import price_per_sqft
 from bricktape.operators.joins import Lookup
 from bricktape.operators.outliers import fence_side, with_fences
 from bricktape.operators.quantiles import exact_quantiles
-from bricktape.quality.sales import FENCE_REACH, MIN_PEERS, PEER_GROUP, log_psf
+from bricktape.quality.sales import FENCE_REACH, MIN_PEERS, PEER_GROUP
+from bricktape.storage.scratch import store
 
 _SHARES = {"lowest": 0.0, "q1": 0.25, "q3": 0.75, "highest": 1.0}
 
@@ -20,28 +21,23 @@ def trimmed_sales(
 ) -> DataFrame:
     """Every sale that some pass of the test removes, with the number of that pass.
 
-    A pass only cuts off a group's two ends, so what remains is always the sales between two
-    values. Only those bounds are carried from pass to pass; the sales are never rewritten, and a
-    group that lost nothing takes no further part. ``sales`` should be a stored table or checkpoint.
+    A group that loses nothing in a pass is final, so each pass stores only the groups that still
+    shrink, and the next reads only those. ``sales`` should be a stored table or checkpoint.
     """
-    levels = sales.dropna(subset=list(PEER_GROUP)).withColumn("level", log_psf())
-    was_present = F.col("level").between(F.col("lowest"), F.col("highest"))
-    is_removed = fence_side("level").isNotNull()
+    columns = ["sale_id", *PEER_GROUP, "psf"]
+    level = F.log10("psf")
+    is_removed = fence_side(level).isNotNull().alias("is_removed")
     group_shrinks = fence_side("lowest").isNotNull() | fence_side("highest").isNotNull()
 
-    remaining, cuts = levels, []
+    remaining = sales.dropna(subset=list(PEER_GROUP)).withColumn("psf", price_per_sqft())
+    removed = []
     for number in count(1):
-        spread = exact_quantiles(remaining, PEER_GROUP, "level", _SHARES, min_rows=min_peers)
+        spread = exact_quantiles(remaining, PEER_GROUP, level, _SHARES, min_rows=min_peers)
         fences = Lookup(with_fences(spread, reach).where(group_shrinks), PEER_GROUP)
-        cuts.append(fences.facts.withColumn("removed_in_round", F.lit(number)))
+        judged = fences.attach_to(remaining).select(*columns, is_removed)
+        judged = store(judged) if fences.measured.rows else judged.limit(0)
+        in_round = F.lit(number).alias("removed_in_round")
+        removed.append(judged.where("is_removed").select(*columns, in_round))
         if not fences.measured.rows:
-            break
-        kept = fences.attach_to(levels).where(was_present & ~is_removed)
-        remaining = kept.select(*PEER_GROUP, "level")
-
-    return (
-        Lookup(reduce(DataFrame.unionByName, cuts), PEER_GROUP)
-        .attach_to(levels)
-        .where(was_present & is_removed)
-        .select("sale_id", *PEER_GROUP, price_per_sqft().alias("psf"), "removed_in_round")
-    )
+            return reduce(DataFrame.union, removed)
+        remaining = judged.where(~F.col("is_removed")).select(*columns)

@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet. It goes when the application ends."""
-    return files.join(_new_folder(spark), purpose)
+    return files.join(_new_folder(spark, purpose), "files")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = _new_folder(spark)
+        self._folder = _new_folder(spark, "workspace")
 
     def __enter__(self) -> Self:
         return self
@@ -101,8 +101,8 @@ class Workspace:
             self._spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
-def _new_folder(spark: SparkSession) -> str:
-    return _until_exit(spark, files.join(shared_folder(spark), f"work-{uuid.uuid4().hex}"))
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return _until_exit(spark, files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}"))
 
 
 def _until_exit(spark: SparkSession, new_folder: str) -> str:

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bricktape.dataset import Dataset
-from bricktape.models import queries, stocks
+from bricktape.models import mix_index, queries, stocks, trimming
 from bricktape.models.balancing import MARGINS, balancing_weights
 from bricktape.models.mix_index import COMPARABLE_GROUP, mix_adjusted_index
 from bricktape.models.pricing import PriceModel
 from bricktape.quality.sales import PEER_GROUP
 from bricktape.schemas import PROPERTY_SALES
+from bricktape.storage.scratch import store
 from tests import made_up
 from tests.compare import assert_same_rows, select
 
@@ -78,10 +79,44 @@ def test_balancing_weights_equal_plain_raking(spark, data_dir):
     assert_same_rows(found, cells.itertuples(index=False))
 
 
-def test_too_many_cells_for_memory_are_raked_by_joins_with_the_same_result(spark, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    joined = balancing_weights(data.export_rows, data.sales, sweeps=2, max_in_memory_cells=0)
-    assert_same_rows(joined, balancing_weights(data.export_rows, data.sales, sweeps=2))
+def test_raking_hundreds_of_thousands_of_cells_meets_every_margin(spark):
+    priced = spark.range(600_000).selectExpr(
+        "string(id % 5) AS borough",
+        "string(id % 4001) AS building_class_category",
+        "add_months(DATE '2017-01-01', int(id % 12)) AS sale_date",
+        "5e5 AS sale_price",
+        "pmod(hash(id), 10) <= 4 + id % 5 AS has_footage",
+    )
+    weights = balancing_weights(priced, priced.where("has_footage"))
+    assert weights.count() > 200_000
+    for margin, of_sale in zip(MARGINS, [*MARGINS[:2], F.date_format("sale_date", "yyyy-MM")]):
+        weighted = weights.groupBy(margin).agg(F.sum(F.col("weight") * F.col("sales")))
+        targets = priced.groupBy(of_sale).count()
+        assert dict(weighted.collect()) == pytest.approx(dict(targets.collect()))
+
+
+def test_trimming_goes_on_for_forty_rounds_without_slowing_down(spark, monkeypatch):
+    def is_cut(levels, top):
+        q1, q3 = np.quantile([*levels, top], [0.25, 0.75])
+        return top > q3 + 3 * (q3 - q1) + 1e-6
+
+    # Each added sale is the least that the fences cut, and it widens them enough to hide the last.
+    levels = [*np.linspace(2, 2.01, 140), *np.linspace(2.3, 2.9, 60)]
+    for _ in range(40):
+        levels.append(next(top for top in np.arange(3, 9, 0.001) if is_cut(levels, top)))
+    rows = [(n, "Bronx", "01", 10.0 ** float(level), 1.0) for n, level in enumerate(levels)]
+    sales = spark.createDataFrame(rows, ["sale_id", *PEER_GROUP, "sale_price", "gross_sqft"])
+
+    estimates = []
+
+    def recording_store(df):
+        estimates.append(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return store(df)
+
+    monkeypatch.setattr(trimming, "store", recording_store)
+    found = trimming.trimmed_sales(store(sales)).select("sale_id", "removed_in_round")
+    assert_same_rows(found, [(240 - number, number) for number in range(1, 41)])
+    assert max(estimates) < 10 * min(estimates)
 
 
 def test_the_mix_adjusted_index_equals_least_squares_on_all_indicators(spark, awkward_dir):
@@ -98,18 +133,37 @@ def test_the_mix_adjusted_index_equals_least_squares_on_all_indicators(spark, aw
     assert_same_rows(queries.mix_adjusted_property_index(spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("max_matrix_months", [5, 4])
-def test_the_mix_adjusted_index_follows_chains_of_months(spark, tmp_path, max_matrix_months):
+def test_the_mix_adjusted_index_follows_chains_of_months(spark, tmp_path):
     sold = [(1, 1, 100), (1, 2, 110), (2, 2, 900), (2, 3, 1800), (3, 4, 50), (3, 5, 60)]
     rows = [
         made_up.export_row(block=block, sale_date=f"2017-0{month}-01", sale_price=f"{psf}000")
         for block, month, psf in sold
     ]
     folder = made_up.write_sources(tmp_path, rolling_sales=made_up.numbered(rows, "row_id"))
-    found = sorted(mix_adjusted_index(Dataset(spark, folder).sales, max_matrix_months).collect())
+    found = sorted(mix_adjusted_index(Dataset(spark, folder).sales).collect())
     assert [row.price_index for row in found] == pytest.approx([100, 110, 220, None, None])
 
 
+def test_the_mix_adjusted_index_recovers_the_effects_of_three_hundred_months(spark):
+    sales = spark.range(300 * 20).selectExpr("int(id % 300) AS n", "id DIV 300 AS block")
+    sales = sales.where("n % 20 <> block").selectExpr(
+        "'Bronx' AS borough",
+        "block",
+        "'01' AS building_class_category",
+        "add_months(DATE '1990-01-01', n) AS sale_date",
+        "(block + 1) * (100 + n) * 1e3 AS sale_price",
+        "1e3 AS gross_sqft",
+    )
+    found = sorted(mix_adjusted_index(sales).collect())
+    assert [row.price_index for row in found] == pytest.approx(range(100, 400))
+
+
+def test_an_index_that_has_not_converged_is_never_returned(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(mix_index, "_MAX_STEPS_PER_MONTH", 0)
+    with pytest.raises(ArithmeticError, match="converge"):
+        queries.mix_adjusted_property_index(spark, awkward_dir)
+
+
 def test_the_anomaly_model_ranks_fence_flags_high_and_flags_its_top_share(spark, data_dir):
     found = queries.sale_anomaly_model(spark, data_dir).toPandas()
     expected = select(data_dir, "SELECT sale_id, flagged FROM checked_sales")

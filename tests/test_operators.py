@@ -59,6 +59,19 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(hot_rows
     assert salted.where("key IS NULL AND count = 60").count() == 60
 
 
+def test_only_the_facts_of_hot_keys_are_copied(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1000, id, NULL) AS key")
+    facts = rows.groupBy("key").count()
+    joined = Lookup(facts, ["key"], max_broadcast_bytes=0, hot_rows=100, salts=8).attach_to(rows)
+    assert sorted(row["count"] for row in joined.collect()) == [1] * 1000 + [2000] * 2000
+
+    node = joined._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Generate":
+        node = node.children().last()
+    assert node.metrics().apply("numOutputRows").value() == 1000 + 8
+
+
 @pytest.mark.parametrize("max_sorted_rows", [1_000_000, 3])
 def test_exact_quantiles_equal_those_of_a_full_sort(spark, max_sorted_rows):
     chance = np.random.default_rng(3)

@@ -8,12 +8,15 @@ import json
 from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from datetime import date, timedelta
+from functools import partial
 from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
 
+from bricktape.models import pricing
 from bricktape.named_queries import NAMED_QUERIES
+from bricktape.operators.joins import Lookup
 from bricktape.session import build_session
 from tests import made_up
 
@@ -33,6 +36,8 @@ QUERIES = [
     "stream_latest_returns",
     "stream_monthly_sales",
 ]
+# Its effects grow with the data, so it runs as if none of them could be broadcast.
+WITHOUT_BROADCASTS = "sale_price_model"
 
 SETTINGS = {
     "spark.eventLog.enabled": "true",
@@ -72,7 +77,9 @@ def skewed_sources() -> dict[str, list[dict]]:
 
 def run_logged(data_dir: str, log_dir: str) -> None:
     spark = build_session("local[4]", SETTINGS | {"spark.eventLog.dir": log_dir})
-    for name in QUERIES:
+    for name in [*QUERIES, WITHOUT_BROADCASTS]:
+        if name == WITHOUT_BROADCASTS:
+            pricing.Lookup = partial(Lookup, max_broadcast_bytes=0)
         spark.sparkContext.setLocalProperty("query", name)
         NAMED_QUERIES[name](spark, data_dir).write.format("noop").mode("append").save()
     spark.stop()
@@ -100,6 +107,6 @@ def shuffle_reads(tmp_path_factory) -> dict[str, list[int]]:
     return reads
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [*QUERIES, WITHOUT_BROADCASTS])
 def test_no_task_gets_the_hot_key_whole(shuffle_reads, name):
     assert 0 < max(shuffle_reads[name]) < HOT_ROWS / 2

@@ -1,5 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -72,7 +74,7 @@ def stand_in_session(master, settings):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
-    return SimpleNamespace(sparkContext=context, conf=settings)
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=Mock(), _jsc=Mock())
 
 
 def test_work_folders_lie_in_the_configured_checkpoint_folder():
@@ -84,3 +86,13 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert Path(scratch.shared_folder(stand_in_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_workspace_removes_its_own_tables_and_leaves_its_result(spark):
+    with scratch.Workspace(spark) as work:
+        step, measured = work.store_measured(spark.range(5))
+        result = work.result(step.where("id > 2"))
+        step_files = [Path(urlparse(name).path) for name in step.inputFiles()]
+        assert measured.rows == 5 and all(path.exists() for path in step_files)
+    assert not any(path.exists() for path in step_files)
+    assert_same_rows(result, [(3,), (4,)])
