@@ -41,10 +41,11 @@ def unpriced_tickers(profile: DataFrame, watchlist: DataFrame) -> DataFrame:
     return tickers.select("ticker", note.alias("note")).dropna(subset="note")
 
 
-def warm_up_profile(returns: DataFrame) -> DataFrame:
+def warm_up_profile(returns: DataFrame, *more_aggregates: Column) -> DataFrame:
     """Per ticker, its ``bars`` and how many of them come too early for a return or an average."""
     nulls = {f"{name}_nulls": F.col(name).isNull() for name in ("daily_return", "ma_7", "ma_30")}
-    return returns.groupBy("ticker").agg(F.count("*").alias("bars"), *counts_of(nulls))
+    bars = F.count("*").alias("bars")
+    return returns.groupBy("ticker").agg(bars, *counts_of(nulls), *more_aggregates)
 
 
 def coercion_losses(parsed: DataFrame, amounts: Mapping[str, str]) -> DataFrame:

@@ -12,7 +12,8 @@ from bricktape.schemas import COMPANY_EXPORT, ROLLING_SALES, SALES_FEED, WATCHLI
 
 def price_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price file's lines and date span, overall and inside the analysis window."""
-    profile = audit.price_file_profile(open_dataset(spark, data_dir).price_lines)
+    data = open_dataset(spark, data_dir)
+    profile = audit.price_file_profile(data.price_lines, data.window)
     return profile.drop("close_missing", "close_not_positive")
 
 
@@ -20,7 +21,8 @@ def missing_watchlist_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required ticker that has no prices in the window, or no name and sector."""
     data = open_dataset(spark, data_dir)
     watchlist = data.source(WATCHLIST)
-    unpriced = audit.unpriced_tickers(audit.price_file_profile(data.price_lines), watchlist)
+    profile = audit.price_file_profile(data.price_lines, data.window)
+    unpriced = audit.unpriced_tickers(profile, watchlist)
     notes = metadata_notes(data.source(COMPANY_EXPORT), watchlist)
     problems = unpriced.unionByName(notes.where(F.col("note") == NO_METADATA))
     return problems.withColumnRenamed("note", "problem")
@@ -43,14 +45,15 @@ def sales_coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many export rows meet each reason for not being a market sale."""
-    return audit.drop_reason_shares(open_dataset(spark, data_dir).export_rows)
+    data = open_dataset(spark, data_dir)
+    return audit.drop_reason_shares(data.export_rows, data.min_price)
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price lines and export rows that enter and leave each cleaning step."""
     data = open_dataset(spark, data_dir)
-    prices = audit.price_funnel(data.price_lines, data.source(WATCHLIST))
-    sales = audit.sales_funnel(data.export_rows)
+    prices = audit.price_funnel(data.price_lines, data.source(WATCHLIST), data.window)
+    sales = audit.sales_funnel(data.export_rows, data.min_price)
     return _labelled(prices, "dataset", "prices").unionByName(_labelled(sales, "dataset", "sales"))
 
 

@@ -79,8 +79,8 @@ def cleaning_counts(min_price: float = MIN_SALE_PRICE) -> list[Column]:
 def property_sales(export_rows: DataFrame, min_price: float = MIN_SALE_PRICE) -> DataFrame:
     """The first usable export row of each parcel, date and price.
 
-    A sale's id is its record number in the export, so it is the same in every load and stored
-    quality flags keep pointing at the right sale.
+    A sale's id is its record number in the export. It is the same whenever that export is loaded,
+    but may name another sale in the next one.
     """
     records = export_rows.where(is_usable(min_price)).select(*PROPERTY_SALES.columns)
     return keep_first(records, PROPERTY_SALES.key, "sale_id")

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bricktape import schemas
-from bricktape.dataset import open_dataset
+from bricktape.dataset import open_dataset, reading_with
 from bricktape.domain import DateWindow
 from bricktape.jobs import staging
 from bricktape.jobs.dashboard import build_dashboard
@@ -22,14 +22,19 @@ from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.jobs.publish import publish_staged
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import STAGES, Refresh
+from bricktape.layout import OutputFolder
 from bricktape.named_queries import NAMED_QUERIES, in_reading_order
 from bricktape.quality.catalog import Limits, standard_checks
+from bricktape.quality.flags import ANALYSIS_READY_VIEW
+from bricktape.quality.framework import Check
 from bricktape.quality.guardrails import GuardrailError
 from bricktape.quality.history import QualityHistory
 from bricktape.quality.rule_files import read_sql_rules
 from bricktape.quality.sales import FENCE_INPUTS
 from bricktape.session import build_session
 from bricktape.sources.tables import read_source
+from bricktape.storage import files
+from bricktape.storage.snapshots import Snapshot
 from bricktape.streaming import feed as feed_streams
 from bricktape.streaming.prices import start_latest_returns
 
@@ -62,7 +67,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bricktape").setLevel(logging.INFO)
     try:
-        return args.command(build_session(args.master, dict(args.conf)), args) or 0
+        with reading_with(_options(args)):
+            return args.command(build_session(args.master, dict(args.conf)), args) or 0
     except GuardrailError as error:
         log.error("stopped by a guardrail: %s", error)
         return GUARDRAIL_STOPPED
@@ -81,14 +87,14 @@ def _ingest_prices(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest_companies(spark: SparkSession, args: Namespace) -> None:
     """Stage the company export as the company dimension."""
-    export = read_source(spark, args.source, schemas.COMPANY_EXPORT)
+    export = read_source(spark, args.source, schemas.COMPANY_EXPORT, multiline=args.multiline)
     watchlist = read_source(spark, args.watchlist, schemas.WATCHLIST)
     staging.ingest_companies(export, watchlist, args.staging, _options(args))
 
 
 def _ingest_sales(spark: SparkSession, args: Namespace) -> None:
     """Stage the sales export as market sales, with their lineage."""
-    export = read_source(spark, args.source, schemas.ROLLING_SALES)
+    export = read_source(spark, args.source, schemas.ROLLING_SALES, multiline=args.multiline)
     staging.ingest_sales(export, args.staging, _options(args))
 
 
@@ -104,9 +110,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _quality(spark: SparkSession, args: Namespace) -> int:
     """Score the published tables and append the run to the history."""
-    checks = standard_checks(Limits(*(getattr(args, limit.name) for limit in fields(Limits))))
-    checks += read_sql_rules(spark, args.rules) if args.rules else []
-    run = run_quality(args.warehouse, QualityHistory(spark, args.history), checks=checks)
+    history = QualityHistory(spark, args.history)
+    run = run_quality(args.warehouse, history, checks=_chosen_checks(spark, args))
     return CHECK_FAILED if run.failed_checks else 0
 
 
@@ -117,7 +122,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Run all batch stages on a folder of sources, resuming a stopped run."""
-    job = Refresh(spark, args.source, args.output, _options(args))
+    job = Refresh(spark, args.source, args.output, _options(args), _chosen_checks(spark, args))
     outcome = job.run_stage(args.stage) if args.stage else job.run_all(start_over=args.start_over)
     return CHECK_FAILED if outcome.failed_checks else 0
 
@@ -125,7 +130,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Load landed feed pages into the live sales table."""
     load_feed(
-        read_source(spark, args.source, schemas.SALES_FEED),
+        read_source(spark, args.source, schemas.SALES_FEED, multiline=args.multiline),
         args.output,
         since=args.since,
         lookback_days=args.lookback_days,
@@ -137,16 +142,18 @@ def _feed(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in a data folder."""
     data = open_dataset(spark, args.data)
+    sink = args.output, args.every
     if args.name == "latest-returns":
         lines = data.stream(schemas.PRICE_FILES, args.files_per_batch)
-        query = start_latest_returns(lines, data.source(schemas.WATCHLIST), args.output, args.every)
+        watchlist = data.source(schemas.WATCHLIST)
+        query = start_latest_returns(lines, watchlist, *sink, window=data.window)
     elif args.name == "price-flags":
         records = data.stream(schemas.SALES_FEED, args.files_per_batch)
         peers = data.stored_sales(*FENCE_INPUTS)
-        query = feed_streams.start_price_flags(records, peers, args.output, args.every)
+        query = feed_streams.start_price_flags(records, peers, *sink, min_price=data.min_price)
     else:
         records = data.stream(schemas.SALES_FEED, args.files_per_batch)
-        query = _FEED_STREAMS[args.name](records, args.output, args.every)
+        query = _FEED_STREAMS[args.name](records, *sink, min_price=data.min_price)
     query.awaitTermination()
 
 
@@ -158,10 +165,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run your own Spark SQL over the cleaned tables and the quality history."""
-    open_dataset(spark, args.data).create_views()
+    needs_flags = ANALYSIS_READY_VIEW in args.statement.lower()
+    open_dataset(spark, args.data).create_views(analysis_ready=needs_flags)
     _deliver(spark.sql(args.statement), args)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the superseded versions and abandoned drafts that may be removed once no job runs."""
+    out = OutputFolder(args.data)
+    staged = [files.join(out.staging, name) for name in files.list_names(spark, out.staging)]
+    for root in (out.root, *staged, out.warehouse, out.dashboard):
+        for folder in Snapshot.current(spark, root).unused_folders():
+            print(folder)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.format, header=True)
@@ -171,7 +188,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _options(args: Namespace) -> LoadOptions:
     window = DateWindow(args.start, args.end)
-    return LoadOptions(window, args.min_price, args.data_source, args.strict)
+    return LoadOptions(
+        window, args.min_price, args.data_source, args.strict, multiline=args.multiline
+    )
+
+
+def _chosen_checks(spark: SparkSession, args: Namespace) -> list[Check]:
+    checks = standard_checks(Limits(*(getattr(args, limit.name) for limit in fields(Limits))))
+    return checks + (read_sql_rules(spark, args.rules) if args.rules else [])
 
 
 def _parser() -> ArgumentParser:
@@ -201,13 +225,20 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "data", "output")
     query = add("query", _query, "data")
     sql = add("sql", _sql, "data")
+    add("unused", _unused, "data")
 
     for sub in (prices, companies, sales, refresh, feed):
         sub.add_argument("--strict", action="store_true", help="stop on any faulty source row")
-    for sub in (prices, refresh):
+    for sub in (prices, refresh, stream, query, sql):
         sub.add_argument("--start", type=date.fromisoformat, help="the window's first day")
         sub.add_argument("--end", type=date.fromisoformat, help="the window's last day")
-    for sub in (sales, refresh, feed):
+    for sub in (companies, sales, refresh, feed, stream, query, sql):
+        sub.add_argument(
+            "--multiline",
+            action="store_true",
+            help="CSV records and JSON pages may span lines; each file is then read by one task",
+        )
+    for sub in (sales, quality, refresh, feed, stream, query, sql):
         sub.add_argument("--min-price", type=float, help="the lowest price of a market sale")
     for sub in (sales, refresh):
         sub.add_argument("--data-source", help="the provenance to record, such as real or demo")
@@ -215,14 +246,15 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--output", help="a new folder for the whole result")
         sub.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         sub.add_argument("--rows", type=int, default=50, help="how many rows to show")
-    for limit in fields(Limits):
-        option = "--" + limit.name.replace("_", "-")
-        quality.add_argument(
-            option, type=limit.type, default=limit.default, help="by default %(default)s"
-        )
+    for sub in (quality, refresh):
+        sub.add_argument("--rules", help="a TOML file of further checks, written in SQL")
+        for limit in (limit for limit in fields(Limits) if limit.name != "min_price"):
+            option = "--" + limit.name.replace("_", "-")
+            sub.add_argument(
+                option, type=limit.type, default=limit.default, help="by default %(default)s"
+            )
 
     returns.add_argument("--output", help="another staging folder to write to")
-    quality.add_argument("--rules", help="a TOML file of further checks, written in SQL")
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage")
     refresh.add_argument("--start-over", action="store_true", help="don't resume a stopped run")
     feed.add_argument("--since", type=date.fromisoformat, help="fetch from here, not from the mark")

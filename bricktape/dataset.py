@@ -1,9 +1,12 @@
 """The tables that named queries read, found from a single folder.
 
 If the folder holds a published warehouse, queries read its tables and the flags of the latest
-quality run. Otherwise the same tables and flags are derived on the fly from the sources.
+quality run on them. Otherwise the same tables and flags are derived from the sources.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +16,30 @@ from bricktape.cleaning.companies import company_dimension
 from bricktape.cleaning.lineage import export_profile, lineage_record
 from bricktape.cleaning.prices import daily_bars, daily_moves, daily_returns, parse_price_lines
 from bricktape.cleaning.sales import is_usable, parse_export, parse_feed, property_sales
-from bricktape.domain import ANALYSIS_WINDOW, MIN_SALE_PRICE, DateWindow
+from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
 from bricktape.layout import OutputFolder
 from bricktape.quality import flags
+from bricktape.quality.catalog import price_outlier_check
 from bricktape.quality.history import QualityHistory
 from bricktape.quality.prices import with_return_flags
 from bricktape.quality.sales import FENCE_INPUTS, with_price_flags
 from bricktape.session import side_by_side
 from bricktape.sources.tables import find_source, read_source, stream_source
-from bricktape.storage.scratch import checkpoint
+from bricktape.storage.scratch import checkpoint, new_work_folder
 from bricktape.storage.snapshots import Snapshot
 
+_options: ContextVar[LoadOptions] = ContextVar("options", default=DEFAULT_OPTIONS)
+
+
+@contextmanager
+def reading_with(options: LoadOptions) -> Iterator[None]:
+    """Within the block, named queries read and clean their sources by these options."""
+    before = _options.set(options)
+    try:
+        yield
+    finally:
+        _options.reset(before)
+
 
 def open_dataset(spark: SparkSession, folder: str) -> "Dataset":
     """The folder's published warehouse if it has one, or else its sources."""
@@ -36,17 +52,12 @@ def open_dataset(spark: SparkSession, folder: str) -> "Dataset":
 class Dataset:
     """The sources in a folder, and the cleaned tables as lazy plans over them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window: DateWindow = ANALYSIS_WINDOW,
-        min_price: float = MIN_SALE_PRICE,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, options: LoadOptions | None = None):
         self.spark = spark
         self.folder = folder
-        self.window = window
-        self.min_price = min_price
+        self.options = options or _options.get()
+        self.window = self.options.window
+        self.min_price = self.options.min_price
         self.history = QualityHistory(spark, OutputFolder(folder).history)
         self._sources: dict[str, DataFrame] = {}
 
@@ -54,13 +65,20 @@ class Dataset:
         """A source's rows as delivered."""
         if spec.name not in self._sources:
             path = find_source(self.spark, self.folder, spec)
-            self._sources[spec.name] = read_source(self.spark, path, spec)
+            multiline = self.options.multiline
+            self._sources[spec.name] = read_source(self.spark, path, spec, multiline=multiline)
         return self._sources[spec.name]
 
     def stream(self, spec: schemas.TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """A source's files as a stream, those already landed first."""
         path = find_source(self.spark, self.folder, spec)
-        return stream_source(self.spark, path, spec, files_per_batch=files_per_batch)
+        return stream_source(
+            self.spark,
+            path,
+            spec,
+            files_per_batch=files_per_batch,
+            multiline=self.options.multiline,
+        )
 
     @cached_property
     def price_lines(self) -> DataFrame:
@@ -130,12 +148,20 @@ class Dataset:
         """Every sale's fence inputs and ``columns``, ``flagged`` if its price is an outlier."""
         return with_price_flags(self.stored_sales(*FENCE_INPUTS, *columns))
 
-    def create_views(self) -> None:
+    def create_views(self, *, analysis_ready: bool = True) -> None:
         """Name the cleaned tables, the quality history and the analysis-ready sales for SQL."""
         tables = _by_name(self.companies, self.bars, self.returns, self.sales, self.lineage)
         for name, table in (tables | self.history.tables()).items():
             table.createOrReplaceTempView(name)
-        flags.create_analysis_ready_view(self.sales, self.history)
+        if analysis_ready:
+            self.create_analysis_ready_view()
+
+    def create_analysis_ready_view(self) -> DataFrame:
+        """No stored run has scored these sales, so the price outlier check is run on them now."""
+        sales = self.stored_sales(*schemas.PROPERTY_SALES.columns)
+        history = QualityHistory(self.spark, new_work_folder(self.spark, "history"))
+        history.record_run({schemas.PROPERTY_SALES.name: sales}, [price_outlier_check()])
+        return flags.create_analysis_ready_view(sales, history)
 
     @cached_property
     def _export_profile(self) -> DataFrame:
@@ -143,10 +169,12 @@ class Dataset:
 
 
 class PublishedDataset(Dataset):
-    """One version of a warehouse, with the flags that the latest finished quality run stored."""
+    """One version of a warehouse, with the flags of the latest finished quality run on it."""
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Snapshot):
         super().__init__(spark, folder)
+        self._returns_version = warehouse.tables[schemas.DAILY_RETURNS.name].version
+        self._sales_version = warehouse.tables[schemas.PROPERTY_SALES.name].version
         self.bars = warehouse.read(schemas.DAILY_PRICES.name)
         self.returns = warehouse.read(schemas.DAILY_RETURNS.name)
         self.companies = warehouse.read(schemas.COMPANIES.name)
@@ -155,7 +183,8 @@ class PublishedDataset(Dataset):
 
     @cached_property
     def moves(self) -> DataFrame:
-        return flags.with_stored_return_flags(daily_moves(self.bars), self.history)
+        moves = daily_moves(self.bars)
+        return flags.with_stored_return_flags(moves, self.history, self._returns_version)
 
     def stored_tables(self) -> dict[str, DataFrame]:
         return _by_name(self.companies, self.bars, self.returns, self.sales, self.lineage)
@@ -164,9 +193,22 @@ class PublishedDataset(Dataset):
         return self.sales.select(*dict.fromkeys(columns))
 
     def checked_sales(self, *columns: str) -> DataFrame:
-        checked = flags.with_stored_price_flags(self.sales, self.history)
+        checked = flags.with_stored_price_flags(self.sales, self.history, self._sales_version)
         return checked.select(*dict.fromkeys([*FENCE_INPUTS, *columns]), "flagged")
 
+    def create_views(self, *, analysis_ready: bool = True) -> None:
+        """The views move on to the current version whenever this session finishes a run."""
+        super().create_views(analysis_ready=analysis_ready)
+        self.history.keep_views_current(lambda: self._reopened().create_views())
+
+    def create_analysis_ready_view(self) -> DataFrame:
+        view = flags.create_analysis_ready_view(self.sales, self.history, self._sales_version)
+        self.history.keep_views_current(lambda: self._reopened().create_analysis_ready_view())
+        return view
+
+    def _reopened(self) -> Dataset:
+        return open_dataset(self.spark, self.folder)
+
 
 def _by_name(*tables: DataFrame) -> dict[str, DataFrame]:
     return {spec.name: table for spec, table in zip(schemas.PUBLISHED_TABLES, tables, strict=True)}

@@ -1,7 +1,7 @@
 """Loading the live sales feed into a stored table, run after run."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ from bricktape.storage.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
+_MARK = "latest_sale_date"
+
 
 @dataclass(frozen=True)
 class FeedLoad:
@@ -51,21 +53,23 @@ def load_feed(
     """
     current = Snapshot.current(feed.sparkSession, store)
     load_no = current.version + 1
-    since = None if full else since or _high_water_mark(current, lookback_days)
-    fetched = fetch(feed, since)
+    mark = None if full else _high_water_mark(current)
+    since = None if full else since or mark and mark - timedelta(days=lookback_days)
 
-    counts = fetched.agg(*cleaning_counts(options.min_price)).first().asDict()
+    counts, latest = _count_records(feed, since, options.min_price)
     account_for_cleaning(LIVE_SALES.name, counts, strict=options.strict)
     if not counts["usable"]:
         log.info("the feed has no sales from %s on; nothing is written", since or "its start")
         return FeedLoad(load_no, since, 0)
 
-    sales = fetched.where(is_usable(options.min_price)).select(*LIVE_SALES.columns, "record_id")
+    usable = fetch(feed, since).where(is_usable(options.min_price))
+    sales = usable.select(*LIVE_SALES.columns, "record_id")
     if not full:
         firsts = keep_first(sales, LIVE_SALES.key, "record_id")
         sales = absent_from(firsts, _dated_from(_stored(current), since), LIVE_SALES.key)
     rows = sales.select(*LIVE_SALES.columns, F.lit(load_no).alias("load_no"))
-    draft = current.draft(LIVE_SALES.name, rows)
+    notes = {_MARK: max(latest, mark or latest).isoformat()}
+    draft = replace(current.draft(LIVE_SALES.name, rows), notes=notes)
     written = enforce(
         current.open(draft),
         LIVE_SALES.name,
@@ -96,10 +100,27 @@ def _stored(current: Snapshot) -> DataFrame:
     return LIVE_SALES.empty(current.spark).withColumn("load_no", F.lit(0))
 
 
-def _high_water_mark(current: Snapshot, lookback_days: int) -> date | None:
+def _count_records(
+    feed: DataFrame, since: date | None, min_price: float
+) -> tuple[dict[str, int], date | None]:
+    """The cleaning counts of the records from ``since`` on, and their latest usable date.
+
+    A record with an unreadable date may belong to any load, so every load counts it.
+    """
+    day, records = F.col("sale_date"), parse_feed(feed)
+    if since:
+        records = records.where(F.coalesce(day >= since.isoformat(), F.lit(True)))
+    latest = F.max(F.when(is_usable(min_price), day)).alias("latest")
+    counts = records.agg(*cleaning_counts(min_price), latest).first().asDict()
+    return counts, counts.pop("latest")
+
+
+def _high_water_mark(current: Snapshot) -> date | None:
     if LIVE_SALES.name not in current.tables:
         return None
-    return _stored(current).agg(F.max("sale_date")).first()[0] - timedelta(days=lookback_days)
+    if noted := current.tables[LIVE_SALES.name].notes.get(_MARK):
+        return date.fromisoformat(noted)
+    return _stored(current).agg(F.max("sale_date")).first()[0]
 
 
 def _dated_from(sales: DataFrame, since: date | None) -> DataFrame:

@@ -8,7 +8,10 @@ from bricktape.cleaning.lineage import REAL_DATA
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """``strict`` stops below the row floors, and on faults that are otherwise only logged."""
+    """``strict`` stops below the row floors, and on faults that are otherwise only logged.
+
+    ``multiline`` lets CSV records and JSON pages run over several lines.
+    """
 
     window: domain.DateWindow = domain.ANALYSIS_WINDOW
     min_price: float = domain.MIN_SALE_PRICE
@@ -16,6 +19,7 @@ class LoadOptions:
     strict: bool = False
     min_bars_per_ticker: int = domain.MIN_BARS_PER_TICKER
     min_sales: int = domain.MIN_SALES
+    multiline: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Sequence
 
 from bricktape.cleaning.lineage import recorded_totals
-from bricktape.jobs.publish import published_tables
 from bricktape.quality.catalog import standard_checks
 from bricktape.quality.framework import Check
 from bricktape.quality.history import QualityHistory, QualityRun
 from bricktape.quality.report import write_report
-from bricktape.schemas import LOAD_META
+from bricktape.schemas import LOAD_META, PUBLISHED_TABLES
 from bricktape.storage import files
+from bricktape.storage.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,15 @@ def run_quality(
     """
     run = history.finished_run(run_id) if run_id else None
     if run is None:
-        tables = published_tables(history.spark, warehouse)
-        data_source = recorded_totals(tables[LOAD_META.name]).first().data_source
-        checks = checks or standard_checks()
-        run = history.record_run(tables, checks, data_source=data_source, run_id=run_id)
+        published = Snapshot.current(history.spark, warehouse)
+        tables = {spec.name: published.read(spec.name) for spec in PUBLISHED_TABLES}
+        run = history.record_run(
+            tables,
+            checks or standard_checks(),
+            data_source=recorded_totals(tables[LOAD_META.name]).first().data_source,
+            run_id=run_id,
+            versions=[published.tables[name].version for name in tables],
+        )
     report = write_report(history, files.join(history.root, "reports"))
     log.info("quality run %d is recorded; its scorecard is %s", run.run_id, report)
     if run.failed_checks:

@@ -16,13 +16,7 @@ from bricktape.dataset import Dataset
 from bricktape.jobs import staging
 from bricktape.jobs.dashboard import build_dashboard, read_panels
 from bricktape.jobs.feed import load_feed, read_live_sales
-from bricktape.jobs.publish import (
-    publish,
-    publish_staged,
-    published_tables,
-    table_summary,
-    upsert_meta,
-)
+from bricktape.jobs.publish import publish_staged, published_tables, table_summary, upsert_meta
 from bricktape.jobs.quality import run_quality
 from bricktape.jobs.refresh import Refresh
 from bricktape.layout import OutputFolder
@@ -82,36 +76,30 @@ def upsert_load_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and publish all five tables, and describe them as readers find them."""
-    data, out = Dataset(spark, data_dir), _trial_folder(spark)
-    stages = (_stage_returns, _stage_companies, _stage_sales)
-    side_by_side(spark, *(partial(stage, data, out) for stage in stages))
-    publish_staged(spark, out.staging, out.warehouse)
+    out = _stage_and_publish(Dataset(spark, data_dir))
     return table_summary(published_tables(spark, out.warehouse))
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the tables, append a quality run to a copy of the history, return its scorecard."""
-    data, out = Dataset(spark, data_dir), _trial_folder(spark)
-    history = QualityHistory(spark, out.history)
-    side_by_side(
-        spark, partial(_publish_unstaged, data, out), partial(history.carry_over, data.history)
-    )
+    """Publish the tables, add a quality run that continues the history, return its scorecard."""
+    data = Dataset(spark, data_dir)
+    out = _stage_and_publish(data)
+    history = QualityHistory(spark, out.history, earlier=data.history)
     run = run_quality(out.warehouse, history)
-    results = history.results().where(F.col("run_id") == run.run_id)
-    return results.drop("run_id", "table_name", "description")
+    return history.results(run.run_id).drop("run_id", "table_name", "description")
 
 
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables, write the dashboard's dataset, and return all its figures."""
-    out = _trial_folder(spark)
-    _publish_unstaged(Dataset(spark, data_dir), out)
+    out = _stage_and_publish(Dataset(spark, data_dir))
     build_dashboard(spark, out.warehouse, out.dashboard)
     return read_panels(spark, out.dashboard)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all seven batch stages, and return the rows that each left in storage."""
-    outcome = Refresh(spark, data_dir, _trial_folder(spark).root).run_all()
+    options = Dataset(spark, data_dir).options
+    outcome = Refresh(spark, data_dir, _trial_folder(spark).root, options).run_all()
     rows = [
         {"stage_no": number, "stage": stage, "rows_written": written}
         for number, (stage, written) in enumerate(outcome.rows_written.items(), start=1)
@@ -121,8 +109,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the live sales table from the whole feed."""
-    store = new_work_folder(spark, "feed")
-    load_feed(Dataset(spark, data_dir).source(schemas.SALES_FEED), store, full=True)
+    data, store = Dataset(spark, data_dir), new_work_folder(spark, "feed")
+    load_feed(data.source(schemas.SALES_FEED), store, full=True, options=data.options)
     return read_live_sales(spark, store).drop("load_no")
 
 
@@ -130,7 +118,7 @@ def feed_incremental_load(
     spark: SparkSession, data_dir: str, load_times: Sequence[datetime] = FEED_LOAD_TIMES
 ) -> DataFrame:
     """The live sales table after loads from the high-water mark at the given times, and now."""
-    store = _replay_feed(Dataset(spark, data_dir).source(schemas.SALES_FEED), load_times)
+    store = _replay_feed(Dataset(spark, data_dir), load_times)
     return read_live_sales(spark, store).drop("load_no")
 
 
@@ -138,9 +126,10 @@ def feed_backfill_since(
     spark: SparkSession, data_dir: str, since: date = BACKFILL_START
 ) -> DataFrame:
     """That table after a backfill, with the late sales that it ``recovered``."""
-    feed = Dataset(spark, data_dir).source(schemas.SALES_FEED)
-    store = _replay_feed(feed, FEED_LOAD_TIMES)
-    recovered = F.col("load_no") == load_feed(feed, store, since=since).load_no
+    data = Dataset(spark, data_dir)
+    store = _replay_feed(data, FEED_LOAD_TIMES)
+    backfill = load_feed(data.source(schemas.SALES_FEED), store, since=since, options=data.options)
+    recovered = F.col("load_no") == backfill.load_no
     return read_live_sales(spark, store).withColumn("recovered", recovered).drop("load_no")
 
 
@@ -154,7 +143,7 @@ def _read_staged(spark: SparkSession, out: OutputFolder, spec: schemas.TableSpec
 
 def _stage_prices(data: Dataset, out: OutputFolder) -> None:
     lines, watchlist = data.source(schemas.PRICE_FILES), data.source(schemas.WATCHLIST)
-    staging.ingest_prices(lines, watchlist, out.staging)
+    staging.ingest_prices(lines, watchlist, out.staging, data.options)
 
 
 def _stage_returns(data: Dataset, out: OutputFolder) -> None:
@@ -164,21 +153,24 @@ def _stage_returns(data: Dataset, out: OutputFolder) -> None:
 
 def _stage_companies(data: Dataset, out: OutputFolder) -> None:
     export, watchlist = data.source(schemas.COMPANY_EXPORT), data.source(schemas.WATCHLIST)
-    staging.ingest_companies(export, watchlist, out.staging)
+    staging.ingest_companies(export, watchlist, out.staging, data.options)
 
 
 def _stage_sales(data: Dataset, out: OutputFolder) -> None:
-    staging.ingest_sales(data.source(schemas.ROLLING_SALES), out.staging)
+    staging.ingest_sales(data.source(schemas.ROLLING_SALES), out.staging, data.options)
 
 
-def _publish_unstaged(data: Dataset, out: OutputFolder) -> None:
-    """A warehouse for trying a later job, without the staging jobs' audits of the sources."""
-    publish(data.spark, data.stored_tables(), out.warehouse)
+def _stage_and_publish(data: Dataset) -> OutputFolder:
+    out = _trial_folder(data.spark)
+    stages = (_stage_returns, _stage_companies, _stage_sales)
+    side_by_side(data.spark, *(partial(stage, data, out) for stage in stages))
+    publish_staged(data.spark, out.staging, out.warehouse)
+    return out
 
 
-def _replay_feed(feed: DataFrame, load_times: Sequence[datetime]) -> str:
-    store = new_work_folder(feed.sparkSession, "feed")
+def _replay_feed(data: Dataset, load_times: Sequence[datetime]) -> str:
+    feed, store = data.source(schemas.SALES_FEED), new_work_folder(data.spark, "feed")
     for load_time in load_times:
-        load_feed(feed.where(F.col("arrived_at") < load_time), store)
-    load_feed(feed, store)
+        load_feed(feed.where(F.col("arrived_at") < load_time), store, options=data.options)
+    load_feed(feed, store, options=data.options)
     return store

@@ -1,7 +1,8 @@
 """The whole batch load, from the sources to the dashboard, resuming where it was stopped."""
 
+import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -14,71 +15,106 @@ from bricktape.jobs.quality import run_quality
 from bricktape.jobs.staging import derive_returns, ingest_companies, ingest_prices, ingest_sales
 from bricktape.layout import OutputFolder
 from bricktape.quality.catalog import Limits, standard_checks
+from bricktape.quality.framework import Check
 from bricktape.quality.history import QualityHistory
 from bricktape.schemas import COMPANY_EXPORT, PRICE_FILES, ROLLING_SALES, WATCHLIST
+from bricktape.sources.tables import find_source, source_fingerprint
 from bricktape.storage.snapshots import VersionLog
 
 log = logging.getLogger(__name__)
 
-STAGES = (
-    "ingest_prices",
-    "ingest_companies",
-    "ingest_property_sales",
-    "derive_daily_returns",
-    "publish_tables",
-    "quality_run",
-    "dashboard_dataset",
-)
+_SOURCES = (PRICE_FILES, COMPANY_EXPORT, ROLLING_SALES, WATCHLIST)
+_CHECKS, _QUALITY_RUN = "checks", "quality_run"
+
+# The stages in order, each with the sources and earlier stages that it depends on.
+STAGES = {
+    "ingest_prices": (PRICE_FILES.name, WATCHLIST.name),
+    "ingest_companies": (COMPANY_EXPORT.name, WATCHLIST.name),
+    "ingest_property_sales": (ROLLING_SALES.name,),
+    "derive_daily_returns": ("ingest_prices",),
+    "publish_tables": ("ingest_companies", "ingest_property_sales", "derive_daily_returns"),
+    _QUALITY_RUN: ("publish_tables", _CHECKS),
+    "dashboard_dataset": ("publish_tables",),
+}
 
 
 @dataclass
 class Progress:
-    """How far a refresh has come: the rows that each finished stage left, and its quality run."""
+    """How far a refresh has come: the rows that each finished stage left, and its quality run.
+
+    ``inputs`` has, for each stage, a fingerprint of everything that its result depends on.
+    """
 
-    inputs: str
+    inputs: dict[str, str] = field(default_factory=dict)
     rows_written: dict[str, int] = field(default_factory=dict)
     quality_run_id: int | None = None
     failed_checks: list[str] = field(default_factory=list)
 
+    def resumed_with(self, inputs: dict[str, str]) -> "Progress":
+        """What of a stopped refresh still holds for these inputs; nothing of a finished one."""
+        if self.rows_written.keys() == STAGES.keys():
+            return Progress(inputs)
+        same = [s for s in STAGES if s in self.inputs and self.inputs[s] == inputs[s]]
+        done = {stage: rows for stage, rows in self.rows_written.items() if stage in same}
+        if _QUALITY_RUN in same:
+            return Progress(inputs, done, self.quality_run_id, self.failed_checks)
+        return Progress(inputs, done)
+
 
 class Refresh:
     """The stages of a load from one source folder into one output folder.
 
     Each stage reads what earlier ones wrote. A broken guardrail raises and so stops all later
-    stages; a failed quality check doesn't, and is reported in the progress.
+    stages; a failed quality check doesn't, and is reported in the progress. ``checks`` replaces
+    the standard checks.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, output: str, options: LoadOptions = DEFAULT_OPTIONS
+        self,
+        spark: SparkSession,
+        source: str,
+        output: str,
+        options: LoadOptions = DEFAULT_OPTIONS,
+        checks: Sequence[Check] | None = None,
     ):
         self._spark = spark
-        self._sources = Dataset(spark, source)
+        self._sources = Dataset(spark, source, options)
         self._output = OutputFolder(output)
         self._options = options
-        self._inputs = f"{source} with {options}"
+        self._checks = checks or standard_checks(Limits(min_price=options.min_price))
         self._history = QualityHistory(spark, self._output.history)
         self._saved = VersionLog(spark, self._output.refresh_progress)
 
     def run_stage(self, stage: str) -> Progress:
         """Run one stage by itself, leaving the saved progress of a stopped refresh as it is."""
-        progress = Progress(self._inputs)
+        progress = Progress()
         self._run(stage, progress, save=lambda: None)
         return progress
 
     def run_all(self, *, start_over: bool = False) -> Progress:
-        """Run every stage; after a stop with the same inputs, only those that hadn't finished."""
+        """Run every stage; after a stop, only those that are unfinished or have new inputs."""
         _, record = self._saved.latest()
-        progress = Progress(**record) if record else Progress(self._inputs)
-        if start_over or progress.inputs != self._inputs or STAGES[-1] in progress.rows_written:
-            progress = Progress(self._inputs)
-            self._saved.append(asdict(progress))
+        progress = Progress(**({} if start_over else record)).resumed_with(self._fingerprints())
+        self._saved.append(asdict(progress))
         for stage in STAGES:
             if stage in progress.rows_written:
                 log.info("stage %s finished before the restart", stage)
             else:
                 self._run(stage, progress, save=lambda: self._saved.append(asdict(progress)))
+        progress.rows_written = {stage: progress.rows_written[stage] for stage in STAGES}
         return progress
 
+    def _fingerprints(self) -> dict[str, str]:
+        folder = self._sources.folder
+        paths = {spec.name: find_source(self._spark, folder, spec) for spec in _SOURCES}
+        known = {name: source_fingerprint(self._spark, path) for name, path in paths.items()}
+        settings = (value for check in self._checks for value in vars(check).values())
+        known[_CHECKS] = repr([setting for setting in settings if not callable(setting)])
+        for stage, needs in STAGES.items():
+            described = repr([self._options, *(known[need] for need in needs)])
+            known[stage] = hashlib.sha256(described.encode()).hexdigest()
+        return {stage: known[stage] for stage in STAGES}
+
     def _run(self, stage: str, progress: Progress, save: Callable[[], None]) -> None:
         spark, read, out, options = self._spark, self._sources.source, self._output, self._options
         match stage:
@@ -108,7 +144,6 @@ class Refresh:
         if run_id is None or self._history.finished_run(run_id) is None:
             run_id = progress.quality_run_id = self._history.next_run_id()
             save()
-        checks = standard_checks(Limits(min_price=self._options.min_price))
-        run = run_quality(self._output.warehouse, self._history, checks=checks, run_id=run_id)
+        run = run_quality(self._output.warehouse, self._history, checks=self._checks, run_id=run_id)
         progress.failed_checks = run.failed_checks
         return run.exception_count

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.cleaning import audit, companies, lineage, prices, sales
-from bricktape.functions.columns import total
+from bricktape.functions.columns import any_null, total
 from bricktape.jobs.options import DEFAULT_OPTIONS, LoadOptions
-from bricktape.quality.guardrails import GuardrailError, enforce_spec, first_keys, reconcile
+from bricktape.quality.guardrails import (
+    GuardrailError,
+    enforce_spec,
+    enforce_types,
+    first_keys,
+    reconcile,
+)
 from bricktape.schemas import (
     COMPANIES,
     DAILY_PRICES,
@@ -122,12 +128,7 @@ def derive_returns(spark: SparkSession, staging: str, output: str | None = None)
     bars = staged(spark, staging, DAILY_PRICES).read(DAILY_PRICES.name)
     area = staged(spark, output or staging, DAILY_RETURNS)
     draft = area.draft(DAILY_RETURNS.name, prices.daily_returns(bars))
-    rows, bar_count, _ = side_by_side(
-        spark,
-        partial(enforce_spec, area.open(draft), DAILY_RETURNS, min_rows=1),
-        bars.count,
-        partial(_enforce_warm_up, area.open(draft)),
-    )
+    rows, bar_count = side_by_side(spark, partial(_enforce_returns, area.open(draft)), bars.count)
     reconcile("bars to returns", bar_count, rows, allow_drop=False)
     area.publish({DAILY_RETURNS.name: draft})
     return rows
@@ -181,13 +182,22 @@ def _warn_of_uneven_calendar(bars: DataFrame) -> None:
         log.warning("tickers differ in their number of trading days, from %d to %d", fewest, most)
 
 
-def _enforce_warm_up(returns: DataFrame) -> None:
-    """Only a ticker's first bar may lack a return; anything else means a gap in the closes."""
-    profile = audit.warm_up_profile(returns)
-    irregular, short, long = profile.agg(
-        F.count_if(F.col("daily_return_nulls") != 1), total("ma_7_nulls"), total("ma_30_nulls")
-    ).first()
+def _enforce_returns(returns: DataFrame) -> int:
+    """Enforce the table's guardrails in one aggregate per ticker; return its rows.
+
+    Only a ticker's first bar may lack a return; anything else means a gap in the closes.
+    """
+    enforce_types(returns, DAILY_RETURNS)
+    complete_day = F.when(~any_null(DAILY_RETURNS.required), F.col("trade_date"))
+    profile = audit.warm_up_profile(returns, F.size(F.collect_set(complete_day)).alias("days"))
+    sums = map(total, ("bars", "days", "ma_7_nulls", "ma_30_nulls"))
+    gaps = F.count_if(F.col("daily_return_nulls") != 1)
+    rows, days, short, long, irregular = profile.agg(*sums, gaps).first()
+    if not 0 < rows == days:
+        # Something is missing or repeated, and the general guardrails say what.
+        enforce_spec(returns, DAILY_RETURNS, min_rows=1)
     if irregular:
         problem = f"{irregular} tickers don't have exactly one null return"
         raise GuardrailError(DAILY_RETURNS.name, problem)
-    log.info("warm-up nulls: %d in ma_7, %d in ma_30", short, long)
+    log.info("%d returns passed; warm-up nulls: %d in ma_7, %d in ma_30", rows, short, long)
+    return rows

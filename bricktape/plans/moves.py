@@ -12,7 +12,7 @@ from bricktape.functions.columns import any_of, is_true
 from bricktape.functions.stats import percent
 from bricktape.operators.dedupe import absent_from
 from bricktape.operators.panel import with_daily_facts, with_mean_of_others
-from bricktape.storage.scratch import checkpoint
+from bricktape.storage.scratch import checkpoint, store
 
 HEAVY_VOLUME = 2.0
 
@@ -29,7 +29,7 @@ def move_causes(moves: DataFrame, companies: DataFrame, events: DataFrame) -> Da
     Moves without an event are added afterwards and not by an outer join, because Spark can only
     split a much-repeated event over several tasks in an inner join.
     """
-    moves = checkpoint(moves)
+    moves = store(moves)
     flags = moves.where("flagged").join(companies.select("ticker", "sector"), "ticker", "left")
     flags = checkpoint(with_mean_of_others(flags, moves, "trade_date", "daily_return", "others"))
     explained = with_matching_events(flags, events)
@@ -117,7 +117,7 @@ def triage(
     is_undone = any_of(
         direction * neighbour(direction).over(ticker_series()) < 0 for neighbour in (F.lag, F.lead)
     )
-    moves = checkpoint(moves.withColumn("is_undone", is_undone))
+    moves = store(moves.withColumn("is_undone", is_undone))
     flags = with_daily_facts(
         moves.where("flagged"),
         moves,

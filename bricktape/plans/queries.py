@@ -49,7 +49,8 @@ def ticker_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickers were priced on each weekday, which tells holidays from gaps."""
-    return market.business_day_calendar(open_dataset(spark, data_dir).bars)
+    data = open_dataset(spark, data_dir)
+    return market.business_day_calendar(data.bars, data.window)
 
 
 def daily_index_and_volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def reit_sector_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's sales, price level and building age."""
-    return property_market.borough_price_levels(open_dataset(spark, data_dir).sales)
+    data = open_dataset(spark, data_dir)
+    return property_market.borough_price_levels(data.sales, data.window.end.year)
 
 
 def monthly_sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,8 @@ def segment_property_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_effect_on_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the export's repeated records would bend the property index."""
-    return indexes.duplicate_effect(open_dataset(spark, data_dir).export_rows.where(is_usable()))
+    data = open_dataset(spark, data_dir)
+    return indexes.duplicate_effect(data.export_rows.where(is_usable(data.min_price)))
 
 
 def flagged_move_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ def sale_key() -> Column:
     return F.col("sale_id").cast("string")
 
 
+def flag_strength() -> Column:
+    """How far out an outlier lies, read from its stored ``flagged_value``; null for other flags."""
+    size = F.regexp_extract("flagged_value", r"\b(?:z|factor)[ =][+-]?([0-9.]+)", 1)
+    return F.when(F.col("check_id").isin(RETURN_OUTLIERS, PRICE_OUTLIERS), size.try_cast("double"))
+
+
 def standard_checks(limits: Limits = DEFAULT_LIMITS) -> list[Check]:
     """All sixteen checks, as a list that callers may add their own to."""
     return [*_market_checks(limits), *_sales_checks(limits), *_load_checks()]
@@ -110,7 +116,10 @@ def _market_checks(limits: Limits) -> list[Check]:
             description="a positive low and the high enclose the open and close",
             fails=prices.has_impossible_range(),
             key=bar_key(),
-            value=phrase("O=%s H=%s L=%s C=%s", *(shown(name, "%.2f") for name in PRICE_COLUMNS)),
+            value=phrase(
+                "opened at %s, ranged from %s down to %s, closed at %s",
+                *(shown(name, "%.2f") for name in PRICE_COLUMNS),
+            ),
         ),
         RowRule(
             check_id="prices.volume_positive",
@@ -267,24 +276,25 @@ def _unknown_tickers(tables: Tables) -> Findings:
 def _unreconciled_returns(tables: Tables, limits: Limits) -> Findings:
     wrong = prices.unreconciled_returns(tables[_RETURNS], tables[_PRICES], limits.return_tolerance)
     both = (shown(name, "%.6f") for name in ("stored_return", "expected_return"))
-    return Findings(wrong, bar_key(), phrase("stored=%s expected=%s", *both))
+    return Findings(wrong, bar_key(), phrase("the table has %s, the closes give %s", *both))
 
 
 def _return_outliers(tables: Tables, limits: Limits) -> Findings:
     return Findings(
         prices.return_outliers(tables[_RETURNS], limits.z_limit),
         bar_key(),
-        F.format_string("%+.2f%% (z=%+.1f)", 100 * F.col("daily_return"), "robust_z"),
+        F.format_string("moved %+.2f%%, robust z %+.1f", 100 * F.col("daily_return"), "robust_z"),
         tables[_RETURNS].agg(F.count("daily_return")),
     )
 
 
 def _price_outliers(tables: Tables, limits: Limits) -> Findings:
     fences = sales.peer_fences(tables[_SALES], limits.fence_reach, limits.min_peers)
+    beyond = F.greatest(F.try_divide("psf", "high_psf"), F.try_divide("low_psf", "psf"))
     return Findings(
         sales.price_outliers(tables[_SALES], fences),
         sale_key(),
-        F.format_string("$%,.2f/sqft", "psf"),
+        F.format_string("%.2f dollars a square foot, past the fence by factor %.2f", "psf", beyond),
         fences.facts.agg(total("peers")),
     )
 
@@ -293,7 +303,10 @@ def _thin_boroughs(tables: Tables, limits: Limits) -> Findings:
     recorded = recorded_borough_rows(tables[_META])
     coverage = sales.borough_coverage(recorded, tables[_SALES], limits.min_borough_share)
     kept = F.format_string(
-        "%,d of %,d source records kept (%.1f%%)", "kept_rows", "source_rows", 100 * F.col("share")
+        "%.1f%% left: %d export rows gave %d sales",
+        100 * F.col("share"),
+        "source_rows",
+        "kept_rows",
     )
     return Findings(coverage.where("failed"), F.col("borough"), kept, recorded.agg(F.count("*")))
 
@@ -307,5 +320,5 @@ def _unaligned_months(tables: Tables) -> Findings:
 def _broken_lineage(tables: Tables) -> Findings:
     counts = sales.lineage_reconciliation(tables[_META], tables[_SALES])
     shown_counts = ("source_rows", "dropped_rows", "kept_rows", "loaded_rows")
-    value = phrase("source %s - dropped %s, kept %s, loaded %s", *shown_counts)
+    value = phrase("lineage says %s read, %s dropped, %s kept; the table has %s", *shown_counts)
     return Findings(counts.where("failed"), F.lit(_SALES), value, counts.select(F.lit(1)))

@@ -1,39 +1,51 @@
-"""Applying stored flags to the tables. Flagged records are marked or hidden, never deleted."""
+"""Applying stored flags to the tables. Flagged records are marked or hidden, never deleted.
+
+Where a table's ``version`` is given, only runs that scored that version count, so a reloaded table
+has no flags until it is scored again.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.quality.catalog import PRICE_OUTLIERS, RETURN_OUTLIERS, bar_key, sale_key
 from bricktape.quality.history import QualityHistory
-from bricktape.quality.trends import of_latest_run
+from bricktape.schemas import DQ_EXCEPTIONS
 
 ANALYSIS_READY_VIEW = "analysis_ready_sales"
 
 
 def with_stored_flags(
-    rows: DataFrame, key: Column, history: QualityHistory, check_id: str
+    rows: DataFrame, key: Column, history: QualityHistory, check_id: str, version: str | None
 ) -> DataFrame:
     """Add ``flagged``: whether the latest finished run lists the row's key under the check."""
-    of_check = history.exceptions().where(F.col("check_id") == check_id)
-    listed = of_latest_run(of_check, history.runs()).select("record_key").distinct()
+    exceptions = history.of_latest_run(DQ_EXCEPTIONS, version)
+    listed = exceptions.where(F.col("check_id") == check_id).select("record_key").distinct()
     matched = rows.join(listed, key == F.col("record_key"), "left")
     return matched.select(*rows.columns, F.col("record_key").isNotNull().alias("flagged"))
 
 
-def with_stored_return_flags(moves: DataFrame, history: QualityHistory) -> DataFrame:
-    return with_stored_flags(moves, bar_key(), history, RETURN_OUTLIERS)
+def with_stored_return_flags(
+    moves: DataFrame, history: QualityHistory, version: str | None = None
+) -> DataFrame:
+    return with_stored_flags(moves, bar_key(), history, RETURN_OUTLIERS, version)
 
 
-def with_stored_price_flags(sales: DataFrame, history: QualityHistory) -> DataFrame:
-    return with_stored_flags(sales, sale_key(), history, PRICE_OUTLIERS)
+def with_stored_price_flags(
+    sales: DataFrame, history: QualityHistory, version: str | None = None
+) -> DataFrame:
+    return with_stored_flags(sales, sale_key(), history, PRICE_OUTLIERS, version)
 
 
-def create_analysis_ready_view(sales: DataFrame, history: QualityHistory) -> DataFrame:
+def create_analysis_ready_view(
+    sales: DataFrame, history: QualityHistory, version: str | None = None
+) -> DataFrame:
     """Name and return the sales without those whose price the latest finished run flagged.
 
-    Before the first run, every sale stays. The view sees the runs that had finished when it was
-    created, so create it again after a new one.
+    Before the first run, every sale stays. The view follows each run that this session finishes.
     """
-    ready = with_stored_price_flags(sales, history).where(~F.col("flagged")).drop("flagged")
-    ready.createOrReplaceTempView(ANALYSIS_READY_VIEW)
+    checked = with_stored_price_flags(sales, history, version)
+    checked.where(~F.col("flagged")).drop("flagged").createOrReplaceTempView(ANALYSIS_READY_VIEW)
+    history.keep_views_current(partial(create_analysis_ready_view, sales, history, version))
     return sales.sparkSession.table(ANALYSIS_READY_VIEW)

@@ -116,7 +116,7 @@ class Evaluation:
     populations: DataFrame
 
     def scorecard(self) -> DataFrame:
-        """One scored row per check. Nothing checked scores 0: an empty table is not a clean one."""
+        """One scored row per check. Without any records to look at, the pass rate is 0."""
         failures = self.exceptions.select("check_id", F.lit(1).alias("rows_failed"))
         counts = (
             self.populations.unionByName(failures, allowMissingColumns=True)

@@ -1,17 +1,19 @@
 """The append-only history of quality runs: headers, scorecards and the review queue.
 
-Each of the three tables is a Parquet folder with a subfolder per run. A run writes its exceptions
-and results first and its header last, and it counts only once it has a header. A run that stops
-halfway is therefore never shown, and its id is never used again.
+Each of the three tables is a Parquet folder partitioned by ``run_id``, so recording or reading one
+run opens no file of another. A run writes its exceptions and results first and its header last,
+and it counts only once it has a header. A run that stops halfway is therefore never shown, and its
+id is never used again. Files outside the partitions, such as an imported history, are read too.
 """
 
 import logging
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,10 @@ from bricktape.storage.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 _TABLES = (DQ_EXCEPTIONS, DQ_RESULTS, DQ_RUNS)
-_RUN_FOLDER = re.compile(r"run-(\d+)")
+_RUN_NAME = re.compile(r"run_id=(\d+)")
+
+# Per session, the history that its views were made from and how to make them again.
+_followers: WeakKeyDictionary[SparkSession, tuple[str, Callable[[], object]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -47,40 +52,48 @@ class QualityRun:
 
 @dataclass(frozen=True)
 class QualityHistory:
-    """The history under ``root``. A table that doesn't exist yet reads as empty."""
+    """The history under ``root``. A table that doesn't exist yet reads as empty.
+
+    It may continue an ``earlier`` history kept elsewhere, which is read in place and never written.
+    Each table can be read whole, rows of unfinished runs included, or for one run.
+    """
 
     spark: SparkSession
     root: str
+    earlier: "QualityHistory | None" = None
 
-    def runs(self) -> DataFrame:
-        return self._read(DQ_RUNS)
+    def runs(self, run_id: int | None = None) -> DataFrame:
+        return self._read(DQ_RUNS, run_id)
 
-    def results(self) -> DataFrame:
-        return self._read(DQ_RESULTS)
+    def results(self, run_id: int | None = None) -> DataFrame:
+        return self._read(DQ_RESULTS, run_id)
 
-    def exceptions(self) -> DataFrame:
-        return self._read(DQ_EXCEPTIONS)
+    def exceptions(self, run_id: int | None = None) -> DataFrame:
+        return self._read(DQ_EXCEPTIONS, run_id)
 
     def tables(self) -> dict[str, DataFrame]:
-        """All three tables by name, rows of unfinished runs included."""
-        return {spec.name: self._read(spec) for spec in _TABLES}
+        return {spec.name: self._read(spec, None) for spec in _TABLES}
 
     def next_run_id(self) -> int:
         """An id above that of every run that was ever started here."""
-        present = [spec for spec in _TABLES if files.exists(self.spark, self._path(spec))]
-        if not present:
-            return 1
-        ids = reduce(DataFrame.union, (self._read(spec).select("run_id") for spec in present))
-        names = files.list_names(self.spark, self._path(DQ_EXCEPTIONS))
-        started = [int(match[1]) for match in map(_RUN_FOLDER.fullmatch, names) if match]
-        return 1 + max(0, ids.agg(F.max("run_id")).first()[0] or 0, *started)
+        started = [run_id for spec in _TABLES for run_id in self._run_ids(self._path(spec))]
+        return 1 + max(started or [0, _highest_id(self.tables().values()) or 0])
+
+    def of_latest_run(self, spec: TableSpec, version: str | None = None) -> DataFrame:
+        """A table's rows of the latest finished run, or of the latest that scored ``version``."""
+        folder = self._scored_folder(version) if version else self._path(DQ_RUNS)
+        for run_id in self._run_ids(folder):
+            names = files.list_names(self.spark, self._run_path(DQ_RUNS, run_id))
+            if any(name.endswith(".parquet") for name in names):
+                return self._read(spec, run_id)
+        imported = None if version else _highest_id([self.runs()])
+        return spec.empty(self.spark) if imported is None else self._read(spec, imported)
 
     def finished_run(self, run_id: int) -> QualityRun | None:
         """The run with this id, or None if it was stopped or never started."""
-        this_run = F.col("run_id") == run_id
-        if self.runs().where(this_run).isEmpty():
+        if self.runs(run_id).isEmpty():
             return None
-        return QualityRun(run_id, self.results().where(this_run).collect())
+        return QualityRun(run_id, self.results(run_id).collect())
 
     def record_run(
         self,
@@ -89,15 +102,21 @@ class QualityHistory:
         *,
         data_source: str = UNKNOWN_DATA,
         run_id: int | None = None,
+        versions: Iterable[str] = (),
     ) -> QualityRun:
-        """Score the tables and append the run. Exceptions go straight from executors to storage."""
+        """Score the tables and append the run. Exceptions go straight from executors to storage.
+
+        ``versions`` names the stored tables that were scored. A record's key may mean another
+        record after a reload, so the run's flags hold for those versions only.
+        """
         run_id = run_id or self.next_run_id()
         run_at = datetime.now(UTC).isoformat(timespec="seconds")
-        folder = f"run-{run_id}"
         evaluation = evaluate(tables, checks)
 
         def append(spec: TableSpec, rows: DataFrame) -> DataFrame:
-            return self._write(spec, folder, rows.withColumn("run_id", F.lit(run_id)))
+            typed = spec.conform(rows.withColumn("run_id", F.lit(run_id)))
+            typed.drop("run_id").write.parquet(self._run_path(spec, run_id))
+            return self._read(spec, run_id)
 
         exceptions, populations = side_by_side(
             self.spark,
@@ -106,34 +125,65 @@ class QualityHistory:
         )
         scorecard = Evaluation(checks, exceptions, populations).scorecard()
         results = append(DQ_RESULTS, scorecard).collect()
+        for version in versions:
+            marker = files.join(self._scored_folder(version), f"run_id={run_id}")
+            files.create_text(self.spark, marker, run_at)
         header = {"run_id": run_id, "run_at": run_at, "data_source": data_source}
         append(DQ_RUNS, DQ_RUNS.of_rows(self.spark, [header | _status_counts(results)]))
         for result in results:
             _log_result(result)
+        followed, renew_views = _followers.get(self.spark, (None, None))
+        if followed == files.qualified(self.spark, self.root):
+            renew_views()
         return QualityRun(run_id, results)
 
-    def carry_over(self, earlier: "QualityHistory") -> None:
-        """Start this history with everything in one kept elsewhere, again headers last."""
-
-        def copy(spec: TableSpec) -> None:
-            self._write(spec, "carried-over", earlier._read(spec))
-
-        side_by_side(self.spark, partial(copy, DQ_EXCEPTIONS), partial(copy, DQ_RESULTS))
-        copy(DQ_RUNS)
+    def keep_views_current(self, renew_views: Callable[[], object]) -> None:
+        """Call this, in place of any earlier one, whenever the session finishes a run here."""
+        _followers[self.spark] = files.qualified(self.spark, self.root), renew_views
 
     def _path(self, spec: TableSpec) -> str:
         return files.join(self.root, f"{spec.name}.parquet")
 
-    def _read(self, spec: TableSpec) -> DataFrame:
-        if not files.exists(self.spark, self._path(spec)):
-            return spec.empty(self.spark)
-        return self.spark.read.schema(spec.ddl).parquet(self._path(spec), recursiveFileLookup=True)
-
-    def _write(self, spec: TableSpec, folder: str, rows: DataFrame) -> DataFrame:
-        """Write a new subfolder of a table and return its rows as stored."""
-        path = files.join(self._path(spec), folder)
-        spec.conform(rows).write.parquet(path)
-        return self.spark.read.schema(spec.ddl).parquet(path)
+    def _run_path(self, spec: TableSpec, run_id: int) -> str:
+        return files.join(self._path(spec), f"run_id={run_id}")
+
+    def _scored_folder(self, version: str) -> str:
+        return files.join(self.root, "dq_scored", version)
+
+    def _run_ids(self, folder: str) -> list[int]:
+        """The runs that have an entry in a folder, latest first."""
+        matches = map(_RUN_NAME.fullmatch, files.list_names(self.spark, folder))
+        return sorted((int(match[1]) for match in matches if match), reverse=True)
+
+    def _read(self, spec: TableSpec, run_id: int | None) -> DataFrame:
+        if run_id is not None and files.exists(self.spark, self._run_path(spec, run_id)):
+            return self._partitions(spec, [run_id])
+        rows = reduce(DataFrame.unionByName, self._parts(spec) or [spec.empty(self.spark)])
+        return rows if run_id is None else rows.where(F.col("run_id") == run_id)
+
+    def _parts(self, spec: TableSpec) -> list[DataFrame]:
+        path = self._path(spec)
+        parts = self.earlier._parts(spec) if self.earlier else []
+        if files.is_file(self.spark, path):
+            imported = [path]
+        else:
+            names = files.list_names(self.spark, path)
+            imported = [files.join(path, n) for n in names if not n.startswith(("run_id=", "_"))]
+        if imported:
+            reader = self.spark.read.schema(spec.ddl)
+            parts.append(reader.parquet(*imported, recursiveFileLookup=True))
+        if run_ids := self._run_ids(path):
+            parts.append(self._partitions(spec, run_ids))
+        return parts
+
+    def _partitions(self, spec: TableSpec, run_ids: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(spec.ddl).option("basePath", self._path(spec))
+        return spec.conform(reader.parquet(*(self._run_path(spec, run_id) for run_id in run_ids)))
+
+
+def _highest_id(tables: Iterable[DataFrame]) -> int | None:
+    ids = reduce(DataFrame.union, (table.select("run_id") for table in tables))
+    return ids.agg(F.max("run_id")).first()[0]
 
 
 def _status_counts(results: Sequence[Row]) -> dict[str, int]:

@@ -39,9 +39,14 @@ def tickers_without_company(prices: DataFrame, companies: DataFrame) -> DataFram
 def unreconciled_returns(
     stored: DataFrame, bars: DataFrame, tolerance: float = RETURN_TOLERANCE
 ) -> DataFrame:
-    """The stored returns that differ from those recomputed from the bars, or lack a counterpart."""
+    """The stored returns that differ from those recomputed from the bars, or lack a counterpart.
+
+    The formula is deliberately stated a second time, so that a bug in ``daily_return`` shows too.
+    """
     key = ["ticker", "trade_date"]
-    recomputed = bars.select(*key, daily_return().alias("expected_return"))
+    previous_close = "lag(close_price) OVER (PARTITION BY ticker ORDER BY trade_date)"
+    gain = F.try_divide("close_price", F.expr(previous_close)) - 1
+    recomputed = bars.select(*key, gain.alias("expected_return"))
     claimed, expected = F.col("stored_return"), F.col("expected_return")
     return (
         stored.select(*key, F.col("daily_return").alias("stored_return"))
@@ -51,10 +56,7 @@ def unreconciled_returns(
 
 
 def with_return_flags(returns: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
-    """Add each return's ``robust_z`` among its ticker's returns, and ``flagged`` beyond the limit.
-
-    A move that is routine for one stock is extreme for another, so tickers are never compared.
-    """
+    """Add each return's ``robust_z`` within its ticker, and ``flagged`` beyond the limit."""
     scored = with_robust_z(returns, ["ticker"], "daily_return")
     return scored.withColumn("flagged", is_true(F.abs("robust_z") > z_limit))
 

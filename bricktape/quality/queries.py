@@ -14,10 +14,8 @@ from bricktape.functions.columns import any_of, named
 from bricktape.operators.dedupe import repeated_keys
 from bricktape.operators.panel import missing_days
 from bricktape.quality import preflight, prices, sales, trends
-from bricktape.quality.catalog import price_outlier_check, standard_checks
-from bricktape.quality.flags import create_analysis_ready_view
+from bricktape.quality.catalog import standard_checks
 from bricktape.quality.framework import evaluate
-from bricktape.quality.history import QualityHistory
 from bricktape.quality.report import write_report
 from bricktape.storage.scratch import new_work_folder
 
@@ -93,11 +91,11 @@ def check_sale_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sale_valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows with an unknown borough code, a non-market price or no positive footage."""
-    rows = open_dataset(spark, data_dir).export_rows
+    data = open_dataset(spark, data_dir)
     name_or_code = F.coalesce("borough", F.col("borough_code").cast("string"))
-    faults = sales.invalid_values()
+    faults = sales.invalid_values(data.min_price)
     return (
-        rows.withColumn("borough", name_or_code)
+        data.export_rows.withColumn("borough", name_or_code)
         .select(F.col("sale_id").alias("row_id"), *named(faults))
         .where(any_of(map(F.col, faults)))
     )
@@ -111,7 +109,8 @@ def check_year_built(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_sale_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that the export records more than once."""
-    records = open_dataset(spark, data_dir).export_rows.where(is_usable())
+    data = open_dataset(spark, data_dir)
+    records = data.export_rows.where(is_usable(data.min_price))
     return repeated_keys(records, schemas.PROPERTY_SALES.key)
 
 
@@ -147,28 +146,25 @@ def quality_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_ready_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the sales that a fresh run of the price outlier check leaves unflagged."""
-    sold = open_dataset(spark, data_dir).stored_sales(*schemas.PROPERTY_SALES.columns)
-    history = QualityHistory(spark, new_work_folder(spark, "history"))
-    history.record_run({schemas.PROPERTY_SALES.name: sold}, [price_outlier_check()])
-    return create_analysis_ready_view(sold, history)
+    """The view of the sales whose price the latest quality run on them didn't flag."""
+    return open_dataset(spark, data_dir).create_analysis_ready_view()
 
 
 def latest_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of the latest finished quality run."""
-    return trends.latest_run(open_dataset(spark, data_dir).history.runs())
+    return open_dataset(spark, data_dir).history.of_latest_run(schemas.DQ_RUNS)
 
 
 def latest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of the latest finished run, worst first."""
     history = open_dataset(spark, data_dir).history
-    return trends.scorecard(trends.of_latest_run(history.results(), history.runs()))
+    return trends.scorecard(history.of_latest_run(schemas.DQ_RESULTS))
 
 
 def quality_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest finished run's mean pass rate per quality dimension."""
     history = open_dataset(spark, data_dir).history
-    return trends.by_dimension(trends.of_latest_run(history.results(), history.runs()))
+    return trends.by_dimension(history.of_latest_run(schemas.DQ_RESULTS))
 
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

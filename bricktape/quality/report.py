@@ -8,11 +8,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from bricktape.cleaning.lineage import UNKNOWN_DATA
 from bricktape.quality import trends
+from bricktape.quality.catalog import flag_strength
 from bricktape.quality.history import QualityHistory
+from bricktape.schemas import DQ_RUNS
 from bricktape.session import side_by_side
 from bricktape.storage import files
 
@@ -38,7 +39,7 @@ _CHECK_TABLE = {
 
 def write_report(history: QualityHistory, folder: str) -> str:
     """Write the latest finished run's page into ``folder``, unless it is there; return its path."""
-    run = trends.latest_run(history.runs()).first()
+    run = history.of_latest_run(DQ_RUNS).first()
     path = files.join(folder, f"scorecard-run-{run.run_id}.md" if run else "scorecard-empty.md")
     if not files.exists(history.spark, path):
         blocks = _blocks(history, run) if run else [_TITLE, "No quality run has finished yet."]
@@ -47,13 +48,12 @@ def write_report(history: QualityHistory, folder: str) -> str:
 
 
 def _blocks(history: QualityHistory, run: Row) -> Iterator[str]:
-    this_run = F.col("run_id") == run.run_id
-    results = history.results().where(this_run)
+    results, exceptions = history.results(run.run_id), history.exceptions(run.run_id)
     dimensions, checks, samples = side_by_side(
         history.spark,
         trends.by_dimension(results).orderBy("avg_pass_pct", "dimension").collect,
         results.orderBy(*trends.worst_first()).collect,
-        trends.exception_samples(history.exceptions().where(this_run)).collect,
+        trends.exception_samples(exceptions, leading=[flag_strength().desc()]).collect,
     )
     yield _TITLE
     yield (
@@ -66,7 +66,7 @@ def _blocks(history: QualityHistory, run: Row) -> Iterator[str]:
     yield "## Every check, worst first"
     yield _table(_CHECK_TABLE, checks)
     if samples:
-        yield "## Sample exceptions"
+        yield "## Sample exceptions, strongest outliers first"
         yield from _sample_lists(samples)
 
 

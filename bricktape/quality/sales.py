@@ -15,7 +15,7 @@ EARLIEST_YEAR_BUILT = 1800
 MIN_BOROUGH_SHARE = 0.20
 
 # A price is judged among the sales of its borough and building class, by Tukey's far-out fences.
-# Quartiles of fewer sales than MIN_PEERS are noise, so such groups are not judged.
+# A group gets fences once it has MIN_PEERS sales.
 PEER_GROUP = ("borough", "building_class_category")
 FENCE_REACH = 3.0
 MIN_PEERS = 30
@@ -80,10 +80,7 @@ def price_outliers(sales: DataFrame, fences: Lookup) -> DataFrame:
 def borough_coverage(
     source_counts: DataFrame, sales: DataFrame, min_share: float = MIN_BOROUGH_SHARE
 ) -> DataFrame:
-    """The share of each borough's ``source_rows`` that became sales.
-
-    A borough that keeps only a sliver can't be compared with the others, however clean its rows.
-    """
+    """The share of each borough's ``source_rows`` that became sales, ``failed`` if too small."""
     kept = sales.groupBy("borough").agg(F.count("*").alias("kept_rows"))
     return (
         source_counts.join(kept, "borough", "left")

@@ -1,5 +1,7 @@
 """Questions to the quality history. Only finished runs, those with a header, are ever shown."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +11,6 @@ from bricktape.quality.framework import FAIL, PASS, WARN
 SAMPLES_PER_CHECK = 5
 
 
-def latest_run(runs: DataFrame) -> DataFrame:
-    """The header with the highest id; no row if no run has finished."""
-    return runs.orderBy(F.desc("run_id")).limit(1)
-
-
-def of_latest_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    return rows.where(F.col("run_id") == _latest_id(runs))
-
-
 def of_finished_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of runs with a header. Spark broadcasts few runs, and splits a huge one of many."""
     return rows.join(runs.select("run_id"), "run_id", "left_semi")
@@ -71,10 +64,13 @@ def check_trend(runs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def exception_samples(exceptions: DataFrame, samples: int = SAMPLES_PER_CHECK) -> DataFrame:
-    """The first few exceptions of each run and check, with the number there are in all."""
+def exception_samples(
+    exceptions: DataFrame, samples: int = SAMPLES_PER_CHECK, *, leading: Sequence[Column] = ()
+) -> DataFrame:
+    """Each run's and check's first few exceptions, by ``leading`` and key, and their number."""
     group = ["run_id", "check_id"]
-    order = Window.partitionBy(*group).orderBy("record_key", F.asc_nulls_last("flagged_value"))
+    by_key = ["record_key", F.asc_nulls_last("flagged_value")]
+    order = Window.partitionBy(*group).orderBy(*leading, *by_key)
     # Spark applies a row-number limit before the shuffle too, so a huge group never travels.
     firsts = exceptions.withColumn("sample_no", F.row_number().over(order)).where(
         F.col("sample_no") <= samples

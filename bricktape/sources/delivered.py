@@ -7,12 +7,14 @@ of the two they were given.
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bricktape.functions.columns import all_of
 from bricktape.operators.joins import Lookup
+from bricktape.quality.guardrails import GuardrailError
 from bricktape.schemas import COMPANY_EXPORT, PRICE_FILES, ROLLING_SALES, SALES_FEED, TableSpec
-from bricktape.storage.scratch import checkpoint
+from bricktape.storage.scratch import store_measured
 
 PRICE_FILE_PATTERN = "*.[uU][sS].[tT][xX][tT]"
 
@@ -36,6 +38,11 @@ _CSV_OPTIONS = {
     "nullValue": "\u0000",
 }
 
+_SPLIT = ["_file", "_split_start"]
+_MISSHAPEN = "_misshapen"
+# The low bits of monotonically_increasing_id, which count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
+
 
 def normalize_header(name: str) -> str:
     """``' SALE PRICE '`` and ``'Sale-Price'`` both become ``sale_price``."""
@@ -45,7 +52,11 @@ def normalize_header(name: str) -> str:
 def read_price_files(
     spark: SparkSession, folder: str, *, pattern: str = PRICE_FILE_PATTERN
 ) -> DataFrame:
-    """All per-ticker price files of a folder in one scan. An unreadable field is null."""
+    """The lines of all per-ticker price files of a folder. An unreadable field is null.
+
+    ``line_id`` rises with the file's path and the position in the file, with gaps. Unlike a record
+    number it needs no stored copy of the lines, so a date filter drops them as they are read.
+    """
     schema = ", ".join(
         f"{header} {PRICE_FILES.columns[name]}" for header, name in PRICE_FILE_HEADER.items()
     )
@@ -53,50 +64,31 @@ def read_price_files(
     # Spark reports file names percent-encoded, but leaves a plus sign as it is.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     fields = [F.col(header).alias(name) for header, name in PRICE_FILE_HEADER.items()]
-    numbered = _with_record_number(lines.select(file_name.alias("file_name"), *fields), "line_id")
-    return PRICE_FILES.conform(numbered)
+    # One row per split: no more than the list of splits that Spark holds to plan the scan.
+    splits = lines.select(*_split_columns()).distinct()
+    ranks = splits.withColumn("_rank", F.row_number().over(Window.orderBy(*_SPLIT)).cast("bigint"))
+    in_task = (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_counter")
+    counted = lines.select(file_name.alias("file_name"), *fields, *_split_columns(), in_task)
+    line_id = (F.col("_rank") - 1) * _ROWS_PER_TASK + F.col("_counter") + 1
+    ranked = Lookup(ranks, _SPLIT, salts=1).attach_to(counted)
+    return PRICE_FILES.conform(ranked.withColumn("line_id", line_id))
 
 
 def read_company_export(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The symbol, name, sector and market value of the company file, in file order."""
-    headers = {"company_name": "name"}
-    return read_csv_table(
-        spark, path, COMPANY_EXPORT, record_number="row_id", headers=headers, multiline=multiline
-    )
+    return _read_export(spark, path, COMPANY_EXPORT, {"company_name": "name"}, multiline)
 
 
 def read_sales_export(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """The property-sale export, one file or a folder of them, with amounts and dates as text."""
-    return read_csv_table(spark, path, ROLLING_SALES, record_number="row_id", multiline=multiline)
+    return _read_export(spark, path, ROLLING_SALES, {}, multiline)
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    *,
-    record_number: str | None = None,
-    headers: Mapping[str, str] | None = None,
-    multiline: bool = False,
-) -> DataFrame:
-    """The declared columns of a CSV source, found by their normalised headers.
-
-    Fields are read as text and are null where they don't fit their declared type. ``headers``
-    names the columns whose header differs, and ``record_number`` the one that counts the records.
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file.
-    """
-    text = spark.read.csv(path, multiLine=multiline, **_CSV_OPTIONS)
-    found = {normalize_header(header): header for header in text.columns}
-    wanted = {name: name for name in spec.columns if name != record_number} | dict(headers or {})
-    if absent := [header for header in wanted.values() if header not in found]:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    records = text.select(
-        *(
-            F.col(f"`{found[header]}`").try_cast(spec.columns[name]).alias(name)
-            for name, header in wanted.items()
-        )
-    )
-    return spec.conform(_with_record_number(records, record_number) if record_number else records)
+def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """A hand-kept list. Its free text may hold line breaks, so each file is read by one task."""
+    text = spark.read.csv(path, multiLine=True, **_CSV_OPTIONS)
+    header, wanted = ({name: name for name in names} for names in (text.columns, spec.columns))
+    return text.select(*_typed_fields(header, path, spec, wanted))
 
 
 def read_feed_pages(
@@ -122,27 +114,81 @@ def read_feed_pages(
     return SALES_FEED.conform(pages.withColumns(stamps))
 
 
-def _with_record_number(records: DataFrame, name: str) -> DataFrame:
-    """Number the records of a file scan from 1, by file path and position in the file.
+def _read_export(
+    spark: SparkSession, path: str, spec: TableSpec, headers: Mapping[str, str], multiline: bool
+) -> DataFrame:
+    """An export's records, numbered as ``row_id``; ``headers`` names those that differ.
+
+    ``multiline`` allows line breaks inside quotes, at the price of one task per file. Without it,
+    files are split at any line break. A record that is torn apart that way has too few fields,
+    and any record with more or fewer fields than the header stops the job.
+    """
+    # Spark only counts a record's fields if it splits off all of them, and then its own header
+    # check refuses unnamed columns. So headers are read as records and recognised here.
+    reader = spark.read.options(
+        **_CSV_OPTIONS | {"header": False, "enforceSchema": True},
+        multiLine=multiline,
+        columnPruning=False,
+        columnNameOfCorruptRecord=_MISSHAPEN,
+    )
+    untyped = reader.csv(path)
+    header = (untyped.first() or Row(_c0=None)).asDict()
+    wanted = {name: name for name in spec.columns if name != "row_id"} | dict(headers)
+    fields = _typed_fields(header, path, spec, wanted)
+    is_header = all_of(F.lower(c).eqNullSafe(F.lower(F.lit(name))) for c, name in header.items())
+    records = reader.csv(path, untyped.schema.add(_MISSHAPEN, "string")).select(
+        *fields,
+        *_split_columns(),
+        F.monotonically_increasing_id().alias("_counter"),
+        is_header.alias("_is_header"),
+        F.left(_MISSHAPEN, F.lit(80)).alias(_MISSHAPEN),
+    )
+    stored, found = store_measured(
+        records, F.count(_MISSHAPEN).alias("misshapen"), F.min(_MISSHAPEN).alias("example")
+    )
+    if found.misshapen:
+        hint = "" if multiline else "; if quoted fields hold line breaks, use --multiline"
+        problem = f"{found.misshapen} records don't have the header's number of fields"
+        raise GuardrailError(path, f"{problem}, such as {found.example!r}{hint}")
+    return spec.conform(_with_record_number(stored, "row_id"))
+
+
+def _typed_fields(
+    header: Mapping[str, str | None], path: str, spec: TableSpec, wanted: Mapping[str, str]
+) -> list[Column]:
+    """Columns found by their normalised headers, null where they don't fit their declared type."""
+    found = {normalize_header(text or ""): column for column, text in header.items()}
+    if absent := [text for text in wanted.values() if text not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return [
+        F.col(f"`{found[text]}`").try_cast(spec.columns[name]).alias(name)
+        for name, text in wanted.items()
+    ]
+
+
+def _split_columns() -> list[Column]:
+    sources = "_metadata.file_path", "_metadata.file_block_start"
+    return [F.col(source).alias(name) for source, name in zip(sources, _SPLIT)]
+
+
+def _with_record_number(counted: DataFrame, name: str) -> DataFrame:
+    """Number stored records from 1, by file path and position in the file.
 
     A task reads each split front to back, so its running counter orders the split's records.
     Adding the sizes of all earlier splits gives numbers that don't depend on how the files were
-    split, and so stay the same from one load to the next.
+    split, and so are the same whenever the same files are loaded.
     """
-    split = ["_file", "_split_start"]
-    counted = checkpoint(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_counter"),
-        )
-    )
-    splits = counted.groupBy(*split).agg(
-        F.count("*").alias("_records"), F.max("_counter").alias("_last_counter")
+    is_first_split = F.col("_split_start") == 0
+    splits = counted.groupBy(*_SPLIT).agg(
+        (F.count("*") - is_first_split.cast("int")).alias("_records"),
+        F.max("_counter").alias("_last_counter"),
+        (is_first_split & ~F.min_by("_is_header", "_counter")).alias("_other_header"),
     )
-    # One row per split: no more than the list of splits that Spark holds to plan the scan.
-    last_number = F.sum("_records").over(Window.orderBy(*split))
-    shifts = splits.select(*split, (last_number - F.col("_last_counter")).alias("_shift"))
-    shifted = Lookup(shifts, split, salts=1).attach_to(counted)
-    return shifted.select((F.col("_counter") + F.col("_shift")).alias(name), *records.columns)
+    last_number = F.sum("_records").over(Window.orderBy(*_SPLIT))
+    shifts = splits.withColumn("_shift", last_number - F.col("_last_counter"))
+    odd_file = F.min(F.when(F.col("_other_header"), F.col("_file"))).alias("odd_file")
+    lookup = Lookup(shifts, _SPLIT, also_measure=[odd_file], salts=1)
+    if lookup.measured.odd_file:
+        raise GuardrailError(lookup.measured.odd_file, "its header differs from the other files'")
+    shifted = lookup.attach_to(counted.where(~F.col("_is_header")))
+    return shifted.withColumn(name, F.col("_counter") + F.col("_shift"))

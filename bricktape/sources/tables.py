@@ -3,13 +3,13 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bricktape.schemas import COMPANY_EXPORT, PRICE_FILES, ROLLING_SALES, SALES_FEED, TableSpec
 from bricktape.sources import delivered
 from bricktape.storage import files
 
 _DELIVERED_READERS = {
-    PRICE_FILES.name: delivered.read_price_files,
     COMPANY_EXPORT.name: delivered.read_company_export,
     ROLLING_SALES.name: delivered.read_sales_export,
     SALES_FEED.name: delivered.read_feed_pages,
@@ -25,17 +25,36 @@ def find_source(spark: SparkSession, folder: str, spec: TableSpec) -> str:
     raise FileNotFoundError(f"{folder} holds no source named {spec.name}")
 
 
-def read_source(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """A source with its declared columns; Parquet if the path ends in ``.parquet``."""
+def read_source(
+    spark: SparkSession, path: str, spec: TableSpec, *, multiline: bool = False
+) -> DataFrame:
+    """A source with its declared columns; Parquet if the path ends in ``.parquet``.
+
+    ``multiline`` lets an export's records and the feed's pages run over several lines.
+    """
     if _is_parquet(path):
         return spark.read.schema(spec.ddl).parquet(path)
+    if spec.name == PRICE_FILES.name:
+        return delivered.read_price_files(spark, path)
     if spec.name in _DELIVERED_READERS:
-        return _DELIVERED_READERS[spec.name](spark, path)
-    return delivered.read_csv_table(spark, path, spec, multiline=True)
+        return _DELIVERED_READERS[spec.name](spark, path, multiline=multiline)
+    return delivered.read_csv_table(spark, path, spec)
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file of the source is added, removed or rewritten. Opens none of them."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, {}".format(*listing.agg(F.count("*"), state).first())
 
 
 def stream_source(
-    spark: SparkSession, path: str, spec: TableSpec, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    *,
+    files_per_batch: int | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """The files landing at ``path`` as a stream: Parquet for any source, or the feed's JSON."""
     options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
@@ -47,7 +66,7 @@ def stream_source(
     if is_parquet:
         return spark.readStream.options(**options).schema(spec.ddl).parquet(path)
     if spec.name == SALES_FEED.name:
-        return delivered.read_feed_pages(spark, path, stream_options=options)
+        return delivered.read_feed_pages(spark, path, multiline=multiline, stream_options=options)
     raise ValueError(f"{spec.name} can only be streamed from a path ending in .parquet")
 
 

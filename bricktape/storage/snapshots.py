@@ -9,7 +9,7 @@ be run again.
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,15 +45,24 @@ class VersionLog:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files lie, relative to its store, and how to read them."""
+    """Where a table's files lie, relative to its store, and how to read them.
+
+    ``notes`` are facts that the writer records about the table, to spare readers a scan.
+    """
 
     folders: list[str]
     schema: str
     format: str
+    notes: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def version(self) -> str:
+        """A name for just these rows, which no other load of any table has."""
+        return self.folders[-1]
 
     def followed_by(self, other: "StoredTable") -> "StoredTable":
         """The rows of both, without rewriting either."""
-        return replace(self, folders=self.folders + other.folders)
+        return replace(self, folders=self.folders + other.folders, notes=self.notes | other.notes)
 
 
 @dataclass(frozen=True)
@@ -97,7 +106,6 @@ class Snapshot:
         return replace(self, version=self.version + 1, tables=tables)
 
     def append(self, name: str, draft: StoredTable) -> "Snapshot":
-        """Add a record after the current one."""
         """Publish a draft as further rows of a table."""
         stored = self.tables.get(name)
         return self.publish({name: stored.followed_by(draft) if stored else draft})

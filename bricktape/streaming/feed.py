@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bricktape.cleaning.sales import cleaning_counts, is_usable, parse_feed
+from bricktape.domain import MIN_SALE_PRICE
 from bricktape.functions.dates import utc_day
 from bricktape.functions.real_estate import sale_month
 from bricktape.operators.dedupe import keep_first
@@ -61,7 +62,9 @@ PRICE_FLAGS = TableSpec(
 )
 
 
-def start_ingest(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_ingest(
+    feed: DataFrame, output: str, every: str | None = None, *, min_price: float = MIN_SALE_PRICE
+) -> StreamingQuery:
     """Keep each sale once, from its lowest record id, and count every batch's drops by reason.
 
     The table itself decides which record wins, so this stream holds no state.
@@ -69,9 +72,9 @@ def start_ingest(feed: DataFrame, output: str, every: str | None = None) -> Stre
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        usable = batch.where(is_usable()).select(*STREAMED_SALES.columns)
+        usable = batch.where(is_usable(min_price)).select(*STREAMED_SALES.columns)
         firsts = keep_first(usable, STREAMED_SALES.key, "record_id")
-        counts = batch.agg(F.lit(batch_id).alias("batch_id"), *cleaning_counts())
+        counts = batch.agg(F.lit(batch_id).alias("batch_id"), *cleaning_counts(min_price))
         sales = KeyedTable(spark, output, STREAMED_SALES, lowest_wins="record_id")
         side_by_side(
             spark,
@@ -86,7 +89,9 @@ def read_sales(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, STREAMED_SALES).read()
 
 
-def start_monthly_sales(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_monthly_sales(
+    feed: DataFrame, output: str, every: str | None = None, *, min_price: float = MIN_SALE_PRICE
+) -> StreamingQuery:
     """Keep the number and price level of distinct sales current, per month and borough.
 
     The state holds every sale seen. A batch's time stays the same if it is run again, so a sale is
@@ -98,7 +103,8 @@ def start_monthly_sales(feed: DataFrame, output: str, every: str | None = None)
         added = new_sales.groupBy(sale_month(), "borough").agg(*volume_and_level())
         table.upsert(_added_once(table.read(), added, batch_id))
 
-    sightings = parse_feed(feed).where(is_usable()).withColumn("seen_at", F.current_timestamp())
+    usable = parse_feed(feed).where(is_usable(min_price))
+    sightings = usable.withColumn("seen_at", F.current_timestamp())
     is_new = F.min("seen_at") == F.max("seen_at")
     sales = sightings.groupBy(*LIVE_SALES.key).agg(is_new.alias("is_new"))
     return start_batches(sales.where("is_new"), apply, output, every)
@@ -108,14 +114,16 @@ def read_monthly_sales(spark: SparkSession, output: str) -> DataFrame:
     return KeyedTable(spark, output, MONTHLY_SALES).read().drop("batch_id")
 
 
-def start_quality_monitor(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_quality_monitor(
+    feed: DataFrame, output: str, every: str | None = None, *, min_price: float = MIN_SALE_PRICE
+) -> StreamingQuery:
     """Keep each arrival day's count of records received, dropped by reason, and kept."""
 
     def apply(changed_days: DataFrame, _batch_id: int) -> None:
         KeyedTable(changed_days.sparkSession, output, DAILY_COUNTS).upsert(changed_days)
 
     days = parse_feed(feed).groupBy(utc_day("arrived_at").alias("arrival_day"))
-    return start_batches(_with_kept(days.agg(*cleaning_counts())), apply, output, every)
+    return start_batches(_with_kept(days.agg(*cleaning_counts(min_price))), apply, output, every)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -123,14 +131,19 @@ def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_price_flags(
-    feed: DataFrame, export_sales: DataFrame, output: str, every: str | None = None
+    feed: DataFrame,
+    export_sales: DataFrame,
+    output: str,
+    every: str | None = None,
+    *,
+    min_price: float = MIN_SALE_PRICE,
 ) -> StreamingQuery:
     """Append each record priced outside its export peers' fences to a review queue, once."""
 
     def apply(flags: DataFrame, _batch_id: int) -> None:
         KeyedTable(flags.sparkSession, output, PRICE_FLAGS).upsert(flags.distinct())
 
-    sales = parse_feed(feed).where(is_usable())
+    sales = parse_feed(feed).where(is_usable(min_price))
     outliers = price_outliers(sales, _frozen_fences(export_sales, output))
     return start_batches(PRICE_FLAGS.conform(outliers), apply, output, every)
 

@@ -16,14 +16,16 @@ from bricktape.streaming import feed, prices
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table that holds each sale once."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
-    feed.start_ingest(data.stream(SALES_FEED), output).awaitTermination()
+    records = data.stream(SALES_FEED)
+    feed.start_ingest(records, output, min_price=data.min_price).awaitTermination()
     return feed.read_sales(spark, output)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into sale counts and price levels by month and borough."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
-    feed.start_monthly_sales(data.stream(SALES_FEED), output).awaitTermination()
+    records = data.stream(SALES_FEED)
+    feed.start_monthly_sales(records, output, min_price=data.min_price).awaitTermination()
     return feed.read_monthly_sales(spark, output)
 
 
@@ -31,14 +33,16 @@ def stream_feed_psf_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a queue of records priced far from their peers in the export."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
     peers = data.stored_sales(*FENCE_INPUTS)
-    feed.start_price_flags(data.stream(SALES_FEED), peers, output).awaitTermination()
+    records = data.stream(SALES_FEED)
+    feed.start_price_flags(records, peers, output, min_price=data.min_price).awaitTermination()
     return feed.read_price_flags(spark, output)
 
 
 def stream_feed_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into daily counts of records received, dropped and kept."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
-    feed.start_quality_monitor(data.stream(SALES_FEED), output).awaitTermination()
+    records = data.stream(SALES_FEED)
+    feed.start_quality_monitor(records, output, min_price=data.min_price).awaitTermination()
     return feed.read_daily_counts(spark, output)
 
 
@@ -46,5 +50,5 @@ def stream_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the price lines into each ticker's latest close, return and moving averages."""
     data, output = open_dataset(spark, data_dir), new_work_folder(spark, "stream")
     lines, watchlist = data.stream(PRICE_FILES), data.source(WATCHLIST)
-    prices.start_latest_returns(lines, watchlist, output).awaitTermination()
+    prices.start_latest_returns(lines, watchlist, output, window=data.window).awaitTermination()
     return prices.read_latest_returns(spark, output)

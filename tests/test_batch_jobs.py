@@ -15,9 +15,11 @@ from bricktape.jobs.publish import publish, published_tables, table_summary, ups
 from bricktape.layout import OutputFolder
 from bricktape.named_queries import NAMED_QUERIES
 from bricktape.plain_sql import statement_of
+from bricktape.quality.catalog import price_outlier_check
 from bricktape.quality.guardrails import GuardrailError
 from bricktape.quality.history import QualityHistory
 from bricktape.storage.snapshots import Snapshot
+from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 
 STRICT = LoadOptions(strict=True, min_bars_per_ticker=1, min_sales=1)
@@ -143,7 +145,7 @@ def test_the_dashboard_takes_provenance_and_drops_from_the_lineage(spark, tmp_pa
 def test_a_broken_guardrail_stops_all_later_stages(spark, tmp_path, awkward_dir):
     with pytest.raises(GuardrailError):
         refresh.Refresh(spark, awkward_dir, str(tmp_path), STRICT).run_all()
-    assert [path.name for path in tmp_path.glob("*/*")] == ["daily_prices"]
+    assert [path.name for path in tmp_path.glob("*/*/")] == ["daily_prices"]
 
 
 @pytest.fixture(scope="module")
@@ -178,3 +180,41 @@ def test_queries_give_the_same_from_a_warehouse_and_its_flags(spark, restarted,
     output, query = restarted[0], NAMED_QUERIES[name]
     assert isinstance(open_dataset(spark, output), PublishedDataset)
     assert_matches_sql(query(spark, output), statement_of(query), awkward_dir)
+
+
+def test_a_restart_redoes_the_stages_whose_sources_changed(spark, tmp_path):
+    sources, output = made_up.sound_sources(), OutputFolder(str(tmp_path / "out"))
+    source = made_up.write_sources(tmp_path / "in", **sources | {"price_files": []})
+    with pytest.raises(GuardrailError, match="daily_returns: 0 rows"):
+        refresh.Refresh(spark, source, output.root).run_all()
+
+    delivery = tmp_path / "in" / "price_files.parquet"
+    made_up.write_table(delivery, schemas.PRICE_FILES, sources["price_files"])
+    outcome = refresh.Refresh(spark, source, output.root).run_all()
+
+    fresh = sorted(connect(source).sql(statement_of(NAMED_QUERIES["full_refresh"])).fetchall())
+    assert list(outcome.rows_written.items()) == [(stage, rows) for _, stage, rows in fresh]
+    tables = (schemas.DAILY_PRICES, schemas.COMPANIES, schemas.PROPERTY_SALES)
+    assert [staging.staged(spark, output.staging, spec).version for spec in tables] == [2, 1, 1]
+
+
+def test_flags_stay_with_the_load_that_they_scored(spark, tmp_path, sound_tables):
+    out, history = OutputFolder(str(tmp_path)), QualityHistory(spark, str(tmp_path))
+    footage = F.when(F.col("lot") == 20, 6.0).otherwise(F.col("gross_sqft"))
+    sales = sound_tables["property_sales"].withColumn("gross_sqft", footage)
+    rolled_on = sales.where("sale_id > 3").withColumn("sale_id", F.col("sale_id") - 3)
+
+    def hidden_lots(ready) -> set[int]:
+        return set(range(3, 40)) - {sale.lot for sale in ready.collect()}
+
+    publish(spark, sound_tables | {"property_sales": sales}, out.warehouse)
+    assert hidden_lots(NAMED_QUERIES["analysis_ready_sales"](spark, out.root)) == set()
+    quality.run_quality(out.warehouse, history, checks=[price_outlier_check()])
+    assert hidden_lots(spark.table("analysis_ready_sales")) == {20}
+
+    publish(spark, sound_tables | {"property_sales": rolled_on}, out.warehouse)
+    assert NAMED_QUERIES["psf_review_queue"](spark, out.root).isEmpty()
+    quality.run_quality(out.warehouse, history, checks=[price_outlier_check()])
+    assert NAMED_QUERIES["psf_review_queue"](spark, out.root).count() == 1
+    assert hidden_lots(spark.table("analysis_ready_sales")) == {20}
+    assert spark.table("analysis_ready_sales").count() == 36

@@ -1,11 +1,15 @@
 """The standard checks against sound tables, and against defects planted in them for the test."""
 
+import math
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from bricktape.cleaning import prices as cleaning
 from bricktape.dataset import Dataset
+from bricktape.quality import prices
 from bricktape.quality.catalog import Limits, price_outlier_check, standard_checks
 from bricktape.quality.framework import CRITICAL, WARNING, Findings, RowRule, TableCheck, evaluate
 from bricktape.quality.queries import quality_review_queue
@@ -19,20 +23,28 @@ SCORE = ("check_id", "rows_checked", "rows_failed", "pass_rate", "status")
 EXPECTED_EXCEPTIONS = {
     "prices.required_fields": [("AAA 2017-03-02", "1 of 5 fields null")],
     "prices.full_trading_calendar": [("BBB 2017-03-10", "missing")],
-    "prices.ohlc_consistent": [("AAA 2017-03-03", "O=50.00 H=49.00 L=50.00 C=50.00")],
+    "prices.ohlc_consistent": [
+        ("AAA 2017-03-03", "opened at 50.00, ranged from 49.00 down to 50.00, closed at 50.00")
+    ],
     "prices.volume_positive": [("AAA 2017-03-04", "0")],
     "prices.unique_ticker_date": [("BBB 2017-03-09", "3 copies")],
     "prices.ticker_in_companies": [("BBB", "11 bars but no company")],
-    "returns.reconcile_to_prices": [("AAA 2017-03-07", "stored=0.900000 expected=0.020000")],
-    "prices.return_outliers": [("AAA 2017-03-07", "+90.00% (z=+14.6)")],
+    "returns.reconcile_to_prices": [
+        ("AAA 2017-03-07", "the table has 0.900000, the closes give 0.020000")
+    ],
+    "prices.return_outliers": [("AAA 2017-03-07", "moved +90.00%, robust z +14.6")],
     "sales.required_fields": [("1", "Brooklyn null-0 2017-03-09, $500000, 1000 sqft")],
     "sales.valid_values": [("2", "Atlantis, $501000, 1000 sqft")],
     "sales.year_built_plausible": [("3", "2018")],
     "sales.unique_natural_key": [("Brooklyn 10-3 2017-03-09", "2 copies")],
-    "sales.price_per_sqft_outliers": [("5", "$5,040.00/sqft")],
-    "sales.borough_coverage": [("Brooklyn", "40 of 4,000 source records kept (1.0%)")],
+    "sales.price_per_sqft_outliers": [
+        ("5", "5040.00 dollars a square foot, past the fence by factor 8.49")
+    ],
+    "sales.borough_coverage": [("Brooklyn", "1.0% left: 4000 export rows gave 40 sales")],
     "cross.period_alignment": [("2017-04", "sales only")],
-    "load.lineage_reconciles": [("property_sales", "source 40 - dropped 0, kept 40, loaded 41")],
+    "load.lineage_reconciles": [
+        ("property_sales", "lineage says 40 read, 0 dropped, 40 kept; the table has 41")
+    ],
 }
 
 
@@ -185,3 +197,26 @@ def test_the_review_queue_lists_the_records_that_plain_sql_flags(spark, awkward_
            SELECT 'sales.price_per_sqft_outliers', sale_id FROM checked_sales WHERE flagged""",
     )
     assert_same_rows(queue.select("check_id", "record_key"), expected.itertuples(index=False))
+
+
+def test_a_bug_in_the_return_formula_fails_the_reconciliation(sound, monkeypatch):
+    def log_return(value, series):
+        return F.ln(F.col(value) / F.lag(value).over(series))
+
+    monkeypatch.setattr(cleaning, "relative_change", log_return)
+    bars = sound["daily_prices"]
+    assert prices.unreconciled_returns(cleaning.daily_returns(bars), bars).count() == 18
+
+
+def test_the_drill_tells_a_caught_bad_close_from_one_lost_in_the_noise(spark):
+    gains = {"CALM": [0.01, -0.01, 0.02, 0.0, 0.5], "WILD": [0.4, -0.4, 0.2, -0.2, 0.5], "NEW": []}
+    rows = [
+        (ticker, date(2017, 3, 6 - len(steps) + day), math.prod(1 + s for s in steps[:day]) * 100.0)
+        for ticker, steps in gains.items()
+        for day in range(len(steps) + 1)
+    ]
+    bars = spark.createDataFrame(rows, "ticker string, trade_date date, close_price double")
+    assert_same_rows(
+        prices.drill_outcome(bars, date(2017, 3, 6)),
+        [("CALM", 0.5, 0.49 / (1.4826 * 0.01), True), ("WILD", 0.5, 0.3 / (1.4826 * 0.3), False)],
+    )

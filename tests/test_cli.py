@@ -7,9 +7,10 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from bricktape import cli
+from bricktape import cli, schemas
 from bricktape.jobs.dashboard import read_caption
 from bricktape.jobs.feed import read_live_sales
+from bricktape.jobs.staging import staged
 from bricktape.quality.history import QualityHistory
 from bricktape.sources.delivered import PRICE_FILE_HEADER
 from bricktape.streaming.feed import read_sales
@@ -96,3 +97,64 @@ def test_the_feed_as_a_job_and_as_a_stream(spark, run, tmp_path):
     assert read_live_sales(spark, str(tmp_path / "live")).count() == 3
     assert run("stream feed-ingest --data ~/in --output ~/streamed") == 0
     assert read_sales(spark, str(tmp_path / "streamed")).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("command", "source", "text", "table", "rows"),
+    [
+        ("ingest-sales", "rolling_sales", "ELMVALE", schemas.PROPERTY_SALES, 40),
+        (
+            "ingest-companies --watchlist ~/in/watchlist.csv",
+            "company_export",
+            "Alder Estates",
+            schemas.COMPANIES,
+            2,
+        ),
+    ],
+)
+def test_a_quoted_line_break_is_read_whole_or_stops_the_job(
+    spark, run, tmp_path, command, source, text, table, rows
+):
+    path = tmp_path / "in" / f"{source}.csv"
+    path.write_text(path.read_text().replace(text, '"two\nlines"', 1))
+    line = f"{command} --source {path} --staging ~/staging"
+    assert run(line) == cli.GUARDRAIL_STOPPED
+    assert run(f"{line} --multiline") == 0
+    found = staged(spark, str(tmp_path / "staging"), table).read(table.name).collect()
+    assert len(found) == rows and sum("two\nlines" in tuple(row) for row in found) == 1
+
+
+def test_a_feed_page_over_several_lines(spark, run, tmp_path):
+    page = tmp_path / "in" / "sales_feed" / "page.json"
+    page.write_text(json.dumps(json.loads(page.read_text()), indent=2))
+    assert run("feed --source ~/in/sales_feed --output ~/live --multiline") == 0
+    assert run("stream feed-ingest --data ~/in --output ~/streamed --multiline") == 0
+    assert read_live_sales(spark, str(tmp_path / "live")).count() == 2
+    assert read_sales(spark, str(tmp_path / "streamed")).count() == 2
+
+
+def test_a_refresh_takes_rules_and_limits(run, tmp_path):
+    (tmp_path / "rules.toml").write_text(
+        '["sales.cheap"]\ntable = "property_sales"\ndimension = "validity"\nseverity = "critical"\n'
+        'description = "no dear sales"\n'
+        'failing_sql = "SELECT sale_id AS record_key, 1 AS flagged_value FROM {property_sales}"\n'
+    )
+    line = "refresh --source ~/in --output ~/out --rules ~/rules.toml --min-peers 35"
+    assert run(line) == cli.CHECK_FAILED
+    report = (tmp_path / "out" / "reports" / "scorecard-run-1.md").read_text()
+    assert "| FAIL | `sales.cheap`" in report and "35 or more peers" in report
+
+
+def test_queries_on_sources_take_a_window_and_a_minimum_price(run, capsys):
+    assert run("query ticker_trading_days --data ~/in --start 2017-03-04 --end 2017-03-06") == 0
+    assert run("sql --data ~/in --min-price 533000 'SELECT count(*) FROM property_sales'") == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|AAA|3|2017-03-04|2017-03-06|" in printed and "|7|" in printed
+
+
+def test_superseded_versions_are_listed(run, capsys):
+    for _ in range(2):
+        run("refresh --source ~/in --output ~/out --stage ingest_companies")
+    assert run("unused --data ~/out") == 0
+    listed = capsys.readouterr().out.split()
+    assert len(listed) == 2 and all("/v1-" in folder for folder in listed)

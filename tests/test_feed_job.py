@@ -82,3 +82,18 @@ def test_a_stopped_load_leaves_the_store_readable_and_can_be_rerun(load, stored,
 def test_strict_mode_stops_on_a_market_sale_without_a_known_borough(load):
     with pytest.raises(GuardrailError, match="known borough and date"):
         load([feed_record(1, "2017-09-10", borough="QN")], options=LoadOptions(strict=True))
+
+
+@pytest.mark.parametrize("unreadable", ["2017-09-31", "1999-13-01", ""])
+def test_an_incremental_load_counts_unreadable_dates(load, unreadable):
+    load(ON_TIME)
+    records = [feed_record(9, unreadable), feed_record(10, "2017-09-11")]
+    with pytest.raises(GuardrailError, match="known borough and date"):
+        load(records, options=LoadOptions(strict=True))
+    assert load(records).rows_written == 1
+
+
+def test_a_backfill_leaves_the_mark_where_it_is(load):
+    load(ON_TIME)
+    load(LATER[3:], since=date(2017, 9, 1))
+    assert load([]).since == date(2017, 9, 10)

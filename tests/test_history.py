@@ -1,16 +1,18 @@
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from bricktape.quality import trends
-from bricktape.quality.catalog import PRICE_OUTLIERS
+from bricktape.quality.catalog import PRICE_OUTLIERS, RETURN_OUTLIERS
 from bricktape.quality.flags import ANALYSIS_READY_VIEW, create_analysis_ready_view
 from bricktape.quality.framework import WARNING, Findings, RowRule, TableCheck
 from bricktape.quality.history import QualityHistory
 from bricktape.quality.queries import quality_scorecard_report
 from bricktape.quality.report import write_report
-from tests.compare import assert_same_rows, select
+from bricktape.schemas import DQ_EXCEPTIONS, DQ_RUNS
+from tests.compare import assert_same_rows, physical_plan, select
 
 DECLARATION = {
     "check_id": PRICE_OUTLIERS,
@@ -65,28 +67,44 @@ def test_a_stopped_run_is_never_shown_and_its_id_never_reused(history, tables, w
     stop_after_exceptions(history, tables, where)
 
     assert history.finished_run(2) is None
-    assert trends.latest_run(history.runs()).first().run_id == 1
+    assert history.of_latest_run(DQ_RUNS).first().run_id == 1
     unfinished = trends.unfinished_runs(history.runs(), history.results(), history.exceptions())
     assert_same_rows(unfinished, left_behind)
     assert history.record_run(tables, flagging(1)).run_id == 3
 
 
-def test_a_carried_history_continues_above_its_stopped_runs(spark, history, tables, awkward_dir):
+def test_an_earlier_history_is_continued_in_place(spark, tmp_path, tables, awkward_dir):
     earlier = QualityHistory(spark, awkward_dir)
-    history.carry_over(earlier)
+    history = QualityHistory(spark, str(tmp_path), earlier)
     assert history.record_run(tables, flagging(1)).run_id == 15
     assert_same_rows(history.exceptions().where("run_id < 15"), earlier.exceptions())
     assert history.runs().count() == earlier.runs().count() + 1
+    assert {path.name for path in tmp_path.glob("*/*")} == {"run_id=15"}
+
+
+def test_one_run_is_read_and_added_without_opening_the_others(history, tables, tmp_path):
+    for sale_id in range(3):
+        history.record_run(tables, flagging(sale_id))
+    plan = physical_plan(history.exceptions().where("run_id = 2"))
+    assert re.search(r"PartitionFilters: .*run_id#\d+L = 2", plan)
+
+    # The earlier runs' files are deliberately corrupted, so that opening one would fail.
+    for path in tmp_path.glob("*/run_id=[12]/*.parquet"):
+        path.write_text("not Parquet")
+    assert history.record_run(tables, flagging(7)).run_id == 4
+    assert_same_rows(history.of_latest_run(DQ_EXCEPTIONS).select("record_key"), [("7",)])
+    assert "Run 4" in Path(write_report(history, str(tmp_path))).read_text()
 
 
 def test_the_view_hides_only_what_the_latest_finished_run_flagged(spark, history, tables):
     def hidden():
-        create_analysis_ready_view(tables["sales"], history)
         shown = spark.sql(f"SELECT sale_id FROM {ANALYSIS_READY_VIEW}").collect()
         return set(range(10)) - {row.sale_id for row in shown}
 
+    create_analysis_ready_view(tables["sales"], history)
     assert hidden() == set()
     history.record_run(tables, flagging(1, 2))
+    assert hidden() == {1, 2}
     history.record_run(tables, flagging(2, 3))
     stop_after_exceptions(history, tables, "true")
     assert hidden() == {2, 3}
@@ -105,6 +123,20 @@ def test_the_report_shows_the_run_its_checks_and_five_samples(history, tables, t
     assert page.endswith("".join(f"- `{sale_id}`: odd price\n" for sale_id in range(5)))
 
 
+@pytest.mark.parametrize(
+    ("check_id", "pattern"),
+    [(RETURN_OUTLIERS, "moved +1.00%%, robust z -%d.0"), (PRICE_OUTLIERS, "by factor %d.00")],
+)
+def test_the_report_leads_with_the_strongest_outliers(history, tables, tmp_path, check_id, pattern):
+    value = F.format_string(pattern, F.col("sale_id") * 7 % 12)
+    declaration = DECLARATION | {"check_id": check_id}
+    history.record_run(
+        tables, [RowRule(**declaration, fails=F.lit(True), key=F.col("sale_id"), value=value)]
+    )
+    page = Path(write_report(history, str(tmp_path))).read_text()
+    assert re.findall(r"^- `(\d)`", page, re.MULTILINE) == list("53816")
+
+
 def test_the_report_of_a_stored_history_covers_its_latest_finished_run(spark, data_dir):
     lines = [row.line for row in sorted(quality_scorecard_report(spark, data_dir).collect())]
     latest = "WHERE run_id = (SELECT max(run_id) FROM dq_runs)"

@@ -4,8 +4,11 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from bricktape import schemas
+from bricktape.quality.guardrails import GuardrailError
 from bricktape.sources import delivered
 from bricktape.sources.tables import find_source, read_source
 from tests.compare import assert_same_rows
@@ -25,8 +28,9 @@ def test_price_files_are_read_in_order_and_named_after_their_file(spark, tmp_pat
     (tmp_path / "empty.us.txt").write_text("")
     (tmp_path / "notes.txt").write_text("not a price file")
 
+    lines = delivered.read_price_files(spark, str(tmp_path))
     assert_same_rows(
-        delivered.read_price_files(spark, str(tmp_path)),
+        lines.withColumn("line_id", F.dense_rank().over(Window.orderBy("line_id"))),
         [
             (1, "aaa.us.txt", date(2017, 1, 4), 1.0, 2.0, 0.5, 1.5, 5_000_000_000, 0),
             (2, "aaa.us.txt", None, 1.0, None, None, 1.5, 7, 0),
@@ -35,10 +39,19 @@ def test_price_files_are_read_in_order_and_named_after_their_file(spark, tmp_pat
     )
 
 
+def test_the_lines_of_a_split_price_file_keep_their_order(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1500")
+    lines = (f"2017-01-04,1,1,1,1,{volume},0\n" for volume in range(600))
+    (tmp_path / "aaa.us.txt").write_text(PRICE_HEADER + "".join(lines))
+    found = sorted(delivered.read_price_files(spark, str(tmp_path)).collect())
+    assert [line.volume for line in found] == list(range(600))
+    assert len({line.line_id for line in found}) == 600
+
+
 def test_a_price_file_with_swapped_columns_stops_the_read(spark, tmp_path):
     (tmp_path / "aaa.us.txt").write_text("Date,Close,High,Low,Open,Volume,OpenInt\n,1,1,1,1,1,0\n")
     with pytest.raises(Exception, match="aaa.us.txt"):
-        delivered.read_price_files(spark, str(tmp_path))
+        delivered.read_price_files(spark, str(tmp_path)).collect()
 
 
 def test_the_company_file_is_cut_to_four_columns(spark, tmp_path):
@@ -71,6 +84,14 @@ def test_record_numbers_do_not_depend_on_file_splits(spark, tmp_path, set_conf,
     assert_same_rows(export.select("row_id", "lot"), [(n, n) for n in range(1, 601)])
 
 
+def test_export_files_with_different_headers_stop_the_read(spark, tmp_path):
+    line = "0,3,ELMVALE,01 HOMES,10,1,,1,1,1960,1,2017-03-09\n"
+    (tmp_path / "a.csv").write_text(SALES_HEADER + line)
+    (tmp_path / "b.csv").write_text(SALES_HEADER.replace("BLOCK,LOT", "LOT,BLOCK") + line)
+    with pytest.raises(GuardrailError, match="header differs"):
+        delivered.read_sales_export(spark, str(tmp_path))
+
+
 def test_a_missing_column_or_source_is_named(spark, tmp_path):
     (tmp_path / "study_periods.csv").write_text("period_label,start_day\n")
     path = find_source(spark, str(tmp_path), schemas.STUDY_PERIODS)
