@@ -1,6 +1,7 @@
 """Every named query that plain SQL can state returns exactly what that statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from bricktape.named_queries import NAMED_QUERIES, in_reading_order
 from bricktape.plain_sql import statement_of
 from bricktape.quality.guardrails import GuardrailError
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql
 
 STATED = [name for name, query in NAMED_QUERIES.items() if statement_of(query)]
 STOP_WITHOUT_BARS = ("derive_daily_returns", "publish_tables", "full_refresh")
@@ -17,6 +18,30 @@ STOP_WITHOUT_BARS = ("derive_daily_returns", "publish_tables", "full_refresh")
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(df) -> None:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@contextmanager
+def checking_every_job(spark):
+    """Also check the plans that a query runs by itself, on the way to its result."""
+
+    def checked(action):
+        def run(df, *args, **options):
+            assert_scalable(df)
+            return action(df, *args, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(frame, name, checked(getattr(frame, name)))
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark):
     """The selected comparisons, run side by side, since one small query leaves most cores idle."""
@@ -30,8 +55,6 @@ def comparisons(request, spark):
             return
         result = query(spark, data_dir)
         assert in_reading_order(name, result).columns == result.columns
-        plan = physical_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
         assert_matches_sql(result, statement_of(query), data_dir)
 
     selected = dict.fromkeys(
@@ -39,7 +62,7 @@ def comparisons(request, spark):
         for test in request.session.items
         if request.fixturename in test.fixturenames
     )
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with checking_every_job(spark), ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(compare, name) for name in selected}
 
 
