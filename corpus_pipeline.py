@@ -2,7 +2,7 @@
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
-The data folder holds ``documents.parquet`` and the ``labels.parquet`` that toxicity is learned from.
+The data folder holds ``documents.parquet``, and ``labels.parquet`` to learn toxicity from.
 """
 
 import argparse
