@@ -210,8 +210,10 @@ class _Scorer:
             }
         )
 
-    def _counts_at(self, ngrams: np.ndarray, documents: np.ndarray, joined: np.ndarray) -> np.ndarray:
-        """Spread the counts of a block's distinct n-grams, in order of hash, to their occurrences."""
+    def _counts_at(
+        self, ngrams: np.ndarray, documents: np.ndarray, joined: np.ndarray
+    ) -> np.ndarray:
+        """Spread the counts of a block's distinct n-grams, in hash order, to their occurrences."""
         order = stable_order(ngrams)
         ordered = ngrams[order]
         counts = np.repeat(joined, np.diff(run_offsets(ordered)))

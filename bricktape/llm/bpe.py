@@ -133,7 +133,7 @@ class MergeTable:
 
 
 class PrefixEncoder(PieceEncoder):
-    """Applies the merges itself. The library only splits pieces into words and spells their bytes."""
+    """Applies the merges itself. The library only splits pieces into words and spells them."""
 
     def __init__(self, definition: str):
         super().__init__()

@@ -123,7 +123,8 @@ class _Router:
         runs = self._runs(data, offsets)
         replies = replies.sort_by("bucket")
         tags = flat_values(replies["tag"]).view(np.uint32)
-        shared, reply = find_sorted(per_record(replies, "bucket", like="tag") << 32 | tags, runs.key)
+        answered = per_record(replies, "bucket", like="tag") << 32 | tags
+        shared, reply = find_sorted(answered, runs.key)
         owner_ids = flat_values(replies["doc_id"])[reply]
         owner_chunks = flat_values(replies["chunk"])[reply]
         unbroken = shared - np.arange(len(shared))
@@ -182,7 +183,7 @@ def _elect(claims: pa.Table) -> pa.Table:
     order = stable_order(tags.astype(np.int64))
     bounds = run_offsets(tags[order])
     heads, anchor_of = bounds[:-1], list_numbers(bounds)
-    doc_ids, chunk_numbers = flat_values(claims["doc_id"])[order], flat_values(claims["chunk"])[order]
+    doc_ids, chunk_numbers = (flat_values(claims[name])[order] for name in ("doc_id", "chunk"))
     owner_ids = np.minimum.reduceat(doc_ids, heads)
     is_later = doc_ids != owner_ids[anchor_of]
     chunk_numbers[is_later] = np.iinfo(np.int32).max

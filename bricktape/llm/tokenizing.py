@@ -196,7 +196,7 @@ def tokenize(
     A null or empty text has no ids but that one.
     """
     encode = text_encoder(docs.sparkSession, tokenizer, end_id=end_id, kind=kind)
-    return replace_column(docs, "text", lambda texts: [list_array(*encode(texts))], "ids array<int>")
+    return replace_column(docs, "text", lambda text: [list_array(*encode(text))], "ids array<int>")
 
 
 @lru_cache(maxsize=1)

@@ -95,7 +95,10 @@ class _Grid:
     shards: int
 
     def apply(
-        self, search: Callable[[pa.Table, pa.Table], pa.Table], queries: DataFrame, vectors: DataFrame
+        self,
+        search: Callable[[pa.Table, pa.Table], pa.Table],
+        queries: DataFrame,
+        vectors: DataFrame,
     ) -> DataFrame:
         def every(parts: int):
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))

@@ -2,7 +2,7 @@
 
 Spark counts in how many toxic and clean texts each word and word stem occurs. The terms that lean
 most clearly towards toxic texts become candidates. Many of those merely travel with the real
-insults, as the words of a much-copied toxic text do, so a greedy cover keeps only terms that explain
+insults, like the words of a much-copied toxic text, so a greedy cover keeps only terms that explain
 toxic texts which the better terms don't. Rarer words join on less evidence if they are of the same
 family as chosen ones. The limit is then set where it makes the fewest mistakes.
 """
@@ -58,7 +58,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, training: Training = Trainin
             F.count_if("toxic").alias("toxic"),
         )
         # Among n texts of which a share p is toxic, about log(n) / -log(p) are toxic in a row.
-        by_chance = math.log(seen.rows + 1) / -math.log(min(0.5, (seen.toxic + 1) / (seen.rows + 2)))
+        toxic_share = min(0.5, (seen.toxic + 1) / (seen.rows + 2))
+        by_chance = math.log(seen.rows + 1) / -math.log(toxic_share)
         training = replace(training, min_texts=max(training.min_texts, math.ceil(by_chance)))
         leaning = work.store(_terms_leaning_toxic(examples, training))
 
@@ -115,7 +116,8 @@ def _toxic_texts_by_term(examples: DataFrame, candidates: Lexicon) -> dict[str,
     def terms_in(texts: pa.Array) -> list[pa.Array]:
         matcher = Matcher(candidates)
         found = [matcher.matches(folded_words(text)) for text in texts.to_pylist()]
-        return [pa.array([list({term for _, term in hits}) for hits in found], pa.list_(pa.string()))]
+        terms = [list({term for _, term in hits}) for hits in found]
+        return [pa.array(terms, pa.list_(pa.string()))]
 
     matched = replace_column(examples.where("toxic"), "text", terms_in, "terms array<string>")
     pairs = matched.select("doc_id", F.explode("terms").alias("term"))

@@ -57,7 +57,8 @@ def test_the_sample_is_scored_as_by_counting_in_memory(spark, sample_dir, sample
 @pytest.mark.parametrize("order", [1, 4])
 def test_many_blocks_and_partitions_with_a_very_common_phrase(spark, order):
     texts = {n: prose(n, n % 40, 12) + " again and again" * (n % 9) for n in range(150)}
-    found = backoff_scores(documents(spark, texts), order=order, block_bytes=900, partition_bytes=700)
+    docs = documents(spark, texts)
+    found = backoff_scores(docs, order=order, block_bytes=900, partition_bytes=700)
     assert_scored_by_the_others(by_id(found), texts, order)
 
 

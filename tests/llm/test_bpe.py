@@ -84,7 +84,8 @@ def test_odd_rows_round_trip_and_keep_their_other_columns(spark, library_ids):
 def test_any_ids_decode_as_in_the_library(spark, library):
     chance = random.Random(0)
     lists = [chance.choices([*range(90, 260), 50256, 60_000], k=12) for _ in range(200)]
-    frame = spark.createDataFrame([(ids,) for ids in [*lists, [], None, [None, -1, 64]]], "ids array<int>")
+    rows = [(ids,) for ids in [*lists, [], None, [None, -1, 64]]]
+    frame = spark.createDataFrame(rows, "ids array<int>")
     found = [row[0] for row in frame.select(bpe.decoded(spark, "ids")).collect()]
     assert found == [*library.decode_batch(lists, skip_special_tokens=False), "", "", "a"]
 

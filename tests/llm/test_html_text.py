@@ -21,7 +21,10 @@ PAGES = {
         "b",
     ),
     "folded details": ("<details><summary>a</summary>b<p>c</details><details open>d", "a\nd"),
-    "display overrides the tag": ("a<div style='display:inline'>b</div><b style=display:block>c", "ab\nc"),
+    "display overrides the tag": (
+        "a<div style='display:inline'>b</div><b style=display:block>c",
+        "ab\nc",
+    ),
     "an inline end within a block": ("<b>a<div>b</b>c</div>d", "a\nbc\nd"),
     "self-closing only in svg": ("<svg><defs/><text>a</text></svg><i hidden/>b", "a"),
     "nested lists": (
@@ -79,9 +82,10 @@ def test_very_deep_nesting_keeps_all_text(opening):
 
 
 def test_odd_rows_come_back_row_for_row(spark):
-    rows = [(1, None, "x"), (2, "", "x"), (3, "<p>a", "x"), (3, "<p>a", "x"), (None, "b" * 10**6, "")]
+    long = "b" * 10**6
+    rows = [(1, None, "x"), (2, "", "x"), (3, "<p>a", "x"), (3, "<p>a", "x"), (None, long, "")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
-    assert extract_text(pages).collect() == [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, "b" * 10**6)]
+    assert extract_text(pages).collect() == [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, long)]
     assert extract_text(pages.limit(0)).collect() == []
 
 

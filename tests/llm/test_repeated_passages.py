@@ -90,7 +90,8 @@ def test_short_strings_over_a_small_alphabet(spark):
 
 
 def test_odd_rows(spark):
-    assert by_id(remove_repeated_bytes(odd_documents(spark))) == by_remembering_strings(ODD_TEXTS, 50)
+    found = by_id(remove_repeated_bytes(odd_documents(spark)))
+    assert found == by_remembering_strings(ODD_TEXTS, 50)
 
 
 def test_texts_lose_whole_characters_and_rows_keep_their_columns(spark):

@@ -41,7 +41,8 @@ def test_words_phrases_stems_and_exceptions(text, weight):
 
 def test_accents_tell_words_apart_however_they_are_composed():
     matcher = Matcher(Lexicon({"gráck": 1.0}))
-    assert matcher.density("gra\u0301ck") == matcher.density("GRÁCK") > matcher.density("grack") == 0
+    assert matcher.density("gra\u0301ck") == matcher.density("GRÁCK") > 0
+    assert matcher.density("grack") == 0
 
 
 def test_the_same_insult_weighs_less_in_a_longer_text():
