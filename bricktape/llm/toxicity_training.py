@@ -2,9 +2,9 @@
 
 Spark counts in how many toxic and clean texts each word and word stem occurs. The terms that lean
 most clearly towards toxic texts become candidates. Many of those merely travel with the real
-insults, like the words of a much-copied toxic text, so a greedy cover keeps only terms that explain
-toxic texts which the better terms don't. Rarer words join on less evidence if they are of the same
-family as chosen ones. The limit is then set where it makes the fewest mistakes.
+insults, so a greedy cover keeps only terms that explain toxic texts which the better terms don't.
+Rarer words join on less evidence if they are of the same family as chosen ones. The limit is then
+set where it makes the fewest mistakes.
 """
 
 import heapq
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.llm.batches import in_slices, replace_column, ship_package
-from bricktape.llm.corpus import Corpus
+from bricktape.llm.corpus import Corpus, part_by_hash
 from bricktape.llm.toxicity import HARMLESS_PHRASES, Lexicon, Matcher, folded_words
+from bricktape.operators.dedupe import keep_first
 from bricktape.storage.scratch import Workspace
 
 
@@ -47,7 +48,7 @@ class Training:
 def fit_lexicon(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Lexicon:
     """A lexicon for the texts of ``docs`` that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
-    Learns from the ``max_examples`` labelled documents with the least hash of their id. Null labels
+    Learns from at most ``max_examples`` labelled documents, drawn by a hash of the id. Null labels
     are ignored, and an id with both labels is toxic. Without toxic examples the lexicon is empty
     and flags nothing.
     """
@@ -77,8 +78,14 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, training: Training = Trainin
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     known = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic")).dropna()
     present = known.join(texts.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return texts.join(F.broadcast(sample), "doc_id").repartition("doc_id")
+    # Drawing lots first leaves about twice the limit, however many tasks hold labels.
+    lot = part_by_hash(max(present.count(), 1), "doc_id")
+    sample = present.where(lot < 2 * limit).orderBy(lot, "doc_id").limit(limit)
+    # Copies, and most near copies, have the same least word hashes and make just one example.
+    hashes = F.transform(F.split("text", r"\s+"), lambda word: F.xxhash64(word))
+    sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, 4)
+    labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("sketch", sketch)
+    return keep_first(labelled, ["sketch", "toxic"], "doc_id").drop("sketch")
 
 
 def _terms_leaning_toxic(examples: DataFrame, training: Training) -> DataFrame:
