@@ -1,6 +1,7 @@
 """Running NumPy code on the Arrow batches of a DataFrame."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -33,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = files.join(new_work_folder(spark, "code"), f"{_PACKAGE.name}-modules.zip")
+    path = files.join(new_work_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
     files.create_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _contexts_with_package.add(context)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bricktape.functions.columns import ColumnOrName, as_column
 from bricktape.llm.corpus import text_or_empty
 
+# Each sample is a column of one aggregate, and Spark stops generating code at 100 columns.
 SAMPLES = 64
 
 _HEX_DIGITS = 8
@@ -43,21 +44,21 @@ def fingerprints(
     terms = _weighted_terms(docs, keys)
     least = [F.min(_log_a(sample)).alias(f"_least_{sample}") for sample in range(samples)]
     sampled = terms.groupBy(*keys, "_text_hash").agg(*least)
-    digits = (
-        F.right(F.lpad(F.hex(F.xxhash64(f"_least_{sample}")), 16, "0"), F.lit(_HEX_DIGITS))
-        for sample in range(samples)
-    )
+    hashes = (f"lpad(hex(xxhash64(_least_{sample})), 16, '0')" for sample in range(samples))
+    digits = (F.expr(f"right({hashed}, {_HEX_DIGITS})") for hashed in hashes)
     return sampled.select(*keys, F.lower(F.concat(*digits)).alias("fingerprint"))
 
 
-def likeness(first: ColumnOrName, second: ColumnOrName, *, samples: int = SAMPLES) -> Column:
-    """The share of samples on which two fingerprints agree; null if either is null."""
+def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The share of samples on which two fingerprints of one size agree; null if either is null."""
     first, second = as_column(first).cast("binary"), as_column(second).cast("binary")
-    agreements = (
-        (F.substring(first, at, _HEX_DIGITS) == F.substring(second, at, _HEX_DIGITS)).cast("int")
-        for at in range(1, samples * _HEX_DIGITS, _HEX_DIGITS)
-    )
-    return F.aggregate(F.array(*agreements), F.lit(0), lambda sum_, one: sum_ + one) / samples
+    starts = F.sequence(F.lit(1), F.length(first), F.lit(_HEX_DIGITS))
+
+    def count_agreement(so_far: Column, at: Column) -> Column:
+        agree = F.substring(first, at, _HEX_DIGITS) == F.substring(second, at, _HEX_DIGITS)
+        return so_far + agree.cast("int")
+
+    return F.aggregate(starts, F.lit(0), count_agreement) / F.size(starts)
 
 
 def _weighted_terms(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,16 +97,17 @@ def _log_a(sample: int) -> Column:
     With r = -ln(u1 u2) and c = -ln(u3 u4), a is at least (1 - u3 u4) u1 u2 / weight. That bound
     takes no logarithm and rules out most terms of a long text.
     """
-    bits = F.xxhash64(F.lit(sample), "_term")
+    bits = f"xxhash64({sample}, _term)"
     u1, u2, u3, u4 = (_uniform(bits, field) for field in range(4))
-    r, c = -F.ln(u1 * u2), -F.ln(u3 * u4)
-    b = _uniform(F.xxhash64(bits), 0)
-    t = F.floor(F.col("_log_weight") / r + b)
-    return F.when((1 - u3 * u4) * (u1 * u2) < F.col("_reach"), F.ln(c) - r * (t - b + 1))
+    r, c = f"(-ln({u1} * {u2}))", f"(-ln({u3} * {u4}))"
+    b = _uniform(f"xxhash64({bits})", 0)
+    t = f"floor(_log_weight / {r} + {b})"
+    bound = f"(1 - {u3} * {u4}) * ({u1} * {u2})"
+    return F.expr(f"CASE WHEN {bound} < _reach THEN ln({c}) - {r} * ({t} - {b} + 1) END")
 
 
-def _uniform(bits: Column, field: int) -> Column:
-    """One field of a hash as a number strictly between 0 and 1."""
+def _uniform(bits: str, field: int) -> str:
+    """SQL for one field of a hash as a number strictly between 0 and 1."""
     levels = 1 << _UNIFORM_BITS
-    level = F.shiftrightunsigned(bits, field * _UNIFORM_BITS).bitwiseAND(levels - 1)
-    return (level + 0.5) * (1 / levels)
+    level = f"shiftrightunsigned({bits}, {field * _UNIFORM_BITS}) & {levels - 1}"
+    return f"((({level}) + 0.5D) * {1 / levels}D)"
