@@ -5,11 +5,11 @@ of the longest known n-gram that ends with it over the count of that n-gram's co
 ``alpha`` for every word of context that had to be given up.
 
 For each order, the documents' n-grams are exploded, summed into a count table that is partitioned
-by hash, and joined back to that table; the scores are then summed per document. The explosion is
-pre-aggregated within blocks of documents, so the commonest n-gram is shuffled once per block like
-any other, and the n-grams that go from one block to one partition travel as a single row of lists.
+by hash, and joined back to that table; the scores are then summed per document. The exploded
+n-grams are pre-aggregated within blocks of documents and shuffled as lists; see ``shared_keys``.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,27 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import total
-from bricktape.llm.arrays import (
-    find_sorted,
-    hash_range,
-    list_numbers,
-    offsets_of,
-    places_in_list,
-    run_offsets,
-    stable_order,
-)
-from bricktape.llm.batches import flat_values, lengths, list_array, parcels, ship_package
+from bricktape.llm.arrays import list_numbers, places_in_list, run_offsets, stable_order
+from bricktape.llm.batches import list_array, ship_package
 from bricktape.llm.corpus import Corpus, part_by_hash, parts_for
-from bricktape.llm.words import hash_ngrams, hash_words
+from bricktape.llm.shared_keys import SharedKeys, Values
+from bricktape.llm.words import count_words, hash_ngrams, hash_words
 from bricktape.storage.scratch import Workspace
 
 BLOCK_BYTES = 2 << 20
 # Bytes of text whose n-grams of one order fill one partition of the count table.
 PARTITION_BYTES = 6 << 20
 
-_NGRAMS = "partition long, block long, ngram array<long>, count array<int>"
-_COUNTS = "partition long, ngram array<long>, count array<long>"
-_FOUND = "block long, partition long, occurrences long, count array<long>"
+_BLOCKS = "block long, n_words long, doc_ids array<long>, texts array<string>"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unknown long, log10_score double"
 # A block is one large row, so the writer has to look at its row group's size after every row.
 _LARGE_ROWS = {
@@ -72,107 +63,81 @@ def backoff_scores(
     """
     ship_package(docs.sparkSession)
     with Workspace(docs.sparkSession) as work:
-        blocks, size = _store_blocks(docs, block_bytes, work)
-        counted, counted_size = (
-            (blocks, size) if training is None else _store_blocks(training, block_bytes, work)
+        counted = scored = _store_blocks(docs, 0, block_bytes, work)
+        if training is not None:
+            counted = _store_blocks(training, scored.end, block_bytes, work)
+        # An n-gram that occurs once is of no use to the other documents of its own corpus.
+        min_count = 2 if training is None else 1
+        table = SharedKeys(
+            senders=counted.end,
+            partitions=parts_for(counted.end * block_bytes, partition_bytes),
+            values={"count": "long"},
+            aggregate=_add_up,
+            matters=lambda entries: entries["count"] >= min_count,
         )
-        partitions = parts_for(max(size, counted_size), partition_bytes)
-        found, words = [], None
+        found = []
         for n in range(order, 0, -1):
-            ngrams = _explode(blocks, n, partitions).groupBy("partition")
-            # An n-gram that occurs once is of no use to the other documents of its own corpus.
-            table = (
-                _count_table(ngrams, min_count=2)
-                if training is None
-                else _count_table(_explode(counted, n, partitions).groupBy("partition"), 1)
-            )
-            joined = ngrams.cogroup(table.groupBy("partition")).applyInArrow(_join, _FOUND)
-            stored, seen = work.store_measured(joined, total("occurrences").alias("ngrams"))
-            found.append(stored.withColumn("n", F.lit(n)))
-            words = seen.ngrams
-        if training is not None:
-            words = _count_words(counted)
-
-        scorer = _Scorer(order, alpha, words, leave_own_out=training is None)
-        counts = reduce(DataFrame.union, found).groupBy("block")
-        scores = blocks.groupBy("block").cogroup(counts)
+            ngrams = _explode(counted.rows, n, table, weight=1)
+            if training is not None:
+                ngrams = ngrams.union(_explode(scored.rows, n, table, weight=0))
+            joined = table.answers(ngrams).where(F.col("sender") < scored.end)
+            found.append(work.store(joined).withColumn("n", F.lit(n)))
+
+        scorer = _Scorer(table, order, alpha, counted.words, leave_own_out=training is None)
+        counts = reduce(DataFrame.union, found).groupBy("sender")
+        scores = scored.rows.groupBy("block").cogroup(counts)
         scores = work.result(scores.applyInArrow(lambda a, b: scorer.score(a, b), _SCORES))
     per_word = F.try_divide("log10_score", "n_words")
     return scores.withColumn("perplexity", F.pow(10.0, -per_word))
 
 
-def _store_blocks(docs: DataFrame, block_bytes: int, work: Workspace) -> tuple[DataFrame, int]:
-    """Rows ``block, doc_ids, texts`` of about ``block_bytes`` each, and the bytes of all texts."""
+@dataclass(frozen=True)
+class _Blocks:
+    """A corpus as one row per block; ``end`` is above every block's number."""
+
+    rows: DataFrame
+    end: int
+    words: int
+
+
+def _store_blocks(docs: DataFrame, first: int, block_bytes: int, work: Workspace) -> _Blocks:
     corpus = Corpus.of(docs)
-    size = corpus.count_bytes()
     # Counting some bytes for each document bounds a block of empty texts too.
-    block = part_by_hash(parts_for(size + 64 * corpus.size, block_bytes), "doc_id")
+    blocks = parts_for(corpus.count_bytes() + 64 * corpus.size, block_bytes)
 
     def gather(rows: pa.Table) -> pa.Table:
         whole = np.array([0, len(rows)])
         doc_ids, texts = (list_array(rows[c].combine_chunks(), whole) for c in ("doc_id", "text"))
-        return pa.table({"block": rows["block"][:1], "doc_ids": doc_ids, "texts": texts})
+        sizes = {"block": rows["block"][:1], "n_words": [count_words(texts.values)]}
+        return pa.table(sizes | {"doc_ids": doc_ids, "texts": texts})
 
-    dealt = corpus.texts.withColumn("block", block).groupBy("block")
-    blocks = dealt.applyInArrow(gather, "block long, doc_ids array<long>, texts array<string>")
-    return work.store(blocks, _LARGE_ROWS), size
+    dealt = corpus.texts.withColumn("block", first + part_by_hash(blocks, "doc_id"))
+    rows = work.store(dealt.groupBy("block").applyInArrow(gather, _BLOCKS), _LARGE_ROWS)
+    return _Blocks(rows, first + blocks, words=rows.agg(total("n_words")).first()[0])
 
 
-def _explode(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """Each block's distinct n-grams and their counts, in order of hash."""
+def _explode(blocks: DataFrame, n: int, table: SharedKeys, weight: int) -> DataFrame:
+    """Each block's distinct n-grams, with their counts times ``weight``."""
 
-    def explode(batches):
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
                 words, offsets = hash_words(texts.values)
                 ngrams = np.sort(hash_ngrams(words, offsets, n)[places_in_list(offsets) >= n - 1])
-                bounds = run_offsets(ngrams)
-                distinct = ngrams[bounds[:-1]]
-                yield from parcels(
-                    "partition",
-                    hash_range(distinct, partitions),
-                    block=block,
-                    ngram=distinct.view(np.int64),
-                    count=np.diff(bounds).astype(np.int32),
-                ).to_batches()
-
-    return blocks.select("block", "texts").mapInArrow(explode, _NGRAMS)
-
-
-def _count_words(blocks: DataFrame) -> int:
-    counts = _explode(blocks, 1, 1).select(F.explode("count").alias("count"))
-    return counts.agg(total("count")).first()[0]
-
-
-def _count_table(ngrams, min_count: int) -> DataFrame:
-    """One row per partition, with its n-grams in order of hash and their counts in the corpus."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        hashes = flat_values(rows["ngram"]).view(np.uint64)
-        order = np.argsort(hashes)
-        heads = run_offsets(hashes[order])[:-1]
-        counts = np.add.reduceat(flat_values(rows["count"])[order], heads, dtype=np.int64)
-        kept = np.flatnonzero(counts >= min_count)
-        partition = np.full(len(kept), rows["partition"][0].as_py())
-        distinct = hashes[order[heads[kept]]].view(np.int64)
-        return parcels("partition", partition, ngram=distinct, count=counts[kept])
+                runs = run_offsets(ngrams)
+                counts = {"count": np.diff(runs) * weight}
+                yield from table.send(block, ngrams[runs[:-1]], counts).to_batches()
 
-    return ngrams.applyInArrow(add_up, _COUNTS)
+    return blocks.select("block", "texts").mapInArrow(explode, table.parcel_schema)
 
 
-def _join(ngrams: pa.Table, table: pa.Table) -> pa.Table:
-    """A left join within one partition: each n-gram's count in the table, or 0."""
-    wanted, offsets = flat_values(ngrams["ngram"]), offsets_of(lengths(ngrams["ngram"]))
-    known, places = find_sorted(flat_values(table["ngram"]).view(np.uint64), wanted.view(np.uint64))
-    counts = np.zeros(len(wanted), np.int64)
-    counts[known] = flat_values(table["count"])[places]
-    occurrences = np.diff(offsets_of(flat_values(ngrams["count"]))[offsets])
-    keys = {name: ngrams[name] for name in ("block", "partition")}
-    return pa.table(keys | {"occurrences": occurrences, "count": list_array(counts, offsets)})
+def _add_up(entries: Values, runs: np.ndarray) -> Values:
+    return {"count": np.add.reduceat(entries["count"], runs[:-1])}
 
 
 @dataclass(frozen=True)
 class _Scorer:
+    table: SharedKeys
     order: int
     alpha: float
     counted_words: int
@@ -185,11 +150,9 @@ class _Scorer:
         ratios, matched = 1 / (contexts + 1), np.zeros(len(words), np.int64)
         for n in range(1, self.order + 1):
             ends = np.flatnonzero(places >= n - 1)
-            joined = found.filter(np.asarray(found["n"]) == n).sort_by("partition")
-            counts = np.zeros(len(words), np.int64)
-            counts[ends] = self._counts_at(
-                hash_ngrams(words, offsets, n)[ends], documents[ends], flat_values(joined["count"])
-            )
+            joined = self.table.receive(found.filter(np.asarray(found["n"]) == n))["count"]
+            ngrams, counts = hash_ngrams(words, offsets, n), np.zeros(len(words), np.int64)
+            counts[ends] = self._counts_at(ngrams[ends], documents[ends], joined)
             known = np.flatnonzero(counts)
             ratios[known], matched[known] = counts[known] / np.maximum(contexts[known], 1), n
             contexts = np.roll(counts, 1)

@@ -113,8 +113,3 @@ def parcels(address: str, addresses: np.ndarray, **columns: np.ndarray | int) ->
         for name, column in columns.items()
     }
     return pa.table({address: addresses[offsets[:-1]], **packed})
-
-
-def per_record(received: pa.Table, name: str, *, like: str) -> np.ndarray:
-    """A column that parcels state once, repeated for each record in their list column ``like``."""
-    return np.repeat(np.asarray(received[name]), lengths(received[like]))

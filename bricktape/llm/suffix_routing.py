@@ -10,32 +10,25 @@ Hashes decide only where bytes go. A collision costs some work and never changes
 """
 
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bricktape.llm.arrays import (
-    GOLDEN_GAMMA,
-    begins_run,
-    find_sorted,
-    hash_range,
-    list_numbers,
-    mix,
-    run_offsets,
-    stable_order,
-)
-from bricktape.llm.batches import flat_bytes, flat_values, parcels, per_record, ship_package
+from bricktape.llm.arrays import GOLDEN_GAMMA, begins_run, list_numbers, mix, run_offsets
+from bricktape.llm.batches import flat_bytes, ship_package
 from bricktape.llm.corpus import part_by_hash, parts_for
+from bricktape.llm.shared_keys import SharedKeys, Values
 from bricktape.llm.suffix_array import byte_words, word_offsets
 
 BLOCK_BYTES = 4 << 20
-ANCHORS_PER_BUCKET = 1 << 19
+ANCHORS_PER_PARTITION = 1 << 19
 
 # Windows hashed at once: few enough to stay in the processor's cache.
 _STRIP = 1 << 14
-_CLAIM = "tag array<int>, doc_id array<long>, chunk array<int>"
+_CLAIM = {"doc_id": "long", "chunk": "int", "shared": "boolean"}
 _EXCERPTS = "doc_id long, chunk int, start long, bytes binary, owner_id long, owner_chunk int"
 
 
@@ -64,22 +57,24 @@ def route(
 ) -> DataFrame:
     """The excerpts of the passages that may hold repeats, with ``owner_id`` and ``owner_chunk``.
 
-    Passages are dealt into blocks of even size. Each block claims its distinct anchors, so even
-    an anchor that every document has is shuffled once per block. Claims meet in buckets of anchors,
-    which tell the blocks the owners of those that are shared.
+    Passages are dealt into blocks of even size. Each block claims its distinct anchors, and
+    learns for each of them who owns it and whether it is shared.
     """
     ship_package(passages.sparkSession)
     anchors = 2 * total_bytes / (length - anchor_length + 2)
-    router = _Router(length, anchor_length, seed, parts_for(anchors, ANCHORS_PER_BUCKET))
-    block = part_by_hash(parts_for(total_bytes, block_bytes), "doc_id", "start")
-    blocks = passages.withColumn("block", block).groupBy("block")
-    claims = blocks.applyInArrow(
-        lambda rows: router.claim(rows), f"bucket long, block long, {_CLAIM}, shared array<boolean>"
-    )
-    owners = claims.groupBy("bucket").applyInArrow(_elect, f"block long, bucket long, {_CLAIM}")
-    return blocks.cogroup(owners.groupBy("block")).applyInArrow(
-        lambda rows, replies: router.excerpt(rows, replies), _EXCERPTS
+    owners = SharedKeys(
+        senders=parts_for(total_bytes, block_bytes),
+        partitions=parts_for(anchors, ANCHORS_PER_PARTITION),
+        values=_CLAIM,
+        aggregate=_elect,
+        matters=itemgetter("shared"),
     )
+    router = _Router(length, anchor_length, seed, owners)
+    block = part_by_hash(owners.senders, "doc_id", "start")
+    blocks = passages.withColumn("block", block).groupBy("block")
+    claims = blocks.applyInArrow(lambda rows: router.claim(rows), owners.parcel_schema)
+    answered = blocks.cogroup(owners.answers(claims).groupBy("sender"))
+    return answered.applyInArrow(lambda rows, answers: router.excerpt(rows, answers), _EXCERPTS)
 
 
 @dataclass(frozen=True)
@@ -97,36 +92,24 @@ class _Router:
     length: int
     anchor_length: int
     seed: int
-    buckets: int
+    owners: SharedKeys
 
     def claim(self, block: pa.Table) -> pa.Table:
         """Each distinct anchor with its first holder here, and whether other documents have it."""
-        block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         runs = self._runs(*flat_bytes(block["bytes"]))
-        order = stable_order(runs.key)
-        bounds = run_offsets(runs.key[order])
-        first, last = order[bounds[:-1]], order[bounds[1:] - 1]
-        keys, holders, doc_ids = runs.key[first], runs.passage[first], np.asarray(block["doc_id"])
-        return parcels(
-            "bucket",
-            keys >> 32,
-            block=block["block"][0].as_py(),
-            tag=keys.astype(np.int32),
-            doc_id=doc_ids[holders],
-            chunk=np.asarray(block["chunk"])[holders],
-            shared=doc_ids[holders] != doc_ids[runs.passage[last]],
-        )
+        order = np.argsort(runs.key)
+        bounds, holders = run_offsets(runs.key[order]), runs.passage[order]
+        claims = {name: np.asarray(block[name])[holders] for name in ("doc_id", "chunk")}
+        firsts = _elect(claims | {"shared": np.zeros(len(order), bool)}, bounds)
+        return self.owners.send(block["block"][0].as_py(), runs.key[order[bounds[:-1]]], firsts)
 
-    def excerpt(self, block: pa.Table, replies: pa.Table) -> pa.Table:
+    def excerpt(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Cut out each stretch of windows whose anchors are shared and have the same owner."""
         data, offsets = flat_bytes(block["bytes"])
-        runs = self._runs(data, offsets)
-        replies = replies.sort_by("bucket")
-        tags = flat_values(replies["tag"]).view(np.uint32)
-        answered = per_record(replies, "bucket", like="tag") << 32 | tags
-        shared, reply = find_sorted(answered, runs.key)
-        owner_ids = flat_values(replies["doc_id"])[reply]
-        owner_chunks = flat_values(replies["chunk"])[reply]
+        runs, owners = self._runs(data, offsets), self.owners.receive(answers)
+        _, anchor_of = np.unique(runs.key, return_inverse=True)
+        shared = np.flatnonzero(owners["shared"][anchor_of])
+        owner_ids, owner_chunks = (owners[name][anchor_of[shared]] for name in ("doc_id", "chunk"))
         unbroken = shared - np.arange(len(shared))
         bounds = run_offsets(unbroken, runs.passage[shared], owner_ids, owner_chunks)
         heads, tails = shared[bounds[:-1]], shared[bounds[1:] - 1]
@@ -144,7 +127,6 @@ class _Router:
         )
 
     def _runs(self, data: np.ndarray, offsets: np.ndarray) -> _Runs:
-        """A run's key has its anchor's bucket in the upper half, and a 32-bit tag in the lower."""
         anchors = np.zeros(len(data) + 1, np.uint64)
         for first in range(0, len(data) - self.length + 1, _STRIP):
             strip = self._anchors(data[first : first + _STRIP + self.length - 1])
@@ -155,8 +137,8 @@ class _Router:
         bounds = np.flatnonzero(begins)
         passages = list_numbers(np.searchsorted(bounds, offsets))
         whole = np.flatnonzero(bounds[:-1] < window_ends[passages])
-        hashes = mix(anchors[bounds[whole]])
-        keys = hash_range(hashes, self.buckets) << 32 | hashes.astype(np.uint32)
+        # A least hash leans towards small numbers; mixed again, it spreads evenly over partitions.
+        keys = mix(anchors[bounds[whole]])
         return _Runs(keys, passages[whole], bounds[whole], bounds[whole + 1])
 
     def _anchors(self, data: np.ndarray) -> np.ndarray:
@@ -177,28 +159,14 @@ class _Router:
         return least
 
 
-def _elect(claims: pa.Table) -> pa.Table:
-    """Answer every claim on an anchor that several documents have with that anchor's owner."""
-    tags = flat_values(claims["tag"]).view(np.uint32)
-    order = stable_order(tags.astype(np.int64))
-    bounds = run_offsets(tags[order])
-    heads, anchor_of = bounds[:-1], list_numbers(bounds)
-    doc_ids, chunk_numbers = (flat_values(claims[name])[order] for name in ("doc_id", "chunk"))
-    owner_ids = np.minimum.reduceat(doc_ids, heads)
-    is_later = doc_ids != owner_ids[anchor_of]
-    chunk_numbers[is_later] = np.iinfo(np.int32).max
-    owner_chunks = np.minimum.reduceat(chunk_numbers, heads)
-    is_shared = np.logical_or.reduceat(is_later | flat_values(claims["shared"])[order], heads)
-
-    answered = np.flatnonzero(is_shared[anchor_of])
-    blocks = per_record(claims, "block", like="tag")[order[answered]]
-    by_block = stable_order(blocks)
-    anchors = anchor_of[answered[by_block]]
-    return parcels(
-        "block",
-        blocks[by_block],
-        bucket=claims["bucket"][0].as_py(),
-        tag=tags[order[heads[anchors]]].view(np.int32),
-        doc_id=owner_ids[anchors],
-        chunk=owner_chunks[anchors],
-    )
+def _elect(claims: Values, bounds: np.ndarray) -> Values:
+    """Of each anchor's claims the earliest, and whether several documents have the anchor."""
+    heads = bounds[:-1]
+    owner_ids = np.minimum.reduceat(claims["doc_id"], heads)
+    is_later = claims["doc_id"] != np.repeat(owner_ids, np.diff(bounds))
+    own_chunks = np.where(is_later, np.iinfo(np.int32).max, claims["chunk"])
+    return {
+        "doc_id": owner_ids,
+        "chunk": np.minimum.reduceat(own_chunks, heads),
+        "shared": np.logical_or.reduceat(is_later | claims["shared"], heads),
+    }

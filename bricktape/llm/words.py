@@ -12,6 +12,10 @@ from bricktape.llm.arrays import GOLDEN_GAMMA, offsets_of
 from bricktape.llm.batches import lengths
 
 
+def count_words(texts: pa.Array) -> int:
+    return int(np.count_nonzero(lengths(pc.ascii_split_whitespace(texts).flatten())))
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of the texts, and the offsets of each text's words."""
     fields = pc.ascii_split_whitespace(pc.ascii_lower(texts))
