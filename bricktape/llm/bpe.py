@@ -21,11 +21,20 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from bricktape.functions.columns import ColumnOrName
 from bricktape.llm.arrays import offsets_of
-from bricktape.llm.batches import binary_array, flat_bytes, in_slices, lengths, ship_package
+from bricktape.llm.batches import (
+    binary_array,
+    flat_bytes,
+    in_slices,
+    lengths,
+    list_array,
+    replace_column,
+    ship_package,
+)
 from bricktape.llm.tokenizing import (
     PieceEncoder,
     TokenIds,
     broadcast_tokenizer,
+    text_encoder,
     token_bytes,
     tokenize,
 )
@@ -63,6 +72,23 @@ def decoded(spark: SparkSession, ids: ColumnOrName, tokenizer: str | None = None
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Replace ``text`` by its ``packed_ids``, as little-endian 32-bit integers, and ``decoded``.
+
+    The same as ``encode`` and then ``decoded``, but in one Python worker per task instead of two.
+    """
+    encode_texts = text_encoder(docs.sparkSession, tokenizer, kind=PrefixEncoder)
+    definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = encode_texts(texts)
+        again = _decode(list_array(ids, offsets), token_bytes(definition.value))
+        packed = binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets)
+        return [packed, pa.array(again, pa.string())]
+
+    return replace_column(docs, "text", there_and_back, "packed_ids binary, decoded string")
+
+
 def _decode(lists: pa.Array, vocabulary: pa.Array) -> list[str]:
     ids = np.asarray(pc.list_flatten(lists).fill_null(-1))
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary)))

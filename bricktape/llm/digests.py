@@ -1,11 +1,8 @@
 """Checksums of token ids, taken over little-endian unsigned 32-bit integers."""
 
-import hashlib
 import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,18 +16,7 @@ def ids_crc32(ids: ColumnOrName) -> Column:
     return F.arrow_udf(crc32_of_lists, "long")(ids)
 
 
-def ids_sha256(ids: ColumnOrName) -> Column:
-    return F.arrow_udf(_sha256_of_lists, "string")(ids)
-
-
 def crc32_of_lists(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _each_list(lists)], pa.int64())
-
-
-def _sha256_of_lists(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _each_list(lists)], pa.string())
-
-
-def _each_list(lists: pa.Array) -> Iterator[np.ndarray]:
     ids = flat_values(lists).astype("<i4", copy=False)
-    return (ids[start:end] for start, end in pairwise(offsets_of(lengths(lists)).tolist()))
+    spans = pairwise(offsets_of(lengths(lists)).tolist())
+    return pa.array([zlib.crc32(ids[start:end]) for start, end in spans], pa.int64())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bricktape.llm import bpe
 from bricktape.llm.backoff import backoff_scores
-from bricktape.llm.digests import ids_crc32, ids_sha256
+from bricktape.llm.digests import ids_crc32
 from bricktape.llm.html_text import extract_text
 from bricktape.llm.near_duplicates import Similarity, near_duplicate_groups
 from bricktape.llm.packing import pack_documents
@@ -71,11 +71,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that those ids decode to."""
-    return bpe.encode(_texts(spark, folder)).select(
+    return bpe.round_trip(_texts(spark, folder)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded(spark, "ids"), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

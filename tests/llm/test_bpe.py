@@ -79,6 +79,8 @@ def test_odd_rows_round_trip_and_keep_their_other_columns(spark, library_ids):
     for row in rows:
         assert (row.ids, row.again) == (library_ids(row.original), row.original or "")
         assert row["a.b"] == "a.b"
+    packed = [(struct.pack(f"<{len(row.ids)}I", *row.ids), row.again) for row in rows]
+    assert bpe.round_trip(docs).select("packed_ids", "decoded").collect() == packed
 
 
 def test_any_ids_decode_as_in_the_library(spark, library):
