@@ -146,9 +146,9 @@ def _stage_prices(data: Dataset, out: OutputFolder) -> None:
     staging.ingest_prices(lines, watchlist, out.staging, data.options)
 
 
-def _stage_returns(data: Dataset, out: OutputFolder) -> None:
+def _stage_returns(data: Dataset, out: OutputFolder, min_bars: int = 1) -> None:
     _stage_prices(data, out)
-    staging.derive_returns(data.spark, out.staging)
+    staging.derive_returns(data.spark, out.staging, min_bars=min_bars)
 
 
 def _stage_companies(data: Dataset, out: OutputFolder) -> None:
@@ -161,8 +161,9 @@ def _stage_sales(data: Dataset, out: OutputFolder) -> None:
 
 
 def _stage_and_publish(data: Dataset) -> OutputFolder:
+    """A trial replaces no tables, so unlike a real load it may go on without any bars."""
     out = _trial_folder(data.spark)
-    stages = (_stage_returns, _stage_companies, _stage_sales)
+    stages = (partial(_stage_returns, min_bars=0), _stage_companies, _stage_sales)
     side_by_side(data.spark, *(partial(stage, data, out) for stage in stages))
     publish_staged(data.spark, out.staging, out.warehouse)
     return out

@@ -123,12 +123,15 @@ def ingest_sales(export: DataFrame, staging: str, options: LoadOptions = DEFAULT
     return rows
 
 
-def derive_returns(spark: SparkSession, staging: str, output: str | None = None) -> int:
+def derive_returns(
+    spark: SparkSession, staging: str, output: str | None = None, *, min_bars: int = 1
+) -> int:
     """Stage every staged bar's return and averages, beside the bars unless ``output`` is given."""
     bars = staged(spark, staging, DAILY_PRICES).read(DAILY_PRICES.name)
     area = staged(spark, output or staging, DAILY_RETURNS)
     draft = area.draft(DAILY_RETURNS.name, prices.daily_returns(bars))
-    rows, bar_count = side_by_side(spark, partial(_enforce_returns, area.open(draft)), bars.count)
+    validate = partial(_enforce_returns, area.open(draft), min_bars)
+    rows, bar_count = side_by_side(spark, validate, bars.count)
     reconcile("bars to returns", bar_count, rows, allow_drop=False)
     area.publish({DAILY_RETURNS.name: draft})
     return rows
@@ -182,7 +185,7 @@ def _warn_of_uneven_calendar(bars: DataFrame) -> None:
         log.warning("tickers differ in their number of trading days, from %d to %d", fewest, most)
 
 
-def _enforce_returns(returns: DataFrame) -> int:
+def _enforce_returns(returns: DataFrame, min_rows: int) -> int:
     """Enforce the table's guardrails in one aggregate per ticker; return its rows.
 
     Only a ticker's first bar may lack a return; anything else means a gap in the closes.
@@ -193,9 +196,9 @@ def _enforce_returns(returns: DataFrame) -> int:
     sums = map(total, ("bars", "days", "ma_7_nulls", "ma_30_nulls"))
     gaps = F.count_if(F.col("daily_return_nulls") != 1)
     rows, days, short, long, irregular = profile.agg(*sums, gaps).first()
-    if not 0 < rows == days:
+    if not min_rows <= rows == days:
         # Something is missing or repeated, and the general guardrails say what.
-        enforce_spec(returns, DAILY_RETURNS, min_rows=1)
+        enforce_spec(returns, DAILY_RETURNS, min_rows=min_rows)
     if irregular:
         problem = f"{irregular} tickers don't have exactly one null return"
         raise GuardrailError(DAILY_RETURNS.name, problem)

@@ -12,7 +12,7 @@ from bricktape.quality.guardrails import GuardrailError
 from tests.compare import assert_matches_sql
 
 STATED = [name for name, query in NAMED_QUERIES.items() if statement_of(query)]
-STOP_WITHOUT_BARS = ("derive_daily_returns", "publish_tables", "full_refresh")
+STOP_WITHOUT_BARS = ("derive_daily_returns", "full_refresh")
 
 # Operators that would pair all rows with each other or push rows through Python one by one.
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
