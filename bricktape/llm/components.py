@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bricktape.llm.batches import ship_package
-from bricktape.llm.corpus import parts_for
+from bricktape.llm.corpus import attach, parts_for
 from bricktape.storage.scratch import Workspace
 
 LINKS_PER_TASK = 500_000
@@ -34,7 +34,7 @@ def connected_components(
     torn = forests.join(nearest, "node").where(F.col("root") != F.col("parent"))
     bridges = torn.select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()
     above = connected_components(bridges, work, links_per_task=links_per_task)
-    joined = nearest.join(above.withColumnRenamed("node", "parent"), "parent", "left")
+    joined = attach(nearest, above.withColumnRenamed("node", "parent"), "parent", how="left")
     return joined.select("node", F.coalesce("root", "parent").alias("root"))
 
 

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bricktape.functions.columns import total
+from bricktape.operators.joins import Lookup
+
+# These jobs join many narrow tables, whose hash tables take several times their measured size.
+MAX_BROADCAST_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,11 @@ def one_row_per_id(df: DataFrame, id_column: str, *, prefer: Column) -> tuple[Da
     return df, ids
 
 
+def attach(rows: DataFrame, facts: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join one row of facts per key: by broadcast if they measure small, else salting hot keys."""
+    return Lookup(facts, key, max_broadcast_bytes=MAX_BROADCAST_BYTES).attach_to(rows, how)
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -23,9 +23,8 @@ from xxhash import xxh3_128_digest
 
 from bricktape.llm.batches import list_array, replace_column
 from bricktape.llm.components import connected_components
-from bricktape.llm.corpus import Corpus, columns_of
+from bricktape.llm.corpus import Corpus, attach, columns_of
 from bricktape.llm.superminhash import band_keys, shingle_sets, signatures
-from bricktape.operators.joins import Lookup
 from bricktape.storage.scratch import Workspace
 
 
@@ -82,10 +81,10 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
         others = _verified(_prefix_candidates(unsettled, similarity, work), sets, similarity)
         groups = connected_components(groups.toDF("a", "b").union(others), work)
 
-        roots = Lookup(groups.withColumnRenamed("node", "representative"), ["representative"])
-        component = F.coalesce("root", "representative")
+        documents = classed.select("doc_id", "n_shingles", F.col("representative").alias("node"))
+        component = F.coalesce("root", "node")
         return work.result(
-            roots.attach_to(classed.select("doc_id", "n_shingles", "representative"), "left").select(
+            attach(documents, groups, "node", how="left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),
@@ -103,15 +102,15 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
         buckets = list_array(keys, np.arange(len(batch) + 1) * similarity.bands)
         return [pa.array(np.diff(offsets)), pa.array(digests, pa.binary()), buckets]
 
-    return replace_column(texts, "text", sign, "n_shingles long, digest binary, buckets array<long>")
+    fields = "n_shingles long, digest binary, buckets array<long>"
+    return replace_column(texts, "text", sign, fields)
 
 
 def _with_representative(signed: DataFrame) -> DataFrame:
     """Add the smallest id that has the same non-empty set."""
     sets = signed.where(F.col("n_shingles") > 0).groupBy("digest")
     counted = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    copied = Lookup(counted.where(F.col("copies") > 1).drop("copies"), ["digest"])
-    classed = copied.attach_to(signed, "left")
+    classed = attach(signed, counted.where(F.col("copies") > 1), "digest", how="left")
     return classed.withColumn("representative", F.coalesce("first_id", "doc_id"))
 
 
@@ -119,7 +118,7 @@ def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
     with_words = signed.where(F.col("n_shingles") > 0)
     entries = with_words.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return Lookup(shared, ["bucket"]).attach_to(entries)
+    return attach(entries, shared, "bucket")
 
 
 def _sets_of(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,7 +128,7 @@ def _sets_of(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         shingles, offsets = shingle_sets(batch, similarity.shingle_words)
         return [list_array(shingles.view(np.int64), offsets)]
 
-    wanted = Lookup(ids, ["doc_id"]).attach_to(texts)
+    wanted = attach(texts, ids, "doc_id")
     return replace_column(wanted, "text", shingle, "shingles array<long>")
 
 
@@ -142,7 +141,7 @@ def _pairs_with_hubs(members: DataFrame) -> DataFrame:
     company = F.sum("members").over(Window.partitionBy("doc_id"))
     ranked = members.select("bucket", F.struct(company, "doc_id").alias("standing"))
     hubs = ranked.groupBy("bucket").agg(F.max("standing")["doc_id"].alias("b"))
-    pairs = Lookup(hubs, ["bucket"]).attach_to(members).select(F.col("doc_id").alias("a"), "b")
+    pairs = attach(members, hubs, "bucket").select(F.col("doc_id").alias("a"), "b")
     return pairs.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -166,8 +165,7 @@ def _members_of_split_buckets(members: DataFrame, groups: DataFrame) -> DataFram
         .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("group"))
     )
     buckets = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_split"))
-    split = Lookup(buckets.where("is_split").select("bucket"), ["bucket"])
-    return split.attach_to(grouped).select("doc_id", "group").distinct()
+    return attach(grouped, buckets.where("is_split"), "bucket").select("doc_id", "group").distinct()
 
 
 def _prefix_candidates(docs: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -186,7 +184,7 @@ def _prefix_candidates(docs: DataFrame, similarity: Similarity, work: Workspace)
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    contested = Lookup(by_shingle.where(F.col("groups") > 1), ["shingle"]).attach_to(entries)
+    contested = attach(entries, by_shingle.where(F.col("groups") > 1), "shingle")
     has_chance = (F.col("size") <= F.col("most_reach")) & (F.col("least_size") <= F.col("reach"))
     is_main = (F.col("group") == F.col("main_group")).alias("is_main")
     entry = F.struct("doc_id", "group", "size", "reach", is_main)
@@ -210,7 +208,7 @@ def _prefix_entries(docs: DataFrame, similarity: Similarity) -> DataFrame:
     size = F.size("shingles").alias("size")
     shingles = docs.select("doc_id", "group", size, F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
-    shared = Lookup(counts.where(F.col("holders") > 1), ["shingle"]).attach_to(shingles)
+    shared = attach(shingles, counts.where(F.col("holders") > 1), "shingle")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
     ranked = shared.withColumn("remaining", F.row_number().over(commonest_first))
     reach = (similarity.largest_total(F.col("remaining")) - F.col("size")).alias("reach")
