@@ -132,24 +132,27 @@ def _toxic_texts_by_term(examples: DataFrame, candidates: Lexicon) -> dict[str,
 
 
 def _cover(texts_of: dict[str, list[int]], candidates: Lexicon, training: Training) -> list[str]:
-    """Choose, again and again, the term found in the most toxic texts that still lack evidence.
+    """Choose, again and again, the term that adds most weight to toxic texts that lack evidence.
 
     Ties go to whole words and then to longer stems, which are less likely to match by chance.
     """
     evidence, chosen = Counter(), []
 
+    def unexplained(term: str) -> int:
+        return sum(evidence[text] < training.terms_per_text for text in texts_of[term])
+
     def entry(term: str) -> tuple:
-        gain = sum(evidence[text] < training.terms_per_text for text in texts_of[term])
-        return -gain, -candidates.weights[term], term.endswith("*"), -len(term), term
+        return -unexplained(term) * candidates.weights[term], term.endswith("*"), -len(term), term
 
     queue = sorted(map(entry, texts_of))
-    while queue and -queue[0][0] >= training.min_texts:
+    while queue:
         term = queue[0][-1]
         if (current := entry(term)) != queue[0]:
             heapq.heapreplace(queue, current)
             continue
         heapq.heappop(queue)
-        if not any(_includes(term, other) or _includes(other, term) for other in chosen):
+        is_new = not any(_includes(term, other) or _includes(other, term) for other in chosen)
+        if is_new and unexplained(term) >= training.min_texts:
             chosen.append(term)
             evidence.update(texts_of[term])
     return chosen
