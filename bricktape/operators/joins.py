@@ -62,7 +62,12 @@ class Lookup:
         return join_nulls_equal(salted, copies.hint("merge"), [*self._key, _SALT], how).drop(_SALT)
 
     def _is_hot_in(self, rows: DataFrame) -> Column:
-        """True for the commonest keys. No other holds over one ``MAX_HOT_KEYS``-th of the rows."""
+        """True for the commonest keys. No other holds over one ``MAX_HOT_KEYS``-th of the rows.
+
+        A stream's keys can't be counted in advance, so any of them may be hot.
+        """
+        if rows.isStreaming:
+            return F.lit(True)
         key = F.xxhash64(*self._key)
         sizes = rows.groupBy(key.alias("key")).count().where(F.col("count") >= self._hot_rows)
         return key.isin([row.key for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])

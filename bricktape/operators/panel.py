@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bricktape.domain import DateWindow
 from bricktape.functions.dates import is_weekday
+from bricktape.storage.scratch import checkpoint
 
 
 def business_days(spark: SparkSession, window: DateWindow, name: str) -> DataFrame:
@@ -21,10 +22,11 @@ def business_days(spark: SparkSession, window: DateWindow, name: str) -> DataFra
 def missing_days(df: DataFrame, entity: str, day: str) -> DataFrame:
     """Each entity with every day on which another entity has a row and it has none.
 
-    Only the gaps are produced, never the full grid of entities and days.
+    Only the gaps are produced, never the full grid of entities and days, and ``df`` is read once.
     """
-    calendar = df.select(day).distinct().agg(F.collect_list(day)).scalar()
-    present = df.groupBy(entity).agg(F.collect_set(day).alias("_present"))
+    present = checkpoint(df.groupBy(entity).agg(F.collect_set(day).alias("_present")))
+    days = present.select(F.explode("_present").alias(day)).distinct()
+    calendar = days.agg(F.collect_list(day)).scalar()
     return present.select(entity, F.explode(F.array_except(calendar, "_present")).alias(day))
 
 

@@ -14,6 +14,7 @@ from bricktape.functions.stats import pearson, percent_change
 from bricktape.operators.joins import Lookup
 from bricktape.operators.ordering import with_rank
 from bricktape.operators.panel import business_days
+from bricktape.storage.scratch import checkpoint
 
 # Averages closer than this share of the long one are level, not crossing.
 CROSSING_TOLERANCE = 1e-9
@@ -26,7 +27,9 @@ def in_sectors(rows: DataFrame, companies: DataFrame, *sectors: str) -> DataFram
 
 def last_day_closes(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """What each company based in the city closed at on the last day that any stock traded."""
-    last_day = bars.where(F.col("trade_date") == bars.agg(F.max("trade_date")).scalar())
+    ends = _first_and_last(bars).select("ticker", "last_day", "last_close")
+    latest = checkpoint(ends.toDF("ticker", "trade_date", "close_price"))
+    last_day = latest.where(F.col("trade_date") == latest.agg(F.max("trade_date")).scalar())
     return last_day.join(_based_in_city(companies), "ticker").select(
         "ticker", "company_name", "sector", "trade_date", "close_price"
     )

@@ -72,6 +72,15 @@ def test_only_the_facts_of_hot_keys_are_copied(spark, set_conf):
     assert node.metrics().apply("numOutputRows").value() == 1000 + 8
 
 
+def test_large_facts_can_be_attached_to_a_stream(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "rows"))
+    facts = Lookup(spark.range(3).selectExpr("id", "-id AS fact"), ["id"], max_broadcast_bytes=0)
+    joined = facts.attach_to(spark.readStream.schema("id long").parquet(str(tmp_path / "rows")))
+    sink = joined.writeStream.format("memory").queryName("attached").trigger(availableNow=True)
+    sink.start().awaitTermination()
+    assert_same_rows(spark.table("attached"), [(0, 0), (1, -1), (2, -2)])
+
+
 @pytest.mark.parametrize("max_sorted_rows", [1_000_000, 3])
 def test_exact_quantiles_equal_those_of_a_full_sort(spark, max_sorted_rows):
     chance = np.random.default_rng(3)
