@@ -3,7 +3,7 @@
 Operators read a table of documents with the columns ``doc_id`` and ``text``, and agree on this:
 
 * A null text is an empty one, and an empty table gives an empty result.
-* Texts are always read whole, however long.
+* Texts are always read whole, however long. Bytes that aren't UTF-8 count as U+FFFD.
 * Operators that look at one row at a time return a row for every row. A column that they add
   replaces any column of the same name; all other columns pass through.
 * Operators that relate documents to each other need an id to name one document. They leave out

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bricktape.llm.arrays import offsets_of, run_offsets, spans_of_about
-from bricktape.llm.corpus import columns_of
+from bricktape.llm.corpus import columns_of, text_or_empty
 from bricktape.storage import files
 from bricktape.storage.scratch import new_work_folder
 
@@ -43,16 +43,16 @@ def ship_package(spark: SparkSession) -> None:
 def replace_column(
     df: DataFrame, source: str, derive: Callable[[pa.Array], Sequence[pa.Array]], fields: str
 ) -> DataFrame:
-    """Replace a text or list column by the ``fields`` that ``derive`` makes from it, row for row.
+    """Replace a text column by the ``fields`` that ``derive`` makes from it, row for row.
 
-    ``derive`` sees slices of bounded size. Other columns with the names of the fields are dropped.
+    ``derive`` sees slices of bounded size, without nulls. Columns named like a field are dropped.
     """
     ship_package(df.sparkSession)
     added = StructType.fromDDL(fields)
     kept = df.drop(source, *added.names)
     # Columns travel under plain names, since mapInArrow can't take every name that a table can.
     plain = [f"_{place}" for place in range(len(kept.columns))]
-    sent = df.select(*columns_of(kept), source).toDF(*plain, "source")
+    sent = df.select(*columns_of(kept), text_or_empty(source)).toDF(*plain, "source")
 
     def derive_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "source"):

@@ -60,7 +60,8 @@ def attach(rows: DataFrame, facts: DataFrame, *key: str, how: str = "inner") ->
 
 
 def text_or_empty(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The text, with U+FFFD for any bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def columns_of(df: DataFrame) -> list[Column]:

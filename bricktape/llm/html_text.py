@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bricktape.llm.batches import replace_column
-from bricktape.llm.corpus import text_or_empty
 from bricktape.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, parse
 
 # A longer cell pushes its neighbours aside, instead of padding every other row to its width.
@@ -41,8 +40,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def render_all(batch: pa.Array) -> list[pa.Array]:
         return [pa.array(map(render, batch.to_pylist()), pa.string(), size=len(batch))]
 
-    whole = pages.withColumn("html", text_or_empty("html"))
-    return replace_column(whole, "html", render_all, "text string")
+    return replace_column(pages, "html", render_all, "text string")
 
 
 def render(html: str) -> str:

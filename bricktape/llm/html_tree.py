@@ -41,16 +41,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, {"table"})),
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (TABLE_PARTS, {"table"})),
 }
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
-
-
-@dataclass(slots=True)
-class Element:
-    tag: str
-    attributes: dict[str, str] = field(default_factory=dict)
-    style: dict[str, str] = field(default_factory=dict)
-    children: list["Element | str"] = field(default_factory=list)
-    is_visible: bool = True
 
 # Each alternative runs to the page's end if it isn't closed, so no text is scanned twice.
 _MARKUP = re.compile(
@@ -67,6 +57,17 @@ _RAW_TEXT_ENDS = {
 }
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
+
+
+@dataclass(slots=True)
+class Element:
+    tag: str
+    attributes: dict[str, str] = field(default_factory=dict)
+    style: dict[str, str] = field(default_factory=dict)
+    children: list["Element | str"] = field(default_factory=list)
+    is_visible: bool = True
+    depth: int = 0
 
 
 def parse(html: str) -> Element:
@@ -143,9 +144,10 @@ class _TreeBuilder:
         visibility = style.get("visibility")
         inherits = parent.is_visible and visibility not in ("hidden", "collapse")
         element = Element(tag, attributes, style, is_visible=inherits or visibility == "visible")
-        if len(self._open) > MAX_DEPTH and tag not in _VOID:
+        if parent.depth >= MAX_DEPTH and tag not in _VOID:
             self._open_tags[self._open.pop().tag] -= 1
             parent = self._open[-1]
+        element.depth = parent.depth + 1
         if _is_displayed(element) and (tag == "summary" or not _is_folded(parent)):
             parent.children.append(element)
         if tag not in _VOID:

@@ -21,7 +21,7 @@ from bricktape.functions.columns import total
 from bricktape.llm import suffix_routing
 from bricktape.llm.arrays import list_numbers, run_offsets
 from bricktape.llm.batches import flat_bytes
-from bricktape.llm.corpus import Corpus, columns_of, part_by_hash, parts_for
+from bricktape.llm.corpus import Corpus, columns_of, part_by_hash, parts_for, text_or_empty
 from bricktape.llm.suffix_array import same_prefix, suffix_array
 from bricktape.operators.joins import Lookup
 from bricktape.storage.scratch import Workspace
@@ -68,7 +68,7 @@ def remove_repeated_passages(
     joined, facts = corpus.with_facts(repeated_spans(corpus, min_bytes, shard_bytes))
     # A list of one lets the lambda name the bytes, which are then made once and not once per span.
     shortened = F.transform(
-        F.array(F.col("text").cast("binary")),
+        F.array(text_or_empty("text").cast("binary")),
         lambda data: _without(data, _whole_characters(data, facts.spans)),
     )[0]
     text = F.when(facts.isNull(), F.col("text")).otherwise(shortened)

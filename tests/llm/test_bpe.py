@@ -92,6 +92,12 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     assert found == [*library.decode_batch(lists, skip_special_tokens=False), "", "", "a"]
 
 
+def test_bytes_that_are_not_text_become_the_replacement_character(spark):
+    # A deliberately corrupted text.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert bpe.round_trip(docs).first().decoded == "a\ufffdb"
+
+
 def test_an_empty_table(spark):
     assert bpe.encode(documents(spark, {})).collect() == []
 

@@ -76,7 +76,10 @@ def test_a_character_reference_with_thousands_of_digits():
     assert render(f"a&#{'9' * 5000};b&#{'0' * 5000}65;") == "a\ufffdbA"
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>"])
+@pytest.mark.parametrize(
+    "opening",
+    ["<div>", "<b>", "<ul><li>", "<table><td>", "<blockquote>", f"<b>{'<i>' * 9}<div></b>"],
+)
 def test_very_deep_nesting_keeps_all_text(opening):
     assert render(f"{opening}word " * 3000).count("word") == 3000
 
