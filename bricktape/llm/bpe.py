@@ -31,6 +31,7 @@ from bricktape.llm.batches import (
     ship_package,
 )
 from bricktape.llm.tokenizing import (
+    MEMO_BYTES,
     PieceEncoder,
     TokenIds,
     broadcast_tokenizer,
@@ -161,8 +162,8 @@ class MergeTable:
 class PrefixEncoder(PieceEncoder):
     """Applies the merges itself. The library only splits pieces into words and spells them."""
 
-    def __init__(self, definition: str):
-        super().__init__()
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
+        super().__init__(memo_bytes)
         spec = json.loads(definition)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         table = MergeTable(spec["model"]["vocab"], merges)

@@ -15,18 +15,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from bricktape.llm.batches import binary_array, flat_bytes, list_array, replace_column
+from bricktape.llm.words import hash_each
 from bricktape.storage import files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
-# What one worker may spend on remembered pieces, and Python's overhead for each of them.
-MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 130
+# What one worker may spend on remembered pieces and their ids; their index takes half as much.
+MEMO_BYTES = 64 << 20
 _PIECES_PER_CALL = 128
 _ID_BYTES = 4
 
@@ -98,12 +99,51 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+class _Memo:
+    """The packed ids of pieces met before, in a third of the memory that a dict would take.
+
+    Entries lie end to end, each piece followed by its ids. A piece's hash leads to one slot, which
+    belongs to the first piece that claims it, as common words come early. A full memo starts over.
+    """
+
+    def __init__(self, size: int):
+        self._data = np.empty(size, np.uint8)
+        self._slots = np.zeros(size // 16, np.int32)
+        # Free slots point at the first two entries, which are empty and so match no piece.
+        self._offsets = np.zeros(2 * len(self._slots) + 3, np.int32)
+        self._count = 2
+
+    def recall(self, pieces: pa.Array, work_out: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of the distinct pieces, calling ``work_out`` for the unknown ones."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        entries = pa.Array.from_buffers(pa.binary(), self._count, buffers)
+        slots = (hash_each(pieces) % len(self._slots)).view(np.int64)
+        places = self._slots[slots]
+        is_new = pc.not_equal(entries.take(places), pieces)
+        new_pieces, recalled = pieces.filter(is_new), entries.take(places + 1)
+        new_ids = work_out(new_pieces)
+        self._add(slots[np.asarray(is_new)], new_pieces, new_ids)
+        return pc.replace_with_mask(recalled, is_new, new_ids)
+
+    def _add(self, slots: np.ndarray, pieces: pa.Array, ids: pa.Array) -> None:
+        free = np.flatnonzero(self._slots[slots] == 0)
+        alternating = np.stack([free, free + len(pieces)], axis=1).ravel()
+        data, offsets = flat_bytes(pa.concat_arrays([pieces, ids]).take(alternating))
+        used, count = int(self._offsets[self._count]), self._count + len(alternating)
+        if used + len(data) > len(self._data) or count >= len(self._offsets):
+            self._slots[:], self._count = 0, 2
+            return
+        self._data[used : used + len(data)] = data
+        self._offsets[self._count : count + 1] = used + offsets
+        self._slots[slots[free]] = np.arange(self._count, count, 2)
+        self._count = count
+
+
 class PieceEncoder(ABC):
-    """Encodes texts piece by piece, remembering as many pieces as fit ``MEMO_BYTES``."""
+    """Encodes texts piece by piece, remembering as many pieces as fit ``memo_bytes``."""
 
-    def __init__(self) -> None:
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+    def __init__(self, memo_bytes: int):
+        self._memo = _Memo(memo_bytes)
 
     @abstractmethod
     def encode_pieces(self, pieces: pa.Array) -> TokenIds:
@@ -116,34 +156,21 @@ class PieceEncoder(ABC):
         cuts[text_offsets] = True
         piece_offsets = np.flatnonzero(cuts)
         pieces = binary_array(data, piece_offsets).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        packed = self._memo.recall(pieces.dictionary, self._packed_ids).cast(pa.large_binary())
+        ids, id_offsets = flat_bytes(packed.take(pieces.indices))
         first_pieces = np.searchsorted(piece_offsets, text_offsets)
         return ids.view(np.int32), id_offsets[first_pieces] // _ID_BYTES
 
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._memo.get, pieces))
-        if new := [place for place, ids in enumerate(packed) if ids is None]:
-            ids, offsets = self.encode_pieces(distinct.take(new))
-            found = binary_array(ids.view(np.uint8), offsets * _ID_BYTES)
-            for place, piece_ids in zip(new, found.to_numpy(zero_copy_only=False)):
-                packed[place] = self._memo[pieces[place]] = piece_ids
-            self._memo_bytes += sum(map(len, pieces[new])) + ids.nbytes
-            self._forget_newest()
-        return pa.array(packed, pa.large_binary())
-
-    def _forget_newest(self) -> None:
-        """Common words are met early, so the pieces met last are the least worth keeping."""
-        while self._memo_bytes + _MEMO_ENTRY_BYTES * len(self._memo) > MEMO_BYTES:
-            piece, ids = self._memo.popitem()
-            self._memo_bytes -= len(piece) + len(ids)
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        ids, offsets = self.encode_pieces(pieces)
+        return binary_array(ids.view(np.uint8), offsets * _ID_BYTES)
 
 
 class LibraryEncoder(PieceEncoder):
     """Leaves new pieces to the ``tokenizers`` library."""
 
-    def __init__(self, definition: str):
-        super().__init__()
+    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
+        super().__init__(memo_bytes)
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)

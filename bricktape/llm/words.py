@@ -12,6 +12,11 @@ from bricktape.llm.arrays import GOLDEN_GAMMA, offsets_of
 from bricktape.llm.batches import lengths
 
 
+def hash_each(values: pa.BinaryArray) -> np.ndarray:
+    hashes = map(xxh3_64_intdigest, values.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(values))
+
+
 def count_words(texts: pa.Array) -> int:
     return int(np.count_nonzero(lengths(pc.ascii_split_whitespace(texts).flatten())))
 
@@ -21,8 +26,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     fields = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = fields.flatten().cast(pa.binary())
     coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = hash_each(coded.dictionary)
     # White space at either end of a text leaves an empty field.
     is_word = lengths(words) > 0
     offsets = offsets_of(is_word)[offsets_of(lengths(fields))]

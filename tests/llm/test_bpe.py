@@ -37,10 +37,10 @@ def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(encoder, library_i
     assert encode_all(encoder, texts) == [library_ids(text) for text in texts]
 
 
-def test_a_full_memo_changes_no_ids(encoder, library_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 2000)
-    for seed in range(3):
-        assert encode_all(encoder, [prose(seed, 300, 100)]) == [library_ids(prose(seed, 300, 100))]
+def test_a_full_memo_and_shared_slots_change_no_ids(encoder, tokenizer_path, library_ids):
+    forgetful = type(encoder)(tokenizer_path.read_text(), memo_bytes=1000)
+    for text in (prose(seed, 5 * seed, 100) for seed in range(30)):
+        assert encode_all(forgetful, [text]) == [library_ids(text)]
 
 
 @pytest.mark.parametrize("seed", range(20))
