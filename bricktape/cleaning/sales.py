@@ -76,14 +76,16 @@ def cleaning_counts(min_price: float = MIN_SALE_PRICE) -> list[Column]:
     return [F.count("*").alias("received"), *counts_of(drop_reasons(min_price) | passed)]
 
 
-def property_sales(export_rows: DataFrame, min_price: float = MIN_SALE_PRICE) -> DataFrame:
+def property_sales(
+    export_rows: DataFrame, min_price: float = MIN_SALE_PRICE, *, whole_rows: bool = False
+) -> DataFrame:
     """The first usable export row of each parcel, date and price.
 
     A sale's id is its record number in the export. It is the same whenever that export is loaded,
     but may name another sale in the next one.
     """
     records = export_rows.where(is_usable(min_price)).select(*PROPERTY_SALES.columns)
-    return keep_first(records, PROPERTY_SALES.key, "sale_id")
+    return keep_first(records, PROPERTY_SALES.key, "sale_id", whole_rows=whole_rows)
 
 
 def _shared_fields() -> list[Column]:

@@ -103,9 +103,10 @@ def ingest_sales(export: DataFrame, staging: str, options: LoadOptions = DEFAULT
     spark = export.sparkSession
     area = staged(spark, staging, PROPERTY_SALES)
     parsed = sales.parse_export(export)
+    market_sales = sales.property_sales(parsed, options.min_price, whole_rows=True)
     draft, profile = side_by_side(
         spark,
-        partial(area.draft, PROPERTY_SALES.name, sales.property_sales(parsed, options.min_price)),
+        partial(area.draft, PROPERTY_SALES.name, market_sales),
         partial(checkpoint, lineage.export_profile(parsed, options.min_price)),
     )
     kept = area.open(draft)

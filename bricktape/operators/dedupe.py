@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from bricktape.operators.joins import join_nulls_equal
 
 
-def keep_first(df: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+def keep_first(
+    df: DataFrame, key: Sequence[str], position: str, *, whole_rows: bool = False
+) -> DataFrame:
     """Each key's row with the lowest ``position``.
 
     ``position`` is never null, and rows that share both key and position are copies. As an
     aggregate, this collapses a heavily repeated key before the shuffle, and columns that the
-    caller doesn't use are never read.
+    caller doesn't use are never read. A caller that uses them all can ask for ``whole_rows``,
+    which carries the position once per row and not once per column.
     """
-    values = [F.min_by(name, position).alias(name) for name in df.columns if name not in key]
+    others = [name for name in df.columns if name not in key]
+    if whole_rows:
+        firsts = df.groupBy(*key).agg(F.min_by(F.struct(*others), position).alias("_first"))
+        return firsts.select(*key, "_first.*").select(*df.columns)
+    values = [F.min_by(name, position).alias(name) for name in others]
     return df.groupBy(*key).agg(*values).select(*df.columns)
 
 
