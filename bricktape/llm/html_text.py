@@ -25,6 +25,7 @@ _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"optgroup", "option"}
 _BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
+_BOXES_IN_A_LINE = frozenset("inline-block inline-flex inline-grid table-cell".split())
 _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
@@ -33,8 +34,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the page's visible ``text``, row for row and without a shuffle.
 
     A null or empty page gives an empty text, and broken markup is repaired much as browsers do.
-    Scripts, styles, the title, comments and whatever an attribute or inline style hides are left
-    out; style sheets aren't evaluated.
+    Scripts, styles, the title, comments and whatever an attribute, an inline style or the page's
+    own style sheets hide are left out. Linked sheets aren't fetched, and the body is never hidden,
+    since pages that hide it show it again by script. A ``text`` column is overwritten, and all
+    other columns stay.
     """
 
     def render_all(batch: pa.Array) -> list[pa.Array]:
@@ -89,6 +92,9 @@ class _Flow:
         tag, display = element.tag, element.style.get("display")
         is_block = display in _BLOCK_DISPLAYS if display else tag in _ON_OWN_LINES
         is_set_off = tag in _SET_OFF and not (tag in LISTS and self._in_list)
+        # Margins, not spaces, keep the items of a menu bar apart.
+        margin = " " if not is_block and (display in _BOXES_IN_A_LINE or tag == "li") else ""
+        self._add_text(margin)
         if is_block:
             self._break(is_set_off)
         was_preformatted = self._preformatted
@@ -98,6 +104,7 @@ class _Flow:
             self._preformatted = True
         self._add_content(element, is_block)
         self._preformatted = was_preformatted
+        self._add_text(margin)
         if is_block:
             self._break(is_set_off)
 

@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
+
+from bricktape.llm.html_styles import StyleRules, Traits, suits_wide_screen, traits_of
 
 # As in browsers, elements nested deeper than this become siblings. Their text is kept.
 MAX_DEPTH = 100
@@ -57,7 +60,6 @@ _RAW_TEXT_ENDS = {
 }
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 
 
 @dataclass(slots=True)
@@ -68,29 +70,68 @@ class Element:
     children: list["Element | str"] = field(default_factory=list)
     is_visible: bool = True
     depth: int = 0
+    traits: Traits = frozenset()
+
+
+class _Token(NamedTuple):
+    """A tag, or a comment without ``tag``, and the text that follows it."""
+
+    tag: str = ""
+    is_end: bool = False
+    attributes: str = ""
+    text: str = ""
 
 
 def parse(html: str) -> Element:
     """The page's body without anything that a browser wouldn't show. Never fails on bad markup."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
     html = _LONG_REFERENCE.sub(r"&#\1", html)
-    builder, text_start, next_markup = _TreeBuilder(), 0, 0
+    # A sheet also applies to the elements before it, so the sheets are read first.
+    builder = _TreeBuilder(StyleRules(_sheets(html)))
+    for token in _tokens(html):
+        if token.is_end:
+            builder.end(token.tag)
+        elif token.tag:
+            builder.start(token.tag, token.attributes)
+        builder.add_text(token.text)
+    return builder.body
+
+
+def _tokens(html: str) -> Iterator[_Token]:
+    last, text_start, next_markup, foreign_depth = (), 0, 0, 0
     while markup := _MARKUP.search(html, next_markup):
-        builder.add_text(html[text_start : markup.start()])
+        yield _Token(*last, text=html[text_start : markup.start()])
         text_start = next_markup = markup.end()
-        if markup["slash"]:
-            builder.end(markup["tag"].lower())
-        elif markup["tag"]:
-            builder.start(tag := markup["tag"].lower(), markup["attributes"])
-            if tag in _RAW_TEXT_ENDS and builder.is_open(tag):
-                next_markup = _RAW_TEXT_ENDS[tag].search(html, text_start).start()
-    builder.add_text(html[text_start:])
-    return builder.body
+        slash, name, attributes = markup.groups("")
+        tag, is_closed = name.lower(), attributes.endswith("/")
+        last = tag, bool(slash), attributes
+        if tag in _FOREIGN and not is_closed:
+            foreign_depth = max(0, foreign_depth - 1) if slash else foreign_depth + 1
+        elif tag in _RAW_TEXT_ENDS and not slash and not (is_closed and foreign_depth):
+            next_markup = _RAW_TEXT_ENDS[tag].search(html, text_start).start()
+    yield _Token(*last, text=html[text_start:])
+
+
+def _sheets(html: str) -> Iterator[str]:
+    """The style sheets that are meant for a screen and aren't part of a template."""
+    templates = 0
+    for tag, is_end, attributes, text in _tokens(html):
+        if tag == "template":
+            templates = max(0, templates - 1) if is_end else templates + 1
+        elif tag == "style" and not is_end and not templates:
+            if suits_wide_screen(_by_name(attributes).get("media", "")):
+                yield text
+
+
+def _by_name(attributes: str) -> dict[str, str]:
+    first_wins = reversed(_ATTRIBUTE.findall(attributes))
+    return {name.lower(): "".join(value) for name, *value in first_wins}
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self.body = Element("body")
+    def __init__(self, rules: StyleRules):
+        self._rules = rules
+        self.body = Element("body", traits=traits_of("body", {}))
         self._open = [self.body]
         self._open_tags = Counter()
 
@@ -98,6 +139,8 @@ class _TreeBuilder:
         return self._open_tags[tag] > 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag == "body":
+            self.body.traits = traits_of(tag, _by_name(attributes))
         if tag in _FRAME or (tag in TABLE_PARTS and not self.is_open("table")):
             return
         if tag in _IMPLIED_ENDS:
@@ -109,8 +152,7 @@ class _TreeBuilder:
             self._close(HEADINGS, _SCOPES)
         if tag in CELLS and self._depth_of({"tr"}, {"table"}) is None:
             self._insert("tr", {})
-        first_wins = reversed(_ATTRIBUTE.findall(attributes))
-        self._insert(tag, {name.lower(): "".join(value) for name, *value in first_wins})
+        self._insert(tag, _by_name(attributes))
         # The slash in <tag/> only closes elements of SVG and MathML.
         if attributes.endswith("/") and tag not in _VOID and any(map(self.is_open, _FOREIGN)):
             self.end(tag)
@@ -139,11 +181,13 @@ class _TreeBuilder:
             parent.children.append(text if parent.tag == "xmp" else unescape(text))
 
     def _insert(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._open[-1]
-        style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+        parent, traits = self._open[-1], traits_of(tag, attributes)
+        ancestors = (ancestor.traits for ancestor in self._open)
+        style = self._rules.style_of(traits, ancestors, attributes.get("style", ""))
         visibility = style.get("visibility")
         inherits = parent.is_visible and visibility not in ("hidden", "collapse")
-        element = Element(tag, attributes, style, is_visible=inherits or visibility == "visible")
+        is_visible = inherits or visibility == "visible"
+        element = Element(tag, attributes, style, is_visible=is_visible, traits=traits)
         if parent.depth >= MAX_DEPTH and tag not in _VOID:
             self._open_tags[self._open.pop().tag] -= 1
             parent = self._open[-1]

@@ -27,6 +27,7 @@ PAGES = {
     ),
     "an inline end within a block": ("<b>a<div>b</b>c</div>d", "a\nbc\nd"),
     "self-closing only in svg": ("<svg><defs/><text>a</text></svg><i hidden/>b", "a"),
+    "a self-closing title in svg": ("<svg><title/><text>a</text></svg><title/>b", "a"),
     "nested lists": (
         "<ol start=9><li>a<br>b<li>c<ul><li>d<li>e</ul><li value=20>f<li hidden>g<li>h</ol>i",
         "9. a\n   b\n10. c\n    * d\n    * e\n20. f\n21. h\n\ni",
@@ -55,6 +56,64 @@ def test_layout(html, text):
     assert render(html) == text
 
 
+STYLED = "<body class=home><div id=top>a <p class='x y'>b <i lang=de>c</i></div><i class=x>d</i>"
+SHEETS = {
+    ".x{display:none}": "a",
+    "P.x.y, #other { color: red; DISPLAY: None }": "ad",
+    ".X, .x.z, #top.x, .away i {display:none}": "abcd",
+    "#top i{display:none}": "abd",
+    "#top > i{display:none}": "abcd",
+    "body.home>i{display:none}": "abc",
+    "body > * > p [lang='de']{display:none}": "abd",
+    "div{visibility:hidden} [lang]{visibility:visible}": "cd",
+    "p.x{display:block} .x{display:none}": "abc",
+    ".x{display:none} .y{display:block}": "abc",
+    "p{display:none !important} #top p{display:block}": "ad",
+    "p:hover, div + i, i::after, [lang^=d] {display:none}": "abcd",
+    "@media print{p{display:none}} @media (max-width:9px){div{display:none}} i{display:none}": "ab",
+    "p, i{display:none} @media print, screen and (min-width: 40em){p{display:block}}": "ab",
+    "@import 'x'; /* div{display:none} */ i{content:'}';display:none}": "ab",
+    "body{display:none} }} p{": "abcd",
+}
+
+
+@pytest.mark.parametrize(("sheet", "letters"), SHEETS.items())
+def test_style_sheets_hide_elements_before_and_after_them(sheet, letters):
+    for html in (f"<style>{sheet}</style>{STYLED}", f"{STYLED}<style>{sheet}</style>"):
+        assert "".join(render(html).split()) == letters
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<style media=print>{}</style>",
+        "<!-- <style>{}</style> -->",
+        "<script>'<style>{}</style>'</script>",
+        "<template><style>{}</style></template>",
+        "<noscript><style>{}</style></noscript>",
+    ],
+)
+def test_sheets_that_a_screen_would_not_apply(around):
+    assert render(around.format("p{display:none}") + "<p>a") == "a"
+
+
+def test_an_inline_style_yields_only_to_important_rules():
+    sheet = "<style>#a{display:none} p.b{display:none!important}</style>"
+    assert render(f"{sheet}<p id=a style=display:block>a<p class=b style=display:block>b") == "a"
+
+
+def test_the_items_of_a_menu_bar_stay_separate_words():
+    assert render("<style>nav li{display:inline}</style><nav><ul><li>a<li>b</ul></nav>") == "a b"
+
+
+SHEET_PARTS = st.sampled_from([*"{}[]>,;.#*@'\" p", "/*", "@media", "display:none"])
+
+
+@given(st.lists(SHEET_PARTS).map("".join))
+def test_broken_style_sheets_never_fail(sheet):
+    assert render(f"<style>{sheet}</style>a<p>b").startswith("a")
+
+
 VISIBLE_TAGS = "a b br caption dd div dl dt h1 li ol p pre span table tbody td th tr ul".split()
 MARKUP = st.sampled_from([f"<{slash}{tag}>" for tag in VISIBLE_TAGS for slash in ("", "/")])
 
