@@ -1,5 +1,6 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text."""
 
+import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
@@ -35,25 +36,28 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
-# For each Latin letter, the Cyrillic and Greek letters, digits and signs that are written for it.
+# What a 1 within a word folds to. It matches both i and l, which don't match each other.
+STROKE = "|"
+
+# For each Latin letter, the Cyrillic, Greek and other letters that are written for it.
 _LOOKALIKES = {
-    "a": "аα4@",
-    "b": "вβ8",
-    "c": "с¢",
+    "a": "аα",
+    "b": "вβ",
+    "c": "с",
     "d": "ԁ",
-    "e": "еε3€",
-    "g": "ɡ9",
+    "e": "еε",
+    "g": "ɡ",
     "h": "нһ",
-    "i": "іιı1",
+    "i": "іιı",
     "j": "ј",
     "k": "кκ",
     "l": "ӏł",
     "m": "м",
     "n": "η",
-    "o": "оοø0",
+    "o": "оοø",
     "p": "рρ",
-    "s": "ѕ5$",
-    "t": "тτ7",
+    "s": "ѕ",
+    "t": "тτ",
     "u": "υ",
     "v": "ν",
     "w": "ԝω",
@@ -61,6 +65,9 @@ _LOOKALIKES = {
     "y": "у",
 }
 _LATIN = {other: letter for letter, others in _LOOKALIKES.items() for other in others}
+# Digits and signs, and the letters that they stand for within a word.
+_SUBSTITUTES = str.maketrans("01345789@$¢€", f"o{STROKE}eastbgasce")
+_DIGITS_AND_SIGNS = re.compile("[0-9@$¢€]+")
 
 
 class _FoldingTable(dict):
@@ -68,7 +75,7 @@ class _FoldingTable(dict):
 
     def __missing__(self, code: int) -> str:
         shown = (_LATIN.get(c, c) for c in chr(code).casefold() if unicodedata.category(c) != "Cf")
-        self[code] = "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in shown)
+        self[code] = "".join(c if _is_part_of_word(c) else " " for c in shown)
         return self[code]
 
 
@@ -78,9 +85,29 @@ _FOLDING = _FoldingTable()
 def folded_words(text: str) -> list[str]:
     """The words of a text in plain lower case, without invisible characters and lookalikes.
 
+    Digits and signs are read as letters only beside a letter, so numbers and prices spell nothing.
     Accents stay, since in many languages they tell an insult from a harmless word.
     """
-    return unicodedata.normalize("NFKC", text).translate(_FOLDING).split()
+    plain = unicodedata.normalize("NFKC", text).translate(_FOLDING)
+    return _DIGITS_AND_SIGNS.sub(_as_letters, f" {plain} ").split()
+
+
+def _is_part_of_word(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LMN" or ord(character) in _SUBSTITUTES
+
+
+def _as_letters(run: re.Match) -> str:
+    stands_alone = run.string[run.start() - 1] == run.string[run.end()] == " "
+    return run[0] if stands_alone else run[0].translate(_SUBSTITUTES)
+
+
+def _blurred(text: str) -> str:
+    return text.replace("l", "i").replace(STROKE, "i")
+
+
+def _reads_as(written: str, pattern: str) -> bool:
+    """Whether two strings that are equal when blurred differ only where one has a stroke."""
+    return written == pattern or all(a == b or STROKE in (a, b) for a, b in zip(written, pattern))
 
 
 @dataclass(frozen=True)
@@ -120,8 +147,13 @@ class Matcher:
             return []
         if self._automaton.kind != ahocorasick.AHOCORASICK:
             self._automaton.make_automaton()
-        ends = self._automaton.iter(f" {' '.join(words)} ")
-        found = [(end - length, end, term) for end, (length, term) in ends]
+        text = f" {' '.join(words)} "
+        found = [
+            (end - len(pattern), end, term)
+            for end, patterns in self._automaton.iter(_blurred(text))
+            for pattern, term in patterns.items()
+            if _reads_as(text[end + 1 - len(pattern) : end + 1], pattern)
+        ]
         excused = sorted((start, end) for start, end, term in found if term is None)
         starts = [start for start, _ in excused]
         reach = list(accumulate((end for _, end in excused), max, initial=-1))
@@ -140,13 +172,15 @@ class Matcher:
     def _add(self, phrase: str, term: str | None) -> None:
         if words := folded_words(phrase):
             pattern = " " + " ".join(words) + ("" if phrase.endswith("*") else " ")
-            self._automaton.add_word(pattern, (len(pattern), term))
+            key = _blurred(pattern)
+            self._automaton.add_word(key, self._automaton.get(key, {}) | {pattern: term})
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add each text's ``score`` from 0 to 1, and ``predicted``: 1 from ``THRESHOLD`` on, else 0.
 
-    Works row for row and without a shuffle. A null or empty text scores 0.
+    Works row for row on whole texts and without a shuffle. A null or empty text scores 0. Columns
+    of those two names are overwritten, and all others stay.
     """
     scored = docs.withColumn("score", _score(docs.sparkSession, lexicon))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -9,6 +9,7 @@ set where it makes the fewest mistakes.
 
 import heapq
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bricktape.llm.batches import in_slices, replace_column, ship_package
 from bricktape.llm.corpus import Corpus, part_by_hash
-from bricktape.llm.toxicity import HARMLESS_PHRASES, Lexicon, Matcher, folded_words
+from bricktape.llm.toxicity import HARMLESS_PHRASES, STROKE, Lexicon, Matcher, folded_words
 from bricktape.operators.dedupe import keep_first
 from bricktape.storage.scratch import Workspace
 
@@ -114,7 +115,7 @@ def _terms_leaning_toxic(examples: DataFrame, training: Training) -> DataFrame:
 
 
 def _terms(text: str, stem_lengths: Sequence[int]) -> set[str]:
-    words = set(folded_words(text))
+    words = {word.replace(STROKE, "i") for word in set(folded_words(text))}
     stems = {word[:n] + "*" for n in stem_lengths for word in words if len(word) >= n}
     return words | stems
 
@@ -165,7 +166,7 @@ def _includes(stem: str, term: str) -> bool:
 def _family_pattern(terms: list[str], letters: int) -> str:
     """Matches the whole words that start as two of the terms do, in at least so many letters."""
     roots = {commonprefix(pair) for pair in pairwise(sorted(terms))}
-    long_roots = "|".join(sorted(root for root in roots if len(root) >= letters))
+    long_roots = "|".join(sorted(re.escape(root) for root in roots if len(root) >= letters))
     return f"^({long_roots or '(?!)'})[^*]*$"
 
 

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from bricktape.llm import queries
-from bricktape.llm.toxicity import LENGTH_PRIOR, Lexicon, Matcher, drop_toxic, with_toxicity
+from bricktape.llm.toxicity import (
+    LENGTH_PRIOR,
+    Lexicon,
+    Matcher,
+    drop_toxic,
+    folded_words,
+    with_toxicity,
+)
 from bricktape.llm.toxicity_training import Training, fit_lexicon
 from tests.llm.made_up import documents, odd_documents, prose
 
@@ -39,6 +46,26 @@ def test_words_phrases_stems_and_exceptions(text, weight):
     assert matched_weight(text, len(text.split())) == pytest.approx(weight)
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("f1ib fl1b f11b", ["flib", "flib", "flib", "filb"]),
+        ("filb", ["filb"]),
+        ("fiib fllb f1ab", []),
+        ("f1ib va1ve", []),
+    ],
+)
+def test_a_one_is_read_as_i_or_l_but_those_two_stay_apart(text, terms):
+    matcher = Matcher(Lexicon({"flib": 1.0, "filb": 2.0}, exceptions=["flib valve"]))
+    assert [term for _, term in matcher.matches(folded_words(text))] == terms
+
+
+def test_numbers_and_prices_spell_no_insult_but_may_be_terms():
+    matcher = Matcher(Lexicon({"sot": 1.0, "ill": 1.0, "4321": 1.0}))
+    assert matcher.density("507 rooms at $07.111, and 4322 more") == 0
+    assert matcher.density("5o7") == matcher.density("$0t") == matcher.density("4321") > 0
+
+
 def test_accents_tell_words_apart_however_they_are_composed():
     matcher = Matcher(Lexicon({"gráck": 1.0}))
     assert matcher.density("gra\u0301ck") == matcher.density("GRÁCK") > 0
