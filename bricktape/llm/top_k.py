@@ -4,9 +4,10 @@ See Cao and Wang, "Efficient top-k query calculation in distributed networks". T
 cut into m slices, so a score is the sum of m partial scores, and every shard of the vectors holds
 m local score lists for each query.
 
-1. Each shard reports the best scores at the heads of its lists. The k-th best of all reports is a
-   safe cutoff: at least k vectors reach it.
-2. The cutoff goes out to all shards. A vector can only reach it with at least an m-th of it in
+1. Each shard reports the best scores at the heads of its lists, and the most that any vector
+   further down could score. The k-th best of all reports is a safe cutoff: k vectors reach it.
+2. The cutoff goes out to the shards whose unseen vectors could reach it; the more shards there
+   are, the smaller their share. A vector can only do so with at least an m-th of the cutoff in
    some list, so the entries above that uniform threshold are sufficient, and are collected.
 3. Their remaining partial scores are resolved, and those that reach the cutoff are ranked.
 
@@ -18,18 +19,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bricktape.llm.arrays import list_numbers, offsets_of, places_in_list, run_offsets
 from bricktape.llm.batches import flat_values, lengths, ship_package
 from bricktape.llm.corpus import one_row_per_id, part_by_hash, parts_for
+from bricktape.storage.scratch import Workspace
 
 SHARD_ROWS = 1 << 15
 QUERY_BLOCK_ROWS = 1 << 15
 
 _SCORES_AT_ONCE = 1 << 19
-_HITS = "query_id long, vec_id long, score long"
+_HIT = ["query_id", "vec_id", "score"]
+_REPORT = [*_HIT, "shard", "best_unseen"]
 _LONG = np.iinfo(np.int64)
 
 
@@ -71,10 +74,27 @@ def top_k_inner_products(
     search = _ShardSearch(k, slices, exclude_self)
 
     queries = queries.toDF("query_id", "query")
-    reports = _ranked(grid.apply(search.heads_of_lists, queries, vectors), k)
-    cutoffs = reports.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-    informed = queries.join(cutoffs, "query_id", "left").fillna({"cutoff": _LONG.min})
-    return _ranked(grid.apply(search.above_cutoff, informed, vectors), k)
+    with Workspace(spark) as work:
+        to_all_shards = queries.withColumn("shard", _each_of(grid.shards))
+        reports = work.store(grid.apply(search.heads_of_lists, to_all_shards, vectors))
+        leaders = work.store(_ranked(reports, k))
+        to_open_shards = queries.join(_open_shards(reports, leaders, k), "query_id")
+        resolved = grid.apply(search.above_cutoff, to_open_shards, vectors)
+        return work.result(_ranked(leaders.select(_HIT).union(resolved.select(_HIT)).distinct(), k))
+
+
+def _open_shards(reports: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    """``query_id, shard, cutoff`` wherever a vector that wasn't looked at may reach the cutoff.
+
+    A query with fewer than ``k`` leaders has met every vector already.
+    """
+    cutoffs = leaders.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
+    bounds = reports.select("query_id", "shard", "best_unseen").distinct().join(cutoffs, "query_id")
+    return bounds.where(F.col("best_unseen") >= F.col("cutoff")).drop("best_unseen")
+
+
+def _each_of(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
 
 
 def _identified(df: DataFrame) -> tuple[DataFrame, int]:
@@ -89,7 +109,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Grid:
-    """Lets every block of queries meet every shard of vectors."""
+    """Lets blocks of queries meet the vectors of the ``shard`` that each query row names."""
 
     blocks: int
     shards: int
@@ -100,14 +120,12 @@ class _Grid:
         queries: DataFrame,
         vectors: DataFrame,
     ) -> DataFrame:
-        def every(parts: int):
-            return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
-
         block, shard = part_by_hash(self.blocks, "query_id"), part_by_hash(self.shards, "vec_id")
-        left = queries.select("*", block.alias("block"), every(self.shards).alias("shard"))
-        right = vectors.select("*", every(self.blocks).alias("block"), shard.alias("shard"))
+        left = queries.withColumn("block", block)
+        right = vectors.select("*", _each_of(self.blocks).alias("block"), shard.alias("shard"))
         cells = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
-        return cells.applyInArrow(lambda asked, held: search(asked, held), _HITS)
+        schema = ", ".join(f"{name} long" for name in _REPORT)
+        return cells.applyInArrow(lambda asked, held: search(asked, held), schema)
 
 
 @dataclass(frozen=True)
@@ -149,16 +167,18 @@ class _ShardSearch:
     ) -> pa.Table:
         """Resolve the entries that ``collect`` marks, and keep each query's best ``k``."""
         query_ids, vec_ids = np.asarray(queries["query_id"]), np.asarray(shard["vec_id"])
-        hits = [np.empty((3, 0), np.int64)]
+        shards, hits = np.asarray(shard["shard"]), [np.empty((len(_REPORT), 0), np.int64)]
         for asked, lists in self._score_lists(queries["query"], shard["vector"]):
             rows, columns = np.nonzero(collect(lists, cutoffs[asked]))
-            scores = lists[:, rows, columns].sum(axis=0).clip(_LONG.min, _LONG.max).astype(np.int64)
-            found = np.stack([query_ids[asked][rows], vec_ids[columns], scores])
+            scores = _total(lists[:, rows, columns])
+            lists[:, rows, columns] = -np.inf
+            bounds = shards[columns], _total(lists.max(axis=2))[rows]
+            found = np.stack([query_ids[asked][rows], vec_ids[columns], scores, *bounds])
             is_own = (found[0] == found[1]) & self.exclude_self
             found = found[:, (scores >= cutoffs[asked][rows]) & ~is_own]
             found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
             hits.append(found[:, places_in_list(run_offsets(found[0])) < self.k])
-        return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
+        return pa.table(list(np.hstack(hits)), names=_REPORT)
 
     def _score_lists(
         self, queries: pa.ChunkedArray, vectors: pa.ChunkedArray
@@ -179,6 +199,10 @@ class _ShardSearch:
             yield asked, np.stack([part[asked] @ other for part, other in zip(lefts, rights)])
 
 
+def _total(partial_scores: np.ndarray) -> np.ndarray:
+    return partial_scores.sum(axis=0).clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     offsets = offsets_of(lengths(vectors))
     matrix = np.zeros((len(vectors), width), np.int64)

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from bricktape.llm import queries
+from bricktape.llm import queries, top_k
 from bricktape.llm.top_k import quantize, top_k_inner_products
 
 
@@ -52,6 +52,21 @@ def test_a_winner_that_leads_no_list_and_negative_cutoffs(spark):
     assert found == by_scoring_everything(vectors, [0], 3) and found[0] == (0, 1, 1, -4)
 
 
+def test_shards_that_cannot_reach_the_cutoff_are_not_asked_again(spark, monkeypatch):
+    chance, open_shards, asked_again = random.Random(0), top_k._open_shards, []
+
+    def counted(*arguments):
+        asked_again.append(open_shards(*arguments).count())
+        return open_shards(*arguments)
+
+    monkeypatch.setattr(top_k, "_open_shards", counted)
+    vectors = {n: [round(chance.gauss(0, 100)) for _ in range(8)] for n in range(4000)}
+    query_ids, shards = range(0, 4000, 400), 40
+    found = search(spark, vectors, query_ids, 5, shard_rows=len(vectors) // shards)
+    assert found == by_scoring_everything(vectors, query_ids, 5)
+    assert asked_again[0] < 0.1 * shards * len(query_ids)
+
+
 @pytest.mark.parametrize("k", [2, 10])
 def test_huge_short_and_empty_vectors_score_exactly(spark, k):
     vectors = {0: [2**31 + 1, 1], 1: [2**31 + 1, 2], 2: [2**62, 0, 5], 3: [], 4: [7], 5: [-(2**62)]}
