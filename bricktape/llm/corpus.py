@@ -56,7 +56,11 @@ def one_row_per_id(df: DataFrame, id_column: str, *, prefer: Column) -> tuple[Da
 
 def attach(rows: DataFrame, facts: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join one row of facts per key: by broadcast if they measure small, else salting hot keys."""
-    return Lookup(facts, key, max_broadcast_bytes=MAX_BROADCAST_BYTES).attach_to(rows, how)
+    return lookup(facts, *key).attach_to(rows, how)
+
+
+def lookup(facts: DataFrame, *key: str) -> Lookup:
+    return Lookup(facts, key, max_broadcast_bytes=MAX_BROADCAST_BYTES)
 
 
 def text_or_empty(name: str) -> Column:

@@ -8,7 +8,8 @@
 5. A bucket whose members are not all in one group by then may hide links that avoid its hub. Those
    members go through an exact prefix filter, and what it finds is verified and united too.
 
-No bucket is capped and none is expanded into all its pairs.
+No bucket is capped and none is expanded into all its pairs. The comparisons with a busy hub, and
+those under a common shingle, are split over tasks.
 """
 
 from dataclasses import dataclass
@@ -23,10 +24,13 @@ from xxhash import xxh3_128_digest
 
 from bricktape.llm.batches import list_array, replace_column
 from bricktape.llm.components import connected_components
-from bricktape.llm.corpus import Corpus, attach, columns_of
+from bricktape.llm.corpus import Corpus, attach, columns_of, lookup, part_by_hash
 from bricktape.llm.superminhash import band_keys, shingle_sets, signatures
 from bricktape.storage.scratch import Workspace
 
+# So many documents are compared with one hub, or under one shingle, before the work is split.
+DOCUMENTS_PER_PART = 2_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,10 +79,11 @@ def _groups(corpus: Corpus, similarity: Similarity) -> DataFrame:
         members = work.store(_members_of_shared_buckets(representatives))
         sets = work.store(_sets_of(members.select("doc_id").distinct(), corpus.texts, similarity))
 
-        to_hubs = _verified(_pairs_with_hubs(members), sets, similarity)
+        to_hubs = _verified(work.store(_pairs_with_hubs(members)), sets, similarity)
         groups = work.store(connected_components(to_hubs, work))
         unsettled = _members_of_split_buckets(members, groups).join(sets, "doc_id")
-        others = _verified(_prefix_candidates(unsettled, similarity, work), sets, similarity)
+        candidates = work.store(_prefix_candidates(unsettled, similarity, work))
+        others = _verified(candidates, sets, similarity)
         groups = connected_components(groups.toDF("a", "b").union(others), work)
 
         documents = classed.select("doc_id", "n_shingles", F.col("representative").alias("node"))
@@ -148,15 +153,22 @@ def _pairs_with_hubs(members: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the threshold.
 
-    ``b`` may be a hub with very many pairs. Its set is joined last, when the rows are heavy enough
-    for adaptive execution to see the skew and split it.
+    ``b`` may be a hub with very many pairs. They are cut into parts, each with a copy of its set.
     """
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    sizes = pairs.groupBy("b").agg(F.ceil(F.count("*") / DOCUMENTS_PER_PART).alias("parts"))
+    busy, parts = lookup(sizes.where(F.col("parts") > 1), "b"), F.coalesce("parts", F.lit(1))
+    dealt = busy.attach_to(pairs, "left").select("a", "b", part_by_hash(parts, "a").alias("part"))
+    copies = busy.attach_to(sets.toDF("b", "set_b"), "left").select("b", "set_b", _each_part(parts))
+    both = dealt.join(sets.toDF("a", "set_a"), "a").join(copies, ["b", "part"])
     overlap = F.size(F.array_intersect("set_a", "set_b"))
     is_link = F.size("set_a") + F.size("set_b") <= similarity.largest_total(overlap)
     return both.where(is_link).select("a", "b")
 
 
+def _each_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+
+
 def _members_of_split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``doc_id`` and ``group`` of the documents in buckets that still hold an untested pair."""
     grouped = (
@@ -183,16 +195,18 @@ def _prefix_candidates(docs: DataFrame, similarity: Similarity, work: Workspace)
         F.max_by("group", "docs").alias("main_group"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
+        F.ceil(F.sum("docs") / DOCUMENTS_PER_PART).alias("parts"),
     )
     contested = attach(entries, by_shingle.where(F.col("groups") > 1), "shingle")
     has_chance = (F.col("size") <= F.col("most_reach")) & (F.col("least_size") <= F.col("reach"))
-    is_main = (F.col("group") == F.col("main_group")).alias("is_main")
-    entry = F.struct("doc_id", "group", "size", "reach", is_main)
+    is_main = F.col("group") == F.col("main_group")
+    entry = F.struct("doc_id", "group", "size", "reach", is_main.alias("is_main"))
     hopeful = contested.where(has_chance)
 
-    a, b = F.col("a"), F.col("b")
-    outsiders = hopeful.select("shingle", entry.alias("b")).where(~b.is_main)
-    met = hopeful.select("shingle", entry.alias("a")).join(outsiders, "shingle")
+    a, b, parts = F.col("a"), F.col("b"), F.col("parts")
+    dealt = hopeful.select("shingle", part_by_hash(parts, "doc_id").alias("part"), entry.alias("a"))
+    outsiders = hopeful.where(~is_main).select("shingle", _each_part(parts), entry.alias("b"))
+    met = dealt.join(outsiders, ["shingle", "part"])
     once = a.is_main | ((a.group != b.group) & (a.doc_id < b.doc_id))
     fit = (a["size"] <= b.reach) & (b["size"] <= a.reach)
     return met.where(once & fit).select(a.doc_id.alias("a"), b.doc_id.alias("b")).distinct()

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bricktape.llm import queries
+from bricktape.llm import near_duplicates, queries
 from bricktape.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
 from bricktape.llm.components import connected_components, union_find
 from bricktape.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -110,6 +110,16 @@ def test_links_that_avoid_the_hub_of_their_only_bucket_are_found(spark):
     )
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=1, rows_per_band=1)])
+def test_splitting_hubs_and_common_shingles_changes_no_group(spark, monkeypatch, similarity):
+    base = prose(1, 300)
+    texts = {n: edited(base, n, n % 9) for n in range(90)}
+    texts |= {100 + n: f"{base} {prose(n // 2 + 10, 80 + n % 2)}" for n in range(30)}
+    whole = by_id(near_duplicate_groups(documents(spark, texts), similarity))
+    monkeypatch.setattr(near_duplicates, "DOCUMENTS_PER_PART", 1)
+    assert by_id(near_duplicate_groups(documents(spark, texts), similarity)) == whole
+
+
 def test_odd_rows_keep_their_columns_and_empty_texts_are_not_copies(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
