@@ -54,6 +54,28 @@ def pack_documents(
     return _place(pieces, window, parts_for(corpus.size, documents_per_stream))
 
 
+def padded_sequences(pieces: DataFrame, *, pad_id: int, window: int = WINDOW) -> DataFrame:
+    """The pieces of ``pack_documents`` joined into the rows that a trainer reads.
+
+    Each ``sequence_id`` gets its ``ids``, filled up to ``window`` with ``pad_id``, and the
+    ``doc_ids`` and ``lengths`` of its pieces in order, to keep attention within a document.
+    No group has more pieces than a window has tokens, and no pieces give no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.flatten("pieces.ids")
+    padding = F.array_repeat(F.lit(pad_id), window - F.size(ids))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(in_order.alias("pieces"))
+        .select(
+            "sequence_id",
+            F.concat(ids, padding).alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.length").alias("lengths"),
+        )
+    )
+
+
 class SumOfSquaresPacker:
     """The state of one stream: for each fill level, the unfinished windows that have it."""
 

@@ -4,7 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 from bricktape.llm import queries
-from bricktape.llm.packing import SumOfSquaresPacker, pack_documents
+from bricktape.llm.packing import SumOfSquaresPacker, pack_documents, padded_sequences
 from tests.llm.made_up import ODD_TEXTS, documents, odd_documents, prose
 
 
@@ -64,5 +64,16 @@ def test_streams_are_packed_alike_however_the_input_is_partitioned(spark, librar
     assert_valid_packing(first, {i: [*library_ids(text), 1] for i, text in texts.items()}, 32)
 
 
+def test_pieces_are_joined_in_order_and_padded(spark):
+    rows = [(0, 3, 7, 1, [1]), (0, 0, 9, 3, [5, 6, 1]), (4, 0, 8, 2, [3, 1])]
+    fields = "sequence_id long, offset long, doc_id long, length long, ids array<int>"
+    sequences = padded_sequences(spark.createDataFrame(rows, fields), pad_id=0, window=4)
+    assert sorted(sequences.collect()) == [
+        (0, [5, 6, 1, 1], [9, 7], [3, 1]),
+        (4, [3, 1, 0, 0], [8], [2]),
+    ]
+
+
 def test_an_empty_table(spark):
-    assert pack_documents(documents(spark, {}), end_id=1).collect() == []
+    pieces = pack_documents(documents(spark, {}), end_id=1)
+    assert pieces.collect() == padded_sequences(pieces, pad_id=0).collect() == []
