@@ -43,13 +43,15 @@ class Corpus:
 def one_row_per_id(df: DataFrame, id_column: str, *, prefer: Column) -> tuple[DataFrame, int]:
     """The first row by ``prefer`` of every non-null id, and how many those are.
 
+    Ties go by a hash of the whole row, so every pass and every retried task picks the same one.
     Only the ids are read to look for repeats, so a table without any is never shuffled.
     """
     df = df.where(F.col(id_column).isNotNull())
     rows, ids = df.agg(F.count("*"), F.count_distinct(id_column)).first()
     if rows > ids:
         place = unused_name(df, "place")
-        numbered = F.row_number().over(Window.partitionBy(id_column).orderBy(prefer))
+        content = F.xxhash64(F.to_json(F.struct(*columns_of(df))))
+        numbered = F.row_number().over(Window.partitionBy(id_column).orderBy(prefer, content))
         df = df.withColumn(place, numbered).where(F.col(place) == 1).drop(place)
     return df, ids
 
