@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--pad-id ID]
 
 The data folder holds ``documents.parquet``, and ``labels.parquet`` to learn toxicity from.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bricktape.llm.near_duplicates import Similarity, drop_near_duplicates
-from bricktape.llm.packing import pack_documents
+from bricktape.llm.packing import pack_documents, padded_sequences
 from bricktape.llm.queries import learned_lexicon, read_table
 from bricktape.llm.repeated_passages import remove_repeated_passages
 from bricktape.llm.toxicity import drop_toxic
@@ -58,8 +58,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Pack cleaned documents into training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--pad-id", type=int, help="write whole sequences, padded with this id")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    packed = run(build_session(), arguments.data)
+    if arguments.pad_id is not None:
+        packed = padded_sequences(packed, pad_id=arguments.pad_id)
+    packed.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
