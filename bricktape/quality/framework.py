@@ -16,6 +16,7 @@ from bricktape.functions.columns import any_of
 from bricktape.functions.text import shown
 from bricktape.schemas import DQ_RESULTS, TableSpec
 from bricktape.session import side_by_side
+from bricktape.storage.scratch import store
 
 CRITICAL, WARNING = "critical", "warning"
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -143,7 +144,11 @@ class Evaluation:
 
 
 def evaluate(tables: Tables, checks: Sequence[Check]) -> Evaluation:
-    """Plan all checks as one query, so that Spark runs them side by side."""
+    """Apply the checks side by side. All but row rules run now, and store their exceptions.
+
+    Each of those is a query of its own. Spark divides the cluster's cores among the branches of a
+    union, so in one query every check would hold its whole table in a few very large tasks.
+    """
     if not checks:
         raise ValueError("there are no checks to evaluate")
     if repeated := [name for name, n in Counter(c.check_id for c in checks).items() if n > 1]:
@@ -154,9 +159,8 @@ def evaluate(tables: Tables, checks: Sequence[Check]) -> Evaluation:
         if isinstance(check, RowRule):
             row_rules[check.table].append(check)
         else:
-            pending.append(partial(_plan_table_check, tables, check))
+            pending.append(partial(_run_table_check, tables, check))
     pending += [partial(_plan_row_rules, tables[name], rules) for name, rules in row_rules.items()]
-    # A statistical check runs jobs of its own before it has a plan, and needn't hold up the rest.
     parts = side_by_side(_session_of(tables), *pending)
     exceptions, populations = (reduce(DataFrame.unionByName, side) for side in zip(*parts))
     return Evaluation(checks, exceptions, populations)
@@ -173,11 +177,11 @@ def _plan_row_rules(table: DataFrame, rules: Sequence[RowRule]) -> tuple[DataFra
     return exceptions, table.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 
-def _plan_table_check(tables: Tables, check: TableCheck | SqlRule) -> tuple[DataFrame, DataFrame]:
+def _run_table_check(tables: Tables, check: TableCheck | SqlRule) -> tuple[DataFrame, DataFrame]:
     found = check.inspect(tables)
     size = tables[check.table].agg(F.count("*")) if found.population is None else found.population
     return (
-        found.failing.select(*_exception_fields(check, found.key, found.value)),
+        store(found.failing.select(*_exception_fields(check, found.key, found.value))),
         size.toDF("size").select(*_population_fields(check, F.col("size"))),
     )
 

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from bricktape import schemas
+from bricktape.quality.framework import WARNING, Findings, TableCheck, Tables
 
 SOURCES = (
     schemas.PRICE_FILES,
@@ -296,3 +298,20 @@ def _awkward_history(chance: random.Random) -> dict[str, list[dict]]:
         "dq_results": rows_of(schemas.DQ_RESULTS, *results),
         "dq_exceptions": rows_of(schemas.DQ_EXCEPTIONS, *exceptions),
     }
+
+
+def task_naming_check(table: str, *key: str) -> TableCheck:
+    """A check that groups a table by key, and flags every key with the task that held it."""
+
+    def inspect(tables: Tables) -> Findings:
+        keys = tables[table].select(*key).distinct()
+        return Findings(keys, F.concat_ws(" ", *key), F.spark_partition_id())
+
+    return TableCheck(
+        check_id=".".join([table, *key]),
+        table=table,
+        dimension="uniqueness",
+        severity=WARNING,
+        description="names the task of every key",
+        inspect=inspect,
+    )

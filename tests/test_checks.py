@@ -1,6 +1,7 @@
 """The standard checks against sound tables, and against defects planted in them for the test."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
@@ -15,6 +16,7 @@ from bricktape.quality.framework import CRITICAL, WARNING, Findings, RowRule, Ta
 from bricktape.quality.queries import quality_review_queue
 from bricktape.quality.rule_files import read_sql_rules
 from bricktape.storage.scratch import checkpoint
+from tests import made_up
 from tests.compare import assert_same_rows, physical_plan, select
 
 SCORE = ("check_id", "rows_checked", "rows_failed", "pass_rate", "status")
@@ -179,6 +181,15 @@ def test_users_add_checks_in_python_or_in_a_file_of_sql(spark, tmp_path):
     )
 
 
+def test_no_task_holds_most_of_a_table_however_many_checks_run(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    tables = {f"from_{n}": spark.range(1000).withColumn("key", F.col("id") + n) for n in range(4)}
+    checks = [made_up.task_naming_check(name, "key") for name in tables]
+    exceptions = evaluate(tables, checks).exceptions.collect()
+    assert len(exceptions) == 4000
+    assert max(Counter((row.check_id, row.flagged_value) for row in exceptions).values()) < 500
+
+
 def test_faulty_declarations_are_refused(spark, odd_rule):
     with pytest.raises(ValueError, match="severity"):
         replace(odd_rule, severity="fatal")
