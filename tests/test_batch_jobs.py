@@ -173,6 +173,19 @@ def test_a_restarted_refresh_repeats_no_stage_and_no_quality_run(spark, restarte
     assert Snapshot.current(spark, OutputFolder(output).warehouse).version == 1
 
 
+def test_a_refresh_spreads_each_of_its_checks_over_tasks(
+    spark, sound_dir, sound_tables, tmp_path, set_conf
+):
+    output, sales = str(tmp_path), schemas.PROPERTY_SALES
+    publish(spark, sound_tables, OutputFolder(output).warehouse)
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    checks = [made_up.task_naming_check(sales.name, "sale_id", name) for name in sales.key]
+    refresh.Refresh(spark, sound_dir, output, checks=checks).run_stage("quality_run")
+    exceptions = QualityHistory(spark, output).exceptions()
+    spread = exceptions.groupBy("check_id").agg(F.count("*"), F.count_distinct("flagged_value") > 2)
+    assert_same_rows(spread, [(check.check_id, 40, True) for check in checks])
+
+
 @pytest.mark.parametrize(
     "name", ["flagged_move_triage", "psf_review_queue", "reit_vs_cleaned_property_index"]
 )
