@@ -38,7 +38,11 @@ def has_close() -> Column:
 
 
 def first_usable_lines(
-    lines: DataFrame, watchlist: DataFrame, window: DateWindow = ANALYSIS_WINDOW
+    lines: DataFrame,
+    watchlist: DataFrame,
+    window: DateWindow = ANALYSIS_WINDOW,
+    *,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """For each watchlist ticker and day in the window, the first line with a positive close.
 
@@ -46,15 +50,20 @@ def first_usable_lines(
     down to the scan by itself when the watchlist is small enough to broadcast.
     """
     usable = lines.where(window.contains("trade_date") & has_close())
-    firsts = keep_first(usable, DAILY_PRICES.key, "line_id")
+    firsts = keep_first(usable, DAILY_PRICES.key, "line_id", whole_rows=whole_rows)
     return firsts.join(watchlist.select("ticker"), "ticker", "left_semi")
 
 
 def daily_bars(
-    lines: DataFrame, watchlist: DataFrame, window: DateWindow = ANALYSIS_WINDOW
+    lines: DataFrame,
+    watchlist: DataFrame,
+    window: DateWindow = ANALYSIS_WINDOW,
+    *,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """One bar per ticker and day. Faulty values beside the close stay, for the checks to find."""
-    return first_usable_lines(lines, watchlist, window).select(*DAILY_PRICES.columns)
+    firsts = first_usable_lines(lines, watchlist, window, whole_rows=whole_rows)
+    return firsts.select(*DAILY_PRICES.columns)
 
 
 def ticker_series() -> WindowSpec:

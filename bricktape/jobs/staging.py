@@ -56,7 +56,7 @@ def ingest_prices(
     spark = price_files.sparkSession
     area = staged(spark, staging, DAILY_PRICES)
     lines = prices.parse_price_lines(price_files)
-    bars = prices.daily_bars(lines, watchlist, options.window)
+    bars = prices.daily_bars(lines, watchlist, options.window, whole_rows=True)
     draft, profile = side_by_side(
         spark,
         partial(area.draft, DAILY_PRICES.name, bars),

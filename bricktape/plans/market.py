@@ -69,10 +69,13 @@ def cumulative_return_rank(bars: DataFrame, companies: DataFrame) -> DataFrame:
 def sector_mean_returns(
     returns: DataFrame, companies: DataFrame, days_per_year: int = domain.TRADING_DAYS_PER_YEAR
 ) -> DataFrame:
-    """The mean daily and annualised return of each sector's companies based in the city."""
+    """The mean daily and annualised return of each sector's companies based in the city.
+
+    Returns are summed per ticker before they meet the companies, so that only those sums are
+    shuffled and sorted when the companies are too many to broadcast.
+    """
     per_ticker = (
-        returns.join(_based_in_city(companies), "ticker", "left_semi")
-        .where(F.col("daily_return").isNotNull())
+        returns.where(F.col("daily_return").isNotNull())
         .groupBy("ticker")
         .agg(F.sum("daily_return").alias("summed"), F.count("*").alias("days"))
     )

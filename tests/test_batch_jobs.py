@@ -20,7 +20,7 @@ from bricktape.quality.guardrails import GuardrailError
 from bricktape.quality.history import QualityHistory
 from bricktape.storage.snapshots import Snapshot
 from tests import made_up
-from tests.compare import assert_matches_sql, assert_same_rows, connect
+from tests.compare import assert_matches_sql, assert_same_rows, connect, physical_plan
 
 STRICT = LoadOptions(strict=True, min_bars_per_ticker=1, min_sales=1)
 
@@ -128,6 +128,20 @@ def test_a_failed_publish_leaves_all_earlier_tables_in_view(spark, tmp_path, sou
     assert_same_rows(table_summary(published_tables(spark, warehouse)), before)
 
 
+def test_staging_prices_holds_one_line_id_per_bar(stage, awkward_dir, monkeypatch):
+    plans, draft = {}, Snapshot.draft
+
+    def explained_draft(snapshot, name, rows):
+        if name == "daily_prices":
+            plans[name] = physical_plan(rows)
+        return draft(snapshot, name, rows)
+
+    monkeypatch.setattr(Snapshot, "draft", explained_draft)
+    bars = stage("daily_prices", awkward_dir).read("daily_prices")
+    assert plans["daily_prices"].count("partial_min_by") == 1
+    assert_matches_sql(bars, statement_of(NAMED_QUERIES["ingest_prices"]), awkward_dir)
+
+
 def test_the_dashboard_takes_provenance_and_drops_from_the_lineage(spark, tmp_path, sound_tables):
     out = OutputFolder(str(tmp_path))
     publish(spark, sound_tables, out.warehouse)

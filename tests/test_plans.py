@@ -6,8 +6,9 @@ from datetime import date
 from bricktape.dataset import Dataset
 from bricktape.jobs.feed import fetch
 from bricktape.named_queries import NAMED_QUERIES
+from bricktape.plans.market import sector_mean_returns
 from bricktape.schemas import SALES_FEED
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
 
 
 def shuffle_keys(df) -> list[tuple[str, ...]]:
@@ -40,6 +41,22 @@ def test_copies_of_a_sale_collapse_before_its_only_shuffle(spark, sample_dir):
     assert "partial_min_by" in physical_plan(sales)
 
 
+def test_sector_means_shuffle_sums_per_ticker_and_no_daily_returns(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    returns = spark.createDataFrame(
+        [("A", 0.01), ("A", 0.02), ("B", 0.06), ("NEW", None), ("AWAY", 0.5), ("UNKNOWN", 0.5)],
+        "ticker string, daily_return double",
+    )
+    companies = spark.createDataFrame(
+        [("A", "Energy", 1), ("B", "Energy", 1), ("NEW", "Energy", 1), ("AWAY", "Energy", 0)],
+        "ticker string, sector string, is_city_hq int",
+    )
+    means = sector_mean_returns(returns, companies)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", physical_plan(means))
+    assert shuffled and not any("daily_return#" in columns for columns in shuffled)
+    assert_same_rows(means, [("Energy", 2, 3.0, 756.0)])
+
+
 def test_exception_samples_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(NAMED_QUERIES["exception_samples"](spark, sample_dir))
     assert "row_number(), 5, Partial" in plan
